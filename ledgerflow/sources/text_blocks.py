@@ -1,0 +1,82 @@
+"""Finds the records in one byte range of a text file. This is the part that runs inside tasks.
+
+A line belongs to the block that holds the line feed before it, and the first line to the first
+block. A line feed lies inside quotes if an odd number of quotes precede it in the file.
+"""
+
+import codecs
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# How far a record may run past its block. Beyond that it is a stray quote or binary junk, not data.
+MAX_OVERHANG_BYTES = 128 * 2**20
+_FIRST_OVERHANG_BYTES = 2**15
+
+_LINE_FEED, _CARRIAGE_RETURN, _QUOTE = b'\n\r"'
+
+
+def count_records(file: pa.NativeFile, start: int, stop: int, length: int) -> tuple[int, int, int]:
+    """A block's quotes, and its number of records if it opens outside and inside quotes."""
+    data, bounds, is_cut = _lines(file, start, stop, length, in_quotes=None)
+    quotes = np.flatnonzero(data == _QUOTE)
+    _, is_record = _texts(data, bounds, start, is_cut)
+    after_odd_quotes = np.searchsorted(quotes, bounds[:-1][is_record]) % 2
+    n_inside = int(after_odd_quotes.sum())
+    return int(np.searchsorted(quotes, stop - start)), len(after_odd_quotes) - n_inside, n_inside
+
+
+def read_records(
+    file: pa.NativeFile, start: int, stop: int, length: int, in_quotes: bool | None
+) -> tuple[np.ndarray, pa.Array]:
+    """The byte offsets and the bytes of a block's records; null for one that runs on too far.
+
+    `in_quotes` tells whether the block opens inside quotes. With None, every line feed ends a line.
+    """
+    data, bounds, is_cut = _lines(file, start, stop, length, in_quotes)
+    texts, is_record = _texts(data, bounds, start, is_cut)
+    return start + bounds[:-1][is_record], texts.filter(is_record)
+
+
+def _lines(
+    file: pa.NativeFile, start: int, stop: int, length: int, in_quotes: bool | None
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The bytes from `start` on, the bounds of the block's lines, and whether the last is cut off."""
+    overhang = _FIRST_OVERHANG_BYTES
+    while True:
+        end = min(stop + overhang, length)
+        data = np.frombuffer(file.read_at(end - start, start), np.uint8)
+        if len(data) < end - start:
+            raise OSError(f"a file has shrunk below the {length} bytes that it was listed with")
+        feeds = np.flatnonzero(data == _LINE_FEED)
+        if in_quotes is not None:
+            feeds = feeds[np.searchsorted(np.flatnonzero(data == _QUOTE), feeds) % 2 == in_quotes]
+        n_own = np.searchsorted(feeds, stop - start)
+        is_open = n_own == len(feeds) and end < length and (n_own > 0 or start == 0)
+        if not is_open or overhang >= MAX_OVERHANG_BYTES:
+            bounds = np.concatenate([[0], feeds + 1, [len(data)]])
+            return data, bounds[int(start > 0) : n_own + 2], is_open
+        overhang *= 8
+
+
+def _texts(
+    data: np.ndarray, bounds: np.ndarray, start: int, is_cut: bool
+) -> tuple[pa.Array, np.ndarray]:
+    """The lines without line ends and byte order mark, and which of them are not blank."""
+    firsts, ends = bounds[:-1].copy(), bounds[1:].copy()
+    if len(firsts) == 0 or len(data) == 0:
+        return pa.nulls(len(firsts), pa.binary()), np.zeros(len(firsts), bool)
+    if start == 0 and data[:3].tobytes() == codecs.BOM_UTF8:
+        firsts[0] = 3
+    for line_end in (_LINE_FEED, _CARRIAGE_RETURN):
+        ends -= (ends > firsts) & (data[ends - 1] == line_end)
+
+    # Seen through these offsets, the bytes are the lines in turn with what lies between them.
+    offsets = np.column_stack([firsts, ends]).astype(np.int32).ravel()
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    pieces = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    places = np.arange(0, len(offsets), 2)
+    texts = pieces.take(pa.array(places, mask=(places == places[-1]) & is_cut))
+    is_record = pc.match_substring_regex(texts, "[^ ]").fill_null(True)
+    return texts, is_record.to_numpy(zero_copy_only=False)
