@@ -16,9 +16,9 @@ from ledgerflow.functions.numbers import finite_or_null
 
 BYTE_ORDER_MARK = "\ufeff"
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_PLAIN_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
-_SCIENTIFIC_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?[eE]([+-]?[0-9]++)\z"
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_PLAIN_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
+_SCIENTIFIC_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?[eE]([+-]?[0-9]+)\z"
 
 
 def line_to_record(line: Column, opens_file: Column) -> Column:
@@ -40,23 +40,21 @@ def is_blank(record: Column) -> Column:
 
 
 def split_fields(record: Column, delimiter: str = ",") -> Column:
-    """The record's fields, still in their quotes; null if its quoting is broken."""
-    separator = re.escape(_checked(delimiter))
-    # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-    field = rf'(?:(?:"[^"]*+")++|[^"{separator}]*+)'
-    is_well_quoted = record.rlike(rf"\A{field}(?:{separator}{field})*+\z")
-    fields = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(f"({field}){separator}"))
-    return F.when(~record.contains('"'), F.split(record, separator)).when(is_well_quoted, fields)
+    """The record's fields without their outer quotes; null if its quoting is broken.
+
+    Neither pattern backtracks, so time is linear and the stack flat, however long a field is.
+    """
+    comma = re.escape(_checked(delimiter))
+    whole_field_in_quotes = rf'(?<![^{comma}])(?:"(?>[^"]*)")++(?![^{comma}])'
+    is_well_quoted = record.rlike(rf'\A(?>[^"]*)(?:{whole_field_in_quotes}[^"]*)*+\z')
+    field = rf'"?+((?<=")[^"]*(?:""[^"]*)*+|[^{comma}]*)"?{comma}'
+    fields = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(field))
+    return F.when(~record.contains('"'), F.split(record, comma)).when(is_well_quoted, fields)
 
 
 def field_value(field: Column) -> Column:
     """The text that one of `split_fields` stands for; an empty field, quoted or not, is null."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def field_values(record: Column, delimiter: str = ",") -> Column:
@@ -71,9 +69,12 @@ def parse_integer(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number with an optional integer exponent; null for any other text."""
-    exponent = F.regexp_extract(text, _SCIENTIFIC_NUMBER, 1)
-    is_number = text.rlike(_PLAIN_NUMBER) | parse_integer(exponent).isNotNull()
-    return F.when(is_number, finite_or_null(text.try_cast("double")))
+    is_plain, number = text.rlike(_PLAIN_NUMBER), text.try_cast("double")
+    has_exponent = parse_integer(F.regexp_extract(text, _SCIENTIFIC_NUMBER, 1)).isNotNull()
+    # Nearly all amounts are too short to overflow, which spares them a second conversion.
+    return F.when(is_plain & (F.octet_length(text) < 300), number).when(
+        is_plain | has_exponent, finite_or_null(number)
+    )
 
 
 def join_fields(values: Sequence[Column]) -> Column:

@@ -1,6 +1,6 @@
 """Scores transactions against their sender's habits: usual amounts, receivers and hours of the day.
 
-Each of the three scores is a surprise in nats, the negative log of a chance, so they add up. Zero is
+Each of the three scores is on the scale of a negative log chance, so they add up. Zero is
 unremarkable, and so is a missing value or a sender without history: nothing is known against them.
 """
 
@@ -21,9 +21,8 @@ SCORES = ("amount_score", "receiver_score", "timing_score")
 _RECEIVER = "account_receiver_name"
 _HOURS = 24
 
-# A sender's own spread is blended with this typical one, as if from this many further payments.
-_TYPICAL_SPREAD, _TYPICAL_SPREAD_WEIGHT = 1.0, 3.0
-_QUARTILE_RANGE_OF_A_NORMAL = 1.349
+# A sender's variance of sizes is blended with a typical one, as if from so many further payments.
+_TYPICAL_VARIANCE, _TYPICAL_WEIGHT = 1.0, 3.0
 
 _SENDERS = Table(
     "senders",
@@ -31,7 +30,8 @@ _SENDERS = Table(
         account_sender_name=StringType(),
         n_amounts=LongType(),
         n_negative=LongType(),
-        size_quartiles=ArrayType(DoubleType()),
+        size_mean=DoubleType(),
+        size_variance=DoubleType(),
         n_receivers=LongType(),
         n_times=LongType(),
         hour_counts=ArrayType(LongType()),
@@ -39,26 +39,33 @@ _SENDERS = Table(
 )
 _PAIRS = Table(
     "pairs",
-    schema_of(account_sender_name=StringType(), account_receiver_name=StringType(), n_pair=LongType()),
+    schema_of(
+        account_sender_name=StringType(), account_receiver_name=StringType(), n_pair=LongType()
+    ),
 )
 
 
 class SenderHabits:
-    """What is usual for each sender, kept in one folder as a row per sender and one per receiver."""
+    """What is usual for each sender, kept in one folder as a row per sender and per receiver."""
 
     def __init__(self, spark: SparkSession, folder: PathLike):
         self._tables = BatchTables(spark, folder)
 
     def learn(self, transactions: DataFrame) -> None:
         """Learn the habits from all of `transactions`, in place of earlier ones."""
-        hour, amount = utc_hour("booked_at"), finite_or_null(F.col("amount"))
-        senders = transactions.withColumn("hour", hour).groupBy(SENDER).agg(
-            F.count(amount).alias("n_amounts"),
-            F.count_if(amount < 0).alias("n_negative"),
-            F.percentile_approx(_size(), [0.25, 0.5, 0.75], 200).alias("size_quartiles"),
-            F.count(_RECEIVER).alias("n_receivers"),
-            F.count("hour").alias("n_times"),
-            F.array(*(F.count_if(F.col("hour") == at) for at in range(_HOURS))).alias("hour_counts"),
+        hour_counts = F.array(*(F.count_if(F.col("_hour") == hour) for hour in range(_HOURS)))
+        senders = (
+            _with_features(transactions)
+            .groupBy(SENDER)
+            .agg(
+                F.count("_size").alias("n_amounts"),
+                F.count(F.when(F.col("amount") < 0, F.col("_size"))).alias("n_negative"),
+                F.avg("_size").alias("size_mean"),
+                F.var_pop("_size").alias("size_variance"),
+                F.count(_RECEIVER).alias("n_receivers"),
+                F.count("_hour").alias("n_times"),
+                hour_counts.alias("hour_counts"),
+            )
         )
         named = transactions.dropna(subset=_RECEIVER)
         pairs = named.groupBy(SENDER, _RECEIVER).agg(F.count("*").alias("n_pair"))
@@ -76,44 +83,50 @@ class SenderHabits:
         Spark broadcasts the habits only if their files are small, and otherwise splits hot senders.
         """
         own = int(were_learned)
-        known = attach(transactions, self._tables.read(_SENDERS), [SENDER], "left")
-        known = attach(known, self._tables.read(_PAIRS), [SENDER, _RECEIVER], "left")
+        # The wide row of a sender is joined last, so that no shuffle carries a copy of it per row.
+        known = attach(transactions, self._tables.read(_PAIRS), [SENDER, _RECEIVER], "left")
+        known = _with_features(attach(known, self._tables.read(_SENDERS), [SENDER], "left"))
         surprises = (_amount_surprise(own), _receiver_surprise(own), _timing_surprise(own))
-        scores = (F.greatest(value, F.lit(0.0)).alias(name) for name, value in zip(SCORES, surprises))
-        scored = known.select(*transactions.columns, *scores)
+        scores = {name: F.greatest(value, F.lit(0.0)) for name, value in zip(SCORES, surprises)}
+        scored = known.withColumns(scores).select(*transactions.columns, *SCORES)
         return scored.withColumn("anomaly_score", sum(map(F.col, SCORES)))
 
 
-def _size() -> Column:
-    """Amounts vary by factors rather than by differences, so they are compared as logarithms."""
-    return F.log1p(F.abs(finite_or_null(F.col("amount"))))
+def _with_features(transactions: DataFrame) -> DataFrame:
+    """Amounts vary by factors rather than by differences, so their size is a logarithm."""
+    size = F.log1p(F.abs(finite_or_null(F.col("amount"))))
+    return transactions.withColumns({"_size": size, "_hour": utc_hour("booked_at")})
 
 
 def _amount_surprise(own: int) -> Column:
-    """The size by median and quartiles, which wrong amounts hardly move, plus the rarity of the sign.
+    """How far the size is from that of the sender's other amounts, plus how rare the sign is.
 
-    The size follows a Student distribution of four degrees, whose tails keep it on the others' scale.
+    Sizes follow a Student distribution of four degrees, so that no single one outweighs all else.
     """
-    n, quartiles = F.col("n_amounts"), F.col("size_quartiles")
-    spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_OF_A_NORMAL
-    variance = (n * spread**2 + _TYPICAL_SPREAD_WEIGHT * _TYPICAL_SPREAD**2) / (
-        n + _TYPICAL_SPREAD_WEIGHT
-    )
-    of_size = 2.5 * F.log1p((_size() - quartiles[1]) ** 2 / (4 * variance))
+    size, n, mean = F.col("_size"), F.col("n_amounts"), F.col("size_mean")
+    n_others = n - own
+    distance = size - (n * mean - own * size) / n_others
+    squares = n * F.col("size_variance") - own * (size - mean) * distance
+    variance = (squares + _TYPICAL_WEIGHT * _TYPICAL_VARIANCE) / (n_others - 1 + _TYPICAL_WEIGHT)
+    of_size = 2.5 * F.log1p(distance**2 / (4 * variance))
     same_sign = F.when(F.col("amount") < 0, F.col("n_negative")).otherwise(n - F.col("n_negative"))
-    return of_size - F.log(F.try_divide(same_sign - own + 1, n - own + 1))
+    of_sign = -F.log((same_sign - own + 1) / (n_others + 1))
+    return F.when(n_others > 0, of_size + of_sign)
 
 
 def _receiver_surprise(own: int) -> Column:
-    """High for a receiver whom a sender with a long history has never or hardly ever paid."""
-    earlier = F.coalesce("n_pair", F.lit(0)) - own
-    surprise = F.log((F.col("n_receivers") - own + 1) / (earlier + 1)) / (earlier + 1)
+    """A first payment to a receiver is the more surprising the longer the sender's history is.
+
+    Each other payment to the same receiver makes it more of a habit, however small its share.
+    """
+    n_payments = F.greatest(F.col("n_pair") - own + 1, F.lit(1))
+    surprise = F.log((F.col("n_receivers") - own + 1) / n_payments) / n_payments
     return F.when(F.col(_RECEIVER).isNotNull(), surprise)
 
 
 def _timing_surprise(own: int) -> Column:
     """How much rarer the three hours around the booking are for the sender than on an even day."""
-    hour = utc_hour("booked_at")
-    nearby = sum(F.col("hour_counts")[F.pmod(hour + step, _HOURS)] for step in (-1, 0, 1)) - own
+    hours = (F.pmod(F.col("_hour") + step, _HOURS) for step in (-1, 0, 1))
+    nearby = sum(F.col("hour_counts")[hour] for hour in hours) - own
     expected = (F.col("n_times") - own) * 3 / _HOURS
-    return F.log((expected + 1) / (nearby + 1))
+    return F.log(F.try_divide(expected + 1, nearby + 1))

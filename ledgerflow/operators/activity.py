@@ -10,7 +10,7 @@ from ledgerflow.functions import times
 from ledgerflow.functions.log_text import parse_log_line
 from ledgerflow.functions.numbers import quotient
 from ledgerflow.operators.ordering import values_at_ranks, with_maxima_before, with_totals_before
-from ledgerflow.operators.records import computed_once
+from ledgerflow.operators.projection import computed_once
 from ledgerflow.operators.selection import landed_files
 from ledgerflow.operators.skew import attach
 from ledgerflow.schemas import ERROR, PROCESSED

@@ -1,11 +1,12 @@
 """Connected groups of things that share a key, directly or through chains of any length."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.skew import attach
+from ledgerflow.operators.skew import MAX_GROUP_ROWS, attach, broadcast_if_small
 from ledgerflow.session import rewritten
 
 
@@ -15,19 +16,26 @@ def shared_memberships(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     Linking each node to the hub connects a key's n nodes with n links, where pairs would take n².
     """
     hubs = members.groupBy(*keys).agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    return attach(members, hubs.where(F.col("hub") < F.col("last")).drop("last"), keys)
+    shared = hubs.where(F.col("hub") < F.col("last")).drop("last")
+    return attach(members, broadcast_if_small(shared), keys)
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
+def connected_groups(links: DataFrame, max_task_links: int = MAX_GROUP_ROWS) -> DataFrame:
     """Map each `node` to the least node of its group (`root`), given links from `node` to `hub`.
 
     Roots themselves and unlinked nodes get no row. The method is that of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014): the links never grow in number, and the passes grow
-    with the logarithm of a chain's length.
+    with the logarithm of a chain's length. As soon as a count shows that `max_task_links` or fewer
+    are left, one task finishes them, which is quicker than even a single further pass.
     """
     ends = F.greatest("node", "hub").alias("high"), F.least("node", "hub").alias("low")
     edges = _stored(links.select(*ends))
-    while not _is_flat(edges):
+    while True:
+        if edges.count() <= max_task_links:
+            edges = rewritten(edges.coalesce(1).mapInArrow(_union_find, edges.schema))
+            break
+        if _is_flat(edges):
+            break
         edges = _stored(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
@@ -39,8 +47,8 @@ def _stored(edges: DataFrame) -> DataFrame:
 def _is_flat(edges: DataFrame) -> bool:
     """Whether every edge leads straight to a root: no node with a lower neighbour has another."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    is_inner = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
@@ -58,3 +66,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     moved = attach(edges, _lowest_neighbours(edges, "high"), ["high"])
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("lowest").alias("low"))
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents = {}
+
+    def root_of(node):
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for ends in zip(*batch.to_pydict().values()):
+            low, high = sorted(map(root_of, ends))
+            if low != high:
+                parents[high] = low
+    if parents:
+        yield pa.record_batch([list(parents), list(map(root_of, parents))], schema=batch.schema)

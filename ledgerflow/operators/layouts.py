@@ -5,12 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import csv_text
 from ledgerflow.functions.times import parse_time
-from ledgerflow.operators.records import (
-    computed_once,
-    file_headers,
-    is_standard_header,
-    numbered_records,
-)
+from ledgerflow.operators.projection import computed_once
+from ledgerflow.operators.records import file_headers, is_standard_header, numbered_records
 from ledgerflow.operators.skew import MAX_GROUP_ROWS, attach, broadcast_if_small
 from ledgerflow.schemas import TRANSACTION_COLUMNS
 from ledgerflow.session import checkpointed

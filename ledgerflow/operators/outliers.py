@@ -1,21 +1,25 @@
 """Amounts that lie far from their sender's mean: flagged, or left out of the summary."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.numbers import is_finite
 from ledgerflow.operators.skew import MAX_GROUP_ROWS, attach, broadcast_if_small, split_hot_groups
 from ledgerflow.operators.summaries import for_report, merge_summaries
 from ledgerflow.schemas import SENDER
+from ledgerflow.session import rewritten
 
 DEVIATIONS = 3.0
 
 
 def amount_outliers(transactions: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
     """Transactions more than `deviations` from the mean of their sender's finite amounts."""
-    finite = transactions.where(is_finite("amount"))
-    baselines = broadcast_if_small(_baselines_with_outliers(finite, deviations))
-    return beyond_baselines(finite, baselines, deviations)
+    spreads = transactions.where(is_finite("amount")).groupBy(SENDER).agg(*_spread())
+    # Most senders have no outlier, and need not be joined back to the rows.
+    baselines = spreads.where(_has_outlier(deviations)).select(SENDER, "mean_amount", "std_amount")
+    return beyond_baselines(transactions, broadcast_if_small(baselines), deviations)
 
 
 def baselines_from(summaries: DataFrame, min_count: int = 10, min_std: float = 0.001) -> DataFrame:
@@ -32,10 +36,11 @@ def baselines_from(summaries: DataFrame, min_count: int = 10, min_std: float = 0
 def beyond_baselines(
     transactions: DataFrame, baselines: DataFrame, deviations: float = DEVIATIONS
 ) -> DataFrame:
-    """Transactions with a finite amount whose `z_score` against their sender's baseline is too large."""
+    """Transactions with a finite amount whose `z_score`, by their sender's baseline, is too large."""
     scored = attach(transactions.where(is_finite("amount")), baselines, [SENDER])
-    scored = scored.select("txn_id", SENDER, "amount", "path", _z_score("amount").alias("z_score"))
-    return scored.where(_exceeds(F.col("z_score"), deviations))
+    z_score = F.try_divide(F.col("amount") - F.col("mean_amount"), "std_amount").alias("z_score")
+    beyond = scored.select("txn_id", SENDER, "amount", "path", z_score)
+    return beyond.where(F.abs("z_score") > deviations)
 
 
 def clipped_summaries(
@@ -46,76 +51,97 @@ def clipped_summaries(
 ) -> DataFrame:
     """Each sender's mean and deviation after repeatedly dropping its outliers (sigma clipping).
 
-    Ordinary senders are shuffled once and go through all passes in their task. Senders too large
-    for that are never gathered: each pass aggregates them and sends the limits back to the rows.
+    Senders of up to `max_group_rows` are shuffled once and go through all passes in one expression.
+    Larger ones are never gathered: each pass aggregates them and sends new limits to their rows.
     """
-    amounts = transactions.where(is_finite("amount")).select(
-        SENDER, "amount", F.lit(0).alias("dropped_in")
-    )
+    amounts = transactions.where(is_finite("amount")).select(SENDER, "amount")
     small, hot = split_hot_groups(amounts, [SENDER], max_group_rows)
-    summaries = _clipped_summary(_clip_within_tasks(small, deviations, max_passes))
+    clipped = _clip_as_arrays(small, deviations, max_passes)
     if hot is not None:
-        hot = _clip_across_tasks(hot, deviations, max_passes)
-        summaries = summaries.unionByName(_clipped_summary(hot))
-    return for_report(summaries)
+        clipped = clipped.unionByName(_clip_by_aggregation(rewritten(hot), deviations, max_passes))
+    n_dropped = (F.col("n_all") - F.col("n_kept")).alias("n_dropped")
+    return for_report(
+        clipped.select(SENDER, "n_kept", n_dropped, "mean_amount", "std_amount", "n_rounds")
+    )
 
 
-def _clip_within_tasks(amounts: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    sender = Window.partitionBy(SENDER)
-    baseline = {
-        "mean_amount": F.avg("amount").over(sender),
-        "std_amount": F.stddev_samp("amount").over(sender),
-    }
-    for number in range(1, max_passes + 1):
-        amounts = _drop_outliers(amounts.withColumns(baseline), deviations, number)
-    return amounts
+def _clip_as_arrays(amounts: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    def one_pass(state: Column, number: Column) -> Column:
+        low, high = _limits(state["mean_amount"], state["std_amount"], deviations)
+        within = F.filter(state["kept"], lambda amount: (amount >= low) & (amount <= high))
+        clipped = _let(
+            within,
+            lambda kept: F.when(F.size(kept) < state["n_kept"], _described(kept, number)),
+        )
+        is_unsettled = (state["n_rounds"] == number - 1) & is_finite(high - low)
+        return F.coalesce(F.when(is_unsettled, clipped), state)
+
+    passes = F.lit(list(range(1, max_passes + 1))).cast("array<int>")
+    final = F.aggregate(passes, _described(F.col("amounts"), F.lit(0)), one_pass)
+    senders = amounts.groupBy(SENDER).agg(
+        F.count("*").alias("n_all"), F.collect_list("amount").alias("amounts")
+    )
+    return senders.select(SENDER, "n_all", F.inline(F.array(final))).drop("kept")
 
 
-def _clip_across_tasks(amounts: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    for number in range(1, max_passes + 1):
-        baselines = broadcast_if_small(_baselines_with_outliers(amounts, deviations))
-        if baselines.isEmpty():
-            break
-        amounts = _drop_outliers(attach(amounts, baselines, [SENDER], "left"), deviations, number)
-    return amounts
+def _described(kept: Column, n_passes: Column) -> Column:
+    """An array of amounts with its measures. Measuring from the first keeps equal amounts exact."""
 
+    def total_of(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(kept, F.lit(0.0), lambda total, amount: total + term(amount))
 
-def _drop_outliers(amounts: DataFrame, deviations: float, number: int) -> DataFrame:
-    """A dropped row stays, with a null amount and the number of the pass that dropped it."""
-    is_outlier = _exceeds(_z_score("amount"), deviations)
-    return amounts.select(
-        SENDER,
-        F.when(is_outlier, None).otherwise(F.col("amount")).alias("amount"),
-        F.when(is_outlier, number).otherwise(F.col("dropped_in")).alias("dropped_in"),
-    )
+    def with_mean(mean: Column) -> Column:
+        squares = total_of(lambda amount: (amount - mean) * (amount - mean))
+        return F.struct(
+            kept.alias("kept"),
+            F.size(kept).cast("long").alias("n_kept"),
+            mean.alias("mean_amount"),
+            F.sqrt(F.try_divide(squares, F.size(kept) - 1)).alias("std_amount"),
+            n_passes.alias("n_rounds"),
+        )
 
+    return _let(kept[0] + total_of(lambda amount: amount - kept[0]) / F.size(kept), with_mean)
 
-def _clipped_summary(amounts: DataFrame) -> DataFrame:
-    return amounts.groupBy(SENDER).agg(
-        F.count("amount").alias("n_kept"),
-        F.count_if(F.col("amount").isNull()).alias("n_dropped"),
-        F.avg("amount").alias("mean_amount"),
-        F.stddev_samp("amount").alias("std_amount"),
-        F.max("dropped_in").alias("n_rounds"),
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _clip_by_aggregation(amounts: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    """The kept amounts always form an interval, so two numbers per sender say which they are."""
+    senders = amounts.groupBy(SENDER).agg(
+        F.count("*").alias("n_all"), *_spread(), F.lit(0).alias("n_rounds")
     )
+    low, high = _limits(F.col("mean_amount"), F.col("std_amount"), deviations)
+    is_kept = F.col("amount").between(F.greatest(low, "least"), F.least(high, "greatest"))
+    for number in range(1, max_passes + 1):
+        senders = rewritten(senders)
+        unsettled = senders.where(_has_outlier(deviations))
+        if unsettled.isEmpty():
+            break
+        kept = attach(amounts, unsettled, [SENDER]).where(is_kept)
+        clipped = kept.groupBy(SENDER, "n_all").agg(*_spread(), F.lit(number).alias("n_rounds"))
+        senders = senders.where(~_has_outlier(deviations)).unionByName(clipped)
+    return senders.drop("least", "greatest")
 
 
-def _baselines_with_outliers(amounts: DataFrame, deviations: float) -> DataFrame:
-    """Senders whose extremes are within the limit have no outlier, and need not be joined back."""
-    spread = amounts.groupBy(SENDER).agg(
+def _spread() -> list[Column]:
+    return [
+        F.count("*").alias("n_kept"),
         F.avg("amount").alias("mean_amount"),
         F.stddev_samp("amount").alias("std_amount"),
         F.min("amount").alias("least"),
         F.max("amount").alias("greatest"),
-    )
-    has_outlier = _exceeds(_z_score("least"), deviations) | _exceeds(_z_score("greatest"), deviations)
-    return spread.where(has_outlier).drop("least", "greatest")
+    ]
 
 
-def _z_score(amount: str) -> Column:
-    """Null if all of a sender's amounts are equal: Spark's deviation is then exactly zero."""
-    return F.try_divide(F.col(amount) - F.col("mean_amount"), "std_amount")
+def _limits(mean: Column, deviation: Column, deviations: float) -> tuple[Column, Column]:
+    return mean - deviations * deviation, mean + deviations * deviation
 
 
-def _exceeds(z_score: Column, deviations: float) -> Column:
-    return F.nanvl(F.abs(z_score), F.lit(0.0)) > deviations
+def _has_outlier(deviations: float) -> Column:
+    """Whether a sender's `_spread` reaches beyond its limits. Equal amounts never do."""
+    least, greatest = F.col("least"), F.col("greatest")
+    low, high = _limits(F.col("mean_amount"), F.col("std_amount"), deviations)
+    return (least < greatest) & is_finite(high - low) & ((least < low) | (greatest > high))

@@ -11,6 +11,7 @@ from ledgerflow.functions import csv_text
 from ledgerflow.functions.numbers import finite_or_null
 from ledgerflow.functions.times import format_time, parse_time
 from ledgerflow.operators.ordering import with_row_offsets
+from ledgerflow.operators.projection import computed_once
 from ledgerflow.operators.skew import MAX_GROUP_ROWS, attach
 from ledgerflow.schemas import TRANSACTION_COLUMNS
 
@@ -24,16 +25,6 @@ _PARSERS = {
 }
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like `withColumns`, but the optimizer cannot copy the expressions into each later use.
-
-    It would otherwise split a record again for every field that a filter mentions. A generator of
-    exactly one row is a barrier to that, and stays within the same generated code.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
-
-
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """The records in a table of raw lines (`path`, `line_pos`, `line_text`).
 
@@ -78,21 +69,20 @@ def typed_records(records: DataFrame) -> DataFrame:
     """Add the transaction columns, read by position, and `fault`, which is null if all is well.
 
     The fault is 'fields' for broken quoting or a wrong number of fields, else the name of the first
-    column whose text does not fit its type. A header is faulty like any other misfit.
+    column whose text does not fit its type; the values of a faulty record mean nothing. A header is
+    faulty like any other misfit.
     """
-    fields = F.col("_fields")
-    is_complete = F.coalesce(F.array_size(fields) == len(TRANSACTION_COLUMNS), F.lit(False))
-    texts = {
-        name: F.when(is_complete, csv_text.field_value(F.get(fields, place)))
-        for place, name in enumerate(TRANSACTION_COLUMNS)
-    }
-    fault = F.when(~is_complete, "fields")
+    fields = {name: F.get("_fields", place) for place, name in enumerate(TRANSACTION_COLUMNS)}
+    fault = F.when(~F.array_size("_fields").eqNullSafe(len(fields)), "fields")
     for name in _PARSERS:
-        fault = fault.when(F.col(name).isNull() & texts[name].isNotNull(), name)
+        fault = fault.when(F.col(name).isNull() & (fields[name] != ""), name)
 
     split = computed_once(records, _fields=csv_text.split_fields(F.col("record")))
-    parsed = computed_once(split, **{name: parse(texts[name]) for name, parse in _PARSERS.items()})
-    columns = (name if name in _PARSERS else text.alias(name) for name, text in texts.items())
+    parsed = computed_once(split, **{name: parse(fields[name]) for name, parse in _PARSERS.items()})
+    columns = (
+        name if name in _PARSERS else csv_text.field_value(field).alias(name)
+        for name, field in fields.items()
+    )
     return parsed.select(*records.columns, *columns, fault.alias("fault"))
 
 

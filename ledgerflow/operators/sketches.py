@@ -62,12 +62,11 @@ def heavy_senders(transactions: DataFrame, min_share: float = 0.01) -> DataFrame
         F.expr(f"approx_top_k_accumulate({SENDER}, {counters})").alias("sketch"),
         F.count("*").alias("n_rows"),
     )
-    merged = partial.agg(
+    # With a grouping key, even a constant one, no rows give no sketch; Spark fails on an empty one.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("n_rows").alias("total_rows"),
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {candidates})")
-    return (
-        merged.select(F.inline(top).alias(SENDER, "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= 0.75 * min_share * F.col("total_rows"))
-    )
+    estimates = merged.select(F.inline(top).alias(SENDER, "approx_rows"), "total_rows")
+    return estimates.where(F.col("approx_rows") >= 0.75 * min_share * F.col("total_rows"))

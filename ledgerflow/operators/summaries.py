@@ -10,6 +10,7 @@ from ledgerflow.functions.numbers import is_finite, without_residue
 from ledgerflow.functions.times import utc_date
 from ledgerflow.operators.skew import attach
 from ledgerflow.schemas import MEASURES, SENDER
+from ledgerflow.session import checkpointed
 
 # Amounts below this size are totalled exactly, in cents. It leaves room for 10^14 of them.
 _EXACT_BELOW = 1e22
@@ -125,7 +126,7 @@ def top_senders(transactions: DataFrame, limit: int = 100) -> DataFrame:
         F.sum(F.when(is_exact, 0).otherwise(amount)).alias("beyond"),
         F.count("*").alias("count_amount"),
     )
-    totals = totals.withColumn("sum_amount", F.col("exact") + F.col("beyond"))
+    totals = checkpointed(totals.withColumn("sum_amount", F.col("exact") + F.col("beyond")))
     all_money = totals.agg(F.sum("exact") + F.sum("beyond")).scalar()
 
     order = [F.desc("sum_amount"), F.desc("exact"), F.asc_nulls_last(SENDER)]

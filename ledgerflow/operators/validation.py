@@ -10,12 +10,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import csv_text
-from ledgerflow.operators.records import (
-    computed_once,
-    file_headers,
-    is_standard_header,
-    typed_records,
-)
+from ledgerflow.operators.projection import computed_once
+from ledgerflow.operators.records import file_headers, is_standard_header, typed_records
 from ledgerflow.operators.skew import attach, broadcast_if_small
 from ledgerflow.operators.summaries import measures
 from ledgerflow.schemas import ERROR, PROCESSED, SENDER, SUMMARY, TRANSACTION_COLUMNS

@@ -22,7 +22,7 @@ _CHUNK_PATH = r"(?s)\A(.*)\.chunk_([0-9]+)\.csv\z"
 
 def numbered_files(files: FileSet, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The numbered records of some text files."""
-    blocks = text_files.index_blocks(files, files.blocks(block_bytes))
+    blocks = text_files.index_blocks(files, block_bytes)
     return text_files.read_blocks(files, blocks, keep=["path", "n_rows"])
 
 

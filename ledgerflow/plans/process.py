@@ -170,11 +170,9 @@ def _totals_are_behind(store: Store) -> bool:
 def _unmerged_summaries(store: Store) -> DataFrame:
     """The stored totals, or at first the previous results, with all summaries stored since."""
     merged = store.processing.last_change(SENDER_TOTALS)
-    stored = store.processing.read(FILE_SUMMARIES)
-    if merged is None:
-        return store.previous_results().union(stored.select(*SUMMARY.names))
-    newer = stored.where(F.col("batch_id") > merged).select(*SUMMARY.names)
-    return store.processing.read(SENDER_TOTALS).union(newer)
+    earlier = store.previous_results() if merged is None else store.processing.read(SENDER_TOTALS)
+    since = store.processing.read_since(FILE_SUMMARIES, 0 if merged is None else merged + 1)
+    return earlier.union(since.select(*SUMMARY.names))
 
 
 def _publish_totals(store: Store, batch: Batch, summaries: DataFrame) -> None:

@@ -53,6 +53,12 @@ class BatchTables:
         """The table as of the last completed batch; without rows if nothing was written yet."""
         return self.scan(table, self._manifest()["tables"].get(table.name, []))
 
+    def read_since(self, table: Table, batch_id: int) -> DataFrame:
+        """The rows that this batch and later ones appended. Older folders are not even opened."""
+        writes = self._manifest()["tables"].get(table.name, [])
+        recent = [write for write in writes if write["batch_id"] >= batch_id]
+        return self.scan(table, recent).where(F.col("batch_id") >= batch_id)
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch was completed, so that a replay of it must be skipped."""
         manifest = self._manifest()

@@ -19,6 +19,7 @@ from ledgerflow.functions.csv_text import record_to_line
 from ledgerflow.locations import Location, PathLike, locate
 from ledgerflow.session import checkpointed
 from ledgerflow.sources.listing import BLOCK_BYTES, FileSet
+from ledgerflow.sources.text_blocks import read_range
 
 _WRITTEN = "path string, length long"
 
@@ -94,7 +95,7 @@ def _copy(
             if not (destination / target).exists():
                 with (source / path).open() as original, destination.create(target) as copy:
                     for start in range(0, length, BLOCK_BYTES):
-                        copy.write(original.read_at(min(BLOCK_BYTES, length - start), start))
+                        copy.write(read_range(original, start, min(start + BLOCK_BYTES, length)))
             yield _written(destination, target)
 
 

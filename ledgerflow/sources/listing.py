@@ -2,12 +2,12 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.locations import Location, PathLike, locate
@@ -25,6 +25,37 @@ _ENTRY = pa.schema(
 )
 
 
+@dataclass(frozen=True)
+class FileSet:
+    """Files under `root`, fixed at the `path` and `length` that they had when they were listed.
+
+    A folder changes while a job runs. Fixing the set makes every step and every retried task see
+    the same bytes, and the paths stay in a table however many there are.
+    """
+
+    root: Location
+    files: DataFrame
+    n_files: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, root: PathLike, listing: DataFrame) -> "FileSet":
+        """Fix the files of a listing whose paths are relative to `root`."""
+        files = checkpointed(listing.select("path", "length"))
+        n_files, n_bytes = files.agg(F.count("*"), F.sum("length")).first()
+        return cls(locate(listing.sparkSession, root), files, n_files, n_bytes or 0)
+
+    def where(self, condition: Column) -> "FileSet":
+        """Those of the files that meet a condition. The counts stay, as upper bounds."""
+        return replace(self, files=self.files.where(condition))
+
+    def spread(self, work: DataFrame, *keys: str) -> DataFrame:
+        """Deal out rows that each stand for a read, to as many tasks as the files' bytes call for."""
+        for_size = math.ceil((self.n_bytes + self.n_files * _OPEN_COST_BYTES) / _TASK_BYTES)
+        cores = work.sparkSession.sparkContext.defaultParallelism
+        return work.repartition(max(for_size, cores), *keys)
+
+
 def list_files(
     spark: SparkSession, root: PathLike, folder: str = "", spread_levels: int = 2
 ) -> DataFrame:
@@ -34,14 +65,37 @@ def list_files(
     Spark's own listing would drop empty files and names that start with `_` or `.`. The subfolders
     of the first `spread_levels` levels are dealt out to tasks, which then walk what lies below.
     """
-    root = locate(spark, root)
-    # Spark assumes that this seed is huge, and so never broadcasts a listing without measuring it.
-    entries = spark.createDataFrame(
-        spark.sparkContext.parallelize([(folder, None, None)], 1), LISTING
-    )
+    # Spark takes this one row for a huge table, and so never broadcasts a listing unmeasured.
+    once = spark.createDataFrame(spark.sparkContext.parallelize([(0,)], 1), "tick int")
+    return _listing_per_row(once, locate(spark, root), folder, spread_levels)
+
+
+def stream_listings(
+    spark: SparkSession, root: PathLike, folder: str = "", spread_levels: int = 2
+) -> DataFrame:
+    """A stream in which each micro-batch is `list_files` at that moment.
+
+    Spark's file source would overlook the same names as its listing. It also keeps every path that
+    it has ever seen in one process's memory, and takes quadratic time over names with brackets.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return _listing_per_row(ticks, locate(spark, root), folder, spread_levels)
+
+
+def split_into_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Add the byte ranges `start` to `stop` of each listed file; an empty file has one empty range."""
+    last_byte = F.greatest(F.col("length") - 1, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(block_bytes)))
+    stop = F.least(F.col("start") + block_bytes, "length")
+    return files.withColumn("start", starts).withColumn("stop", stop)
+
+
+def _listing_per_row(rows: DataFrame, root: Location, folder: str, spread_levels: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    entries = rows.select(F.lit(folder).alias("path")).to(LISTING)
     for _ in range(spread_levels):
-        entries = entries.mapInArrow(partial(_open_folders, root, False), LISTING)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        opened = entries.mapInArrow(partial(_open_folders, root, False), LISTING)
+        entries = opened.repartition(cores, "path")
     return entries.mapInArrow(partial(_open_folders, root, True), LISTING)
 
 
@@ -71,38 +125,3 @@ def _walk(root: Location, folders: list[str], recursive: bool) -> Iterator[dict]
                 folders.append(path)
             else:
                 yield {"path": path}
-
-
-@dataclass(frozen=True)
-class FileSet:
-    """Files under `root`, fixed at the `path` and `length` that they had when they were listed.
-
-    A folder changes while a job runs. Fixing the set makes every step and every retried task see
-    the same bytes, and the paths stay in a table however many there are.
-    """
-
-    root: Location
-    files: DataFrame
-    n_files: int
-    n_bytes: int
-
-    @classmethod
-    def of(cls, root: PathLike, listing: DataFrame) -> "FileSet":
-        """Fix the files of a listing whose paths are relative to `root`."""
-        files = checkpointed(listing.select("path", "length"))
-        n_files, n_bytes = files.agg(F.count("*"), F.sum("length")).first()
-        return cls(locate(listing.sparkSession, root), files, n_files, n_bytes or 0)
-
-    def spread(self, work: DataFrame, *keys: str) -> DataFrame:
-        """Deal out rows that each stand for a read, to as many tasks as the files' bytes call for."""
-        for_size = math.ceil((self.n_bytes + self.n_files * _OPEN_COST_BYTES) / _TASK_BYTES)
-        cores = work.sparkSession.sparkContext.defaultParallelism
-        return work.repartition(max(for_size, cores), *keys)
-
-    def blocks(self, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-        """The byte ranges `start` to `stop` of each file; an empty file has one empty range."""
-        last_byte = F.greatest(F.col("length") - 1, F.lit(0))
-        starts = F.sequence(F.lit(0), last_byte, F.lit(block_bytes))
-        return self.files.withColumn("start", F.explode(starts)).withColumn(
-            "stop", F.least(F.col("start") + block_bytes, "length")
-        )

@@ -17,6 +17,14 @@ _FIRST_OVERHANG_BYTES = 2**15
 _LINE_FEED, _CARRIAGE_RETURN, _QUOTE = b'\n\r"'
 
 
+def read_range(file: pa.NativeFile, start: int, stop: int) -> bytes:
+    """Exactly these bytes of a file."""
+    content = file.read_at(stop - start, start)
+    if len(content) < stop - start:
+        raise OSError("a file has become shorter since it was listed")
+    return content
+
+
 def count_records(file: pa.NativeFile, start: int, stop: int, length: int) -> tuple[int, int, int]:
     """A block's quotes, and its number of records if it opens outside and inside quotes."""
     data, bounds, is_cut = _lines(file, start, stop, length, in_quotes=None)
@@ -46,9 +54,7 @@ def _lines(
     overhang = _FIRST_OVERHANG_BYTES
     while True:
         end = min(stop + overhang, length)
-        data = np.frombuffer(file.read_at(end - start, start), np.uint8)
-        if len(data) < end - start:
-            raise OSError(f"a file has shrunk below the {length} bytes that it was listed with")
+        data = np.frombuffer(read_range(file, start, end), np.uint8)
         feeds = np.flatnonzero(data == _LINE_FEED)
         if in_quotes is not None:
             feeds = feeds[np.searchsorted(np.flatnonzero(data == _QUOTE), feeds) % 2 == in_quotes]

@@ -17,7 +17,7 @@ from pyspark.sql.types import BinaryType, LongType
 
 from ledgerflow.locations import Location
 from ledgerflow.schemas import schema_of
-from ledgerflow.sources.listing import BLOCK_BYTES, FileSet
+from ledgerflow.sources.listing import BLOCK_BYTES, FileSet, split_into_blocks
 from ledgerflow.sources.text_blocks import count_records, read_records
 
 _ROWS_PER_BATCH = 50_000
@@ -31,20 +31,21 @@ def scan_records(
     With `quoted_line_feeds` off, every line is a record of its own, and one pass is enough.
     """
     if quoted_line_feeds:
-        blocks = index_blocks(files, files.blocks(block_bytes)).where(F.col("n_records") > 0)
+        blocks = index_blocks(files, block_bytes).where(F.col("n_records") > 0)
     else:
-        blocks = files.blocks(block_bytes).withColumns(
+        blocks = split_into_blocks(files.files, block_bytes).withColumns(
             {"in_quotes": F.lit(None).cast("boolean"), "records_before": F.lit(0)}
         )
     return read_blocks(files, blocks).select("path", "line_pos", "record")
 
 
-def index_blocks(files: FileSet, blocks: DataFrame) -> DataFrame:
-    """Add to each block what a task must know to read it alone.
+def index_blocks(files: FileSet, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The files' blocks, each with what a task must know to read it alone.
 
     These are `in_quotes` (it opens inside quotes), `n_records`, `records_before` (in its file)
     and `n_rows` (the data records of its whole file).
     """
+    blocks = split_into_blocks(files.files, block_bytes)
     counts = dict.fromkeys(("n_quotes", "n_if_outside", "n_if_inside"), LongType())
     counted = files.spread(blocks, "path", "start").mapInArrow(
         partial(_count_blocks, files.root, list(counts)), schema_of(blocks.schema, **counts)

@@ -1,24 +1,19 @@
 """Keeps ingesting an inbox, or processing a store, as files arrive.
 
-The stream carries only names and sizes. Each micro-batch goes through the batch job, whose ledger
-makes a replay harmless, so a store can switch between streams and single runs at any time.
+Each micro-batch is the folder's listing, and goes through the batch job. That job's ledger tells
+what is new and makes a replay harmless, so a store can switch between streams and single runs.
+Both streams look every `poll_seconds` or, with None, take what is there and stop.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.functions.paths import LANDING_FOLDER, relative_path
-from ledgerflow.locations import Location, PathLike, locate
+from ledgerflow.functions.paths import LANDING_FOLDER
+from ledgerflow.locations import PathLike
 from ledgerflow.plans.ingest import IngestSettings, ingest_inbox
 from ledgerflow.plans.process import ProcessSettings, process_pending
 from ledgerflow.plans.store import Store
-from ledgerflow.sources.listing import list_files
-from ledgerflow.streaming.triggers import ANY_FILE_AGE, POLL_SECONDS, start_stream
-
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+from ledgerflow.sources.listing import stream_listings
+from ledgerflow.streaming.triggers import POLL_SECONDS, start_stream
 
 
 def watch_inbox(
@@ -26,18 +21,13 @@ def watch_inbox(
     inbox: PathLike,
     settings: IngestSettings = IngestSettings(),
     poll_seconds: float | None = POLL_SECONDS,
-    max_files: int | None = None,
 ) -> StreamingQuery:
-    """Land each new inbox file once, at most `max_files` to a batch. Files must arrive whole."""
-    inbox = locate(store.spark, inbox)
-    return _watch(
-        store.spark,
-        inbox,
-        "",
-        lambda listing: ingest_inbox(store, inbox, settings, listing),
+    """Land each new file under `inbox` once, whatever its age. Files must arrive whole."""
+    return start_stream(
+        stream_listings(store.spark, inbox),
+        lambda listing, _: ingest_inbox(store, inbox, settings, listing),
         store.ingestion.root / "checkpoint",
         poll_seconds,
-        max_files,
     )
 
 
@@ -45,49 +35,11 @@ def watch_store(
     store: Store,
     settings: ProcessSettings = ProcessSettings(),
     poll_seconds: float | None = POLL_SECONDS,
-    max_files: int | None = None,
 ) -> StreamingQuery:
-    """Validate, summarise, publish and record landed files, at most `max_files` to a batch."""
-    return _watch(
-        store.spark,
-        store.root,
-        LANDING_FOLDER,
-        lambda listing: process_pending(store, settings, listing),
+    """Validate, summarise, publish, log and record each new landed file once, whatever its age."""
+    return start_stream(
+        stream_listings(store.spark, store.root, LANDING_FOLDER, spread_levels=0),
+        lambda listing, _: process_pending(store, settings, listing),
         store.processing.root / "checkpoint",
         poll_seconds,
-        max_files,
-    )
-
-
-def _watch(
-    spark: SparkSession,
-    root: Location,
-    folder: str,
-    handle: Callable[[DataFrame], object],
-    checkpoint: Location,
-    poll_seconds: float | None,
-    max_files: int | None,
-) -> StreamingQuery:
-    """Spark's file source overlooks some files. They are swept up at the start and with each poll's batch."""
-    watched = root / folder if folder else root
-    watched.make_folder()
-    overlooked = list_files(spark, root, folder).where(_is_overlooked()).select("path", "length")
-    if not overlooked.isEmpty():
-        handle(overlooked)
-
-    def handle_batch(arrived: DataFrame, _batch_id: int) -> None:
-        handle(arrived if poll_seconds is None else arrived.union(overlooked).distinct())
-
-    options = {"maxFilesPerTrigger": max_files} if max_files else {}
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, **options)
-        .load(watched.pattern)
-        .select(relative_path(F.col("_metadata.file_path"), root.depth).alias("path"), "length")
     )
-    return start_stream(arrivals, handle_batch, checkpoint, poll_seconds)
-
-
-def _is_overlooked() -> Column:
-    return (F.col("length") == 0) | F.col("path").rlike(r"(\A|/)[._]|\._COPYING_(/|\z)")

@@ -11,7 +11,10 @@ from pyspark.sql.types import LongType, StructType
 from ledgerflow.locations import PathLike, locate
 from ledgerflow.schemas import schema_of
 from ledgerflow.sinks.batch_tables import BatchTables, Table
-from ledgerflow.streaming.triggers import ANY_FILE_AGE, start_stream
+from ledgerflow.streaming.triggers import start_stream
+
+# By default a file source ignores new files that are a week older than the newest it has seen.
+_ANY_FILE_AGE = "3650000d"
 
 
 def read_stream(
@@ -19,7 +22,7 @@ def read_stream(
 ) -> DataFrame:
     """The rows of the files that arrive under `folder`, however old their modification times."""
     reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, lineSep="\n")
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, lineSep="\n")
     return reader.load(locate(spark, folder).pattern)
 
 

@@ -9,9 +9,6 @@ from ledgerflow.locations import Location
 
 POLL_SECONDS = 60
 
-# A file source ignores new files that are much older than the newest it has seen. This never does.
-ANY_FILE_AGE = "3650000d"
-
 
 def start_stream(
     rows: DataFrame,
