@@ -2,10 +2,9 @@
 
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.numbers import is_finite
@@ -41,18 +40,17 @@ class Segments:
 
         A few extreme senders easily trap a single run in a poor optimum.
         """
-        measurable = points.where(is_finite(sum(map(F.col, FEATURES))))
-        vectors = measurable.select(array_to_vector(F.array(*FEATURES)).alias("features"))
-        vectors.persist(StorageLevel.MEMORY_AND_DISK)
+        points = points.where(is_finite(sum(map(F.col, FEATURES))))
+        if points.isEmpty():
+            return cls([])
+        vectors = points.select(array_to_vector(F.array(*FEATURES)).alias("features")).persist()
         try:
-            if vectors.count() == 0:
-                return cls([])
-            runs = (KMeans(k=k, seed=seed + start, maxIter=300, tol=1e-3) for start in range(starts))
+            runs = (KMeans(k=k, seed=seed + run, maxIter=300, tol=1e-3) for run in range(starts))
             models = run_together(points.sparkSession, *(partial(run.fit, vectors) for run in runs))
         finally:
             vectors.unpersist()
         best = min(models, key=lambda model: model.summary.trainingCost)
-        return cls([centre.tolist() for centre in best.clusterCenters()])
+        return cls([centre.tolist() for centre in best.clusterCenters()])._filled_up(points, k)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: PathLike) -> "Segments":
@@ -65,11 +63,24 @@ class Segments:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add the `segment` whose centre is nearest to each point."""
-        distances = F.array(
-            *(
-                sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre))
-                for centre in self.centres
-            )
-        ).cast("array<double>")
+        distances = self._distances()
         nearest = F.array_position(distances, F.array_min(distances)) - 1
         return points.withColumn("segment", nearest.cast("int"))
+
+    def _distances(self) -> Column:
+        def squared_distance(centre: list[float]) -> Column:
+            return sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre))
+
+        return F.array(*map(squared_distance, self.centres)).cast("array<double>")
+
+    def _filled_up(self, points: DataFrame, k: int) -> "Segments":
+        """Where most points coincide, k-means may leave segments empty: the farthest points get them."""
+        used = self.assign(points).select("segment").distinct().collect()
+        segments = Segments([self.centres[row.segment] for row in used])
+        if len(used) == k:
+            return segments
+        remoteness = F.struct(F.array_min(segments._distances()), *FEATURES)
+        distance, *farthest = points.agg(F.max(remoteness)).first()[0]
+        if distance == 0:
+            return segments
+        return Segments([*segments.centres, farthest])._filled_up(points, k)

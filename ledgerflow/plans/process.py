@@ -16,7 +16,7 @@ from ledgerflow.operators import selection, validation
 from ledgerflow.operators.summaries import for_report, merge_summaries
 from ledgerflow.plans.ingest import IngestReport, IngestSettings, ingest_inbox
 from ledgerflow.plans.store import Store
-from ledgerflow.schemas import ERROR, PROCESSED, SENDER, SUMMARY, schema_of
+from ledgerflow.schemas import ERROR, SENDER, SUMMARY, schema_of
 from ledgerflow.session import checkpointed, run_together
 from ledgerflow.sinks.batch_tables import Batch, Table
 from ledgerflow.sources.listing import BLOCK_BYTES, FileSet
@@ -27,10 +27,6 @@ FILE_SUMMARIES = Table(
     "file_summaries", schema_of(schema_of(path=StringType()), SUMMARY, batch_id=LongType())
 )
 SENDER_TOTALS = Table("sender_totals", SUMMARY)
-QUARANTINE = Table(
-    "quarantine",
-    schema_of(path=StringType(), line_pos=LongType(), reason=StringType(), record_text=StringType()),
-)
 
 
 @dataclass(frozen=True)
@@ -108,56 +104,6 @@ def ingest_and_process(
     return ingest_inbox(store, inbox, settings), process_pending(store)
 
 
-def quarantine_files(
-    store: Store, settings: ProcessSettings = ProcessSettings(), listing: DataFrame | None = None
-) -> DataFrame:
-    """Validate files whatever the ledgers say, and add the bad ones to the error ledger, once.
-
-    Returns the verdict on every file. Good files are not recorded, so they stay pending.
-    """
-    files = FileSet.of(store.root, store.landed_files() if listing is None else listing)
-    tallies = validation.tally_files(settings.records_of(files))
-    verdicts = checkpointed(validation.judge_files(tallies, files.files))
-    known = selection.paths_in(store.ledger_entries("error"), "error")
-    failed = checkpointed(verdicts.where(F.col("status") == ERROR).join(known, "path", "left_anti"))
-    if not failed.isEmpty():
-        with store.processing.batch() as batch:
-            store.record(batch, failed)
-    return verdicts
-
-
-def store_rejected_records(store: Store, records: DataFrame) -> DataFrame:
-    """Make the rejected ones among `records` the store's quarantine table, and return that table."""
-    with store.processing.batch() as batch:
-        batch.replace(QUARANTINE, validation.rejected_records(records).hint("rebalance"))
-    return store.processing.read(QUARANTINE)
-
-
-def recover_failed_files(
-    store: Store, settings: ProcessSettings = ProcessSettings(), listing: DataFrame | None = None
-) -> DataFrame:
-    """Read failed files again by column name, and process those that can be read that way.
-
-    Returns the verdict on every file that was tried. The rescued summaries are stored as a new
-    batch, which the next cumulative run merges into the published totals.
-    """
-    listing = store.landed_files() if listing is None else listing
-    failed = selection.failed_files(listing, store.ledger_entries("processed", "error"))
-    files = FileSet.of(store.root, failed)
-    tallies = checkpointed(validation.tally_by_column_name(settings.records_of(files)))
-    verdicts = checkpointed(validation.judge_by_column_name(tallies, files.files))
-    rescued = verdicts.where(F.col("status") == PROCESSED)
-    if not rescued.isEmpty():
-        summaries = validation.file_summaries(tallies, verdicts.where(F.col("status") == ERROR))
-        with store.processing.batch() as batch:
-            run_together(
-                store.spark,
-                lambda: batch.append(FILE_SUMMARIES, summaries),
-                lambda: store.record(batch, rescued),
-            )
-    return verdicts
-
-
 def _totals_are_behind(store: Store) -> bool:
     """Whether previous results, or summaries that other jobs stored, are missing from the totals."""
     merged = store.processing.last_change(SENDER_TOTALS)

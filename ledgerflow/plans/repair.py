@@ -1,15 +1,83 @@
-"""Jobs that restore a lost result from the ledger, or lost ledgers from the log."""
+"""Jobs for when things go wrong: bad files, a lost result, lost ledgers, and leftovers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
+from ledgerflow.functions.paths import RESULTS_FOLDER
 from ledgerflow.operators import selection, validation
 from ledgerflow.operators.activity import file_histories, log_outcomes
+from ledgerflow.operators.audits import result_leftovers
 from ledgerflow.operators.skew import attach, broadcast_if_small
 from ledgerflow.operators.summaries import merge_summaries, summarise
-from ledgerflow.plans.process import ProcessSettings
-from ledgerflow.plans.store import LEDGER, Store
-from ledgerflow.session import checkpointed
-from ledgerflow.sources.listing import FileSet
+from ledgerflow.plans.process import FILE_SUMMARIES, ProcessSettings
+from ledgerflow.plans.store import INGESTION_STATE, LEDGER, PROCESSING_STATE, Store
+from ledgerflow.schemas import ERROR, PROCESSED, schema_of
+from ledgerflow.session import checkpointed, run_together
+from ledgerflow.sinks.batch_tables import Table
+from ledgerflow.sources.listing import FileSet, list_files
+
+QUARANTINE = Table(
+    "quarantine",
+    schema_of(
+        path=StringType(), line_pos=LongType(), reason=StringType(), record_text=StringType()
+    ),
+)
+
+
+def quarantine_files(
+    store: Store, settings: ProcessSettings = ProcessSettings(), listing: DataFrame | None = None
+) -> DataFrame:
+    """Validate files whatever the ledgers say, and add the bad ones to the error ledger, once.
+
+    Returns the verdict on every file. Good files are not recorded, so they stay pending.
+    """
+    files = FileSet.of(store.root, store.landed_files() if listing is None else listing)
+    tallies = validation.tally_files(settings.records_of(files))
+    verdicts = checkpointed(validation.judge_files(tallies, files.files))
+    known = selection.paths_in(store.ledger_entries("error"), "error")
+    failed = checkpointed(verdicts.where(F.col("status") == ERROR).join(known, "path", "left_anti"))
+    if not failed.isEmpty():
+        with store.processing.batch() as batch:
+            store.record(batch, failed)
+    return verdicts
+
+
+def store_rejected_records(store: Store, records: DataFrame) -> DataFrame:
+    """Make the rejected ones among `records` the store's quarantine table, and return it."""
+    with store.processing.batch() as batch:
+        batch.replace(QUARANTINE, validation.rejected_records(records).hint("rebalance"))
+    return store.processing.read(QUARANTINE)
+
+
+def failed_files(store: Store, listing: DataFrame | None = None) -> FileSet:
+    """The files that are in the error ledger but not in the processed one."""
+    listing = store.landed_files() if listing is None else listing
+    entries = store.ledger_entries("processed", "error")
+    return FileSet.of(store.root, selection.failed_files(listing, entries))
+
+
+def recover_failed_files(
+    store: Store, settings: ProcessSettings = ProcessSettings(), listing: DataFrame | None = None
+) -> DataFrame:
+    """Read failed files again by column name, and process those that can be read that way.
+
+    Returns the verdict on every file that was tried. The rescued summaries are stored as a new
+    batch, which the next cumulative run merges into the published totals.
+    """
+    files = failed_files(store, listing)
+    tallies = checkpointed(validation.tally_by_column_name(settings.records_of(files)))
+    verdicts = checkpointed(validation.judge_by_column_name(tallies, files.files))
+    rescued = verdicts.where(F.col("status") == PROCESSED)
+    if not rescued.isEmpty():
+        summaries = validation.file_summaries(tallies, verdicts.where(F.col("status") == ERROR))
+        with store.processing.batch() as batch:
+            run_together(
+                store.spark,
+                lambda: batch.append(FILE_SUMMARIES, summaries),
+                lambda: store.record(batch, rescued),
+            )
+    return verdicts
 
 
 def rebuild_summary(store: Store, transactions: DataFrame, entries: DataFrame) -> None:
@@ -23,14 +91,13 @@ def rebuild_summary_from_files(store: Store, settings: ProcessSettings = Process
 
     Files are read by column name, so that rescued ones count too. Previous results play no part.
     """
-    processed = selection.paths_in(store.ledger_entries("processed"), "processed")
-    files = FileSet.of(store.root, store.landed_files().join(processed, "path", "left_semi"))
-    tallies = checkpointed(validation.tally_by_column_name(settings.records_of(files)))
+    records = settings.records_of(FileSet.of(store.root, store.processed_files()))
+    tallies = checkpointed(validation.tally_by_column_name(records))
     store.publish_summary(merge_summaries(validation.file_summaries(tallies)))
 
 
 def rebuild_ledger(store: Store, log_lines: DataFrame) -> DataFrame:
-    """Make each file's last logged outcome the store's ledger table, and return the file histories.
+    """Make each file's last logged outcome the store's ledger table; returns the file histories.
 
     `log_lines` has `line_text` and `line_no`, the order of writing.
     """
@@ -38,3 +105,12 @@ def rebuild_ledger(store: Store, log_lines: DataFrame) -> DataFrame:
     with store.processing.batch() as batch:
         batch.replace(LEDGER, histories)
     return histories
+
+
+def leftover_files(store: Store) -> DataFrame:
+    """The `path` and `length` of the files that could be deleted while no job is running."""
+    leftovers = result_leftovers(list_files(store.spark, store.root, RESULTS_FOLDER))
+    for folder, tables in ((INGESTION_STATE, store.ingestion), (PROCESSING_STATE, store.processing)):
+        path = F.concat(F.lit(f"{folder}/"), "path")
+        leftovers = leftovers.union(tables.superseded_files().select(path, "length"))
+    return leftovers

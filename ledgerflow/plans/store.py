@@ -19,6 +19,7 @@ from ledgerflow.functions.log_text import format_log_line
 from ledgerflow.functions.paths import LANDING_FOLDER
 from ledgerflow.locations import PathLike, locate
 from ledgerflow.operators.activity import parse_log
+from ledgerflow.operators.selection import paths_in
 from ledgerflow.operators.summaries import for_report
 from ledgerflow.schemas import ERROR, LOG_LINE, PROCESSED, SENT, SUMMARY, schema_of
 from ledgerflow.session import run_together
@@ -34,7 +35,10 @@ TEXT_LEDGERS = {
     "error": "errors/errors_list.txt",
 }
 TEXT_LOG = "logs/activity.log"
+
 PREVIOUS_RESULTS = "previous_results"
+INGESTION_STATE = "state/ingestion"
+PROCESSING_STATE = "state/processing"
 
 _STATUS_OF_LEDGER = {"sent": SENT, "processed": PROCESSED, "error": ERROR}
 
@@ -48,13 +52,18 @@ class Store:
     def __init__(self, spark: SparkSession, root: PathLike):
         self.spark = spark
         self.root = locate(spark, root)
-        self.ingestion = BatchTables(spark, self.root / "state/ingestion")
-        self.processing = BatchTables(spark, self.root / "state/processing")
+        self.ingestion = BatchTables(spark, self.root / INGESTION_STATE)
+        self.processing = BatchTables(spark, self.root / PROCESSING_STATE)
 
     def landed_files(self) -> DataFrame:
         """The listing of the landing folder, with paths relative to the root."""
         return list_files(self.spark, self.root, LANDING_FOLDER, spread_levels=0)
 
+    def processed_files(self) -> DataFrame:
+        """The listing of the landed files that are in the processed ledger."""
+        processed = paths_in(self.ledger_entries("processed"), "processed")
+        return self.landed_files().join(processed, "path", "left_semi")
+
     def ledger_entries(self, *ledgers: str) -> DataFrame:
         """The entries (`ledger`, `path`) of the named ledgers, or of all three."""
         ledgers = ledgers or tuple(TEXT_LEDGERS)
@@ -89,16 +98,23 @@ class Store:
 
     def previous_results(self) -> DataFrame:
         """The rows of all summaries under `previous_results/`; an unreadable one fails the read."""
-        return read_result_files(self.spark, self.root / PREVIOUS_RESULTS, SUMMARY)
+        rows = read_result_files(self.spark, self.root / PREVIOUS_RESULTS, SUMMARY)
+        # Spark overlooks a row that is cut short if a query happens not to need all its columns.
+        complaint = F.raise_error(F.lit("a row of the previous results has no count"))
+        return rows.withColumn("count_amount", F.coalesce("count_amount", complaint))
 
     def append_ledger(self, outcomes: DataFrame, batch_id: int) -> None:
-        """Record each distinct `path` and `status` as one batch. A replay or no rows write nothing."""
+        """Record each distinct `path` and `status`. A replay, or an empty batch, writes nothing.
+
+        All processing writes share one sequence of batch ids, so use `record` to put ledger entries
+        and log lines into the same batch.
+        """
         if not self.processing.has_batch(batch_id) and not outcomes.isEmpty():
             with self.processing.batch(batch_id) as batch:
                 batch.append(LEDGER, outcomes.select("path", "status").distinct())
 
     def append_log(self, outcomes: DataFrame, batch_id: int, time: datetime | None = None) -> None:
-        """Log each `path` with its `status` at `time`, by default now. A replay writes nothing."""
+        """Like `append_ledger`, for log lines. They carry `time`, which is by default now."""
         if not self.processing.has_batch(batch_id):
             with self.processing.batch(batch_id) as batch:
                 batch.append(LOG, _log_lines(outcomes, time))

@@ -6,7 +6,7 @@ from ledgerflow.operators import layouts
 from ledgerflow.operators.records import numbered_records, records_of_lines
 from ledgerflow.operators.selection import accepted_files
 from ledgerflow.plans import cutting
-from ledgerflow.plans.process import store_rejected_records
+from ledgerflow.plans.repair import store_rejected_records
 from ledgerflow.plans.store import Store
 from ledgerflow.session import scratch_folder
 from ledgerflow.sources.snapshot import read_table

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.locations import PathLike, locate
 from ledgerflow.session import empty_frame
+from ledgerflow.sources.listing import list_files
 
 _MANIFEST = "manifest.json"
 
@@ -74,10 +75,12 @@ class BatchTables:
         writes = self._manifest()["tables"].get(table.name)
         return writes[-1]["batch_id"] if writes else None
 
-    def current_folders(self) -> list[str]:
-        """The folders in use, relative to the root. Superseded ones are never deleted here."""
+    def superseded_files(self) -> DataFrame:
+        """The listing of the files of replaced, merged and failed writes. Nothing here deletes them."""
         tables = self._manifest()["tables"].values()
-        return [folder for writes in tables for write in writes for folder in write["folders"]]
+        current = [f"{name}/" for writes in tables for write in writes for name in write["folders"]]
+        folder = F.regexp_extract("path", r"\A(.*?/version=[^/]*/)", 1)
+        return list_files(self.spark, self.root).where(~folder.isin("", *current))
 
     @contextmanager
     def batch(self, batch_id: int | None = None) -> Iterator["Batch"]:

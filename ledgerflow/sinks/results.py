@@ -24,6 +24,9 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Null is an empty field. In a result of one column that would be a blank line, which readers skip.
+_LONE_NULL = r"\N"
+
 
 def publish_result(rows: DataFrame, store_root: PathLike, name: str = SUMMARY_NAME) -> None:
     """Publish `rows` under `name`, in place of the earlier result of that name.
@@ -37,7 +40,8 @@ def publish_result(rows: DataFrame, store_root: PathLike, name: str = SUMMARY_NA
     draft = root / f"draft-{uuid.uuid4().hex}"
     draft.make_folder()
     try:
-        rows.repartition(1).write.mode("append").options(**CSV_OPTIONS).csv(draft.uri)
+        writer = rows.repartition(1).write.mode("append").options(**CSV_OPTIONS)
+        writer.csv(draft.uri, nullValue=_LONE_NULL if len(rows.columns) == 1 else "")
         (part,) = _part_names(draft)
         (draft / part).move_to(target)
     finally:
@@ -68,7 +72,7 @@ def read_result_files(spark: SparkSession, where: PathLike, schema: StructType)
         enforceSchema=False,
         recursiveFileLookup=True,
         # An empty field is null anyway. A marker that matches no text keeps `""` an empty text.
-        nullValue=uuid.uuid4().hex,
+        nullValue=_LONE_NULL if len(schema) == 1 else uuid.uuid4().hex,
     )
 
 

@@ -38,11 +38,13 @@ def scan_listed_records(spark: SparkSession, root: PathLike, paths: Sequence[str
     return records
 
 
-def scan_inferred(spark: SparkSession, root: PathLike, paths: Sequence[str]) -> DataFrame:
+def scan_inferred(
+    spark: SparkSession, root: PathLike, paths: Sequence[str], quoted_line_feeds: bool = False
+) -> DataFrame:
     """Read headered CSV files of any one layout as a table, with the types that Spark infers.
 
-    Inference costs a pass over the data. A file with another header fails the read, instead of
-    having its columns mixed up by position.
+    Inference costs a pass over the data, and with `quoted_line_feeds` a file is one task. A file with
+    another header fails the read, instead of having its columns mixed up by position.
     """
     root = locate(spark, root)
     if hidden := [path for path in paths if _is_hidden(path)]:
@@ -53,6 +55,7 @@ def scan_inferred(spark: SparkSession, root: PathLike, paths: Sequence[str]) ->
         inferSchema=True,
         enforceSchema=False,
         escape='"',
+        multiLine=quoted_line_feeds,
     )
 
 

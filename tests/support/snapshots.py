@@ -13,7 +13,7 @@ from ledgerflow.schemas import STANDARD_HEADER, TRANSACTION_COLUMNS
 from ledgerflow.sources.snapshot import TABLES
 
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
-MARK = "﻿"
+MARK = "\ufeff"
 
 NAMES = [
     None,
@@ -35,13 +35,13 @@ NAMES = [
     "#hash",
     "nul\x00byte",
     "\x00",
-    "Café",
-    "Café",
-    "İstanbul",
-    "i̇stanbul",
+    "Caf\u00e9",
+    "Cafe\u0301",
+    "\u0130stanbul",
+    "i\u0307stanbul",
     "ΟΔΟΣ",
     "οδος",
-    "～ wide",
+    "\uff5e wide",
     "\U0001f600 face",
     MARK + "marked",
     "account_sender_name",
@@ -70,7 +70,7 @@ FILE_NAMES = [
     "x.csv ",
     "new\nline.csv",
     "\U0001f600.csv",
-    "～.csv",
+    "\uff5e.csv",
 ]
 HEADERS = [
     ",".join(f'"{name}"' for name in TRANSACTION_COLUMNS),
