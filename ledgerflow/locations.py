@@ -9,7 +9,7 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -74,9 +74,8 @@ class Location:
         self.filesystem.create_dir(posixpath.dirname(target.path))
         self.filesystem.move(self.path, target.path)
 
-    @contextmanager
-    def create(self, name: str) -> Iterator[pa.NativeFile]:
-        """Write the file `name` under this folder, so that it appears whole or not at all.
+    def write(self, name: str, contents: Iterable[bytes | pa.Buffer]) -> None:
+        """Create or replace the file `name` under this folder, so that it appears whole or not at all.
 
         Each attempt writes a draft of its own, so retried and speculative tasks cannot collide.
         """
@@ -85,12 +84,23 @@ class Location:
         stream = self.filesystem.open_output_stream(draft.path, compression=None)
         try:
             with stream:
-                yield stream
+                for content in contents:
+                    stream.write(content)
         except BaseException:
             self.filesystem.delete_file(draft.path)
             raise
         draft.move_to(target)
 
+    @contextmanager
+    def drafts(self) -> Iterator["Location"]:
+        """A new folder in this one, from which files can be renamed into place. It is removed after use."""
+        folder = self / f".drafts-{uuid.uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            self.filesystem.delete_dir(folder.path)
+
     def read_json(self) -> Any:
         """The content of this small JSON file."""
         with self.open() as file:
@@ -98,8 +108,7 @@ class Location:
 
     def write_json(self, name: str, content: Any) -> None:
         """Create or replace the JSON file `name` under this folder, in one step."""
-        with self.create(name) as file:
-            file.write(json.dumps(content, indent=1).encode())
+        self.write(name, [json.dumps(content, indent=1).encode()])
 
 
 PathLike = Location | str | os.PathLike

@@ -37,9 +37,9 @@ def latest_versions(transactions: DataFrame) -> DataFrame:
 
 def overlapping_file_groups(transactions: DataFrame) -> DataFrame:
     """Group the files that share a transaction id, directly or through other files."""
-    ids = transactions.select("txn_id", F.col("path").alias("node")).dropna().distinct()
+    ids = transactions.select("txn_id", F.col("path").alias("node")).dropna()
     # Two files may share millions of ids; from here on they share one row.
-    links = checkpointed(shared_memberships(ids, ["txn_id"]).groupBy("node", "hub").count())
+    links = checkpointed(shared_memberships(ids, ["txn_id"]).distinct().groupBy("node", "hub").count())
 
     files = transactions.select(F.col("path").alias("node")).distinct()
     facts = files.unionByName(links, allowMissingColumns=True).unionByName(

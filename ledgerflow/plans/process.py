@@ -67,7 +67,7 @@ def process_pending(
     if files.n_files == 0:
         if settings.cumulative and _totals_are_behind(store):
             with store.processing.batch() as batch:
-                _publish_totals(store, batch, _unmerged_summaries(store))
+                publish_totals(store, batch, merge_summaries(_unmerged_summaries(store)))
         return ProcessReport()
 
     tallies = checkpointed(validation.tally_files(settings.records_of(files), SENDER))
@@ -77,7 +77,8 @@ def process_pending(
 
     def publish() -> None:
         if settings.cumulative:
-            _publish_totals(store, batch, summaries.drop("path").union(_unmerged_summaries(store)))
+            everything = summaries.drop("path").union(_unmerged_summaries(store))
+            publish_totals(store, batch, merge_summaries(everything))
         else:
             store.publish_summary(merge_summaries(summaries))
 
@@ -104,6 +105,12 @@ def ingest_and_process(
     return ingest_inbox(store, inbox, settings), process_pending(store)
 
 
+def publish_totals(store: Store, batch: Batch, totals: DataFrame) -> None:
+    """Store `totals` in an open batch as the summary of everything so far, and publish them."""
+    batch.replace(SENDER_TOTALS, totals)
+    store.publish_summary(batch.read(SENDER_TOTALS))
+
+
 def _totals_are_behind(store: Store) -> bool:
     """Whether previous results, or summaries that other jobs stored, are missing from the totals."""
     merged = store.processing.last_change(SENDER_TOTALS)
@@ -119,8 +126,3 @@ def _unmerged_summaries(store: Store) -> DataFrame:
     earlier = store.previous_results() if merged is None else store.processing.read(SENDER_TOTALS)
     since = store.processing.read_since(FILE_SUMMARIES, 0 if merged is None else merged + 1)
     return earlier.union(since.select(*SUMMARY.names))
-
-
-def _publish_totals(store: Store, batch: Batch, summaries: DataFrame) -> None:
-    batch.replace(SENDER_TOTALS, merge_summaries(summaries))
-    store.publish_summary(batch.read(SENDER_TOTALS))

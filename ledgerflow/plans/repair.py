@@ -10,7 +10,7 @@ from ledgerflow.operators.activity import file_histories, log_outcomes
 from ledgerflow.operators.audits import result_leftovers
 from ledgerflow.operators.skew import attach, broadcast_if_small
 from ledgerflow.operators.summaries import merge_summaries, summarise
-from ledgerflow.plans.process import FILE_SUMMARIES, ProcessSettings
+from ledgerflow.plans.process import FILE_SUMMARIES, ProcessSettings, publish_totals
 from ledgerflow.plans.store import INGESTION_STATE, LEDGER, PROCESSING_STATE, Store
 from ledgerflow.schemas import ERROR, PROCESSED, schema_of
 from ledgerflow.session import checkpointed, run_together
@@ -81,19 +81,22 @@ def recover_failed_files(
 
 
 def rebuild_summary(store: Store, transactions: DataFrame, entries: DataFrame) -> None:
-    """Publish the summary of those transactions whose `path` is in the processed ledger."""
+    """Publish the summary of those transactions whose `path` is in the processed ledger.
+
+    Later runs carry on from it, so previous results play no part any more. The ledgers do not change.
+    """
     processed = broadcast_if_small(selection.paths_in(entries, "processed"))
-    store.publish_summary(summarise(attach(transactions, processed, ["path"], "left_semi")))
+    totals = summarise(attach(transactions, processed, ["path"], "left_semi"))
+    with store.processing.batch() as batch:
+        publish_totals(store, batch, totals)
 
 
 def rebuild_summary_from_files(store: Store, settings: ProcessSettings = ProcessSettings()) -> None:
-    """Publish the summary of the landed files that the store's processed ledger names.
-
-    Files are read by column name, so that rescued ones count too. Previous results play no part.
-    """
+    """Like `rebuild_summary`, from the landed files. They are read by name, so rescued ones count too."""
     records = settings.records_of(FileSet.of(store.root, store.processed_files()))
     tallies = checkpointed(validation.tally_by_column_name(records))
-    store.publish_summary(merge_summaries(validation.file_summaries(tallies)))
+    with store.processing.batch() as batch:
+        publish_totals(store, batch, merge_summaries(validation.file_summaries(tallies)))
 
 
 def rebuild_ledger(store: Store, log_lines: DataFrame) -> DataFrame:

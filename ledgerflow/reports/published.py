@@ -8,12 +8,18 @@ from ledgerflow.plans.store import Store
 from ledgerflow.session import scratch_folder
 from ledgerflow.sources.snapshot import read_ledger_entries, read_table
 
+# Ready-made queries for `save_named_query`.
 LARGE_AMOUNTS = """
     SELECT account_sender_name, count(*) AS n_large
     FROM transactions
     WHERE amount > 400000 AND amount < double('Infinity')
     GROUP BY account_sender_name
 """
+COUNTRY_TOTALS = """
+    SELECT sender_country, count(*) AS n_rows, sum(amount) AS sum_amount
+    FROM transactions
+    GROUP BY sender_country
+"""
 
 
 def publish_result(spark: SparkSession, snapshot: str, output: str | None = None) -> DataFrame:

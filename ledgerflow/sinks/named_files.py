@@ -2,8 +2,10 @@
 
 Tasks stream each file into a draft and rename it when it is complete. A retried task writes the same
 bytes under the same name, so a lost executor leaves neither a partial file nor a second copy.
+All functions return the `path` and `length` of the files that they wrote.
 """
 
+import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -12,7 +14,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.csv_text import record_to_line
@@ -27,8 +29,7 @@ _WRITTEN = "path string, length long"
 def write_pieces(pieces: DataFrame, destination: PathLike, keep_existing: bool = False) -> DataFrame:
     """Write one file per `path`, holding its `piece` values in order of `position`.
 
-    Returns the `path` and `length` of the files. The sort spills and the write streams, so a file
-    may be larger than a task's memory.
+    A file's rows are sorted by one task. For files that may be huge, see `write_fragments`.
     """
     destination = locate(pieces.sparkSession, destination)
     ordered = (
@@ -44,60 +45,97 @@ def write_records(records: DataFrame, destination: PathLike, keep_existing: bool
 
     `opens_file` marks the first record of each file. Every record reads back unchanged.
     """
-    pieces = records.select(
-        "path",
-        F.col("record_no").alias("position"),
-        record_to_line(_readable(F.col("record")), F.col("opens_file")).alias("piece"),
-    )
+    too_long = F.raise_error(F.concat(F.lit("a record is too long to be written to "), "path"))
+    line = record_to_line(F.coalesce("record", too_long), F.col("opens_file"))
+    pieces = records.select("path", F.col("record_no").alias("position"), line.alias("piece"))
     return write_pieces(pieces, destination, keep_existing)
 
 
-def copy_files(files: FileSet, copies: DataFrame, destination: Location) -> DataFrame:
-    """Copy the first `length` bytes of each `path` to its `target`, unless that exists already.
+def write_fragments(pieces: DataFrame, destination: PathLike) -> DataFrame:
+    """Write one new file per `path`, of any size, without shuffling its rows. Existing files stay.
 
-    The bytes go from source to target inside a task; only the names are shuffled.
+    A file consists of its fragments in order of `fragment`, and the `piece` rows of each fragment
+    must follow one another in one partition. Every task writes the fragments that it holds; all that
+    is left for a single task is to join the bytes of a file that has several.
     """
-    work = files.spread(copies.select("path", "length", "target"), "path")
-    return checkpointed(work.mapInArrow(partial(_copy, files.root, destination), _WRITTEN))
-
-
-def _readable(record: Column) -> Column:
-    message = F.concat(F.lit("a record is too long to be written to "), F.col("path"))
-    return F.coalesce(record, F.raise_error(message))
+    destination = locate(pieces.sparkSession, destination)
+    pieces = pieces.select("path", F.col("fragment").cast("long"), F.col("piece").cast("binary"))
+    with destination.drafts() as drafts:
+        schema = f"{_WRITTEN}, target string, position long"
+        fragments = checkpointed(pieces.mapInArrow(partial(_write_drafts, drafts), schema))
+        ranges = fragments.withColumns({"start": F.lit(0), "stop": F.col("length")})
+        ranges = FileSet.fixed(drafts, fragments).spread(ranges, "target")
+        return copy_ranges(ranges, drafts, destination, keep_existing=True, may_move=True)
+
+
+def copy_ranges(
+    ranges: DataFrame,
+    source: Location,
+    destination: Location,
+    keep_existing: bool = False,
+    may_move: bool = False,
+) -> DataFrame:
+    """Write each `target` from the bytes `start` to `stop` of some `path`s, in order of `position`.
+
+    The ranges of a target must be in one partition. With `may_move` they are whole files that are no
+    longer needed, so that a target with only one is simply renamed.
+    """
+    ordered = ranges.sortWithinPartitions("target", "position").select("target", "path", "start", "stop")
+    copy = partial(_copy, source, destination, keep_existing, may_move)
+    return checkpointed(ordered.mapInArrow(copy, _WRITTEN))
 
 
 def _write(
     destination: Location, keep_existing: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for path, runs in groupby(_runs(batches), key=itemgetter(0)):
+    for (path,), runs in groupby(_runs(batches), key=itemgetter(0)):
         if not (keep_existing and (destination / path).exists()):
-            with destination.create(path) as file:
-                for _, content in runs:
-                    file.write(content)
+            destination.write(path, (content for _, content in runs))
         yield _written(destination, path)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """Each stretch of rows with one path, as the bytes of its pieces."""
+def _write_drafts(drafts: Location, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (target, fragment), runs in groupby(_runs(batches), key=itemgetter(0)):
+        name = uuid.uuid4().hex
+        drafts.write(name, (content for _, content in runs))
+        yield _written(drafts, name, target=[target], position=[fragment])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Buffer]]:
+    """Each stretch of rows that agree in all but `piece`: those other values, and the joined pieces."""
     for batch in batches:
-        runs = pc.run_end_encode(batch["path"])
-        bounds = np.concatenate([[0], runs.run_ends]).astype(np.int32)
+        keys = batch.drop_columns("piece").columns
+        ends = [pc.run_end_encode(key).run_ends for key in keys]
+        bounds = np.unique(np.concatenate([[0], *ends])).astype(np.int32)
         contents = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["piece"]), b"")
-        for path, content in zip(runs.values.to_pylist(), contents):
-            yield path, content.as_buffer()
+        for first, content in zip(bounds, contents):
+            yield tuple(key[first].as_py() for key in keys), content.as_buffer()
 
 
 def _copy(
-    source: Location, destination: Location, batches: Iterator[pa.RecordBatch]
+    source: Location,
+    destination: Location,
+    keep_existing: bool,
+    may_move: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, length, target in zip(*batch.to_pydict().values()):
-            if not (destination / target).exists():
-                with (source / path).open() as original, destination.create(target) as copy:
-                    for start in range(0, length, BLOCK_BYTES):
-                        copy.write(read_range(original, start, min(start + BLOCK_BYTES, length)))
-            yield _written(destination, target)
-
-
-def _written(destination: Location, path: str) -> pa.RecordBatch:
-    return pa.record_batch({"path": [path], "length": [(destination / path).length()]})
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for target, group in groupby(rows, key=itemgetter("target")):
+        ranges = list(group)
+        if not (keep_existing and (destination / target).exists()):
+            if may_move and len(ranges) == 1:
+                (source / ranges[0]["path"]).move_to(destination / target)
+            else:
+                destination.write(target, _bytes_of(source, ranges))
+        yield _written(destination, target)
+
+
+def _bytes_of(source: Location, ranges: list[dict]) -> Iterator[bytes]:
+    for path, start, stop in map(itemgetter("path", "start", "stop"), ranges):
+        with (source / path).open() as file:
+            for offset in range(start, stop, BLOCK_BYTES):
+                yield read_range(file, offset, min(offset + BLOCK_BYTES, stop))
+
+
+def _written(folder: Location, path: str, **others: list) -> pa.RecordBatch:
+    return pa.record_batch({"path": [path], "length": [(folder / path).length()], **others})

@@ -2,6 +2,8 @@
 
 import uuid
 
+import pyarrow as pa
+from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,9 +11,12 @@ from ledgerflow.functions.paths import RESULTS_FOLDER
 from ledgerflow.locations import Location, PathLike, locate
 from ledgerflow.schemas import SUMMARY
 from ledgerflow.session import empty_frame
+from ledgerflow.sinks.named_files import copy_ranges
+from ledgerflow.sources.text_blocks import read_records
 
 SUMMARY_NAME = "result"
 _PART_NAME = "part-00000.csv"
+_JOINED_NAME = "joined.csv"
 
 # RFC 4180 quoting, with spaces, line breaks and fractions of a second kept as they are.
 CSV_OPTIONS = {
@@ -32,20 +37,17 @@ def publish_result(rows: DataFrame, store_root: PathLike, name: str = SUMMARY_NA
     """Publish `rows` under `name`, in place of the earlier result of that name.
 
     The file is written aside and renamed over the old one, so readers always find a whole result, a
-    failure leaves the old one intact, and `rows` may even be computed from it. The query runs in
-    parallel up to a last shuffle; only writing the one file is a single task.
+    failure leaves the old one intact, and `rows` may even be computed from it. Rows are computed and
+    formatted in parallel and keep their order; a single task only joins the bytes of the parts.
     """
     root = locate(rows.sparkSession, store_root)
     target = _part_to_replace(result_folder(root, name))
-    draft = root / f"draft-{uuid.uuid4().hex}"
-    draft.make_folder()
-    try:
-        writer = rows.repartition(1).write.mode("append").options(**CSV_OPTIONS)
-        writer.csv(draft.uri, nullValue=_LONE_NULL if len(rows.columns) == 1 else "")
-        (part,) = _part_names(draft)
-        (draft / part).move_to(target)
-    finally:
-        draft.filesystem.delete_dir(draft.path)
+    with root.drafts() as drafts:
+        writer = rows.write.mode("append").options(**CSV_OPTIONS)
+        writer.csv(drafts.uri, nullValue=_LONE_NULL if len(rows.columns) == 1 else "")
+        parts = _parts_in(drafts)
+        whole = parts[0].base_name if len(parts) == 1 else _join(rows.sparkSession, drafts, parts)
+        (drafts / whole).move_to(target)
 
 
 def read_result(
@@ -83,14 +85,31 @@ def result_folder(store_root: Location, name: str) -> Location:
     return store_root / RESULTS_FOLDER / f"{name}.csv"
 
 
-def _part_names(folder: Location) -> list[str]:
-    files = (child.base_name for child in folder.children() if child.is_file)
-    return [name for name in files if name.startswith("part-")]
+def _parts_in(folder: Location) -> list[FileInfo]:
+    """The part files in the order of their partitions, whose numbers may differ in length."""
+    parts = (child for child in folder.children() if child.base_name.startswith("part-"))
+    return sorted(parts, key=lambda part: (len(part.base_name), part.base_name))
+
+
+def _join(spark: SparkSession, folder: Location, parts: list[FileInfo]) -> str:
+    """Join the parts into one file in the same folder, with only the first header; returns its name."""
+    with (folder / parts[0].base_name).open() as file:
+        _, records = read_records(file, 0, 1, parts[0].size, in_quotes=False)
+    header_bytes = len(records[0].as_py()) + 1
+    ranges = {
+        "target": [_JOINED_NAME] * len(parts),
+        "position": range(len(parts)),
+        "path": [part.base_name for part in parts],
+        "start": [0] + [header_bytes] * (len(parts) - 1),
+        "stop": [part.size for part in parts],
+    }
+    copy_ranges(spark.createDataFrame(pa.table(ranges)).coalesce(1), folder, folder)
+    return _JOINED_NAME
 
 
 def _part_to_replace(folder: Location) -> Location:
     """Taking over the name of the part that is there replaces it without a moment of two or none."""
-    names = _part_names(folder) or [_PART_NAME]
+    names = [part.base_name for part in _parts_in(folder)] or [_PART_NAME]
     if len(names) > 1:
         raise FileExistsError(f"{folder.uri} holds several part files, so it is not one result")
     return folder / names[0]

@@ -41,8 +41,13 @@ class FileSet:
     @classmethod
     def of(cls, root: PathLike, listing: DataFrame) -> "FileSet":
         """Fix the files of a listing whose paths are relative to `root`."""
-        files = checkpointed(listing.select("path", "length"))
-        n_files, n_bytes = files.agg(F.count("*"), F.sum("length")).first()
+        return cls.fixed(root, checkpointed(listing.select("path", "length")))
+
+    @classmethod
+    def fixed(cls, root: PathLike, listing: DataFrame) -> "FileSet":
+        """Like `of`, for a listing that is stored already and so cannot change."""
+        n_files, n_bytes = listing.agg(F.count("*"), F.sum("length")).first()
+        files = listing.select("path", "length")
         return cls(locate(listing.sparkSession, root), files, n_files, n_bytes or 0)
 
     def where(self, condition: Column) -> "FileSet":

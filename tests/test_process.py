@@ -158,6 +158,15 @@ def test_a_rescued_file_reaches_the_totals_once(store):
     assert totals(store) == {"a": (11.0, 2), None: (20.0, 1)}
 
 
+def test_later_runs_carry_on_from_a_rebuilt_summary(store):
+    write_files(store, {"datas/old.csv": csv_text(("a", 1)), TEXT_LEDGERS["processed"]: "datas/old.csv"})
+    repair.rebuild_summary_from_files(store)
+    assert_recorded(store, [])
+    write_files(store, {"datas/new.csv": csv_text(("a", 10))})
+    process_pending(store)
+    assert totals(store) == {"a": (11.0, 2)}
+
+
 def test_rebuilt_ledgers_hold_each_path_once_by_its_last_line(spark, store):
     lines = [
         (1, "2024-01-02 00:00:00 (utc) :: datas/a.csv :: ERROR"),

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, LongType, StringType
 from ledgerflow.locations import Location, locate
 from ledgerflow.schemas import schema_of
 from ledgerflow.sinks.batch_tables import BatchTables, Table
-from ledgerflow.sinks.named_files import write_pieces
+from ledgerflow.sinks.named_files import write_fragments, write_pieces
 from ledgerflow.sinks.results import publish_result, read_result
 from tests.support.builders import Stopped, read_files, utc, with_settings, write_files
 from tests.support.compare import assert_same_rows, rows_of
@@ -24,7 +24,7 @@ DAYS = Table("days", schema_of(text=StringType(), day=DateType()), partition_by=
 def numbered_pieces(spark, count: int):
     name = F.format_string("folder/%d.txt", F.col("id") % 3)
     piece = F.format_string("%d;", "id")
-    return spark.range(count).select(name.alias("path"), (-F.col("id")).alias("position"), piece.alias("piece"))
+    return spark.range(count).withColumns({"path": name, "position": -F.col("id"), "piece": piece})
 
 
 def test_pieces_are_written_in_order_across_arrow_batches(spark, tmp_path):
@@ -36,18 +36,28 @@ def test_pieces_are_written_in_order_across_arrow_batches(spark, tmp_path):
 
 
 def test_a_task_that_dies_in_mid_file_is_retried_without_a_trace(spark, tmp_path):
+    def half_and_lost():
+        yield b"half"
+        raise OSError("lost")
+
     class Flaky(Location):
-        def create(self, name):
-            if TaskContext.get().attemptNumber() == 0:
-                with super().create(name) as file:
-                    file.write(b"half")
-                    raise OSError("lost")
-            return super().create(name)
+        def write(self, name, contents):
+            super().write(name, contents if TaskContext.get().attemptNumber() else half_and_lost())
 
     write_pieces(numbered_pieces(spark, 2), Flaky(**vars(locate(spark, tmp_path))))
     assert read_files(tmp_path) == {"folder/0.txt": "0;", "folder/1.txt": "1;"}
 
 
+def test_fragments_from_many_tasks_are_joined_in_order_and_existing_files_stay(spark, tmp_path):
+    path = F.when(F.col("id") == 0, "old").when(F.col("id") == 1, "lone").otherwise("sub/large")
+    pieces = spark.range(12, numPartitions=3).withColumns(
+        {"path": path, "fragment": -F.floor(F.col("id") / 2), "piece": F.hex("id")}
+    )
+    write_files(tmp_path, {"old": "kept"})
+    write_fragments(pieces, tmp_path)
+    assert read_files(tmp_path) == {"old": "kept", "lone": "1", "sub/large": "AB89674523"}
+
+
 def test_no_path_leads_out_of_the_destination(spark, tmp_path):
     with pytest.raises(Exception, match="not a plain relative path"):
         write_pieces(numbered_pieces(spark, 1).withColumn("path", F.lit("../x")), tmp_path / "in")
@@ -81,6 +91,13 @@ def test_publishing_replaces_one_result_and_leaves_nothing_else_behind(spark, st
     }
 
 
+def test_a_result_of_many_partitions_is_one_file_in_its_order(spark, store):
+    rows = spark.range(30, numPartitions=6).where("id > 7").toDF('odd\n"name"')
+    publish_result(rows, store.root, "a")
+    lines = "".join(f"{number}\n" for number in range(8, 30))
+    assert read_files(store) == {"results/a.csv/part-00000.csv": '"odd\n""name"""\n' + lines}
+
+
 def test_a_failing_query_leaves_the_earlier_result(spark, store):
     publish_result(spark.range(1), store.root, "a")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
