@@ -1,5 +1,7 @@
 """The line format of the activity log: `<time> (utc) :: <filename> :: <message>`."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,20 +18,14 @@ def format_log_line(time: Column, filename: Column, message: Column) -> Column:
     return F.concat(format_time(time), F.lit(_AFTER_TIME), name, F.lit(_SEPARATOR), message)
 
 
-def parse_log_line(line: Column) -> Column:
-    """A struct of `ts`, `filename` and `message`; null if the line is no complete entry.
+def log_line_parts(line: Column) -> dict[str, Column]:
+    """A line's `ts`, `filename` and `message`; a part that is missing is null or empty.
 
     File names may contain the separator themselves, so the name runs up to the last one.
     """
-    time = parse_time(F.substring(line, 1, _TIME_WIDTH))
-    rest = F.substr(line, F.lit(_TIME_WIDTH + len(_AFTER_TIME) + 1))
-    message = F.substring_index(rest, _SEPARATOR, -1)
-    filename = F.left(rest, F.length(rest) - F.length(message) - len(_SEPARATOR))
-    is_entry = (
-        (F.substring(line, _TIME_WIDTH + 1, len(_AFTER_TIME)) == _AFTER_TIME)
-        & time.isNotNull()
-        & (filename != "")
-        & (message != "")
-    )
-    entry = F.struct(time.alias("ts"), filename.alias("filename"), message.alias("message"))
-    return F.when(is_entry, entry)
+    filename = rf"(?s)\A.{{{_TIME_WIDTH}}}{re.escape(_AFTER_TIME)}(.*){_SEPARATOR}"
+    return {
+        "ts": parse_time(F.substring(line, 1, _TIME_WIDTH)),
+        "filename": F.regexp_extract(line, filename, 1),
+        "message": F.substring_index(line, _SEPARATOR, -1),
+    }

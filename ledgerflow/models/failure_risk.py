@@ -3,8 +3,8 @@
 import math
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,34 +33,31 @@ class FailureRisk:
     by_size: list[float]
 
     @classmethod
-    def learn(cls, files: DataFrame, shrinkage: float = 4.0) -> "FailureRisk":
+    def learn(cls, files: DataFrame, shrinkage: float = 2.0) -> "FailureRisk":
         """Fit the model to all files with a known `failed`.
 
-        Files of one hour, size class and outcome are alike to the model, so Spark first counts them,
-        and the regression iterates over a few thousand weighted rows at most. Its features are steps
-        ("this hour or later"), so `shrinkage` pulls neighbouring hours and sizes towards each other.
+        Files of one hour and size class are alike to the model, so Spark first counts them, and the
+        regression iterates over 1,536 weighted rows at most. Its features are steps ("this hour or
+        later"), so `shrinkage` pulls neighbouring hours and sizes towards each other.
         """
         cells = checkpointed(
             files.dropna(subset="failed")
-            .groupBy(_hour().alias("hour"), _size_class().alias("size"), "failed")
-            .agg(F.count("*").alias("n_files"))
+            .groupBy(_hour().alias("hour"), _size_class().alias("size"))
+            .agg(F.count("*").alias("n_files"), F.count_if("failed").alias("n_failed"))
         )
-        n_files, n_failed = cells.agg(
-            F.sum("n_files"), F.sum(F.col("n_files") * F.col("failed").cast("int"))
-        ).fillna(0).first()
+        n_files, n_failed = cells.agg(F.sum("n_files"), F.sum("n_failed")).fillna(0).first()
         if n_failed in (0, n_files):
             prior = math.log((n_failed + 1) / (n_files - n_failed + 1))
             return cls([prior] * _HOURS, [0.0] * _SIZE_CLASSES)
 
         steps = F.concat(_steps("hour", _HOURS), _steps("size", _SIZE_CLASSES))
-        examples = cells.select(
-            array_to_vector(steps).alias("features"),
-            F.col("failed").cast("double").alias("label"),
-            "n_files",
+        examples = cells.withColumns(
+            {"features": array_to_vector(steps), "label": F.col("n_failed") / F.col("n_files")}
         )
-        fitted = LogisticRegression(
-            weightCol="n_files", regParam=shrinkage / n_files, standardization=False
-        ).fit(examples)
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="n_files", regParam=shrinkage / n_failed, tol=1e-4
+        )
+        fitted = regression.fit(examples)
         weights = fitted.coefficients.toArray()
         by_hour = fitted.intercept + weights[:_HOURS].cumsum()
         return cls(by_hour.tolist(), weights[_HOURS:].cumsum().tolist())

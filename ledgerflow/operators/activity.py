@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import times
-from ledgerflow.functions.log_text import parse_log_line
+from ledgerflow.functions.log_text import log_line_parts
 from ledgerflow.functions.numbers import quotient
 from ledgerflow.operators.ordering import values_at_ranks, with_maxima_before, with_totals_before
 from ledgerflow.operators.projection import computed_once
@@ -22,8 +22,10 @@ PAUSE_SECONDS = 60
 
 def parse_log(lines: DataFrame) -> DataFrame:
     """Add `ts`, `filename` and `message` to each `line_text`; all null if it is no log entry."""
-    parsed = computed_once(lines, entry=parse_log_line(F.col("line_text")))
-    return parsed.select(*lines.columns, "entry.*")
+    parts = log_line_parts(F.col("line_text"))
+    is_entry = F.isnotnull("ts") & (F.col("filename") != "") & (F.col("message") != "")
+    whole_or_null = {name: F.when(is_entry, F.col(name)) for name in parts}
+    return computed_once(lines, **parts).withColumns(whole_or_null)
 
 
 def log_outcomes(lines: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.skew import MAX_GROUP_ROWS, attach, broadcast_if_small
+from ledgerflow.operators.skew import attach, broadcast_if_small
 from ledgerflow.session import rewritten
 
+MAX_TASK_LINKS = 200_000
+
 
 def shared_memberships(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key has several distinct `node` values, with the least of them as `hub`.
@@ -20,7 +22,7 @@ def shared_memberships(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     return attach(members, broadcast_if_small(shared), keys)
 
 
-def connected_groups(links: DataFrame, max_task_links: int = MAX_GROUP_ROWS) -> DataFrame:
+def connected_groups(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
     """Map each `node` to the least node of its group (`root`), given links from `node` to `hub`.
 
     Roots themselves and unlinked nodes get no row. The method is that of Kiveris et al., "Connected

@@ -11,7 +11,7 @@ from ledgerflow.session import checkpointed
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 # The most rows of one group that a single task is given.
-MAX_GROUP_ROWS = 200_000
+MAX_GROUP_ROWS = 50_000
 
 
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

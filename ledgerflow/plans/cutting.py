@@ -37,7 +37,7 @@ def write_chunks(records: DataFrame, destination: PathLike, rows: int = DEFAULT_
     """Write `<path>.chunk_<id>.csv` files under their header, cut as ingestion cuts a large file."""
     name = F.format_string("%s.chunk_%s.csv", "path", "piece")
     chunks = assign_pieces(records, Cutting(rows)).withColumn("path", name)
-    return FileSet.fixed(destination, write_records(chunks, destination))
+    return FileSet.fixed(destination, write_records(chunks, destination, replace=True))
 
 
 def write_parts(
@@ -57,7 +57,7 @@ def write_parts(
         records = records.withColumn("record", rewritten)
     parts = assign_pieces(records, Cutting(rows, header_counts=False), repeat_header)
     named = parts.withColumn("path", paths.part_path(F.col("path"), F.col("piece") + 1))
-    return FileSet.fixed(destination, write_records(named, destination))
+    return FileSet.fixed(destination, write_records(named, destination, replace=True))
 
 
 def describe_files(files: FileSet) -> DataFrame:

@@ -74,19 +74,11 @@ def process_pending(
     verdicts = checkpointed(validation.judge_files(tallies, files.files))
     failed = verdicts.where(F.col("status") == ERROR)
     summaries = validation.file_summaries(tallies, failed)
-
-    def publish() -> None:
-        if settings.cumulative:
-            everything = summaries.drop("path").union(_unmerged_summaries(store))
-            publish_totals(store, batch, merge_summaries(everything))
-        else:
-            store.publish_summary(merge_summaries(summaries))
-
     with store.processing.batch() as batch:
         n_errors, *_ = run_together(
             store.spark,
             failed.count,
-            publish,
+            lambda: _publish(store, batch, summaries.drop("path"), settings.cumulative),
             lambda: batch.append(FILE_SUMMARIES, summaries),
             lambda: store.record(batch, verdicts),
         )
@@ -111,6 +103,13 @@ def publish_totals(store: Store, batch: Batch, totals: DataFrame) -> None:
     store.publish_summary(batch.read(SENDER_TOTALS))
 
 
+def _publish(store: Store, batch: Batch, summaries: DataFrame, cumulative: bool) -> None:
+    if cumulative:
+        publish_totals(store, batch, merge_summaries(summaries.union(_unmerged_summaries(store))))
+    else:
+        store.publish_summary(merge_summaries(summaries))
+
+
 def _totals_are_behind(store: Store) -> bool:
     """Whether previous results, or summaries that other jobs stored, are missing from the totals."""
     merged = store.processing.last_change(SENDER_TOTALS)

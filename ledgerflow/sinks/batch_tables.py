@@ -32,7 +32,7 @@ class Table:
         resolve: Makes it a table of upserts, by reducing all stored versions of each key to the
             current one. An upsert then costs as much as its batch, not as much as the table.
         merge_every: That many writes of one generation are rewritten as one of the next, which
-            keeps the number of folders logarithmic in the number of batches. None turns it off.
+            keeps the number of folders logarithmic in the number of batches.
     """
 
     name: str
@@ -40,7 +40,7 @@ class Table:
     format: str = "parquet"
     partition_by: str | None = None
     resolve: Callable[[DataFrame], DataFrame] | None = None
-    merge_every: int | None = 16
+    merge_every: int = 16
 
 
 class BatchTables:
@@ -131,15 +131,8 @@ class Batch:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. In a table with a `resolve` rule, that inserts new keys and updates known ones."""
-        writes = self.writes.setdefault(table.name, [])
-        writes.append(self._write(table, self._stamped(rows)))
-        while table.merge_every and len(newest := writes[-table.merge_every :]) == table.merge_every:
-            if newest[0]["generation"] != newest[-1]["generation"]:
-                break
-            merged = self._tables.scan(table, newest)
-            # Log lines open with their time, so sorting keeps a merged text file readable.
-            merged = merged.sort(merged.columns) if table.format == "text" else merged.hint("rebalance")
-            writes[-table.merge_every :] = [self._write(table, merged, newest[0]["generation"] + 1)]
+        self.writes.setdefault(table.name, []).append(self._write(table, self._stamped(rows)))
+        self._merge_newest(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from its present rows."""
@@ -154,6 +147,15 @@ class Batch:
             write["folders"] = [one for one in write["folders"] if dirname(one) not in replaced]
         self.writes[table.name] = [write for write in older if write["folders"]] + [new]
 
+    def _merge_newest(self, table: Table) -> None:
+        """Generations never rise along the list, so they carry like the digits of a counter."""
+        writes, count = self.writes[table.name], table.merge_every
+        while len(writes) >= count and writes[-count]["generation"] == writes[-1]["generation"]:
+            rows = self._tables.scan(table, writes[-count:])
+            # Log lines open with their time, so sorting keeps a merged text file in order.
+            rows = rows.sort(rows.columns) if table.format == "text" else rows.hint("rebalance")
+            writes[-count:] = [self._write(table, rows, writes[-1]["generation"] + 1)]
+
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("batch_id", F.lit(self.id).cast("long"))
 

@@ -2,7 +2,8 @@
 
 Tasks stream each file into a draft and rename it when it is complete. A retried task writes the same
 bytes under the same name, so a lost executor leaves neither a partial file nor a second copy.
-All functions return the `path` and `length` of the files that they wrote.
+A file that exists is taken for the work of an earlier attempt if its length is right, and is otherwise
+an error, unless the caller asks to `replace` it. All functions return the files' `path` and `length`.
 """
 
 import uuid
@@ -26,7 +27,7 @@ from ledgerflow.sources.text_blocks import read_range
 _WRITTEN = "path string, length long"
 
 
-def write_pieces(pieces: DataFrame, destination: PathLike, keep_existing: bool = False) -> DataFrame:
+def write_pieces(pieces: DataFrame, destination: PathLike, replace: bool = False) -> DataFrame:
     """Write one file per `path`, holding its `piece` values in order of `position`.
 
     A file's rows are sorted by one task. For files that may be huge, see `write_fragments`.
@@ -37,10 +38,10 @@ def write_pieces(pieces: DataFrame, destination: PathLike, keep_existing: bool =
         .sortWithinPartitions("path", "position")
         .select("path", F.col("piece").cast("binary"))
     )
-    return checkpointed(ordered.mapInArrow(partial(_write, destination, keep_existing), _WRITTEN))
+    return checkpointed(ordered.mapInArrow(partial(_write, destination, replace), _WRITTEN))
 
 
-def write_records(records: DataFrame, destination: PathLike, keep_existing: bool = False) -> DataFrame:
+def write_records(records: DataFrame, destination: PathLike, replace: bool = False) -> DataFrame:
     """Write one text file per `path`, with a line for each `record` in order of `record_no`.
 
     `opens_file` marks the first record of each file. Every record reads back unchanged.
@@ -48,11 +49,11 @@ def write_records(records: DataFrame, destination: PathLike, keep_existing: bool
     too_long = F.raise_error(F.concat(F.lit("a record is too long to be written to "), "path"))
     line = record_to_line(F.coalesce("record", too_long), F.col("opens_file"))
     pieces = records.select("path", F.col("record_no").alias("position"), line.alias("piece"))
-    return write_pieces(pieces, destination, keep_existing)
+    return write_pieces(pieces, destination, replace)
 
 
 def write_fragments(pieces: DataFrame, destination: PathLike) -> DataFrame:
-    """Write one new file per `path`, of any size, without shuffling its rows. Existing files stay.
+    """Write one new file per `path`, of any size, without shuffling its rows.
 
     A file consists of its fragments in order of `fragment`, and the `piece` rows of each fragment
     must follow one another in one partition. Every task writes the fragments that it holds; all that
@@ -65,32 +66,30 @@ def write_fragments(pieces: DataFrame, destination: PathLike) -> DataFrame:
         fragments = checkpointed(pieces.mapInArrow(partial(_write_drafts, drafts), schema))
         ranges = fragments.withColumns({"start": F.lit(0), "stop": F.col("length")})
         ranges = FileSet.fixed(drafts, fragments).spread(ranges, "target")
-        return copy_ranges(ranges, drafts, destination, keep_existing=True, may_move=True)
+        return copy_ranges(ranges, drafts, destination, may_move=True)
 
 
 def copy_ranges(
-    ranges: DataFrame,
-    source: Location,
-    destination: Location,
-    keep_existing: bool = False,
-    may_move: bool = False,
+    ranges: DataFrame, source: Location, destination: Location, may_move: bool = False
 ) -> DataFrame:
-    """Write each `target` from the bytes `start` to `stop` of some `path`s, in order of `position`.
+    """Write each new `target` from the bytes `start` to `stop` of some `path`s, in order of `position`.
 
     The ranges of a target must be in one partition. With `may_move` they are whole files that are no
     longer needed, so that a target with only one is simply renamed.
     """
     ordered = ranges.sortWithinPartitions("target", "position").select("target", "path", "start", "stop")
-    copy = partial(_copy, source, destination, keep_existing, may_move)
-    return checkpointed(ordered.mapInArrow(copy, _WRITTEN))
+    return checkpointed(ordered.mapInArrow(partial(_copy, source, destination, may_move), _WRITTEN))
 
 
 def _write(
-    destination: Location, keep_existing: bool, batches: Iterator[pa.RecordBatch]
+    destination: Location, replace: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for (path,), runs in groupby(_runs(batches), key=itemgetter(0)):
-        if not (keep_existing and (destination / path).exists()):
-            destination.write(path, (content for _, content in runs))
+        contents = (content for _, content in runs)
+        if replace or not (destination / path).exists():
+            destination.write(path, contents)
+        else:
+            _confirm_earlier_attempt(destination / path, sum(map(len, contents)))
         yield _written(destination, path)
 
 
@@ -113,23 +112,26 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Buffer]
 
 
 def _copy(
-    source: Location,
-    destination: Location,
-    keep_existing: bool,
-    may_move: bool,
-    batches: Iterator[pa.RecordBatch],
+    source: Location, destination: Location, may_move: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for target, group in groupby(rows, key=itemgetter("target")):
         ranges = list(group)
-        if not (keep_existing and (destination / target).exists()):
-            if may_move and len(ranges) == 1:
-                (source / ranges[0]["path"]).move_to(destination / target)
-            else:
-                destination.write(target, _bytes_of(source, ranges))
+        if (destination / target).exists():
+            length = sum(one["stop"] - one["start"] for one in ranges)
+            _confirm_earlier_attempt(destination / target, length)
+        elif may_move and len(ranges) == 1:
+            (source / ranges[0]["path"]).move_to(destination / target)
+        else:
+            destination.write(target, _bytes_of(source, ranges))
         yield _written(destination, target)
 
 
+def _confirm_earlier_attempt(existing: Location, length: int) -> None:
+    if existing.length() != length:
+        raise FileExistsError(f"{existing.uri} exists already, with other content")
+
+
 def _bytes_of(source: Location, ranges: list[dict]) -> Iterator[bytes]:
     for path, start, stop in map(itemgetter("path", "start", "stop"), ranges):
         with (source / path).open() as file:

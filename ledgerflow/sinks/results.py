@@ -41,13 +41,15 @@ def publish_result(rows: DataFrame, store_root: PathLike, name: str = SUMMARY_NA
     formatted in parallel and keep their order; a single task only joins the bytes of the parts.
     """
     root = locate(rows.sparkSession, store_root)
-    target = _part_to_replace(result_folder(root, name))
+    folder = result_folder(root, name)
+    part_name = _part_to_replace(folder)
     with root.drafts() as drafts:
         writer = rows.write.mode("append").options(**CSV_OPTIONS)
         writer.csv(drafts.uri, nullValue=_LONE_NULL if len(rows.columns) == 1 else "")
         parts = _parts_in(drafts)
         whole = parts[0].base_name if len(parts) == 1 else _join(rows.sparkSession, drafts, parts)
-        (drafts / whole).move_to(target)
+        _void_checksum(folder, part_name)
+        (drafts / whole).move_to(folder / part_name)
 
 
 def read_result(
@@ -107,9 +109,15 @@ def _join(spark: SparkSession, folder: Location, parts: list[FileInfo]) -> str:
     return _JOINED_NAME
 
 
-def _part_to_replace(folder: Location) -> Location:
+def _part_to_replace(folder: Location) -> str:
     """Taking over the name of the part that is there replaces it without a moment of two or none."""
     names = [part.base_name for part in _parts_in(folder)] or [_PART_NAME]
     if len(names) > 1:
         raise FileExistsError(f"{folder.uri} holds several part files, so it is not one result")
-    return folder / names[0]
+    return names[0]
+
+
+def _void_checksum(folder: Location, part_name: str) -> None:
+    """Spark's own writer may have left a checksum of the old part, which would fail every read."""
+    if (folder / f".{part_name}.crc").exists():
+        folder.write(f".{part_name}.crc", [])

@@ -98,7 +98,8 @@ def test_the_sample_has_five_of_each_senders_own_rows(spark, snapshot):
     sizes, sample = Counter(row[0] for row in rows), rows_of(senders.sender_audit_sample(spark, snapshot))
 
     def bag(some: list[tuple]) -> Counter:
-        return Counter((*row[:2], str(row[2] and row[2] + 0.0).replace("-0.0", "0.0"), row[3]) for row in some)
+        """Amounts go in as text, in which NaN equals itself; adding zero drops the sign of -0."""
+        return Counter((*row[:2], row[2] is not None and str(row[2] + 0.0), row[3]) for row in some)
 
     assert not bag(sample) - bag(rows)
     assert Counter(row[0] for row in sample) == {name: min(size, 5) for name, size in sizes.items()}

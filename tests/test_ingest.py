@@ -114,6 +114,23 @@ def test_a_stopped_pass_is_finished_under_the_same_names(store, inbox, stop):
     assert sent_paths(store) == ["0 sorts first.csv", *list(MIXED_INBOX)[:6]]
 
 
+def test_a_planned_file_that_no_longer_lands_is_not_recorded_as_sent(store, inbox):
+    write_files(inbox, {"a.parquet": parquet_bytes([{"txn_id": 1}])})
+    with pytest.raises(Stopped), stopping_at(ingest, "_carry_out"):
+        ingest_inbox(store, inbox)
+    write_files(inbox, {"a.parquet": b"overwritten"})
+    with pytest.raises(RuntimeError, match="only 0 of 1"):
+        ingest_inbox(store, inbox)
+    assert sent_paths(store) == []
+
+
+def test_a_large_file_with_a_runaway_quote_is_copied_whole(store, inbox, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_OVERHANG_BYTES", 40)
+    write_files(inbox, {"a.csv": 'h\n1\n2\n3\n12" pipe\n' + "4\n" * 50})
+    ingest_inbox(store, inbox, TINY)
+    assert read_files(store, "datas") == {"data_0.csv": read_files(inbox)["a.csv"]}
+
+
 def test_a_half_written_parquet_file_waits_without_holding_up_the_rest(store, inbox):
     whole = parquet_bytes([{"txn_id": 1}])
     write_files(inbox, {"a.parquet": whole[:-20], "b.csv": "h\n1\n"})

@@ -48,14 +48,23 @@ def test_a_task_that_dies_in_mid_file_is_retried_without_a_trace(spark, tmp_path
     assert read_files(tmp_path) == {"folder/0.txt": "0;", "folder/1.txt": "1;"}
 
 
-def test_fragments_from_many_tasks_are_joined_in_order_and_existing_files_stay(spark, tmp_path):
+def test_fragments_from_many_tasks_are_joined_in_order_after_an_earlier_attempt(spark, tmp_path):
     path = F.when(F.col("id") == 0, "old").when(F.col("id") == 1, "lone").otherwise("sub/large")
     pieces = spark.range(12, numPartitions=3).withColumns(
         {"path": path, "fragment": -F.floor(F.col("id") / 2), "piece": F.hex("id")}
     )
-    write_files(tmp_path, {"old": "kept"})
+    write_files(tmp_path, {"old": "0"})
     write_fragments(pieces, tmp_path)
-    assert read_files(tmp_path) == {"old": "kept", "lone": "1", "sub/large": "AB89674523"}
+    assert read_files(tmp_path) == {"old": "0", "lone": "1", "sub/large": "AB89674523"}
+
+
+def test_a_file_of_another_writer_is_replaced_only_on_request(spark, tmp_path):
+    write_files(tmp_path, {"folder/0.txt": "foreign"})
+    with pytest.raises(Exception, match="exists already"):
+        write_pieces(numbered_pieces(spark, 1), tmp_path)
+    assert read_files(tmp_path) == {"folder/0.txt": "foreign"}
+    write_pieces(numbered_pieces(spark, 1), tmp_path, replace=True)
+    assert read_files(tmp_path) == {"folder/0.txt": "0;"}
 
 
 def test_no_path_leads_out_of_the_destination(spark, tmp_path):
@@ -91,6 +100,12 @@ def test_publishing_replaces_one_result_and_leaves_nothing_else_behind(spark, st
     }
 
 
+def test_a_result_that_spark_itself_wrote_can_be_replaced(spark, store):
+    spark.range(9).coalesce(1).write.csv((store.root / "results/a.csv").uri, header=True)
+    publish_result(spark.range(1), store.root, "a")
+    assert_same_rows(read_result(spark, store.root, "a", spark.range(0).schema), [(0,)])
+
+
 def test_a_result_of_many_partitions_is_one_file_in_its_order(spark, store):
     rows = spark.range(30, numPartitions=6).where("id > 7").toDF('odd\n"name"')
     publish_result(rows, store.root, "a")
