@@ -10,7 +10,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote
@@ -74,6 +74,11 @@ class Location:
         self.filesystem.create_dir(posixpath.dirname(target.path))
         self.filesystem.move(self.path, target.path)
 
+    def fill(self, contents: Iterable[bytes | pa.Buffer]) -> int:
+        """Stream bytes into this file, whose folder must exist; returns its length."""
+        with self.filesystem.open_output_stream(self.path, compression=None) as stream:
+            return sum(map(stream.write, contents))
+
     def write(self, name: str, contents: Iterable[bytes | pa.Buffer]) -> None:
         """Create or replace the file `name` under this folder, so that it appears whole or not at all.
 
@@ -81,15 +86,13 @@ class Location:
         """
         target, draft = self / name, self / f".draft-{uuid.uuid4().hex}"
         self.make_folder()
-        stream = self.filesystem.open_output_stream(draft.path, compression=None)
         try:
-            with stream:
-                for content in contents:
-                    stream.write(content)
+            draft.fill(contents)
+            draft.move_to(target)
         except BaseException:
-            self.filesystem.delete_file(draft.path)
+            with suppress(OSError):
+                self.filesystem.delete_file(draft.path)
             raise
-        draft.move_to(target)
 
     @contextmanager
     def drafts(self) -> Iterator["Location"]:
@@ -99,7 +102,9 @@ class Location:
         try:
             yield folder
         finally:
-            self.filesystem.delete_dir(folder.path)
+            # A killed task may still be writing there, which is no reason to fail the job.
+            with suppress(OSError):
+                self.filesystem.delete_dir(folder.path)
 
     def read_json(self) -> Any:
         """The content of this small JSON file."""

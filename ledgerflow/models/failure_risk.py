@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -45,22 +46,28 @@ class FailureRisk:
             .groupBy(_hour().alias("hour"), _size_class().alias("size"))
             .agg(F.count("*").alias("n_files"), F.count_if("failed").alias("n_failed"))
         )
-        n_files, n_failed = cells.agg(F.sum("n_files"), F.sum("n_failed")).fillna(0).first()
-        if n_failed in (0, n_files):
+        n_files, n_failed, hours, sizes = (
+            cells.agg(F.sum("n_files"), F.sum("n_failed"), F.collect_set("hour"), F.collect_set("size"))
+            .fillna(0)
+            .first()
+        )
+        steps = [("hour", hour) for hour in sorted(hours)[1:]]
+        steps += [("size", size) for size in sorted(sizes)[1:]]
+        if not steps or n_failed in (0, n_files):
             prior = math.log((n_failed + 1) / (n_files - n_failed + 1))
             return cls([prior] * _HOURS, [0.0] * _SIZE_CLASSES)
 
-        steps = F.concat(_steps("hour", _HOURS), _steps("size", _SIZE_CLASSES))
+        features = F.array(*(F.col(name) >= level for name, level in steps)).cast("array<double>")
         examples = cells.withColumns(
-            {"features": array_to_vector(steps), "label": F.col("n_failed") / F.col("n_files")}
+            {"features": array_to_vector(features), "label": F.col("n_failed") / F.col("n_files")}
         )
-        regression = GeneralizedLinearRegression(
+        fitted = GeneralizedLinearRegression(
             family="binomial", weightCol="n_files", regParam=shrinkage / n_failed, tol=1e-4
-        )
-        fitted = regression.fit(examples)
-        weights = fitted.coefficients.toArray()
-        by_hour = fitted.intercept + weights[:_HOURS].cumsum()
-        return cls(by_hour.tolist(), weights[_HOURS:].cumsum().tolist())
+        ).fit(examples)
+        rise = dict(zip(steps, fitted.coefficients.toArray().tolist()))
+        by_hour = accumulate(rise.get(("hour", hour), 0.0) for hour in range(_HOURS))
+        by_size = accumulate(rise.get(("size", size), 0.0) for size in range(_SIZE_CLASSES))
+        return cls([fitted.intercept + log_odds for log_odds in by_hour], list(by_size))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: PathLike) -> "FailureRisk":
@@ -85,9 +92,3 @@ def _size_class() -> Column:
     """The number of binary digits of a file's length, so that empty files have a class of their own."""
     digits = F.floor(F.log2(F.greatest("length", F.lit(0.5)))) + 1
     return F.least(digits, F.lit(_SIZE_CLASSES - 1)).cast("int")
-
-
-def _steps(name: str, levels: int) -> Column:
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(levels - 1)), lambda level: (F.col(name) >= level).cast("double")
-    )

@@ -1,7 +1,9 @@
 """Writes files under exact names, which Spark's own writers cannot do.
 
-Tasks stream each file into a draft and rename it when it is complete. A retried task writes the same
-bytes under the same name, so a lost executor leaves neither a partial file nor a second copy.
+One job streams the rows into drafts, and a second gives the drafts their names. A task cannot do both,
+because to its Python half a killed task looks just like the end of its rows. Only the drafts of tasks
+that Spark has accepted reach the second job, so a lost executor leaves no partial file.
+
 A file that exists is taken for the work of an earlier attempt if its length is right, and is otherwise
 an error, unless the caller asks to `replace` it. All functions return the files' `path` and `length`.
 """
@@ -15,7 +17,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.csv_text import record_to_line
@@ -24,8 +26,6 @@ from ledgerflow.session import checkpointed
 from ledgerflow.sources.listing import BLOCK_BYTES, FileSet
 from ledgerflow.sources.text_blocks import read_range
 
-_WRITTEN = "path string, length long"
-
 
 def write_pieces(pieces: DataFrame, destination: PathLike, replace: bool = False) -> DataFrame:
     """Write one file per `path`, holding its `piece` values in order of `position`.
@@ -33,12 +33,11 @@ def write_pieces(pieces: DataFrame, destination: PathLike, replace: bool = False
     A file's rows are sorted by one task. For files that may be huge, see `write_fragments`.
     """
     destination = locate(pieces.sparkSession, destination)
-    ordered = (
-        pieces.repartition("path")
-        .sortWithinPartitions("path", "position")
-        .select("path", F.col("piece").cast("binary"))
-    )
-    return checkpointed(ordered.mapInArrow(partial(_write, destination, replace), _WRITTEN))
+    ordered = pieces.repartition("path").sortWithinPartitions("path", "position")
+    with destination.drafts() as drafts:
+        drafted = _drafted(ordered.withColumn("fragment", F.lit(0)), drafts)
+        files = drafted.withColumn("ranges", F.array(whole_file()))
+        return assemble_files(files, drafts, destination, may_move=True, replace=replace)
 
 
 def write_records(records: DataFrame, destination: PathLike, replace: bool = False) -> DataFrame:
@@ -53,57 +52,59 @@ def write_records(records: DataFrame, destination: PathLike, replace: bool = Fal
 
 
 def write_fragments(pieces: DataFrame, destination: PathLike) -> DataFrame:
-    """Write one new file per `path`, of any size, without shuffling its rows.
+    """Write one file per `path`, of any size, without shuffling its rows.
 
     A file consists of its fragments in order of `fragment`, and the `piece` rows of each fragment
     must follow one another in one partition. Every task writes the fragments that it holds; all that
     is left for a single task is to join the bytes of a file that has several.
     """
     destination = locate(pieces.sparkSession, destination)
-    pieces = pieces.select("path", F.col("fragment").cast("long"), F.col("piece").cast("binary"))
+    in_order = F.sort_array(F.collect_list(F.struct("fragment", whole_file().alias("range"))))
     with destination.drafts() as drafts:
-        schema = f"{_WRITTEN}, target string, position long"
-        fragments = checkpointed(pieces.mapInArrow(partial(_write_drafts, drafts), schema))
-        ranges = fragments.withColumns({"start": F.lit(0), "stop": F.col("length")})
-        ranges = FileSet.fixed(drafts, fragments).spread(ranges, "target")
-        return copy_ranges(ranges, drafts, destination, may_move=True)
-
-
-def copy_ranges(
-    ranges: DataFrame, source: Location, destination: Location, may_move: bool = False
+        drafted = _drafted(pieces, drafts)
+        by_file = FileSet.fixed(drafts, drafted).spread(drafted, "target").groupBy("target")
+        files = by_file.agg(in_order["range"].alias("ranges"))
+        return assemble_files(files, drafts, destination, may_move=True)
+
+
+def assemble_files(
+    files: DataFrame,
+    source: Location,
+    destination: Location,
+    may_move: bool = False,
+    replace: bool = False,
 ) -> DataFrame:
-    """Write each new `target` from the bytes `start` to `stop` of some `path`s, in order of `position`.
+    """Write each `target` from its `ranges`, the bytes `start` to `stop` of a `path` under `source`.
 
-    The ranges of a target must be in one partition. With `may_move` they are whole files that are no
-    longer needed, so that a target with only one is simply renamed.
+    With `may_move`, the ranges are whole drafts, so that a target with only one is simply renamed.
     """
-    ordered = ranges.sortWithinPartitions("target", "position").select("target", "path", "start", "stop")
-    return checkpointed(ordered.mapInArrow(partial(_copy, source, destination, may_move), _WRITTEN))
+    assemble = partial(_assemble, source, destination, may_move, replace)
+    return checkpointed(files.select("target", "ranges").mapInArrow(assemble, "path string, length long"))
 
 
-def _write(
-    destination: Location, replace: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for (path,), runs in groupby(_runs(batches), key=itemgetter(0)):
-        contents = (content for _, content in runs)
-        if replace or not (destination / path).exists():
-            destination.write(path, contents)
-        else:
-            _confirm_earlier_attempt(destination / path, sum(map(len, contents)))
-        yield _written(destination, path)
+def whole_file() -> Column:
+    """The range that covers the listed `length` of the file at `path`."""
+    return F.struct("path", F.lit(0).alias("start"), F.col("length").alias("stop"))
+
+
+def _drafted(pieces: DataFrame, drafts: Location) -> DataFrame:
+    pieces = pieces.select("path", F.col("fragment").cast("long"), F.col("piece").cast("binary"))
+    schema = "target string, fragment long, path string, length long"
+    return checkpointed(pieces.mapInArrow(partial(_write_drafts, drafts), schema))
 
 
 def _write_drafts(drafts: Location, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (target, fragment), runs in groupby(_runs(batches), key=itemgetter(0)):
         name = uuid.uuid4().hex
-        drafts.write(name, (content for _, content in runs))
-        yield _written(drafts, name, target=[target], position=[fragment])
+        length = (drafts / name).fill(content for _, content in runs)
+        draft = {"target": target, "fragment": fragment, "path": name, "length": length}
+        yield pa.RecordBatch.from_pylist([draft])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Buffer]]:
-    """Each stretch of rows that agree in all but `piece`: those other values, and the joined pieces."""
+    """Each stretch of rows with one `path` and `fragment`: those two, and the joined pieces."""
     for batch in batches:
-        keys = batch.drop_columns("piece").columns
+        keys = batch["path"], batch["fragment"]
         ends = [pc.run_end_encode(key).run_ends for key in keys]
         bounds = np.unique(np.concatenate([[0], *ends])).astype(np.int32)
         contents = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["piece"]), b"")
@@ -111,25 +112,27 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Buffer]
             yield tuple(key[first].as_py() for key in keys), content.as_buffer()
 
 
-def _copy(
-    source: Location, destination: Location, may_move: bool, batches: Iterator[pa.RecordBatch]
+def _assemble(
+    source: Location,
+    destination: Location,
+    may_move: bool,
+    replace: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for target, group in groupby(rows, key=itemgetter("target")):
-        ranges = list(group)
-        if (destination / target).exists():
-            length = sum(one["stop"] - one["start"] for one in ranges)
-            _confirm_earlier_attempt(destination / target, length)
-        elif may_move and len(ranges) == 1:
-            (source / ranges[0]["path"]).move_to(destination / target)
-        else:
-            destination.write(target, _bytes_of(source, ranges))
-        yield _written(destination, target)
-
-
-def _confirm_earlier_attempt(existing: Location, length: int) -> None:
-    if existing.length() != length:
-        raise FileExistsError(f"{existing.uri} exists already, with other content")
+    for batch in batches:
+        lengths = []
+        for name, ranges in zip(*batch.to_pydict().values()):
+            target, first = destination / name, source / ranges[0]["path"]
+            lengths.append(sum(one["stop"] - one["start"] for one in ranges))
+            # If a draft is gone, an earlier attempt of this task has moved it into place.
+            if target.exists() and not (replace and first.exists()):
+                if target.length() != lengths[-1]:
+                    raise FileExistsError(f"{target.uri} exists already, with other content")
+            elif may_move and len(ranges) == 1:
+                first.move_to(target)
+            else:
+                destination.write(name, _bytes_of(source, ranges))
+        yield pa.record_batch({"path": batch["target"], "length": pa.array(lengths, pa.int64())})
 
 
 def _bytes_of(source: Location, ranges: list[dict]) -> Iterator[bytes]:
@@ -137,7 +140,3 @@ def _bytes_of(source: Location, ranges: list[dict]) -> Iterator[bytes]:
         with (source / path).open() as file:
             for offset in range(start, stop, BLOCK_BYTES):
                 yield read_range(file, offset, min(offset + BLOCK_BYTES, stop))
-
-
-def _written(folder: Location, path: str, **others: list) -> pa.RecordBatch:
-    return pa.record_batch({"path": [path], "length": [(folder / path).length()], **others})

@@ -11,7 +11,7 @@ from ledgerflow.functions.paths import RESULTS_FOLDER
 from ledgerflow.locations import Location, PathLike, locate
 from ledgerflow.schemas import SUMMARY
 from ledgerflow.session import empty_frame
-from ledgerflow.sinks.named_files import copy_ranges
+from ledgerflow.sinks.named_files import assemble_files
 from ledgerflow.sources.text_blocks import read_records
 
 SUMMARY_NAME = "result"
@@ -98,14 +98,12 @@ def _join(spark: SparkSession, folder: Location, parts: list[FileInfo]) -> str:
     with (folder / parts[0].base_name).open() as file:
         _, records = read_records(file, 0, 1, parts[0].size, in_quotes=False)
     header_bytes = len(records[0].as_py()) + 1
-    ranges = {
-        "target": [_JOINED_NAME] * len(parts),
-        "position": range(len(parts)),
-        "path": [part.base_name for part in parts],
-        "start": [0] + [header_bytes] * (len(parts) - 1),
-        "stop": [part.size for part in parts],
-    }
-    copy_ranges(spark.createDataFrame(pa.table(ranges)).coalesce(1), folder, folder)
+    ranges = [
+        {"path": part.base_name, "start": header_bytes if place else 0, "stop": part.size}
+        for place, part in enumerate(parts)
+    ]
+    joined = spark.createDataFrame(pa.table({"target": [_JOINED_NAME], "ranges": [ranges]}))
+    assemble_files(joined, folder, folder)
     return _JOINED_NAME
 
 

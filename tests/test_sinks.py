@@ -1,5 +1,7 @@
 """Named files, published results and batch tables."""
 
+import threading
+import time
 from datetime import date
 from functools import partial
 
@@ -8,7 +10,6 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
-from ledgerflow.locations import Location, locate
 from ledgerflow.schemas import schema_of
 from ledgerflow.sinks.batch_tables import BatchTables, Table
 from ledgerflow.sinks.named_files import write_fragments, write_pieces
@@ -27,6 +28,11 @@ def numbered_pieces(spark, count: int):
     return spark.range(count).withColumns({"path": name, "position": -F.col("id"), "piece": piece})
 
 
+def one_long_file(spark, lines: int):
+    columns = {"path": F.lit("a.txt"), "fragment": F.lit(0), "piece": F.lit("123456789\n")}
+    return spark.range(lines, numPartitions=1).withColumns(columns)
+
+
 def test_pieces_are_written_in_order_across_arrow_batches(spark, tmp_path):
     with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         written = write_pieces(numbered_pieces(spark, 10), tmp_path)
@@ -36,16 +42,34 @@ def test_pieces_are_written_in_order_across_arrow_batches(spark, tmp_path):
 
 
 def test_a_task_that_dies_in_mid_file_is_retried_without_a_trace(spark, tmp_path):
-    def half_and_lost():
-        yield b"half"
-        raise OSError("lost")
+    def dying_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 20 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost")
+            yield batch
+
+    pieces = one_long_file(spark, 300_000)
+    write_fragments(pieces.mapInArrow(dying_once, pieces.schema), tmp_path)
+    assert {path: len(text) for path, text in read_files(tmp_path).items()} == {"a.txt": 3_000_000}
+
+
+def test_a_job_that_is_killed_in_mid_file_leaves_no_partial_file(spark, tmp_path):
+    def slowly(batches):
+        for batch in batches:
+            time.sleep(0.05)
+            yield batch
 
-    class Flaky(Location):
-        def write(self, name, contents):
-            super().write(name, contents if TaskContext.get().attemptNumber() else half_and_lost())
+    def kill_once_writing():
+        while not any(path.is_file() and path.stat().st_size for path in tmp_path.rglob("*")):
+            time.sleep(0.05)
+        spark.sparkContext.cancelAllJobs()
 
-    write_pieces(numbered_pieces(spark, 2), Flaky(**vars(locate(spark, tmp_path))))
-    assert read_files(tmp_path) == {"folder/0.txt": "0;", "folder/1.txt": "1;"}
+    pieces = one_long_file(spark, 10**7)
+    threading.Thread(target=kill_once_writing, daemon=True).start()
+    with pytest.raises(Exception, match="cancelled"):
+        write_fragments(pieces.mapInArrow(slowly, pieces.schema), tmp_path)
+    time.sleep(1)
+    assert not (tmp_path / "a.txt").exists()
 
 
 def test_fragments_from_many_tasks_are_joined_in_order_after_an_earlier_attempt(spark, tmp_path):
@@ -75,8 +99,8 @@ def test_no_path_leads_out_of_the_destination(spark, tmp_path):
 
 def test_a_result_reads_back_with_every_value_intact(spark, store):
     amounts = [0.1 + 0.2, float("nan"), float("-inf"), float("inf"), 5e-324, None]
-    time = utc(2024, 11, 3, 4, 0, 0, 123456)
-    values = [(name, amounts[n % 6], time, time.date(), name) for n, name in enumerate(NAMES)]
+    moment = utc(2024, 11, 3, 4, 0, 0, 123456)
+    values = [(name, amounts[n % 6], moment, moment.date(), name) for n, name in enumerate(NAMES)]
     rows = spark.createDataFrame(values, "a string, b double, c timestamp, d date, e string")
     publish_result(rows, store.root, "odd")
     assert_same_rows(read_result(spark, store.root, "odd", rows.schema), values)
