@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ REPORTS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that `argv` names, and print its report or the first rows of its result."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("ledgerflow").setLevel(logging.INFO)
     spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     result = args.command(spark, args)
     if isinstance(result, DataFrame) and args.save:

@@ -37,6 +37,7 @@ class FileSet:
     files: DataFrame
     n_files: int
     n_bytes: int
+    max_length: int
 
     @classmethod
     def of(cls, root: PathLike, listing: DataFrame) -> "FileSet":
@@ -46,12 +47,11 @@ class FileSet:
     @classmethod
     def fixed(cls, root: PathLike, listing: DataFrame) -> "FileSet":
         """Like `of`, for a listing that is stored already and so cannot change."""
-        n_files, n_bytes = listing.agg(F.count("*"), F.sum("length")).first()
-        files = listing.select("path", "length")
-        return cls(locate(listing.sparkSession, root), files, n_files, n_bytes or 0)
+        sizes = listing.agg(F.count("*"), F.sum("length"), F.max("length")).fillna(0).first()
+        return cls(locate(listing.sparkSession, root), listing.select("path", "length"), *sizes)
 
     def where(self, condition: Column) -> "FileSet":
-        """Those of the files that meet a condition. The counts stay, as upper bounds."""
+        """Those of the files that meet a condition. The sizes stay, as upper bounds."""
         return replace(self, files=self.files.where(condition))
 
     def spread(self, work: DataFrame, *keys: str) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType
+from pyspark.sql.types import BinaryType, BooleanType, LongType
 
 from ledgerflow.locations import Location
 from ledgerflow.schemas import schema_of
@@ -21,6 +21,7 @@ from ledgerflow.sources.listing import BLOCK_BYTES, FileSet, split_into_blocks
 from ledgerflow.sources.text_blocks import count_records, read_records
 
 _ROWS_PER_BATCH = 50_000
+_PEEK_BYTES = 2**16
 
 
 def scan_records(
@@ -28,17 +29,26 @@ def scan_records(
 ) -> DataFrame:
     """The `path`, `line_pos` (byte offset) and `record` of every record, headers included.
 
-    With `quoted_line_feeds` off, every line is a record of its own, and one pass is enough.
+    Only files of several blocks need the first pass. With `quoted_line_feeds` off, every line is a
+    record of its own, and none does.
     """
-    if quoted_line_feeds:
-        blocks = index_blocks(files, block_bytes).where(F.col("n_records") > 0)
-    else:
-        blocks = split_into_blocks(files.files, block_bytes).withColumns(
-            {"in_quotes": F.lit(None).cast("boolean"), "records_before": F.lit(0)}
-        )
+    in_quotes = F.lit(False if quoted_line_feeds else None).cast("boolean")
+    blocks = split_into_blocks(files.files, block_bytes).withColumns(
+        {"in_quotes": in_quotes, "records_before": F.lit(0)}
+    )
+    if quoted_line_feeds and files.max_length > block_bytes:
+        is_large = F.col("length") > block_bytes
+        indexed = index_blocks(files.where(is_large), block_bytes).where(F.col("n_records") > 0)
+        blocks = blocks.where(~is_large).union(indexed.select(*blocks.columns))
     return read_blocks(files, blocks).select("path", "line_pos", "record")
 
 
+def with_has_rows(files: FileSet) -> DataFrame:
+    """The files with `has_rows`, whether there is a data record. Each is read only until one shows."""
+    schema = schema_of(files.files.schema, has_rows=BooleanType())
+    return files.spread(files.files, "path").mapInArrow(partial(_look_for_rows, files.root), schema)
+
+
 def index_blocks(files: FileSet, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The files' blocks, each with what a task must know to read it alone.
 
@@ -78,6 +88,23 @@ def read_blocks(files: FileSet, blocks: DataFrame, keep: Sequence[str] = ("path"
     return records.withColumn("record", F.col("record").cast("string"))
 
 
+def _look_for_rows(root: Location, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def has_rows(path: str, length: int) -> bool:
+        n_records, in_quotes = 0, False
+        with (root / path).open() as file:
+            for start in range(0, length, _PEEK_BYTES):
+                n_quotes, *counts = count_records(file, start, min(start + _PEEK_BYTES, length), length)
+                n_records += counts[in_quotes]
+                in_quotes ^= n_quotes % 2 == 1
+                if n_records > 1:
+                    return True
+        return False
+
+    for batch in batches:
+        found = [has_rows(file["path"], file["length"]) for file in batch.to_pylist()]
+        yield batch.append_column("has_rows", pa.array(found, pa.bool_()))
+
+
 def _count_blocks(
     root: Location, names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,9 @@ what is new and makes a replay harmless, so a store can switch between streams a
 Both streams look every `poll_seconds` or, with None, take what is there and stop.
 """
 
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.paths import LANDING_FOLDER
@@ -15,6 +18,8 @@ from ledgerflow.plans.store import Store
 from ledgerflow.sources.listing import stream_listings
 from ledgerflow.streaming.triggers import POLL_SECONDS, start_stream
 
+_LOGGER = logging.getLogger(__name__)
+
 
 def watch_inbox(
     store: Store,
@@ -23,12 +28,13 @@ def watch_inbox(
     poll_seconds: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Land each new file under `inbox` once, whatever its age. Files must arrive whole."""
-    return start_stream(
-        stream_listings(store.spark, inbox),
-        lambda listing, _: ingest_inbox(store, inbox, settings, listing),
-        store.ingestion.root / "checkpoint",
-        poll_seconds,
-    )
+
+    def ingest(listing: DataFrame, poll: int) -> None:
+        report = ingest_inbox(store, inbox, settings, listing)
+        _LOGGER.info("poll %d: %s", poll, report)
+
+    listings = stream_listings(store.spark, inbox)
+    return start_stream(listings, ingest, store.ingestion.root / "checkpoint", poll_seconds)
 
 
 def watch_store(
@@ -37,9 +43,10 @@ def watch_store(
     poll_seconds: float | None = POLL_SECONDS,
 ) -> StreamingQuery:
     """Validate, summarise, publish, log and record each new landed file once, whatever its age."""
-    return start_stream(
-        stream_listings(store.spark, store.root, LANDING_FOLDER, spread_levels=0),
-        lambda listing, _: process_pending(store, settings, listing),
-        store.processing.root / "checkpoint",
-        poll_seconds,
-    )
+
+    def process(listing: DataFrame, poll: int) -> None:
+        report = process_pending(store, settings, listing)
+        _LOGGER.info("poll %d: %s", poll, report)
+
+    listings = stream_listings(store.spark, store.root, LANDING_FOLDER, spread_levels=0)
+    return start_stream(listings, process, store.processing.root / "checkpoint", poll_seconds)

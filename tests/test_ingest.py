@@ -99,7 +99,7 @@ def test_numbers_are_never_reused_after_a_deletion(store, inbox):
 
 @pytest.mark.parametrize(
     "stop",
-    [(ingest, "_carry_out"), (ingest, "_write_chunks"), (Location, "write_json", 2)],
+    [(ingest, "_write_files"), (ingest, "_write_chunks"), (Location, "write_json", 2)],
     ids=["before any file", "between files", "before the ledger"],
 )
 def test_a_stopped_pass_is_finished_under_the_same_names(store, inbox, stop):
@@ -114,11 +114,24 @@ def test_a_stopped_pass_is_finished_under_the_same_names(store, inbox, stop):
     assert sent_paths(store) == ["0 sorts first.csv", *list(MIXED_INBOX)[:6]]
 
 
+def test_files_that_go_during_a_stop_do_not_block_the_restart(store, inbox):
+    table = parquet_bytes([{}])
+    write_files(inbox, {"a.csv": "h\n1\n", "b.parquet": table, "c.parquet": table})
+    with pytest.raises(Stopped), stopping_at(ingest, "_convert_parquet"):
+        ingest_inbox(store, inbox)
+    (inbox / "a.csv").unlink()
+    (inbox / "b.parquet").rename(inbox / "renamed.parquet")
+    write_files(inbox, {"c.parquet": b"overwritten"})
+    assert ingest_inbox(store, inbox) == IngestReport(n_sent=1, n_landed=1, n_unreadable=1)
+    assert sent_paths(store) == ["a.csv", "renamed.parquet"]
+    assert set(read_files(store, "datas")) == {"data_0.csv", "data_3.csv"}
+
+
 def test_a_planned_file_that_no_longer_lands_is_not_recorded_as_sent(store, inbox):
     write_files(inbox, {"a.parquet": parquet_bytes([{"txn_id": 1}])})
-    with pytest.raises(Stopped), stopping_at(ingest, "_carry_out"):
+    with pytest.raises(Stopped), stopping_at(ingest, "_write_files"):
         ingest_inbox(store, inbox)
-    write_files(inbox, {"a.parquet": b"overwritten"})
+    write_files(inbox, {"a.parquet": bytes((inbox / "a.parquet").stat().st_size)})
     with pytest.raises(RuntimeError, match="only 0 of 1"):
         ingest_inbox(store, inbox)
     assert sent_paths(store) == []

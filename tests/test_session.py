@@ -1,5 +1,6 @@
 """Where intermediate results go."""
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -7,19 +8,26 @@ import pytest
 from ledgerflow.session import SHARED_FOLDER_SETTING, shared_folder
 
 
-def cluster_session(settings: dict[str, str]) -> mock.Mock:
+def session_on(master: str, settings: dict[str, str]) -> mock.Mock:
     session = mock.Mock(conf=settings)
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
     return session
 
 
 def test_the_configured_folder_is_used():
-    session = cluster_session({SHARED_FOLDER_SETTING: "hdfs:///shared"})
+    session = session_on("yarn", {SHARED_FOLDER_SETTING: "hdfs:///shared"})
     shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
-        shared_folder(cluster_session({}))
+        shared_folder(session_on("yarn", {}))
+
+
+def test_a_single_machine_gets_a_temporary_folder():
+    session = session_on("local[2]", {})
+    shared_folder(session)
+    (uri,) = session.sparkContext.setCheckpointDir.call_args.args
+    assert Path(uri.removeprefix("file:")).is_dir()

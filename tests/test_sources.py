@@ -18,7 +18,7 @@ from ledgerflow.sources import parquet_files, text_blocks
 from ledgerflow.sources.csv_files import scan_inferred, scan_listed_records
 from ledgerflow.sources.ledger_text import read_text_ledgers
 from ledgerflow.sources.listing import FileSet, list_files
-from ledgerflow.sources.text_files import scan_records
+from ledgerflow.sources.text_files import scan_records, with_has_rows
 from tests.support.builders import csv_text, parquet_bytes, utc, with_settings, write_files
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.snapshots import FILE_NAMES
@@ -97,6 +97,27 @@ def test_records_are_numbered_across_blocks_and_tasks(spark, tmp_path):
     assert_same_rows(numbered.drop("line_pos"), expected)
 
 
+@pytest.mark.parametrize("quoted_line_feeds", [True, False])
+def test_files_of_one_block_and_of_many_are_scanned_alike(spark, tmp_path, quoted_line_feeds):
+    chance = random.Random(6)
+    contents = {f"{n}.csv": "".join(chance.choices(PIECES, k=5 * n)) for n in range(20)}
+    write_files(tmp_path, contents)
+    records = sorted(rows_of(scan_records(all_files(spark, tmp_path), quoted_line_feeds, block_bytes=50)))
+    expected = [
+        (path, record)
+        for path in sorted(contents)
+        for record in records_in(contents[path], quoted_line_feeds)
+    ]
+    assert [(path, record) for path, _, record in records] == expected
+
+
+def test_a_data_record_is_found_however_far_into_the_file(spark, tmp_path):
+    long_header = '"' + "a\n" * 100_000 + '"\n' + " \n" * 100_000
+    write_files(tmp_path, {"none.csv": long_header, "one.csv": long_header + "x", "empty.csv": ""})
+    found = with_has_rows(all_files(spark, tmp_path)).drop("length")
+    assert_same_rows(found, [("none.csv", False), ("one.csv", True), ("empty.csv", False)])
+
+
 def test_a_growing_file_is_read_up_to_its_listed_length(spark, tmp_path):
     write_files(tmp_path, {"a.csv": "one\n"})
     files = all_files(spark, tmp_path)
