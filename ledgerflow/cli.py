@@ -14,8 +14,8 @@ from ledgerflow.plans.store import Store
 from ledgerflow.plans.warehouse import CompactedTransactions
 from ledgerflow.reports import activity, contents, listings, published, senders, transactions
 from ledgerflow.session import build_session
-from ledgerflow.sinks.results import SUMMARY_NAME
 from ledgerflow.sources.csv_files import scan_inferred
+from ledgerflow.sources.results import SUMMARY_NAME
 from ledgerflow.streaming.files import watch_inbox, watch_store
 from ledgerflow.streaming.triggers import POLL_SECONDS
 

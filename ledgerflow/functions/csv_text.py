@@ -62,6 +62,17 @@ def field_values(record: Column, delimiter: str = ",") -> Column:
     return F.transform(split_fields(record, delimiter), field_value)
 
 
+def written_values(record: Column) -> Column:
+    """The decoded fields of a record from Spark's writer, in which `""` is empty text and not null."""
+
+    def decoded(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).when(field != "", field)
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(r'((?:"[^"]*")++|[^,]*),'))
+    return F.transform(fields, decoded)
+
+
 def parse_integer(text: Column) -> Column:
     """A sign and digits within 64 bits; null for any other text."""
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))

@@ -14,23 +14,18 @@ from ledgerflow.locations import PathLike
 from ledgerflow.operators.chunks import DEFAULT_ROWS, Cutting, assign_pieces
 from ledgerflow.operators.selection import accepted_files
 from ledgerflow.sinks.named_files import write_records
-from ledgerflow.sources import text_files
-from ledgerflow.sources.listing import BLOCK_BYTES, FileSet, list_files
+from ledgerflow.sources.listing import FileSet, list_files
+from ledgerflow.sources.text_files import scan_numbered_records
 
 _CHUNK_PATH = r"(?s)\A(.*)\.chunk_([0-9]+)\.csv\z"
 
 
-def numbered_files(files: FileSet, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The numbered records of some text files."""
-    blocks = text_files.index_blocks(files, block_bytes)
-    return text_files.read_blocks(files, blocks, keep=["path", "n_rows"])
-
-
 def numbered_folder(
     spark: SparkSession, source: PathLike, suffixes: Sequence[str] = (".csv",)
 ) -> DataFrame:
     """The numbered records of the files under `source` that have one of the suffixes."""
-    return numbered_files(FileSet.of(source, accepted_files(list_files(spark, source), suffixes)))
+    listing = accepted_files(list_files(spark, source), suffixes)
+    return scan_numbered_records(FileSet.of(source, listing))
 
 
 def write_chunks(records: DataFrame, destination: PathLike, rows: int = DEFAULT_ROWS) -> FileSet:
@@ -67,7 +62,7 @@ def describe_files(files: FileSet) -> DataFrame:
         F.max(F.when(F.col("record_no") == place, F.col("record"))).alias(name)
         for name, place in places.items()
     )
-    ends = numbered_files(files).where(F.col("record_no").isin(*places.values()))
+    ends = scan_numbered_records(files).where(F.col("record_no").isin(*places.values()))
     return ends.groupBy("path", "n_rows").agg(*picks)
 
 

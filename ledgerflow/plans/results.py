@@ -11,8 +11,9 @@ from ledgerflow.operators.summaries import merge_summaries
 from ledgerflow.plans.store import Store
 from ledgerflow.schemas import SENDER
 from ledgerflow.session import checkpointed, run_together
-from ledgerflow.sinks.results import SUMMARY_NAME, publish_result, read_result
+from ledgerflow.sinks.results import publish_result
 from ledgerflow.sources.csv_files import scan_listed_records
+from ledgerflow.sources.results import SUMMARY_NAME, read_result
 
 VIEW_NAME = "transactions"
 

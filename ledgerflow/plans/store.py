@@ -24,9 +24,10 @@ from ledgerflow.operators.summaries import for_report
 from ledgerflow.schemas import ERROR, LOG_LINE, PROCESSED, SENT, SUMMARY, schema_of
 from ledgerflow.session import run_together
 from ledgerflow.sinks.batch_tables import Batch, BatchTables, Table
-from ledgerflow.sinks.results import SUMMARY_NAME, publish_result, read_result, read_result_files
+from ledgerflow.sinks.results import publish_result
 from ledgerflow.sources.ledger_text import read_text_ledgers, read_text_log
 from ledgerflow.sources.listing import list_files
+from ledgerflow.sources.results import SUMMARY_NAME, read_result, read_result_files
 
 # A store may come with ledgers and a log in plain text, at these paths. They are read, never changed.
 TEXT_LEDGERS = {

@@ -1,37 +1,17 @@
-"""Published results: one headered CSV file in the folder `results/<name>.csv` of a store."""
-
-import uuid
+"""Publishes a result as one headered CSV file in the folder `results/<name>.csv` of a store."""
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from ledgerflow.functions.paths import RESULTS_FOLDER
 from ledgerflow.locations import Location, PathLike, locate
-from ledgerflow.schemas import SUMMARY
-from ledgerflow.session import empty_frame
 from ledgerflow.sinks.named_files import assemble_files
+from ledgerflow.sources.results import CSV_OPTIONS, LONE_NULL, SUMMARY_NAME, result_folder
 from ledgerflow.sources.text_blocks import read_records
 
-SUMMARY_NAME = "result"
 _PART_NAME = "part-00000.csv"
 _JOINED_NAME = "joined.csv"
 
-# RFC 4180 quoting, with spaces, line breaks and fractions of a second kept as they are.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-
-# Null is an empty field. In a result of one column that would be a blank line, which readers skip.
-_LONE_NULL = r"\N"
-
 
 def publish_result(rows: DataFrame, store_root: PathLike, name: str = SUMMARY_NAME) -> None:
     """Publish `rows` under `name`, in place of the earlier result of that name.
@@ -45,48 +25,13 @@ def publish_result(rows: DataFrame, store_root: PathLike, name: str = SUMMARY_NA
     part_name = _part_to_replace(folder)
     with root.drafts() as drafts:
         writer = rows.write.mode("append").options(**CSV_OPTIONS)
-        writer.csv(drafts.uri, nullValue=_LONE_NULL if len(rows.columns) == 1 else "")
+        writer.csv(drafts.uri, nullValue=LONE_NULL if len(rows.columns) == 1 else "")
         parts = _parts_in(drafts)
         whole = parts[0].base_name if len(parts) == 1 else _join(rows.sparkSession, drafts, parts)
         _void_checksum(folder, part_name)
         (drafts / whole).move_to(folder / part_name)
 
 
-def read_result(
-    spark: SparkSession, store_root: PathLike, name: str = SUMMARY_NAME, schema: StructType = SUMMARY
-) -> DataFrame:
-    """The result that is published under `name`; without rows if there is none."""
-    return read_result_files(spark, result_folder(locate(spark, store_root), name), schema)
-
-
-def read_result_files(spark: SparkSession, where: PathLike, schema: StructType) -> DataFrame:
-    """The rows of all result files at or under `where`.
-
-    Only a missing path counts as "no result". A wrong header or a damaged row fails the read, since
-    going on would silently drop history from the totals.
-    """
-    location = locate(spark, where)
-    if not location.exists():
-        return empty_frame(spark, schema)
-    return spark.read.options(**CSV_OPTIONS).csv(
-        location.pattern,
-        schema=schema,
-        multiLine=True,
-        mode="FAILFAST",
-        enforceSchema=False,
-        recursiveFileLookup=True,
-        # An empty field is null anyway. A marker that matches no text keeps `""` an empty text.
-        nullValue=_LONE_NULL if len(schema) == 1 else uuid.uuid4().hex,
-    )
-
-
-def result_folder(store_root: Location, name: str) -> Location:
-    """The folder that holds the result of this name."""
-    if not name or "/" in name:
-        raise ValueError(f"{name!r} is not a valid result name")
-    return store_root / RESULTS_FOLDER / f"{name}.csv"
-
-
 def _parts_in(folder: Location) -> list[FileInfo]:
     """The part files in the order of their partitions, whose numbers may differ in length."""
     parts = (child for child in folder.children() if child.base_name.startswith("part-"))

@@ -55,6 +55,7 @@ def scan_inferred(
         inferSchema=True,
         enforceSchema=False,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         multiLine=quoted_line_feeds,
     )
 

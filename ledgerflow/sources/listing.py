@@ -14,7 +14,7 @@ from ledgerflow.locations import Location, PathLike, locate
 from ledgerflow.schemas import LISTING
 from ledgerflow.session import checkpointed
 
-BLOCK_BYTES = 32 * 2**20
+BLOCK_BYTES = 8 * 2**20
 _TASK_BYTES = 128 * 2**20
 _OPEN_COST_BYTES = 2**20
 _ENTRIES_PER_BATCH = 10_000

@@ -43,6 +43,11 @@ def scan_records(
     return read_blocks(files, blocks).select("path", "line_pos", "record")
 
 
+def scan_numbered_records(files: FileSet, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Like `scan_records`, with each `record_no` (0 is the header) and its file's `n_rows`."""
+    return read_blocks(files, index_blocks(files, block_bytes), keep=["path", "n_rows"])
+
+
 def with_has_rows(files: FileSet) -> DataFrame:
     """The files with `has_rows`, whether there is a data record. Each is read only until one shows."""
     schema = schema_of(files.files.schema, has_rows=BooleanType())

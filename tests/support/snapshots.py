@@ -35,6 +35,8 @@ NAMES = [
     "#hash",
     "nul\x00byte",
     "\x00",
+    '"\x00,',
+    "no\uffffcharacter",
     "Caf\u00e9",
     "Cafe\u0301",
     "\u0130stanbul",

@@ -1,4 +1,7 @@
-"""The CSV expressions, against a parser that walks the text one character at a time."""
+"""The CSV expressions, against a parser that walks the text one character at a time.
+
+The broken records and values are made up for the tests.
+"""
 
 from itertools import product
 

@@ -13,7 +13,8 @@ from pyspark.sql.types import DateType, LongType, StringType
 from ledgerflow.schemas import schema_of
 from ledgerflow.sinks.batch_tables import BatchTables, Table
 from ledgerflow.sinks.named_files import write_fragments, write_pieces
-from ledgerflow.sinks.results import publish_result, read_result
+from ledgerflow.sinks.results import publish_result
+from ledgerflow.sources.results import read_result, read_result_files
 from tests.support.builders import Stopped, read_files, utc, with_settings, write_files
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.snapshots import NAMES
@@ -97,13 +98,17 @@ def test_no_path_leads_out_of_the_destination(spark, tmp_path):
     assert read_files(tmp_path) == {}
 
 
-def test_a_result_reads_back_with_every_value_intact(spark, store):
+@pytest.mark.parametrize("block_bytes", [500, 10**6], ids=["in blocks", "whole"])
+def test_a_result_reads_back_with_every_value_intact(spark, store, block_bytes):
     amounts = [0.1 + 0.2, float("nan"), float("-inf"), float("inf"), 5e-324, None]
     moment = utc(2024, 11, 3, 4, 0, 0, 123456)
     values = [(name, amounts[n % 6], moment, moment.date(), name) for n, name in enumerate(NAMES)]
     rows = spark.createDataFrame(values, "a string, b double, c timestamp, d date, e string")
     publish_result(rows, store.root, "odd")
-    assert_same_rows(read_result(spark, store.root, "odd", rows.schema), values)
+    read_back = partial(read_result_files, spark, store.root / "results/odd.csv", block_bytes=block_bytes)
+    assert_same_rows(read_back(rows.schema), values)
+    with pytest.raises(Exception, match="FAILED_READ_FILE|unexpected header"):
+        read_back(rows.toDF(*"ebcda").schema).collect()
 
 
 def test_a_single_column_keeps_its_nulls_and_blanks(spark, store):

@@ -12,13 +12,12 @@ from pyspark.errors import AnalysisException
 
 from ledgerflow.locations import locate
 from ledgerflow.operators.validation import readable_transactions
-from ledgerflow.plans.cutting import numbered_files
 from ledgerflow.schemas import TRANSACTION_COLUMNS
 from ledgerflow.sources import parquet_files, text_blocks
 from ledgerflow.sources.csv_files import scan_inferred, scan_listed_records
 from ledgerflow.sources.ledger_text import read_text_ledgers
 from ledgerflow.sources.listing import FileSet, list_files
-from ledgerflow.sources.text_files import scan_records, with_has_rows
+from ledgerflow.sources.text_files import scan_numbered_records, scan_records, with_has_rows
 from tests.support.builders import csv_text, parquet_bytes, utc, with_settings, write_files
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.snapshots import FILE_NAMES
@@ -88,7 +87,7 @@ def test_records_are_numbered_across_blocks_and_tasks(spark, tmp_path):
     chance = random.Random(3)
     contents = {f"{n}.csv": "".join(chance.choices(PIECES, k=40 * n)) for n in range(12)}
     write_files(tmp_path, contents)
-    numbered = numbered_files(all_files(spark, tmp_path), block_bytes=7)
+    numbered = scan_numbered_records(all_files(spark, tmp_path), block_bytes=7)
     expected = [
         (path, len(records_in(text, True)) - 1, number, record)
         for path, text in contents.items()

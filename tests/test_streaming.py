@@ -1,4 +1,7 @@
-"""Streams that are fed in waves, restarted between them, and stopped in mid-batch."""
+"""Streams that are fed in waves, restarted between them, and stopped in mid-batch.
+
+The transactions, files and log lines are made up for the tests.
+"""
 
 import math
 import os
