@@ -12,7 +12,7 @@ from ledgerflow.functions.numbers import finite_or_null
 from ledgerflow.functions.times import format_time, parse_time
 from ledgerflow.operators.ordering import with_row_offsets
 from ledgerflow.operators.projection import computed_once
-from ledgerflow.operators.skew import MAX_GROUP_ROWS, attach
+from ledgerflow.operators.skew import MAX_GROUP_ROWS, attach, broadcast_if_small
 from ledgerflow.schemas import TRANSACTION_COLUMNS
 
 _STANDARD_HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in TRANSACTION_COLUMNS) + r"\z"
@@ -28,18 +28,16 @@ _PARSERS = {
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """The records in a table of raw lines (`path`, `line_pos`, `line_text`).
 
-    Only the rare lines with a byte order mark are joined, to learn whether they open their file.
+    A byte order mark counts only in a file's first line, so one pass finds the few lines that have one.
     """
-    is_marked = F.col("line_text").startswith(csv_text.BYTE_ORDER_MARK)
-    firsts = lines.groupBy("path").agg(F.min("line_pos").alias("first_pos"))
-    marked = attach(lines.where(is_marked), firsts, ["path"])
-    record = csv_text.line_to_record(F.col("line_text"), F.col("line_pos") == F.col("first_pos"))
-    return (
-        lines.where(~is_marked)
-        .unionByName(marked, allowMissingColumns=True)
-        .select("path", "line_pos", record.alias("record"))
-        .where(~csv_text.is_blank(F.col("record")))
+    marked_pos = F.when(F.col("line_text").startswith(csv_text.BYTE_ORDER_MARK), F.col("line_pos"))
+    firsts = lines.groupBy("path").agg(
+        (F.min("line_pos") == F.min(marked_pos)).alias("is_marked"), F.min("line_pos").alias("line_pos")
     )
+    marked = attach(lines, broadcast_if_small(firsts.where("is_marked")), ["path", "line_pos"], "left")
+    record = csv_text.line_to_record(F.col("line_text"), opens_file=F.col("is_marked"))
+    records = computed_once(marked, record=record).select("path", "line_pos", "record")
+    return records.where(~csv_text.is_blank(F.col("record")))
 
 
 def numbered_records(records: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:

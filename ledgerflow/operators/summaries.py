@@ -1,6 +1,6 @@
 """The sender summary (mean, sample standard deviation, sum and count of amounts) and its variants."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from pyspark.sql.types import DoubleType
 
 from ledgerflow.functions.numbers import is_finite, without_residue
 from ledgerflow.functions.times import utc_date
-from ledgerflow.operators.skew import attach
 from ledgerflow.schemas import MEASURES, SENDER
 from ledgerflow.session import checkpointed
 
@@ -45,16 +44,28 @@ def sender_stats(transactions: DataFrame) -> DataFrame:
 def merge_summaries(summaries: DataFrame, keys: Sequence[str] = (SENDER,)) -> DataFrame:
     """Combine summaries into what a summary of all their amounts would be; `n_parts` counts them.
 
-    Deviations are merged around the common mean (Chan, Golub and LeVeque, 1983). A sum of squares
-    would need no second pass, but loses all precision on large amounts with little spread.
+    Deviations are merged around the common mean (Chan, Golub and LeVeque, 1983), since a sum of squares
+    loses all precision on large amounts with little spread. That mean comes from a window, which a hot
+    sender cannot swamp: summaries of equal count are pooled first, on the map side, and N amounts can
+    be split into no more than sqrt(2N) different counts.
     """
-    parts = summaries.select(*keys, _moments().alias("part"))
-    centres = parts.groupBy(*keys).agg((F.sum("part.total") / F.sum("part.n")).alias("centre"))
-    merged = attach(parts, centres, keys).groupBy(*keys).agg(
+    part, size = F.col("part"), F.col("size")
+    parts = summaries.select(*keys, _moments().alias("part")).withColumn("size", part["n"])
+    pooled_count = F.sum(part["n"])
+    pooled = F.struct(
+        pooled_count.alias("n"),
+        F.sum(part["total"]).alias("total"),
+        (F.sum(part["squares"]) + pooled_count * F.var_pop(part["total"] / size)).alias("squares"),
+    )
+    pools = parts.groupBy(*keys, size).agg(pooled.alias("part"), F.count("*").alias("n_parts"))
+
+    group = Window.partitionBy(*keys)
+    centred = pools.withColumn("centre", F.sum("part.total").over(group) / F.sum("part.n").over(group))
+    merged = centred.groupBy(*keys).agg(
         F.coalesce(F.sum("part.n"), F.lit(0)).alias("n"),
         F.sum("part.total").alias("total"),
-        F.sum(_squares_around(F.col("part"), F.col("centre"))).alias("squares"),
-        F.count("*").alias("n_parts"),
+        F.sum(_squares_around(part, F.col("centre"))).alias("squares"),
+        F.sum("n_parts").alias("n_parts"),
     )
     return merged.select(*keys, *_measures_from_moments(), "n_parts")
 
@@ -68,7 +79,7 @@ def rolling_summaries(transactions: DataFrame, days: int = 30) -> DataFrame:
     daily = summarise(booked.withColumn("booked_day", utc_date("booked_at")), [SENDER, "booked_day"])
     trailing = Window.partitionBy(SENDER).orderBy(F.unix_date("booked_day")).rangeBetween(1 - days, 0)
 
-    def total_of(term) -> Column:
+    def total_of(term: Callable[[Column], Column]) -> Column:
         return F.aggregate("parts", F.lit(0.0), lambda total, part: total + term(part))
 
     return (

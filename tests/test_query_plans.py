@@ -30,6 +30,11 @@ def test_the_summary_reads_two_columns_and_shuffles_once(spark, sample_snapshot,
     assert "ReadSchema: struct<account_sender_name:string,amount:double>" in plan
 
 
+def test_summaries_are_merged_in_one_scan_without_a_join(spark, sample_snapshot, plan_of):
+    plan = plan_of(senders.merge_summaries(spark, sample_snapshot))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 2, 0)
+
+
 def test_filters_reach_the_scans(spark, sample_snapshot, plan_of):
     plan = plan_of(listings.pending_files(spark, sample_snapshot), "formatted")
     assert "StringStartsWith(path,datas/)" in plan
