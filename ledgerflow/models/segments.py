@@ -14,6 +14,7 @@ from ledgerflow.schemas import SENDER
 from ledgerflow.session import run_together
 
 FEATURES = ("log_mean", "log_std", "log_count")
+_GRID_STEP = 0.05
 _CENTRES_FILE = "centres.json"
 
 
@@ -35,17 +36,23 @@ class Segments:
         self.centres = sorted(centres)
 
     @classmethod
-    def learn(cls, points: DataFrame, k: int = 5, starts: int = 6, seed: int = 0) -> "Segments":
+    def learn(
+        cls, points: DataFrame, k: int = 5, starts: int = 6, seed: int = 0, pool_above: int = 100_000
+    ) -> "Segments":
         """Run k-means over all points from several starts, side by side, and keep the tightest.
 
-        A few extreme senders easily trap a single run in a poor optimum.
+        A few extreme senders easily trap a single run in a poor optimum. More than `pool_above` points
+        are first pooled on a fine grid, so that the iterations stop growing with the number of senders.
         """
         points = points.where(is_finite(sum(map(F.col, FEATURES))))
-        if points.isEmpty():
+        n_points = points.count()
+        if n_points == 0:
             return cls([])
-        vectors = points.select(array_to_vector(F.array(*FEATURES)).alias("features")).persist()
+        weighted = _pooled(points) if n_points > pool_above else points.withColumn("weight", F.lit(1))
+        vectors = weighted.select(array_to_vector(F.array(*FEATURES)).alias("features"), "weight").persist()
         try:
-            runs = (KMeans(k=k, seed=seed + run, maxIter=300, tol=1e-3) for run in range(starts))
+            method = partial(KMeans, k=k, weightCol="weight", maxIter=300, tol=1e-3)
+            runs = (method(seed=seed + start) for start in range(starts))
             models = run_together(points.sparkSession, *(partial(run.fit, vectors) for run in runs))
         finally:
             vectors.unpersist()
@@ -84,3 +91,9 @@ class Segments:
         if distance == 0:
             return segments
         return Segments([*segments.centres, farthest])._filled_up(points, k)
+
+
+def _pooled(points: DataFrame) -> DataFrame:
+    """The mean and the number of the points in each cell of the grid."""
+    cells = points.groupBy(*(F.floor(F.col(name) / _GRID_STEP) for name in FEATURES))
+    return cells.agg(*(F.avg(name).alias(name) for name in FEATURES), F.count("*").alias("weight"))

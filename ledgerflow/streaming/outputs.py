@@ -18,12 +18,14 @@ _ANY_FILE_AGE = "3650000d"
 
 
 def read_stream(
-    spark: SparkSession, folder: PathLike, schema: StructType, file_format: str = "parquet"
+    spark: SparkSession, folder: PathLike, schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """The rows of the files that arrive under `folder`, however old their modification times."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, lineSep="\n")
-    return reader.load(locate(spark, folder).pattern)
+    """The rows of the files that arrive under `folder`, however old their modification times.
+
+    `options` go to Spark's file source; `maxBytesPerTrigger` takes a large backlog in bounded batches.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, lineSep="\n")
+    return reader.load(locate(spark, folder).pattern, file_format, schema, **options)
 
 
 class StreamOutput:
