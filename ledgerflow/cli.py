@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import selection
 from ledgerflow.operators.chunks import DEFAULT_ROWS
 from ledgerflow.plans import cutting, ingest, landed, process, repair, results
+from ledgerflow.plans.snapshot import take_snapshot
 from ledgerflow.plans.store import Store
 from ledgerflow.plans.warehouse import CompactedTransactions
 from ledgerflow.reports import activity, contents, listings, published, senders, transactions
 from ledgerflow.session import build_session
 from ledgerflow.sources.csv_files import scan_inferred
 from ledgerflow.sources.results import SUMMARY_NAME
+from ledgerflow.sources.snapshot import TABLES
 from ledgerflow.streaming.files import watch_inbox, watch_store
 from ledgerflow.streaming.triggers import POLL_SECONDS
 
@@ -53,7 +55,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> ingest.IngestRepor
 def _process(spark: SparkSession, args: argparse.Namespace) -> process.ProcessReport | None:
     """Validate and summarise the pending files of a store, and publish the summary."""
     store = Store(spark, args.store)
-    settings = _process_settings(args, cumulative=not args.batch_only)
+    settings = _process_settings(args, cumulative=not args.batch_only, by_column_name=args.by_column_name)
     if args.watch is None:
         return process.process_pending(store, settings)
     return watch_store(store, settings, args.watch).awaitTermination()
@@ -97,6 +99,12 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     repair.rebuild_summary_from_files(Store(spark, args.store), _process_settings(args))
 
 
+def _rebuild_ledger(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Restore the processed and the error ledger from the activity log."""
+    store = Store(spark, args.store)
+    return repair.rebuild_ledger(store, store.numbered_log_lines())
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the valid landed files to a Parquet table with a folder per booking day."""
     table = CompactedTransactions(spark, args.table)
@@ -131,6 +139,11 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return cutting.write_parts(records, args.destination, *options).files
 
 
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write an inbox and its store as the Parquet tables on which the reports run."""
+    take_snapshot(Store(spark, args.store), args.inbox, args.snapshot, args.tables)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the ready-made reports on a snapshot folder."""
     return REPORTS[args.name](spark, args.snapshot)
@@ -167,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(
         command: Callable, positionals: str, *options: argparse.ArgumentParser
     ) -> argparse.ArgumentParser:
-        name, purpose = command.__name__.lstrip("_"), command.__doc__
+        name, purpose = command.__name__.lstrip("_").replace("_", "-"), command.__doc__
         sub = commands.add_parser(name, parents=[common, *options], help=purpose, description=purpose)
         for positional in positionals.split():
             sub.add_argument(positional)
@@ -175,11 +188,11 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     add(_ingest, "inbox store", landing, watching)
-    add(_process, "store", reading, watching).add_argument(
-        "--batch-only", action="store_true", help="publish only the new batch, not the totals"
-    )
+    processing = add(_process, "store", reading, watching)
+    processing.add_argument("--batch-only", action="store_true", help="publish the batch, not the totals")
+    processing.add_argument("--by-column-name", action="store_true", help="take files of any layout")
     add(_run, "inbox store", landing)
-    for command in (_status, _log, _leftovers):
+    for command in (_status, _log, _leftovers, _rebuild_ledger):
         add(command, "store")
     for command in (_quarantine, _rejects, _recover, _rebuild):
         add(command, "store", reading)
@@ -198,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     split.add_argument("--delimiter", default=",")
     split.add_argument("--new-delimiter")
 
+    add(_snapshot, "inbox store snapshot").add_argument("--tables", nargs="+", choices=TABLES, default=TABLES)
     report = add(_report, "")
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of %(choices)s")
     report.add_argument("snapshot")

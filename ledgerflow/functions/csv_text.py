@@ -29,9 +29,9 @@ def line_to_record(line: Column, opens_file: Column) -> Column:
 
 
 def record_to_line(record: Column, opens_file: Column) -> Column:
-    """The line, with its line feed, that reads back as exactly this record."""
+    """The line that `line_to_record` turns back into exactly this record."""
     mark = F.when(opens_file & record.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
-    return F.concat(mark, record, F.when(record.endswith("\r"), "\r\n").otherwise("\n"))
+    return F.concat(mark, record, F.when(record.endswith("\r"), "\r").otherwise(""))
 
 
 def is_blank(record: Column) -> Column:

@@ -35,12 +35,14 @@ class ProcessSettings:
 
     Attributes:
         cumulative: Publish the summary of everything so far, and not only that of the new batch.
+        by_column_name: Take files of any layout that names a sender and an amount, and check only those.
         quoted_line_feeds: A quoted field may hold line feeds. Turning this off, where none does,
             saves a pass over the files and confines a stray quote to its own line.
         block_bytes: How much of a file is read at a time.
     """
 
     cumulative: bool = True
+    by_column_name: bool = False
     quoted_line_feeds: bool = True
     block_bytes: int = BLOCK_BYTES
 
@@ -70,8 +72,7 @@ def process_pending(
                 publish_totals(store, batch, merge_summaries(_unmerged_summaries(store)))
         return ProcessReport()
 
-    tallies = checkpointed(validation.tally_files(settings.records_of(files), SENDER))
-    verdicts = checkpointed(validation.judge_files(tallies, files.files))
+    tallies, verdicts = tally_and_judge(files, settings)
     failed = verdicts.where(F.col("status") == ERROR)
     summaries = validation.file_summaries(tallies, failed)
     with store.processing.batch() as batch:
@@ -97,6 +98,16 @@ def ingest_and_process(
     return ingest_inbox(store, inbox, settings), process_pending(store)
 
 
+def tally_and_judge(files: FileSet, settings: ProcessSettings) -> tuple[DataFrame, DataFrame]:
+    """Read files once, for their tallies per sender and for the verdict on each."""
+    records = settings.records_of(files)
+    if settings.by_column_name:
+        tallies = checkpointed(validation.tally_by_column_name(records))
+        return tallies, checkpointed(validation.judge_by_column_name(tallies, files.files))
+    tallies = checkpointed(validation.tally_files(records, SENDER))
+    return tallies, checkpointed(validation.judge_files(tallies, files.files))
+
+
 def publish_totals(store: Store, batch: Batch, totals: DataFrame) -> None:
     """Store `totals` in an open batch as the summary of everything so far, and publish them."""
     batch.replace(SENDER_TOTALS, totals)

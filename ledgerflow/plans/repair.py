@@ -1,5 +1,7 @@
 """Jobs for when things go wrong: bad files, a lost result, lost ledgers, and leftovers."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
@@ -10,7 +12,7 @@ from ledgerflow.operators.activity import file_histories, log_outcomes
 from ledgerflow.operators.audits import result_leftovers
 from ledgerflow.operators.skew import attach, broadcast_if_small
 from ledgerflow.operators.summaries import merge_summaries, summarise
-from ledgerflow.plans.process import FILE_SUMMARIES, ProcessSettings, publish_totals
+from ledgerflow.plans.process import FILE_SUMMARIES, ProcessSettings, publish_totals, tally_and_judge
 from ledgerflow.plans.store import INGESTION_STATE, LEDGER, PROCESSING_STATE, Store
 from ledgerflow.schemas import ERROR, PROCESSED, schema_of
 from ledgerflow.session import checkpointed, run_together
@@ -65,9 +67,7 @@ def recover_failed_files(
     Returns the verdict on every file that was tried. The rescued summaries are stored as a new
     batch, which the next cumulative run merges into the published totals.
     """
-    files = failed_files(store, listing)
-    tallies = checkpointed(validation.tally_by_column_name(settings.records_of(files)))
-    verdicts = checkpointed(validation.judge_by_column_name(tallies, files.files))
+    tallies, verdicts = tally_and_judge(failed_files(store, listing), replace(settings, by_column_name=True))
     rescued = verdicts.where(F.col("status") == PROCESSED)
     if not rescued.isEmpty():
         summaries = validation.file_summaries(tallies, verdicts.where(F.col("status") == ERROR))

@@ -19,10 +19,11 @@ from ledgerflow.functions.log_text import format_log_line
 from ledgerflow.functions.paths import LANDING_FOLDER
 from ledgerflow.locations import PathLike, locate
 from ledgerflow.operators.activity import parse_log
+from ledgerflow.operators.ordering import with_totals_before
 from ledgerflow.operators.selection import paths_in
 from ledgerflow.operators.summaries import for_report
 from ledgerflow.schemas import ERROR, LOG_LINE, PROCESSED, SENT, SUMMARY, schema_of
-from ledgerflow.session import run_together
+from ledgerflow.session import checkpointed, run_together
 from ledgerflow.sinks.batch_tables import Batch, BatchTables, Table
 from ledgerflow.sinks.results import publish_result
 from ledgerflow.sources.ledger_text import read_text_ledgers, read_text_log
@@ -79,7 +80,17 @@ class Store:
 
     def log_lines(self) -> DataFrame:
         """Every line of the activity log, unchanged, as `line_text`."""
-        return read_text_log(self.spark, self.root / TEXT_LOG).unionByName(self.processing.read(LOG))
+        old, new = self._log_parts()
+        return old.union(new)
+
+    def numbered_log_lines(self) -> DataFrame:
+        """`log_lines` with `line_no`, their order of writing."""
+        place = (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+        old, new = (
+            lines.withColumn("place", F.struct(F.lit(age), *place))
+            for age, lines in enumerate(self._log_parts())
+        )
+        return with_totals_before(checkpointed(old.union(new)), ["place"], line_no=F.lit(1)).drop("place")
 
     def activity_log(self) -> DataFrame:
         """The log's lines with `ts`, `filename` and `message`, which are null for damaged ones."""
@@ -128,6 +139,9 @@ class Store:
             lambda: batch.append(LOG, _log_lines(outcomes, None)),
         )
 
+    def _log_parts(self) -> tuple[DataFrame, DataFrame]:
+        return read_text_log(self.spark, self.root / TEXT_LOG), self.processing.read(LOG)
+
 
 def _log_lines(outcomes: DataFrame, time: datetime | None) -> DataFrame:
     time = time or datetime.now(timezone.utc)

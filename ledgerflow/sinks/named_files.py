@@ -46,7 +46,7 @@ def write_records(records: DataFrame, destination: PathLike, replace: bool = Fal
     `opens_file` marks the first record of each file. Every record reads back unchanged.
     """
     too_long = F.raise_error(F.concat(F.lit("a record is too long to be written to "), "path"))
-    line = record_to_line(F.coalesce("record", too_long), F.col("opens_file"))
+    line = F.concat(record_to_line(F.coalesce("record", too_long), F.col("opens_file")), F.lit("\n"))
     pieces = records.select("path", F.col("record_no").alias("position"), line.alias("piece"))
     return write_pieces(pieces, destination, replace)
 

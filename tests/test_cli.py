@@ -3,7 +3,8 @@
 import pytest
 
 from ledgerflow import cli
-from tests.support.builders import csv_text, read_files, write_files
+from ledgerflow.sources.snapshot import TABLES, read_table
+from tests.support.builders import csv_text, parquet_bytes, read_files, write_files
 
 
 @pytest.fixture
@@ -33,6 +34,8 @@ def test_a_day_of_operations(run, tmp_path):
     run("rebuild", "store")
     assert read_files(tmp_path / "store/results")["result.csv/part-00000.csv"].endswith(",15.0,4\n")
     assert run("log", "store").count("(utc)") == 4
+    assert "|datas/data_2.csv|PROCESSED|" in run("rebuild-ledger", "store")
+    assert "|3|3|0|0|0|" in run("status", "store")
     assert "sender_totals" in run("leftovers", "store")
     assert "|NULL|3|2|3|7.0|" in run("compact", "store", "table")
     assert "|7.0|" in run("query", "store", "total", "SELECT sum(amount) AS total FROM transactions")
@@ -45,6 +48,21 @@ def test_jobs_on_named_files(run, tmp_path):
     assert "a_part_2.csv" in run("split", "store", "parts", "--rows", "1")
 
 
+def test_reports_run_on_a_snapshot_of_a_live_store(run, spark, tmp_path):
+    write_files(tmp_path, {"in/a.csv": csv_text(("a", 1)), "in/b.csv": csv_text(("a", 1))})
+    run("run", "in", "store")
+    write_files(tmp_path, {"in/c.parquet": parquet_bytes([{"txn_id": 1}])})
+    run("snapshot", "in", "store", "snapshot")
+    snapshot = str(tmp_path / "snapshot")
+    sizes = {name: read_table(spark, snapshot, name).count() for name in TABLES if name != "store_objects"}
+    assert list(sizes.values()) == [2, 4, 4, 1, 3, 4, 2, 0]
+    assert "|a|1.0|0.0|2.0|2|" in run("report", "sender_stats", snapshot)
+    assert "|datas/data_1.csv|datas/data_0.csv|2|1|" in run("report", "duplicate_files", snapshot)
+    assert "|2|2|0|0|0|" in run("report", "file_counts", snapshot)
+    assert "|c.parquet|" in run("report", "unsent_files", snapshot)
+    assert "datas/" not in run("report", "ledger_reconciliation", snapshot)
+
+
 def test_a_report_is_saved_whole(run, spark, sample_snapshot, tmp_path):
     run("report", "top_senders", sample_snapshot, "--save", str(tmp_path / "top"))
     assert spark.read.parquet(str(tmp_path / "top")).count() == 100

@@ -1,5 +1,7 @@
 """Ingestion and cutting. The file contents, damaged ones included, are made up for the tests."""
 
+import random
+
 import pytest
 
 from ledgerflow.locations import Location
@@ -19,6 +21,7 @@ from tests.support.builders import (
 )
 from tests.support.compare import assert_same_rows
 from tests.support.snapshots import FILE_NAMES, NAMES
+from tests.support.texts import PIECES, records_in
 
 TINY = IngestSettings(size_limit=10, chunk_rows=3, block_bytes=8)
 MIXED_INBOX = {
@@ -76,8 +79,8 @@ def test_a_path_is_sent_once_whatever_its_name_and_later_content(store, inbox):
 
 
 def test_a_text_ledger_and_the_suffixes_decide_what_is_taken(store, inbox):
-    write_files(store, {TEXT_LEDGERS["sent"]: "a.txt;gone.txt"})
-    write_files(inbox, dict.fromkeys(["a.txt", "b.txt", "c.csv"], "h\n1\n"))
+    write_files(store, {TEXT_LEDGERS["sent"]: f"a.txt;gone.txt;{inbox}/d.txt"})
+    write_files(inbox, dict.fromkeys(["a.txt", "b.txt", "c.csv", "d.txt"], "h\n1\n"))
     ingest_inbox(store, inbox, IngestSettings(suffixes=[".txt"]))
     assert_same_rows(landing_lineage(store), [("datas/data_0.csv", "b.txt", 0)])
 
@@ -190,6 +193,19 @@ def test_chunks_count_the_header_and_parts_do_not(spark, inbox, tmp_path):
     assert read_files(tmp_path / "parts") == {f"{name}.csv": "h\n" + "x\n" * n for name, n in sizes.items()}
 
 
+def test_chunks_hold_every_record_in_order_whatever_the_text(spark, inbox, tmp_path):
+    chance = random.Random(8)
+    contents = {f"{n}.csv": "".join(chance.choices(PIECES, k=30 * n)) for n in range(15)}
+    write_files(inbox, contents)
+    cutting.write_chunks(cutting.numbered_folder(spark, inbox), tmp_path / "out", rows=3)
+    expected = {}
+    for path, text in contents.items():
+        records = records_in(text)
+        for number, record in enumerate(records[1:], 1):
+            expected.setdefault(f"{path}.chunk_{number // 3}.csv", records[:1]).append(record)
+    assert {path: records_in(text) for path, text in read_files(tmp_path / "out").items()} == expected
+
+
 def test_parts_without_header_and_with_another_delimiter(spark, inbox, tmp_path):
     write_files(inbox, {"sub/a.csv.csv": 'h;i\n1,5;"x;y"\n\ufeff2;\nbro"k"en;3\n'})
     cutting.write_parts(cutting.numbered_folder(spark, inbox), tmp_path / "out", 1, False, ";", ",")

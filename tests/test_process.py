@@ -69,6 +69,12 @@ def test_files_in_text_ledgers_are_not_pending(store):
     assert totals(store) == {"c": (1.0, 1)}
 
 
+def test_files_of_any_layout_can_be_processed_by_column_name(store):
+    write_files(store, {"datas/a.csv": "id,amount,account_sender_name\nx,2,a\n", "datas/b.csv": "id\nx\n"})
+    assert process_pending(store, ProcessSettings(by_column_name=True)) == ProcessReport(2, 1)
+    assert totals(store) == {"a": (2.0, 1)}
+
+
 def test_totals_cover_previous_results_and_runs_that_published_only_their_batch(store):
     write_files(store, {"previous_results/old/part-0.csv": f"{SUMMARY_HEADER}\na,500,0,1000,2\n,,,,0\n"})
     expected = [
@@ -203,6 +209,7 @@ def test_log_appends_keep_old_lines_and_skip_replays(spark, store):
         store.append_log(outcomes, 0, utc(2024, 7, 1))
     new_line = "2024-07-01 00:00:00 (utc) :: a  b :: ERROR"
     assert_same_rows(store.log_lines(), [("damaged",), ("",), (new_line,)])
+    assert_same_rows(store.numbered_log_lines(), [("damaged", 0), ("", 1), (new_line, 2)])
 
 
 def test_a_summary_of_listed_files_is_lenient_and_reports_what_it_left_out(store):

@@ -21,19 +21,7 @@ from ledgerflow.sources.text_files import scan_numbered_records, scan_records, w
 from tests.support.builders import csv_text, parquet_bytes, utc, with_settings, write_files
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.snapshots import FILE_NAMES
-
-PIECES = ['"', "\n", "\n", "\r", " ", "\ufeff", "a", "é,"]
-
-
-def records_in(text: str, quoted_line_feeds: bool) -> list[str]:
-    lines = [""]
-    for char in text.removeprefix("\ufeff"):
-        if char == "\n" and not (quoted_line_feeds and lines[-1].count('"') % 2):
-            lines.append("")
-        else:
-            lines[-1] += char
-    records = (line.removesuffix("\n").removesuffix("\r") for line in lines)
-    return [record for record in records if record.strip(" ")]
+from tests.support.texts import PIECES, records_in
 
 
 def all_files(spark, folder) -> FileSet:
