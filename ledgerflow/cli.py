@@ -213,6 +213,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_snapshot, "inbox store snapshot").add_argument("--tables", nargs="+", choices=TABLES, default=TABLES)
     report = add(_report, "")
-    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of %(choices)s")
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name:28} {function.__doc__}" for name, function in REPORTS.items())
+    report.add_argument("name", choices=REPORTS, metavar="name", help="one of those below")
     report.add_argument("snapshot")
     return parser

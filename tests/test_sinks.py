@@ -2,6 +2,7 @@
 
 import threading
 import time
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -194,6 +195,23 @@ def test_small_writes_are_merged_without_changing_the_rows(spark, store):
     assert tables.superseded_files().where(F.col("path").endswith(".parquet")).count() == 9 + 3
 
 
+def test_upserts_partitions_and_text_survive_merging(spark, store):
+    def greatest(rows):
+        return rows.groupBy("day").agg(F.max("text").alias("text"))
+
+    partitioned = replace(DAYS, merge_every=2)
+    upserted = Table("upserted", DAYS.schema, resolve=greatest, merge_every=2)
+    lines = Table("lines", schema_of(text=StringType()), format="text", merge_every=2)
+    tables, values = BatchTables(spark, store.root), [("c", None), ("a", None), ("b", date(2024, 1, 1))]
+    for value in values:
+        with tables.batch() as batch:
+            for table in (partitioned, upserted, lines):
+                batch.append(table, spark.createDataFrame([value], DAYS.schema))
+    assert_same_rows(tables.read(partitioned), values)
+    assert_same_rows(tables.read(upserted), values[::2])
+    assert_same_rows(tables.read(lines), [("a",), ("b",), ("c",)])
+
+
 def test_replacing_partitions_leaves_the_others_alone(spark, store):
     tables, rows = BatchTables(spark, store.root), partial(spark.createDataFrame, schema=DAYS.schema)
     monday, tuesday = date(2024, 1, 1), date(2024, 1, 2)
