@@ -12,7 +12,7 @@ from ledgerflow.functions.numbers import quotient
 from ledgerflow.operators.ordering import values_at_ranks, with_maxima_before, with_totals_before
 from ledgerflow.operators.projection import computed_once
 from ledgerflow.operators.selection import landed_files
-from ledgerflow.operators.skew import attach
+from ledgerflow.operators.skew import attach, broadcast_if_small
 from ledgerflow.schemas import ERROR, PROCESSED
 from ledgerflow.session import checkpointed
 
@@ -51,8 +51,8 @@ def handling_times(objects: DataFrame, outcomes: DataFrame) -> DataFrame:
     landings = landed_files(objects).select(
         "path", "length", times.to_second("modification_time").alias("landed_at")
     )
-    # A file that is retried for ever is a hot key, so its outcomes are the side that may be split.
-    matched = attach(outcomes.select("path", "ts"), landings, ["path"])
+    # A file that is retried for ever is a hot key. An outer join could not split its outcomes.
+    matched = attach(outcomes.select("path", "ts"), broadcast_if_small(landings), ["path"])
     since_landing = matched.where(F.col("ts") >= F.col("landed_at"))
     every_file = since_landing.unionByName(landings, allowMissingColumns=True)
     return every_file.groupBy(*landings.columns).agg(F.min("ts").alias("done_at"))

@@ -45,7 +45,7 @@ def header_drift(records: DataFrame) -> DataFrame:
 def infer_column_types(records: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits all of the column's values.
 
-    Records with broken quoting or another number of fields than their header are not judged.
+    Records with broken quoting or another number of fields than their header are left out.
     """
     names = csv_text.field_values(F.col("header"))
     headers = checkpointed(file_headers(records).select("path", "header_pos", names.alias("names")))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from ledgerflow.session import checkpointed
 
@@ -30,8 +30,8 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
 def _bytes_of(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        return 8 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        raise TypeError(f"the size of the nested column {field.name} cannot be measured")
     return F.lit(8)
 
 

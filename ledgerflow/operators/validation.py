@@ -18,7 +18,7 @@ from ledgerflow.schemas import ERROR, PROCESSED, SENDER, SUMMARY, TRANSACTION_CO
 
 
 def tally_files(records: DataFrame, *keys: str) -> DataFrame:
-    """Per file and further `keys`: what `judge_files` needs, and the summary of the good records."""
+    """Per file and further `keys`: what `file_verdicts` needs, and the summary of the good records."""
     return typed_records(records).groupBy("path", *keys).agg(
         F.count("*").alias("n_records"),
         F.count("fault").alias("n_faults"),
@@ -27,7 +27,7 @@ def tally_files(records: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def judge_files(tallies: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def file_verdicts(tallies: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Per file: `header_ok`, `n_rows`, `n_bad` and `status`. `files` adds those without a record.
 
     A file is PROCESSED if it has the standard header and no malformed data record, else ERROR.
@@ -47,14 +47,14 @@ def file_summaries(tallies: DataFrame, left_out: DataFrame | None = None) -> Dat
     """The summary per `path` and sender, except for the files in `left_out`."""
     kept = tallies.where(F.col("n_records") > F.col("n_faults"))
     if left_out is not None:
-        kept = attach(kept, left_out.select("path"), ["path"], "left_anti")
+        kept = _without_files(kept, left_out)
     return kept.select("path", *SUMMARY.names)
 
 
 def transactions_except(records: DataFrame, left_out: DataFrame) -> DataFrame:
     """The well-formed records as transactions with their `path`, except for the files in `left_out`."""
-    kept = attach(records, broadcast_if_small(left_out.select("path")), ["path"], "left_anti")
-    return typed_records(kept).where(F.col("fault").isNull()).select("path", *TRANSACTION_COLUMNS)
+    typed = typed_records(_without_files(records, left_out))
+    return typed.where(F.col("fault").isNull()).select("path", *TRANSACTION_COLUMNS)
 
 
 def readable_transactions(records: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def tally_by_column_name(records: DataFrame) -> DataFrame:
     )
 
 
-def judge_by_column_name(tallies: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def verdicts_by_column_name(tallies: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Per file of `tally_by_column_name`: `status`, `n_rows`, and control totals if it is readable."""
     is_readable = F.min("has_layout") & (F.sum("n_faults") == 1)
     return _by_file(tallies, files).agg(
@@ -121,6 +121,10 @@ def judge_by_column_name(tallies: DataFrame, files: DataFrame | None = None) ->
     )
 
 
+def _without_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    return attach(rows, broadcast_if_small(files.select("path")), ["path"], "left_anti")
+
+
 def _by_file(tallies: DataFrame, files: DataFrame | None) -> GroupedData:
     if files is not None:
         tallies = tallies.unionByName(files.select("path"), allowMissingColumns=True)

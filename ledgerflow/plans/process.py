@@ -63,19 +63,20 @@ def process_pending(
     store: Store, settings: ProcessSettings = ProcessSettings(), listing: DataFrame | None = None
 ) -> ProcessReport:
     """Process the landed files that no ledger knows, out of `listing` or of the landing folder."""
+    batch_id = store.processing.next_batch_id()
     listing = store.landed_files() if listing is None else listing
     pending = selection.pending_files(listing, store.ledger_entries("processed", "error"))
     files = FileSet.of(store.root, pending)
     if files.n_files == 0:
         if settings.cumulative and _totals_are_behind(store):
-            with store.processing.batch() as batch:
+            with store.processing.batch(batch_id) as batch:
                 publish_totals(store, batch, merge_summaries(_unmerged_summaries(store)))
         return ProcessReport()
 
-    tallies, verdicts = tally_and_judge(files, settings)
+    tallies, verdicts = validate_files(files, settings)
     failed = verdicts.where(F.col("status") == ERROR)
     summaries = validation.file_summaries(tallies, failed)
-    with store.processing.batch() as batch:
+    with store.processing.batch(batch_id) as batch:
         n_errors, *_ = run_together(
             store.spark,
             failed.count,
@@ -98,14 +99,14 @@ def ingest_and_process(
     return ingest_inbox(store, inbox, settings), process_pending(store)
 
 
-def tally_and_judge(files: FileSet, settings: ProcessSettings) -> tuple[DataFrame, DataFrame]:
-    """Read files once, for their tallies per sender and for the verdict on each."""
+def validate_files(files: FileSet, settings: ProcessSettings) -> tuple[DataFrame, DataFrame]:
+    """Read files for their tallies per sender and for the verdict on each."""
     records = settings.records_of(files)
     if settings.by_column_name:
         tallies = checkpointed(validation.tally_by_column_name(records))
-        return tallies, checkpointed(validation.judge_by_column_name(tallies, files.files))
+        return tallies, checkpointed(validation.verdicts_by_column_name(tallies, files.files))
     tallies = checkpointed(validation.tally_files(records, SENDER))
-    return tallies, checkpointed(validation.judge_files(tallies, files.files))
+    return tallies, checkpointed(validation.file_verdicts(tallies, files.files))
 
 
 def publish_totals(store: Store, batch: Batch, totals: DataFrame) -> None:

@@ -12,7 +12,7 @@ from ledgerflow.operators.activity import file_histories, log_outcomes
 from ledgerflow.operators.audits import result_leftovers
 from ledgerflow.operators.skew import attach, broadcast_if_small
 from ledgerflow.operators.summaries import merge_summaries, summarise
-from ledgerflow.plans.process import FILE_SUMMARIES, ProcessSettings, publish_totals, tally_and_judge
+from ledgerflow.plans.process import FILE_SUMMARIES, ProcessSettings, publish_totals, validate_files
 from ledgerflow.plans.store import INGESTION_STATE, LEDGER, PROCESSING_STATE, Store
 from ledgerflow.schemas import ERROR, PROCESSED, schema_of
 from ledgerflow.session import checkpointed, run_together
@@ -36,7 +36,7 @@ def quarantine_files(
     """
     files = FileSet.of(store.root, store.landed_files() if listing is None else listing)
     tallies = validation.tally_files(settings.records_of(files))
-    verdicts = checkpointed(validation.judge_files(tallies, files.files))
+    verdicts = checkpointed(validation.file_verdicts(tallies, files.files))
     known = selection.paths_in(store.ledger_entries("error"), "error")
     failed = checkpointed(verdicts.where(F.col("status") == ERROR).join(known, "path", "left_anti"))
     if not failed.isEmpty():
@@ -67,11 +67,12 @@ def recover_failed_files(
     Returns the verdict on every file that was tried. The rescued summaries are stored as a new
     batch, which the next cumulative run merges into the published totals.
     """
-    tallies, verdicts = tally_and_judge(failed_files(store, listing), replace(settings, by_column_name=True))
+    batch_id = store.processing.next_batch_id()
+    tallies, verdicts = validate_files(failed_files(store, listing), replace(settings, by_column_name=True))
     rescued = verdicts.where(F.col("status") == PROCESSED)
     if not rescued.isEmpty():
         summaries = validation.file_summaries(tallies, verdicts.where(F.col("status") == ERROR))
-        with store.processing.batch() as batch:
+        with store.processing.batch(batch_id) as batch:
             run_together(
                 store.spark,
                 lambda: batch.append(FILE_SUMMARIES, summaries),

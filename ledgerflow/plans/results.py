@@ -34,7 +34,7 @@ def summarise_csv_files(store: Store, paths: Sequence[str], name: str = SUMMARY_
     """
     records = scan_listed_records(store.spark, store.root, paths)
     tallies = checkpointed(validation.tally_files(records, SENDER))
-    verdicts = checkpointed(validation.judge_files(tallies))
+    verdicts = checkpointed(validation.file_verdicts(tallies))
     summaries = validation.file_summaries(tallies, verdicts.where(~F.col("header_ok")))
     (n_read, n_bad), _ = run_together(
         store.spark,

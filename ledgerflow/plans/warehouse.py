@@ -42,16 +42,17 @@ class CompactedTransactions:
 
         The table keeps a ledger of its own, so it does not matter what the store's ledgers say.
         """
+        batch_id = self._tables.next_batch_id()
         listing = store.landed_files() if listing is None else listing
         files = FileSet.of(store.root, listing.join(self._tables.read(LEDGER), "path", "left_anti"))
         if files.n_files > 0:
             records = settings.records_of(files)
             verdicts = checkpointed(
-                validation.judge_files(validation.tally_files(records), files.files)
+                validation.file_verdicts(validation.tally_files(records), files.files)
             )
             rows = validation.transactions_except(records, verdicts.where(F.col("status") == ERROR))
             rows = rows.withColumn("booked_day", utc_date("booked_at"))
-            with self._tables.batch() as batch:
+            with self._tables.batch(batch_id) as batch:
                 run_together(
                     store.spark,
                     lambda: batch.append(self._ROWS, rows),

@@ -66,7 +66,10 @@ class BatchTables:
         return batch_id < manifest["all_done_below"] or batch_id in manifest["also_done"]
 
     def next_batch_id(self) -> int:
-        """One above the highest completed batch id."""
+        """One above the highest completed batch id.
+
+        A job that takes its id before it decides what to write fails if another job got in between.
+        """
         manifest = self._manifest()
         return max([manifest["all_done_below"] - 1, *manifest["also_done"]]) + 1
 

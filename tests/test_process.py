@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.locations import Location
-from ledgerflow.plans import repair, results
+from ledgerflow.plans import process, repair, results
 from ledgerflow.plans.ingest import IngestSettings, ingest_inbox
 from ledgerflow.plans.process import ProcessReport, ProcessSettings, ingest_and_process, process_pending
 from ledgerflow.plans.store import LEDGER, TEXT_LEDGERS, TEXT_LOG, Store
@@ -124,6 +124,19 @@ def test_a_run_that_stops_at_any_write_counts_its_files_once_after_the_restart(s
     assert_recorded(store, [(f"datas/{name}.csv", "PROCESSED") for name in "abc"])
 
 
+def test_of_two_overlapping_runs_only_one_counts(store, monkeypatch):
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        process_pending(store)
+        return process.validate_files(*arguments)
+
+    write_files(store, {"datas/a.csv": csv_text(("a", 1))})
+    monkeypatch.setattr(process, "validate_files", overtaken)
+    with pytest.raises(ValueError, match="not free"):
+        process_pending(store)
+    assert totals(store) == {"a": (1.0, 1)}
+
+
 def test_the_whole_flow_judges_each_chunk_alone_and_resumes_after_landing(store, tmp_path):
     settings = IngestSettings(size_limit=10, chunk_rows=3)
     write_files(tmp_path / "inbox", {"a.csv": csv_text(("a", 1), ("a", 2), ("a", 4), ("a", "bad"))})
