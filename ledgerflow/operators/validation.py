@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import csv_text
 from ledgerflow.operators.projection import computed_once
-from ledgerflow.operators.records import file_headers, is_standard_header, typed_records
+from ledgerflow.operators.records import is_standard_header, typed_records
 from ledgerflow.operators.skew import attach, broadcast_if_small
 from ledgerflow.operators.summaries import measures
 from ledgerflow.schemas import ERROR, PROCESSED, SENDER, SUMMARY, TRANSACTION_COLUMNS
@@ -57,9 +57,13 @@ def transactions_except(records: DataFrame, left_out: DataFrame) -> DataFrame:
     return typed.where(F.col("fault").isNull()).select("path", *TRANSACTION_COLUMNS)
 
 
-def readable_transactions(records: DataFrame) -> DataFrame:
-    """The well-formed data records of the files that have the standard header, with their `path`."""
-    return transactions_except(records, _header_checks(records).where(~F.col("header_ok")))
+def readable_transactions(records: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """The well-formed data records of the files that have the standard header, with their `path`.
+
+    Giving each file's first record as `headers` saves the pass over all records that would find them.
+    """
+    checks = _header_checks(records if headers is None else headers)
+    return transactions_except(records, checks.where(~F.col("header_ok")))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -71,16 +75,16 @@ def rejected_records(records: DataFrame) -> DataFrame:
     )
 
 
-def tally_by_column_name(records: DataFrame) -> DataFrame:
+def tally_by_column_name(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Tallies per file and sender, finding sender and amount by their names in each file's header.
 
-    Other columns are ignored. `has_layout` tells whether the header names both exactly once, in any
-    ASCII case.
+    `headers` are the files' first records. `has_layout` tells whether one names both columns exactly
+    once, in any ASCII case. Other columns are ignored.
     """
-    lower_case = F.translate("header", string.ascii_uppercase, string.ascii_lowercase)
-    layouts = computed_once(file_headers(records), names=csv_text.field_values(lower_case)).select(
+    lower_case = F.translate("record", string.ascii_uppercase, string.ascii_lowercase)
+    layouts = computed_once(headers, names=csv_text.field_values(lower_case)).select(
         "path",
-        "header_pos",
+        F.col("line_pos").alias("header_pos"),
         F.array_size("names").alias("n_fields"),
         _only_place(SENDER).alias("sender_at"),
         _only_place("amount").alias("amount_at"),

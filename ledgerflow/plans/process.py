@@ -20,7 +20,7 @@ from ledgerflow.schemas import ERROR, SENDER, SUMMARY, schema_of
 from ledgerflow.session import checkpointed, run_together
 from ledgerflow.sinks.batch_tables import Batch, Table
 from ledgerflow.sources.listing import BLOCK_BYTES, FileSet
-from ledgerflow.sources.text_files import scan_records
+from ledgerflow.sources.text_files import scan_headers, scan_records
 
 # The summary of each processed file, per sender, and the totals that they have been merged into.
 FILE_SUMMARIES = Table(
@@ -50,6 +50,10 @@ class ProcessSettings:
         """The records of some files, read by these settings."""
         return scan_records(files, self.quoted_line_feeds, self.block_bytes)
 
+    def headers_of(self, files: FileSet) -> DataFrame:
+        """The first record of each file, read by these settings."""
+        return scan_headers(files, self.quoted_line_feeds)
+
 
 @dataclass(frozen=True)
 class ProcessReport:
@@ -103,7 +107,7 @@ def validate_files(files: FileSet, settings: ProcessSettings) -> tuple[DataFrame
     """Read files for their tallies per sender and for the verdict on each."""
     records = settings.records_of(files)
     if settings.by_column_name:
-        tallies = checkpointed(validation.tally_by_column_name(records))
+        tallies = checkpointed(validation.tally_by_column_name(records, settings.headers_of(files)))
         return tallies, checkpointed(validation.verdicts_by_column_name(tallies, files.files))
     tallies = checkpointed(validation.tally_files(records, SENDER))
     return tallies, checkpointed(validation.file_verdicts(tallies, files.files))

@@ -94,8 +94,8 @@ def rebuild_summary(store: Store, transactions: DataFrame, entries: DataFrame) -
 
 def rebuild_summary_from_files(store: Store, settings: ProcessSettings = ProcessSettings()) -> None:
     """Like `rebuild_summary`, from the landed files. They are read by name, so rescued ones count too."""
-    records = settings.records_of(FileSet.of(store.root, store.processed_files()))
-    tallies = checkpointed(validation.tally_by_column_name(records))
+    files = FileSet.of(store.root, store.processed_files())
+    tallies = validation.tally_by_column_name(settings.records_of(files), settings.headers_of(files))
     with store.processing.batch() as batch:
         publish_totals(store, batch, merge_summaries(validation.file_summaries(tallies)))
 

@@ -18,7 +18,7 @@ from ledgerflow.session import checkpointed
 from ledgerflow.sources import parquet_files
 from ledgerflow.sources.listing import FileSet, list_files
 from ledgerflow.sources.snapshot import TABLES
-from ledgerflow.sources.text_files import scan_records
+from ledgerflow.sources.text_files import scan_headers, scan_records
 
 
 def take_snapshot(
@@ -39,7 +39,7 @@ def take_snapshot(
         "ledger_texts": lambda: _as_segments(store.ledger_entries()),
         "log_lines": store.numbered_log_lines,
         "old_results": lambda: merge_summaries(store.previous_results()).withColumn("batch_id", F.lit(0)),
-        "txn_rows": lambda: _with_landing_times(readable_transactions(scan_records(landed)), objects),
+        "txn_rows": lambda: _landed_transactions(landed, objects),
         "landed_lines": lambda: _as_lines(scan_records(landed)),
         "inbox_lines": lambda: _as_lines(scan_records(accepted.where(~is_parquet))),
         "inbox_parquet_rows": lambda: parquet_files.read_blocks(parquet, parquet_files.index_blocks(parquet)),
@@ -54,7 +54,8 @@ def _as_segments(entries: DataFrame) -> DataFrame:
     return entries.withColumns({"segment_id": F.monotonically_increasing_id(), "content": F.col("path")})
 
 
-def _with_landing_times(transactions: DataFrame, objects: DataFrame) -> DataFrame:
+def _landed_transactions(files: FileSet, objects: DataFrame) -> DataFrame:
+    transactions = readable_transactions(scan_records(files), scan_headers(files))
     times = landed_files(objects).select("path", F.col("modification_time").alias("landed_at"))
     return attach(transactions, broadcast_if_small(times), ["path"])
 

@@ -5,6 +5,7 @@ block. A line feed lies inside quotes if an odd number of quotes precede it in t
 """
 
 import codecs
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 
 # How far a record may run past its block. Beyond that it is a stray quote or binary junk, not data.
 MAX_OVERHANG_BYTES = 128 * 2**20
-_FIRST_OVERHANG_BYTES = 2**15
+_PEEK_BYTES = 2**15
 
 _LINE_FEED, _CARRIAGE_RETURN, _QUOTE = b'\n\r"'
 
@@ -47,11 +48,24 @@ def read_records(
     return start + bounds[:-1][is_record], texts.filter(is_record)
 
 
+def leading_records(
+    file: pa.NativeFile, length: int, quoted_line_feeds: bool
+) -> Iterator[tuple[int, bytes | None]]:
+    """A file's records with their offsets, read in small steps for a caller that wants only the first."""
+    in_quotes = False if quoted_line_feeds else None
+    for start in range(0, length, _PEEK_BYTES):
+        stop = min(start + _PEEK_BYTES, length)
+        offsets, records = read_records(file, start, stop, length, in_quotes)
+        yield from zip(offsets.tolist(), records.to_pylist())
+        if quoted_line_feeds:
+            in_quotes ^= read_range(file, start, stop).count(_QUOTE) % 2 == 1
+
+
 def _lines(
     file: pa.NativeFile, start: int, stop: int, length: int, in_quotes: bool | None
 ) -> tuple[np.ndarray, np.ndarray, bool]:
     """The bytes from `start` on, the bounds of the block's lines, and whether the last is cut off."""
-    overhang = _FIRST_OVERHANG_BYTES
+    overhang = _PEEK_BYTES
     while True:
         end = min(stop + overhang, length)
         data = np.frombuffer(read_range(file, start, end), np.uint8)

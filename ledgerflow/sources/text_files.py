@@ -8,6 +8,7 @@ al., "Speculative Distributed CSV Data Parsing for Big Data Analytics" (SIGMOD 2
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,9 @@ from pyspark.sql.types import BinaryType, BooleanType, LongType
 from ledgerflow.locations import Location
 from ledgerflow.schemas import schema_of
 from ledgerflow.sources.listing import BLOCK_BYTES, FileSet, split_into_blocks
-from ledgerflow.sources.text_blocks import count_records, read_records
+from ledgerflow.sources.text_blocks import count_records, leading_records, read_records
 
 _ROWS_PER_BATCH = 50_000
-_PEEK_BYTES = 2**16
 
 
 def scan_records(
@@ -48,6 +48,14 @@ def scan_numbered_records(files: FileSet, block_bytes: int = BLOCK_BYTES) -> Dat
     return read_blocks(files, index_blocks(files, block_bytes), keep=["path", "n_rows"])
 
 
+def scan_headers(files: FileSet, quoted_line_feeds: bool = True) -> DataFrame:
+    """Only the first of each file's `scan_records`, for which little more than that is read."""
+    headers = files.spread(files.files, "path").mapInArrow(
+        partial(_read_headers, files.root, quoted_line_feeds), "path string, line_pos long, record binary"
+    )
+    return headers.withColumn("record", F.col("record").cast("string"))
+
+
 def with_has_rows(files: FileSet) -> DataFrame:
     """The files with `has_rows`, whether there is a data record. Each is read only until one shows."""
     schema = schema_of(files.files.schema, has_rows=BooleanType())
@@ -93,20 +101,26 @@ def read_blocks(files: FileSet, blocks: DataFrame, keep: Sequence[str] = ("path"
     return records.withColumn("record", F.col("record").cast("string"))
 
 
-def _look_for_rows(root: Location, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def has_rows(path: str, length: int) -> bool:
-        n_records, in_quotes = 0, False
-        with (root / path).open() as file:
-            for start in range(0, length, _PEEK_BYTES):
-                n_quotes, *counts = count_records(file, start, min(start + _PEEK_BYTES, length), length)
-                n_records += counts[in_quotes]
-                in_quotes ^= n_quotes % 2 == 1
-                if n_records > 1:
-                    return True
-        return False
+def _heads(root: Location, files: pa.RecordBatch, quoted_line_feeds: bool) -> Iterator[list[dict]]:
+    """The first two records of each listed file, or as many as it has."""
+    for listed in files.to_pylist():
+        with (root / listed["path"]).open() as file:
+            head = islice(leading_records(file, listed["length"], quoted_line_feeds), 2)
+            yield [{"path": listed["path"], "line_pos": at, "record": record} for at, record in head]
+
 
+def _read_headers(
+    root: Location, quoted_line_feeds: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"path": pa.string(), "line_pos": pa.int64(), "record": pa.binary()})
+    for batch in batches:
+        headers = [head[0] for head in _heads(root, batch, quoted_line_feeds) if head]
+        yield pa.RecordBatch.from_pylist(headers, schema)
+
+
+def _look_for_rows(root: Location, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [has_rows(file["path"], file["length"]) for file in batch.to_pylist()]
+        found = [len(head) > 1 for head in _heads(root, batch, quoted_line_feeds=True)]
         yield batch.append_column("has_rows", pa.array(found, pa.bool_()))
 
 

@@ -17,7 +17,7 @@ from ledgerflow.sources import parquet_files, text_blocks
 from ledgerflow.sources.csv_files import scan_inferred, scan_listed_records
 from ledgerflow.sources.ledger_text import read_text_ledgers
 from ledgerflow.sources.listing import FileSet, list_files
-from ledgerflow.sources.text_files import scan_numbered_records, scan_records, with_has_rows
+from ledgerflow.sources.text_files import scan_headers, scan_numbered_records, scan_records, with_has_rows
 from tests.support.builders import csv_text, parquet_bytes, utc, with_settings, write_files
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.snapshots import FILE_NAMES
@@ -89,7 +89,10 @@ def test_files_of_one_block_and_of_many_are_scanned_alike(spark, tmp_path, quote
     chance = random.Random(6)
     contents = {f"{n}.csv": "".join(chance.choices(PIECES, k=5 * n)) for n in range(20)}
     write_files(tmp_path, contents)
-    records = sorted(rows_of(scan_records(all_files(spark, tmp_path), quoted_line_feeds, block_bytes=50)))
+    files = all_files(spark, tmp_path)
+    records = sorted(rows_of(scan_records(files, quoted_line_feeds, block_bytes=50)))
+    firsts = {row[0]: row for row in reversed(records)}
+    assert_same_rows(scan_headers(files, quoted_line_feeds), firsts.values())
     expected = [
         (path, record)
         for path in sorted(contents)
