@@ -46,7 +46,7 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with `DEFAULT_SETTINGS`, overridden by `settings`."""
+    """Start a session with `DEFAULT_SETTINGS`, overridden by `settings`; both go before spark-submit's."""
     conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)

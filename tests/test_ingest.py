@@ -156,6 +156,15 @@ def test_a_half_written_parquet_file_waits_without_holding_up_the_rest(store, in
     assert ingest_inbox(store, inbox) == IngestReport(n_sent=1, n_landed=1)
 
 
+def test_one_damaged_page_keeps_a_parquet_file_from_landing_at_all(store, inbox):
+    whole = parquet_bytes([{"txn_id": n} for n in range(40)], rows_per_group=10)
+    write_files(inbox, {"a.parquet": whole[:4] + b"\xff" * 40 + whole[44:], "b.parquet": whole})
+    report = ingest_inbox(store, inbox, IngestSettings(block_bytes=1000))
+    assert report == IngestReport(n_sent=1, n_landed=1, n_unreadable=1)
+    lines = "".join(f"{n},,,,,,\n" for n in range(40))
+    assert read_files(store, "datas") == {"data_0.csv": f"{STANDARD_HEADER}\n{lines}"}
+
+
 def test_parquet_values_survive_landing(store, inbox):
     time = utc(1969, 12, 31, 23, 59, 59, 500_000)
     rows = [{SENDER: name, "amount": 1e21 / 3, "booked_at": time, "memo": name} for name in NAMES]
