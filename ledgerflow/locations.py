@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+DRAFT_PREFIX = ".draft-"
+
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*)|(?=/))(.*)", re.DOTALL)
 
 # URI schemes that Hadoop and Arrow spell differently.
@@ -84,7 +86,7 @@ class Location:
 
         Each attempt writes a draft of its own, so retried and speculative tasks cannot collide.
         """
-        target, draft = self / name, self / f".draft-{uuid.uuid4().hex}"
+        target, draft = self / name, self / f"{DRAFT_PREFIX}{uuid.uuid4().hex}"
         self.make_folder()
         try:
             draft.fill(contents)
@@ -97,7 +99,7 @@ class Location:
     @contextmanager
     def drafts(self) -> Iterator["Location"]:
         """A new folder in this one, from which files can be renamed into place. It is removed after use."""
-        folder = self / f".drafts-{uuid.uuid4().hex}"
+        folder = self / f"{DRAFT_PREFIX}{uuid.uuid4().hex}"
         folder.make_folder()
         try:
             yield folder

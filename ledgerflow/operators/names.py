@@ -12,7 +12,7 @@ from ledgerflow.operators.summaries import for_report
 from ledgerflow.schemas import SENDER
 from ledgerflow.session import checkpointed
 
-# Patterns are built a stretch of this many characters at a time, which keeps very long names cheap.
+# Patterns are built a stretch of this many characters at a time, so each does not copy a long name.
 _STRETCH = 256
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from ledgerflow.functions.paths import RESULTS_FOLDER
+from ledgerflow.locations import DRAFT_PREFIX
 from ledgerflow.operators import selection, validation
 from ledgerflow.operators.activity import file_histories, log_outcomes
 from ledgerflow.operators.audits import result_leftovers
@@ -113,7 +113,9 @@ def rebuild_ledger(store: Store, log_lines: DataFrame) -> DataFrame:
 
 def leftover_files(store: Store) -> DataFrame:
     """The `path` and `length` of the files that could be deleted while no job is running."""
-    leftovers = result_leftovers(list_files(store.spark, store.root, RESULTS_FOLDER))
+    objects = checkpointed(list_files(store.spark, store.root))
+    drafts = objects.where(F.col("path").startswith(DRAFT_PREFIX)).select("path", "length")
+    leftovers = result_leftovers(objects).union(drafts)
     for folder, tables in ((INGESTION_STATE, store.ingestion), (PROCESSING_STATE, store.processing)):
         path = F.concat(F.lit(f"{folder}/"), "path")
         leftovers = leftovers.union(tables.superseded_files().select(path, "length"))

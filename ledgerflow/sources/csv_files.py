@@ -41,7 +41,7 @@ def scan_listed_records(spark: SparkSession, root: PathLike, paths: Sequence[str
 def scan_inferred(
     spark: SparkSession, root: PathLike, paths: Sequence[str], quoted_line_feeds: bool = False
 ) -> DataFrame:
-    """Read headered CSV files of any one layout as a table, with the types that Spark infers.
+    """Read headered CSV files, or folders of them, of any one layout, with the types that Spark infers.
 
     Inference costs a pass over the data, and with `quoted_line_feeds` a file is one task. A file with
     another header fails the read, instead of having its columns mixed up by position.

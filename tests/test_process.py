@@ -12,6 +12,7 @@ from ledgerflow.plans.process import ProcessReport, ProcessSettings, ingest_and_
 from ledgerflow.plans.store import LEDGER, TEXT_LEDGERS, TEXT_LOG, Store
 from ledgerflow.schemas import STANDARD_HEADER, SUMMARY
 from ledgerflow.sinks.batch_tables import Batch
+from ledgerflow.sources import text_blocks
 from tests.support.builders import Stopped, csv_text, payments, read_files, stopping_at, utc, write_files
 from tests.support.compare import assert_same_rows
 
@@ -177,6 +178,22 @@ def test_a_rescued_file_reaches_the_totals_once(store):
     assert totals(store) == {"a": (11.0, 2), None: (20.0, 1)}
 
 
+def test_a_failed_rebuild_leaves_the_earlier_summary(spark, store):
+    write_files(store, {"datas/data_0.csv": csv_text(("a", 1))})
+    process_pending(store)
+    failing = payments(spark, {"a": [0.0]}).withColumn("amount", 1 / F.col("amount"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        repair.rebuild_summary(store, failing, store.ledger_entries())
+    assert totals(store) == {"a": (1.0, 1)}
+
+
+def test_a_line_without_end_makes_its_file_an_error_and_no_other(store, monkeypatch):
+    monkeypatch.setattr(text_blocks, "MAX_OVERHANG_BYTES", 1000)
+    write_files(store, {"datas/a.csv": csv_text(("a", 1)), "datas/b.csv": csv_text(("x" * 90_000, 1))})
+    assert process_pending(store, ProcessSettings(block_bytes=10_000)) == ProcessReport(2, 1)
+    assert totals(store) == {"a": (1.0, 1)}
+
+
 def test_later_runs_carry_on_from_a_rebuilt_summary(store):
     write_files(store, {"datas/old.csv": csv_text(("a", 1)), TEXT_LEDGERS["processed"]: "datas/old.csv"})
     repair.rebuild_summary_from_files(store)
@@ -197,13 +214,15 @@ def test_rebuilt_ledgers_hold_each_path_once_by_its_last_line(spark, store):
     assert_same_rows(store.ledger_entries(), [("processed", "datas/a.csv"), ("error", "datas/b.csv")])
 
 
-def test_leftovers_are_markers_and_superseded_totals(store):
-    write_files(store, {"results/other.csv/_SUCCESS": ""})
+def test_leftovers_are_markers_drafts_and_superseded_totals(store):
+    litter = {"results/other.csv/_SUCCESS": "", ".draft-0/1": ""}
+    write_files(store, litter)
     for name in "ab":
         write_files(store, {f"datas/{name}.csv": csv_text(("a", 1))})
         process_pending(store)
-    folders = {file.path.split("-")[0] for file in repair.leftover_files(store).collect()}
-    assert folders == {"results/other.csv/_SUCCESS", "state/processing/sender_totals/version=b00000000"}
+    paths = {file.path for file in repair.leftover_files(store).collect()}
+    folders = {path.split("-")[0] for path in paths - set(litter)}
+    assert paths > set(litter) and folders == {"state/processing/sender_totals/version=b00000000"}
 
 
 def test_ledger_appends_skip_replays_and_empty_batches(spark, store):
