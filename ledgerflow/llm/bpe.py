@@ -5,6 +5,8 @@ task to the next.
 """
 
 import base64
+import re
+import sys
 from array import array
 from collections.abc import Iterator, Mapping
 from pathlib import Path
@@ -12,7 +14,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from ledgerflow.llm.documents import document_text, packed, unpacked
 # The split pattern of GPT-2 style vocabularies; no token crosses the end of a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 ROUND_TRIP = ("packed_ids", "decoded_text")
 
 ENCODE_STEP_BYTES = 4 * 2**20
@@ -86,7 +91,7 @@ class TextEncoder:
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._transducer = MergeTransducer(ranks)
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
+        self._pieces = _compiled_split_pattern().findall
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -168,6 +173,27 @@ class Utf8Stream:
         return rest.decode(errors="replace")
 
 
+def _compiled_split_pattern() -> re.Pattern:
+    """`SPLIT_PATTERN` with its classes spelt out from Arrow's tables, whose Unicode version is tiktoken's."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    points[0xD800:0xE000] = 0
+    characters = pa.array(points.view("<U1"))
+
+    def ranges(is_member: pa.Array) -> str:
+        edges = np.flatnonzero(np.diff(np.asarray(is_member), prepend=False, append=False))
+        return "".join(f"{chr(first)}-{chr(end - 1)}" for first, end in edges.reshape(-1, 2))
+
+    letter, number = ranges(pc.utf8_is_alpha(characters)), ranges(pc.utf8_is_numeric(characters))
+    spelt_out = {
+        r"[^\s\p{L}\p{N}]": f"[^{_WHITE_SPACE}{letter}{number}]",
+        r"\p{L}": f"[{letter}]",
+        r"\p{N}": f"[{number}]",
+        r"\s": f"[{_WHITE_SPACE}]",
+        r"\S": f"[^{_WHITE_SPACE}]",
+    }
+    return re.compile(re.sub("|".join(map(re.escape, spelt_out)), lambda m: spelt_out[m[0]], SPLIT_PATTERN))
+
+
 def _certain_piece_ends(content: np.ndarray) -> np.ndarray:
     """Marks offsets where a match of the split pattern ends, whatever lies beyond the two bytes there.
 
