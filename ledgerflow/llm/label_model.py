@@ -24,26 +24,23 @@ MAX_ITERATIONS, TOLERANCE = 500, 1e-9
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """A span's log-odds are its kind's bias plus its weighted votes."""
+    """A span's log-odds are the bias plus its weighted votes."""
 
     accuracies: list[float]
     vote_weights: list[float]
-    kind_biases: list[float]
+    bias: float
 
 
-def train_span_classifier(
-    patterns: Sequence[tuple[int, Sequence[int], int]], n_kinds: int, n_labelers: int
-) -> SpanClassifier:
-    """Train on rows of (kind number, votes, count); without any rows the priors remain."""
-    kinds = np.array([kind for kind, _, _ in patterns], int)
-    votes = np.array([cast for _, cast, _ in patterns], float).reshape(-1, n_labelers)
-    counts = np.array([count for _, _, count in patterns], float)
+def train_span_classifier(patterns: Sequence[tuple[Sequence[int], int]], n_labelers: int) -> SpanClassifier:
+    """Train on rows of (votes, count); without any rows the priors remain."""
+    votes = np.array([cast for cast, _ in patterns], float).reshape(-1, n_labelers)
+    counts = np.array([count for _, count in patterns], float)
 
     accuracies = estimate_accuracies(votes, counts)
-    features = np.hstack([votes, np.eye(n_kinds)[kinds]])
-    prior = _logit(np.repeat([PRIOR_ACCURACY, PRIOR_SHARE], [n_labelers, n_kinds]))
-    weights = _logistic_regression(features, _posteriors(votes, accuracies), counts, prior)
-    return SpanClassifier(accuracies.tolist(), weights[:n_labelers].tolist(), weights[n_labelers:].tolist())
+    features = np.column_stack([votes, np.ones(len(votes))])
+    prior = _logit(np.array([PRIOR_ACCURACY] * n_labelers + [PRIOR_SHARE]))
+    *weights, bias = _logistic_regression(features, _posteriors(votes, accuracies), counts, prior).tolist()
+    return SpanClassifier(accuracies.tolist(), weights, bias)
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:

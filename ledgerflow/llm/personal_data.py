@@ -5,7 +5,7 @@ context. `label_model` learns from the whole corpus how far to trust each, and t
 that decides. Strictly valid emails, IPv4 addresses, cards and international phones always count.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from operator import add
 
@@ -163,26 +163,27 @@ PROPOSERS = (
 )
 
 
-def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
-    """Learn from the votes on all spans of the corpus, without any labelled example.
+def fit_span_classifiers(docs: DataFrame) -> list[SpanClassifier]:
+    """One for each of `KINDS`, learnt from the votes on all spans of the corpus and from no label.
 
     Only the count of each kind's vote patterns is collected, at most 7 · 3⁶ rows.
     """
     proposed = docs.select(F.explode(_proposals(document_text())).alias("span"))
     counts = proposed.groupBy("span.kind", "span.votes").count().collect()
-    return train_span_classifier(sorted(map(tuple, counts)), len(KINDS), len(LABELERS))
+    by_kind = (sorted((votes, n) for kind, votes, n in counts if kind == own) for own in range(len(KINDS)))
+    return [train_span_classifier(patterns, len(LABELERS)) for patterns in by_kind]
 
 
-def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
+def find_personal_data(docs: DataFrame, classifiers: Sequence[SpanClassifier] = ()) -> DataFrame:
     """Add `personal_spans`: structs of `kind`, `start`, `end`, `is_strict` and `probability`.
 
     Offsets are code points from 0, the end exclusive. Spans are ordered by start, then as in `KINDS`.
     Strict spans of different kinds may overlap; any other span that overlaps a strict one is left out.
     Null and empty texts have no spans, and each row is judged alone, whatever its id.
     """
-    classifier = classifier or fit_span_classifier(docs)
+    classifiers = classifiers or fit_span_classifiers(docs)
     accepted = F.filter(
-        _proposals(document_text()), lambda span: span.is_strict | (_probability(span, classifier) > 0.5)
+        _proposals(document_text()), lambda span: span.is_strict | (_probability(span, classifiers) > 0.5)
     )
     spans = F.transform(
         let(F.sort_array(accepted), _without_overlaps),
@@ -191,7 +192,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
             span.start.alias("start"),
             span.end.alias("end"),
             span.is_strict.alias("is_strict"),
-            _probability(span, classifier).alias("probability"),
+            _probability(span, classifiers).alias("probability"),
         ),
     )
     return docs.withColumn("personal_spans", spans)
@@ -248,10 +249,11 @@ def _votes(proposer: Proposer, before: Column, span: Column, after: Column) -> C
     ).alias("votes")
 
 
-def _probability(span: Column, classifier: SpanClassifier) -> Column:
-    terms = (span.votes[i] * weight for i, weight in enumerate(classifier.vote_weights))
-    log_odds = sum(terms, F.lit(classifier.kind_biases)[span.kind])
-    return 1 / (1 + F.exp(-log_odds))
+def _probability(span: Column, classifiers: Sequence[SpanClassifier]) -> Column:
+    weights = F.lit([classifier.vote_weights for classifier in classifiers])[span.kind]
+    bias = F.lit([classifier.bias for classifier in classifiers])[span.kind]
+    terms = F.zip_with(span.votes, weights, lambda vote, weight: vote * weight)
+    return 1 / (1 + F.exp(-F.aggregate(terms, bias, lambda total, term: total + term)))
 
 
 def _without_overlaps(spans: Column) -> Column:
