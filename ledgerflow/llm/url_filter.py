@@ -31,6 +31,9 @@ SPAM_WORDS = "bets betting casino cialis jackpot pills poker porn viagra xxx".sp
 # A prior counts as at least and at most this many pages.
 STRENGTH_RANGE = (2.0, 200.0)
 
+# No prior comes nearer than this to 0 or 1.
+_RARE = 1e-6
+
 
 class UrlRule(NamedTuple):
     """`verdict`, "allow" or "block", for a host, its subdomains and the paths that start with `path`."""
@@ -107,25 +110,29 @@ def _lineage(host: Column, public_suffixes: Sequence[str]) -> dict[str, Column]:
 
 
 def _reputations(sites: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per site, judged or not: the posterior mean `bad_share`, and the pages that it is worth (`evidence`)."""
-    totals = F.sum("n").alias("n"), F.sum("bad").alias("bad")
+    """Per site, judged or not: the posterior mean `bad_share`, and the pages that it is worth (`evidence`).
+
+    A member's prior is the posterior of the level above without its own pages, so no page counts twice.
+    """
+    n, bad = F.col("n"), F.col("bad")
+    totals = F.sum(n).alias("n"), F.sum(bad).alias("bad")
     unjudged = sites.withColumns({"n": F.lit(0), "bad": F.lit(0)})
     counts = stored(counts.unionByName(unjudged).groupBy(*LEVELS).agg(*totals))
-    n, bad = counts.agg(*totals).first()
-    overall = ((bad or 0) + 1) / ((n or 0) + 2)
+    overall = counts.agg(*totals).select((bad + 1) / (n + 2)).first()[0] or 0.5
 
     above = None
     for depth in range(len(LEVELS)):
-        members = counts.groupBy(*LEVELS[: depth + 1]).agg(*totals)
-        if above is None:
-            members = members.withColumn("prior", F.lit(overall))
-        else:
-            priors = above.select(*LEVELS[:depth], F.col("bad_share").alias("prior"))
-            members = attach(members, priors, LEVELS[:depth])
+        members, prior = counts.groupBy(*LEVELS[: depth + 1]).agg(*totals), F.lit(overall)
+        if above is not None:
+            members = attach(members, above, LEVELS[:depth])
+            prior = (F.col("bad_share") * F.col("evidence") - bad) / (F.col("evidence") - n)
+        members = members.withColumn("prior", F.least(F.greatest(prior, F.lit(_RARE)), F.lit(1 - _RARE)))
         strength = _prior_strength(members)
-        evidence = F.col("n") + strength
-        posterior = (F.col("bad") + strength * F.col("prior")) / evidence
-        above = members.withColumns({"bad_share": posterior, "evidence": evidence})
+        above = members.select(
+            *LEVELS[: depth + 1],
+            ((bad + strength * F.col("prior")) / (n + strength)).alias("bad_share"),
+            (n + strength).alias("evidence"),
+        )
     return above
 
 
@@ -135,8 +142,10 @@ def _prior_strength(members: DataFrame) -> float:
     A beta-binomial count of n has 1 + (n - 1) / (α + β + 1) times the variance of a binomial one.
     """
     n, prior = F.col("n"), F.col("prior")
-    inflation = F.try_divide((F.col("bad") - n * prior) ** 2, n * prior * (1 - prior))
-    correlation = members.where(n > 1).agg(F.sum(inflation - 1) / F.sum(n - 1)).first()[0]
+    binomial = n * prior * (1 - prior)
+    # Dividing both by n² gives each member one voice, however many pages it has.
+    excess, scope = ((F.col("bad") - n * prior) ** 2 - binomial) / n**2, (n - 1) * binomial / n**2
+    correlation = members.where(n > 1).agg(F.sum(excess) / F.sum(scope)).first()[0]
     weakest, strongest = STRENGTH_RANGE
     if correlation is None:
         return weakest
@@ -144,9 +153,8 @@ def _prior_strength(members: DataFrame) -> float:
 
 
 def _lower_bound(mean: Column, evidence: Column, deviations: float) -> Column:
-    """Wilson's approximation of a beta quantile, which stays within 0 and 1."""
-    slack = deviations**2 / evidence
-    return (mean + slack / 2 - F.sqrt(slack * mean * (1 - mean) + slack**2 / 4)) / (1 + slack)
+    """So many standard deviations below the mean of a beta distribution whose α + β is `evidence`."""
+    return F.greatest(mean - deviations * F.sqrt(mean * (1 - mean) / (evidence + 1)), F.lit(0.0))
 
 
 def _fitting_rule(rules: Sequence[UrlRule]) -> Column:
