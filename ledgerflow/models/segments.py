@@ -1,9 +1,6 @@
 """Segments of senders, by the size, spread and number of their payments."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +8,18 @@ from ledgerflow.functions.numbers import is_finite
 from ledgerflow.locations import PathLike, locate
 from ledgerflow.operators.summaries import sender_stats
 from ledgerflow.schemas import SENDER
-from ledgerflow.session import run_together
+from ledgerflow.session import checkpointed
 
 FEATURES = ("log_mean", "log_std", "log_count")
-_GRID_STEP = 0.05
 _CENTRES_FILE = "centres.json"
+_CELLS_PER_DEVIATION = 16
+_MAX_CELLS = 10_000
+
+# The segments are final once no more than this share of the points would change sides.
+_SETTLED_SHARE = 0.002
+_MAX_PASSES = 300
+
+Centres = list[list[float]]
 
 
 def sender_points(transactions: DataFrame) -> DataFrame:
@@ -32,32 +36,22 @@ def sender_points(transactions: DataFrame) -> DataFrame:
 class Segments:
     """The centres of the segments, which are numbered in ascending order of their coordinates."""
 
-    def __init__(self, centres: list[list[float]]):
+    def __init__(self, centres: Centres):
         self.centres = sorted(centres)
 
     @classmethod
-    def learn(
-        cls, points: DataFrame, k: int = 5, starts: int = 6, seed: int = 0, pool_above: int = 100_000
-    ) -> "Segments":
-        """Run k-means over all points from several starts, side by side, and keep the tightest.
+    def learn(cls, points: DataFrame, k: int = 5, starts: int = 16, seed: int = 0) -> "Segments":
+        """Run k-means over all points until it has settled.
 
-        A few extreme senders easily trap a single run in a poor optimum. More than `pool_above` points
-        are first pooled on a fine grid, so that the iterations stop growing with the number of senders.
+        A few extreme senders easily trap a single run in a poor optimum. So it begins at the best of
+        several `starts`, which are tried on the points pooled into a grid as fine as their spread needs.
         """
-        points = points.where(is_finite(sum(map(F.col, FEATURES))))
-        n_points = points.count()
-        if n_points == 0:
+        points = checkpointed(points.where(is_finite(sum(map(F.col, FEATURES)))).select(*FEATURES))
+        if points.isEmpty():
             return cls([])
-        weighted = _pooled(points) if n_points > pool_above else points.withColumn("weight", F.lit(1))
-        vectors = weighted.select(array_to_vector(F.array(*FEATURES)).alias("features"), "weight").persist()
-        try:
-            method = partial(KMeans, k=k, weightCol="weight", maxIter=300, tol=1e-3)
-            runs = (method(seed=seed + start) for start in range(starts))
-            models = run_together(points.sparkSession, *(partial(run.fit, vectors) for run in runs))
-        finally:
-            vectors.unpersist()
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        return cls([centre.tolist() for centre in best.clusterCenters()])._filled_up(points, k)
+        cells, chance = np.array(sorted(_pooled(points).collect())), np.random.default_rng(seed)
+        _, best = min(_trial_start(cells[:, :-1], cells[:, -1], k, chance) for _ in range(starts))
+        return cls(_settled(points, best, k))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: PathLike) -> "Segments":
@@ -70,30 +64,67 @@ class Segments:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add the `segment` whose centre is nearest to each point."""
-        distances = self._distances()
-        nearest = F.array_position(distances, F.array_min(distances)) - 1
-        return points.withColumn("segment", nearest.cast("int"))
+        return points.withColumn("segment", _nearest(self.centres))
+
+
+def _distances(centres: Centres) -> Column:
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre))
+
+    return F.array(*map(squared_distance, centres)).cast("array<double>")
+
+
+def _nearest(centres: Centres) -> Column:
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
-    def _distances(self) -> Column:
-        def squared_distance(centre: list[float]) -> Column:
-            return sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre))
 
-        return F.array(*map(squared_distance, self.centres)).cast("array<double>")
+def _settled(points: DataFrame, centres: Centres, k: int) -> Centres:
+    """Lloyd's iteration. A pass gives the next means, and the points that the last step has moved.
 
-    def _filled_up(self, points: DataFrame, k: int) -> "Segments":
-        """Where most points coincide, k-means may leave segments empty: the farthest points get them."""
-        used = self.assign(points).select("segment").distinct().collect()
-        segments = Segments([self.centres[row.segment] for row in used])
-        if len(used) == k:
-            return segments
-        remoteness = F.struct(F.array_min(segments._distances()), *FEATURES)
-        distance, *farthest = points.agg(F.max(remoteness)).first()[0]
-        if distance == 0:
-            return segments
-        return Segments([*segments.centres, farthest])._filled_up(points, k)
+    Where most points coincide, segments may be left empty: the farthest points get them.
+    """
+    means, earlier = F.array(*map(F.avg, FEATURES)), None
+    for _ in range(_MAX_PASSES):
+        has_moved = F.lit(True) if earlier is None else _nearest(earlier) != F.col("segment")
+        assigned = points.withColumn("segment", _nearest(centres)).groupBy("segment")
+        segments = assigned.agg(means, F.count("*"), F.count_if(has_moved)).collect()
+        _, following, sizes, moves = zip(*sorted(segments))
+        if sum(moves) <= _SETTLED_SHARE * sum(sizes):
+            return earlier
+        earlier, centres = centres if len(following) == len(centres) else None, list(following)
+        if len(centres) < k and points.distinct().limit(k).count() > len(centres):
+            remoteness = F.struct(F.array_min(_distances(centres)), *FEATURES)
+            _, *farthest = points.agg(F.max(remoteness)).first()[0]
+            earlier, centres = None, [*centres, farthest]
+    return centres
 
 
 def _pooled(points: DataFrame) -> DataFrame:
-    """The mean and the number of the points in each cell of the grid."""
-    cells = points.groupBy(*(F.floor(F.col(name) / _GRID_STEP) for name in FEATURES))
-    return cells.agg(*(F.avg(name).alias(name) for name in FEATURES), F.count("*").alias("weight"))
+    """The mean and the number of the points in each cell of a grid of at most `_MAX_CELLS` used cells."""
+    step = (points.agg(F.sqrt(sum(map(F.var_pop, FEATURES)))).first()[0] or 1.0) / _CELLS_PER_DEVIATION
+    while True:
+        cells = points.groupBy(*(F.rint(F.col(name) / step) for name in FEATURES))
+        cells = cells.agg(*(F.avg(name).alias(name) for name in FEATURES), F.count("*").alias("weight"))
+        if cells.count() <= _MAX_CELLS:
+            return cells.select(*FEATURES, "weight")
+        step *= 2
+
+
+def _trial_start(
+    cells: np.ndarray, weights: np.ndarray, k: int, chance: np.random.Generator
+) -> tuple[float, Centres]:
+    """The cost and the centres of one run of k-means++ on weighted cells."""
+    centres, costs = np.empty((0, len(FEATURES))), weights
+
+    def distances() -> np.ndarray:
+        return ((cells[:, None] - centres) ** 2).sum(axis=2)
+
+    while len(centres) < k and costs.sum() > 0:
+        centres = np.vstack([centres, chance.choice(cells, p=costs / costs.sum())])
+        costs = weights * distances().min(axis=1)
+    for _ in range(25):
+        nearest = distances().argmin(axis=1)
+        shares = (nearest == np.unique(nearest)[:, None]) * weights
+        centres = shares @ cells / shares.sum(axis=1, keepdims=True)
+    return weights @ distances().min(axis=1), centres.tolist()
