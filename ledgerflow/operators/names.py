@@ -1,7 +1,7 @@
 """Sender names that are spellings of one another. All text work is done on distinct names only."""
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -37,7 +37,7 @@ def misspelt_name_groups(transactions: DataFrame) -> DataFrame:
     """Map each name to the busiest of those that chains of one-character edits connect it with."""
     counts = transactions.dropna(subset=SENDER).groupBy(SENDER).agg(F.count("*").alias("n_rows"))
     names = checkpointed(counts.withColumn("node", F.monotonically_increasing_id()))
-    patterns = _wildcard_patterns(names.select("node", _lower(F.col(SENDER)).alias("text")))
+    patterns = checkpointed(_wildcard_patterns(names.select("node", _lower(F.col(SENDER)).alias("text"))))
     roots = connected_groups(shared_memberships(patterns, ["pattern_a", "pattern_b"]))
 
     members = names.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -53,20 +53,31 @@ def _wildcard_patterns(names: DataFrame) -> DataFrame:
     """Each `text` with a wildcard in place of each character, and in each gap, as 128-bit hashes.
 
     Two texts are at most one edit apart exactly if they have such a pattern in common. So links come
-    from grouping, with none missed and no pair of names ever compared.
+    from grouping, with none missed and no pair of names ever compared. What lies outside the wildcard's
+    stretch is a running XOR of the other stretches' hashes, so the work is linear in a text's length.
     """
-    text, start, width, offset = map(F.col, ("text", "start", "width", "offset"))
-    before, after = F.left(text, start), F.substr(text, start + _STRETCH + width + 1)
+    text, place, width, offset = map(F.col, ("text", "place", "width", "offset"))
+
+    def cut(whole: Column) -> Column:
+        return F.regexp_extract_all(whole, F.lit(f"(?s).{{0,{_STRETCH}}}"), 0)
+
+    def outside(half: str) -> Column:
+        own, earlier = Window.partitionBy("node", "width"), (Window.unboundedPreceding, -1)
+        before, after = (
+            F.bit_xor(F.xxhash64(F.lit(half), place, stretch)).over(own.orderBy(order).rowsBetween(*earlier))
+            for stretch, order in (("plain", place), ("moved", -place))
+        )
+        return F.xxhash64(F.lit(half), place, before, after).alias(f"outside_{half}")
+
+    # Behind a wildcard that stands for a character, the stretches are moved by that character.
+    both = F.arrays_zip(cut(text).alias("plain"), cut(F.substr(text, width + 1)).alias("moved"))
+    count = F.floor((F.length(text) - width) / _STRETCH).cast("int") + 1
     stretches = (
         names.withColumn("width", F.explode(F.array(F.lit(0), F.lit(1))))
-        .where(F.length(text) >= width)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text) - width, F.lit(_STRETCH))))
-        .select(
-            "node",
-            "width",
-            F.substr(text, start + 1, _STRETCH + width).alias("stretch"),
-            *(F.xxhash64(F.lit(half), before, after).alias(f"outside_{half}") for half in "ab"),
-        )
+        .select("node", "width", F.posexplode(F.slice(both, 1, count)).alias("place", "pair"))
+        .select("node", "width", "place", "pair.*")
+        .withColumn("stretch", F.concat(F.left("plain", width), "moved"))
+        .select("node", "width", "stretch", *map(outside, "ab"))
     )
     last_offset = F.least(F.length("stretch") - width, F.lit(_STRETCH - 1))
     inside = F.concat(F.left("stretch", offset), F.substr("stretch", offset + width + 1))
