@@ -4,7 +4,7 @@
 There are no watermarks: rows land up to weeks late and must still count, so state is kept for good.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
@@ -72,16 +72,11 @@ class DistinctTransactions:
     def start(self, stream: DataFrame, poll_seconds: float | None = POLL_SECONDS) -> StreamingQuery:
         """Append the rows that no earlier micro-batch had.
 
-        `dropDuplicates` would send every copy of a row to one task. An aggregation collapses copies
-        before the shuffle instead: a row is new if the first micro-batch to see it is also the last.
+        The state holds a 256-bit digest of each row, so it does not grow with the length of the texts.
         """
         rows, has_id = stream.select(*TRANSACTION_COLUMNS), F.col("txn_id").isNotNull()
-        # In a stream this is the time of the micro-batch, and a replay gets the same one.
-        stamped = rows.where(has_id).withColumn("seen_at", F.current_timestamp())
-        seen = stamped.groupBy(*TRANSACTION_COLUMNS).agg(
-            (F.min("seen_at") == F.max("seen_at")).alias("is_new")
-        )
-        passed = seen.where("is_new").drop("is_new").unionByName(rows.where(~has_id))
+        distinct = rows.where(has_id).withColumn("digest", _row_digest()).dropDuplicates(["digest"])
+        passed = distinct.drop("digest").unionByName(rows.where(~has_id))
         return self._output.start(passed, poll_seconds)
 
     def read(self) -> DataFrame:
@@ -133,3 +128,10 @@ class AmountAlerts:
     def read(self) -> DataFrame:
         """The alerts so far."""
         return self._output.read()
+
+
+def _row_digest() -> Column:
+    """The SHA-256 of a JSON list of the values. All NaNs are alike there, as are both zeros."""
+    numbers = {"amount": F.col("amount") + 0.0, "booked_at": F.unix_micros("booked_at")}
+    values = (numbers.get(name, F.col(name)).cast("string").cast("binary") for name in TRANSACTION_COLUMNS)
+    return F.unhex(F.sha2(F.to_json(F.array(*values)), 256))

@@ -92,6 +92,14 @@ def test_copies_are_held_back_across_restarts(spark, tmp_path, follow):
     )
 
 
+def test_rows_pass_unchanged_while_the_state_holds_only_their_digests(spark, tmp_path, follow):
+    rows = [{"txn_id": 1, "amount": -0.0, "memo": "x" * 10_000}, {"txn_id": 1, "memo": ""}, {"txn_id": 1}]
+    passed = follow(DistinctTransactions(spark, tmp_path / "out"), rows, [rows[0] | {"amount": 0.0}])
+    assert sorted(repr(row.amount) for row in passed.collect()) == ["-0.0", "None", "None"]
+    state = spark.read.format("statestore").load(str(tmp_path / "out/checkpoint"))
+    assert [list(map(len, row.key)) for row in state.collect()] == [[32]] * 3
+
+
 def test_alerts_are_neither_lost_nor_repeated(spark, tmp_path, follow):
     earlier = [(None, 10.0, 2.0, 100.0, 10), ("few", 10.0, 2.0, 90.0, 9), ("flat", 1.0, 0.0, 50.0, 50)]
     alerts = AmountAlerts(spark, tmp_path / "out")
