@@ -13,11 +13,13 @@ from ledgerflow.plans import cutting, ingest, landed, process, repair, results
 from ledgerflow.plans.snapshot import take_snapshot
 from ledgerflow.plans.store import Store
 from ledgerflow.plans.warehouse import CompactedTransactions
+from ledgerflow.plans.withdraw import withdraw_files
 from ledgerflow.reports import activity, contents, listings, published, senders, transactions
 from ledgerflow.session import build_session
 from ledgerflow.sources.csv_files import scan_inferred
 from ledgerflow.sources.results import SUMMARY_NAME
 from ledgerflow.sources.snapshot import TABLES
+from ledgerflow.sources.text_files import scan_numbered_records
 from ledgerflow.streaming.files import watch_inbox, watch_store
 from ledgerflow.streaming.triggers import POLL_SECONDS
 
@@ -85,8 +87,8 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _rejects(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep the rejected records of the failed files, with their reasons."""
     store = Store(spark, args.store)
-    records = _process_settings(args).records_of(repair.failed_files(store))
-    return repair.store_rejected_records(store, records)
+    records = scan_numbered_records(repair.failed_files(store), not args.one_record_per_line)
+    return repair.store_rejected_records(store, records.withColumn("line_pos", records.record_no))
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,10 +97,26 @@ def _recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the summary afresh from the files in the processed ledger."""
+    """Publish the summary afresh from the valid files in the processed and the error ledger."""
     repair.rebuild_summary_from_files(Store(spark, args.store), _process_settings(args))
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take wrongly counted files back out of the summary."""
+    paths = spark.createDataFrame([(path,) for path in args.paths], "path string")
+    return withdraw_files(Store(spark, args.store), paths)
+
+
+def _lineage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Trace each landed file to its pass, inbox file and chunk."""
+    return landed.trace_landed_files(Store(spark, args.store))
+
+
+def _layouts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Tell which columns were filled in and dropped when Parquet files landed."""
+    return landed.converted_layouts(Store(spark, args.store))
+
+
 def _rebuild_ledger(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Restore the processed and the error ledger from the activity log."""
     store = Store(spark, args.store)
@@ -119,7 +137,8 @@ def _leftovers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _summarise(spark: SparkSession, args: argparse.Namespace) -> results.SummaryReport:
     """Publish the sender summary of some files of a store."""
-    return results.summarise_csv_files(Store(spark, args.store), args.paths, args.name)
+    store = Store(spark, args.store)
+    return results.summarise_csv_files(store, args.paths, args.name, not args.one_record_per_line)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -192,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     processing.add_argument("--batch-only", action="store_true", help="publish the batch, not the totals")
     processing.add_argument("--by-column-name", action="store_true", help="take files of any layout")
     add(_run, "inbox store", landing)
-    for command in (_status, _log, _leftovers, _rebuild_ledger):
+    for command in (_status, _log, _lineage, _layouts, _leftovers, _rebuild_ledger):
         add(command, "store")
     for command in (_quarantine, _rejects, _recover, _rebuild):
         add(command, "store", reading)
@@ -201,7 +220,8 @@ def _parser() -> argparse.ArgumentParser:
         "--infer", nargs="+", metavar="PATH", help="query these files, whatever their columns"
     )
 
-    summarise = add(_summarise, "store")
+    add(_withdraw, "store").add_argument("paths", nargs="+", help="relative to the store")
+    summarise = add(_summarise, "store", reading)
     summarise.add_argument("paths", nargs="+", help="relative to the store")
     summarise.add_argument("--name", default=SUMMARY_NAME)
 

@@ -24,14 +24,19 @@ _SCIENTIFIC_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?[eE]([+-]?[0-9]+)\z"
 def line_to_record(line: Column, opens_file: Column) -> Column:
     """A line without its final carriage return and, if it opens its file, its byte order mark."""
     is_marked = opens_file & line.startswith(BYTE_ORDER_MARK)
-    line = F.when(is_marked, F.substr(line, F.lit(2))).otherwise(line)
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return without_carriage_return(F.when(is_marked, F.substr(line, F.lit(2))).otherwise(line))
 
 
-def record_to_line(record: Column, opens_file: Column) -> Column:
-    """The line that `line_to_record` turns back into exactly this record."""
+def without_carriage_return(line: Column) -> Column:
+    """The line without one final carriage return. It is cut as bytes, since it may be no valid UTF-8."""
+    shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
+
+
+def record_to_line(record: Column, opens_file: Column, closes_record: Column | bool = True) -> Column:
+    """The line that reads back as exactly this record, or as this line of a record of several."""
     mark = F.when(opens_file & record.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
-    return F.concat(mark, record, F.when(record.endswith("\r"), "\r").otherwise(""))
+    return F.concat(mark, record, F.when(record.endswith("\r") & closes_record, "\r").otherwise(""))
 
 
 def is_blank(record: Column) -> Column:
@@ -62,17 +67,6 @@ def field_values(record: Column, delimiter: str = ",") -> Column:
     return F.transform(split_fields(record, delimiter), field_value)
 
 
-def written_values(record: Column) -> Column:
-    """The decoded fields of a record from Spark's writer, in which `""` is empty text and not null."""
-
-    def decoded(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).when(field != "", field)
-
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(r'((?:"[^"]*")++|[^,]*),'))
-    return F.transform(fields, decoded)
-
-
 def parse_integer(text: Column) -> Column:
     """A sign and digits within 64 bits; null for any other text."""
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))

@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 DRAFT_PREFIX = ".draft-"
+_STEP_BYTES = 8 * 2**20
 
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*)|(?=/))(.*)", re.DOTALL)
 
@@ -62,6 +63,14 @@ class Location:
         """Open this file for reading at any offset."""
         return self.filesystem.open_input_file(self.path)
 
+    def read_range(self, start: int, stop: int) -> Iterator[bytes]:
+        """Exactly these bytes of this file, a few megabytes at a time."""
+        with self.open() as file:
+            if file.size() < stop:
+                raise OSError(f"{self.uri} has become shorter since it was listed")
+            for offset in range(start, stop, _STEP_BYTES):
+                yield file.read_at(min(_STEP_BYTES, stop - offset), offset)
+
     def length(self) -> int:
         """The size of this file in bytes."""
         with self.open() as file:

@@ -5,21 +5,27 @@ the records to *tallies* per file and sender; verdicts and summaries both come f
 """
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import csv_text
 from ledgerflow.operators.projection import computed_once
-from ledgerflow.operators.records import is_standard_header, typed_records
+from ledgerflow.operators.records import file_headers, is_standard_header, typed_records
 from ledgerflow.operators.skew import attach, broadcast_if_small
 from ledgerflow.operators.summaries import measures
 from ledgerflow.schemas import ERROR, PROCESSED, SENDER, SUMMARY, TRANSACTION_COLUMNS
 
 
-def tally_files(records: DataFrame, *keys: str) -> DataFrame:
+def tally_files(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per file and further `keys`: what `file_verdicts` needs, and the summary of the good records."""
-    return typed_records(records).groupBy("path", *keys).agg(
+    return tally_typed_records(typed_records(records), keys)
+
+
+def tally_typed_records(typed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """`tally_files` for records that are parsed already; only the faulty ones need their text."""
+    return typed.groupBy("path", *keys).agg(
         F.count("*").alias("n_records"),
         F.count("fault").alias("n_faults"),
         *_header_places(),
@@ -51,19 +57,14 @@ def file_summaries(tallies: DataFrame, left_out: DataFrame | None = None) -> Dat
     return kept.select("path", *SUMMARY.names)
 
 
-def transactions_except(records: DataFrame, left_out: DataFrame) -> DataFrame:
-    """The well-formed records as transactions with their `path`, except for the files in `left_out`."""
-    typed = typed_records(_without_files(records, left_out))
-    return typed.where(F.col("fault").isNull()).select("path", *TRANSACTION_COLUMNS)
+def transactions_except(typed: DataFrame, left_out: DataFrame) -> DataFrame:
+    """The well-formed typed records with their `path`, except for the files in `left_out`."""
+    return _without_files(typed.where(F.col("fault").isNull()), left_out).select("path", *TRANSACTION_COLUMNS)
 
 
-def readable_transactions(records: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """The well-formed data records of the files that have the standard header, with their `path`.
-
-    Giving each file's first record as `headers` saves the pass over all records that would find them.
-    """
-    checks = _header_checks(records if headers is None else headers)
-    return transactions_except(records, checks.where(~F.col("header_ok")))
+def readable_transactions(records: DataFrame) -> DataFrame:
+    """The well-formed data records of the files that have the standard header, with their `path`."""
+    return transactions_except(typed_records(records), _header_checks(records).where(~F.col("header_ok")))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -75,16 +76,15 @@ def rejected_records(records: DataFrame) -> DataFrame:
     )
 
 
-def tally_by_column_name(records: DataFrame, headers: DataFrame) -> DataFrame:
+def tally_by_column_name(records: DataFrame) -> DataFrame:
     """Tallies per file and sender, finding sender and amount by their names in each file's header.
 
-    `headers` are the files' first records. `has_layout` tells whether one names both columns exactly
-    once, in any ASCII case. Other columns are ignored.
+    `has_layout` tells whether the header names both exactly once, in any ASCII case. Other columns are
+    ignored. A header counts as one faulty record, since the name of the amount is no number.
     """
-    lower_case = F.translate("record", string.ascii_uppercase, string.ascii_lowercase)
-    layouts = computed_once(headers, names=csv_text.field_values(lower_case)).select(
+    lower_case = F.translate("header", string.ascii_uppercase, string.ascii_lowercase)
+    layouts = computed_once(file_headers(records), names=csv_text.field_values(lower_case)).select(
         "path",
-        F.col("line_pos").alias("header_pos"),
         F.array_size("names").alias("n_fields"),
         _only_place(SENDER).alias("sender_at"),
         _only_place("amount").alias("amount_at"),
@@ -92,11 +92,10 @@ def tally_by_column_name(records: DataFrame, headers: DataFrame) -> DataFrame:
     placed = attach(records, broadcast_if_small(layouts), ["path"])
     split = computed_once(placed, fields=csv_text.split_fields(F.col("record")))
 
-    is_header = F.col("line_pos") == F.col("header_pos")
     has_layout = F.col("sender_at").isNotNull() & F.col("amount_at").isNotNull()
     amount_text = csv_text.field_value(F.get("fields", "amount_at"))
     is_good = (
-        (~is_header & has_layout)
+        has_layout
         & (F.array_size("fields") == F.col("n_fields"))
         & (F.col("amount").isNotNull() | amount_text.isNull())
     )

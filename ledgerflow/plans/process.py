@@ -2,31 +2,27 @@
 
 A run stores its summaries, ledger entries and log lines as one batch, which takes effect only after
 the result is published. A run that stops anywhere leaves its files pending, and the next counts them
-once.
+once. The first run takes over whatever result the store has published before.
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
 from ledgerflow.locations import PathLike
 from ledgerflow.operators import selection, validation
 from ledgerflow.operators.summaries import for_report, merge_summaries
+from ledgerflow.plans import totals
 from ledgerflow.plans.ingest import IngestReport, IngestSettings, ingest_inbox
 from ledgerflow.plans.store import Store
-from ledgerflow.schemas import ERROR, SENDER, SUMMARY, schema_of
+from ledgerflow.plans.totals import FILE_SUMMARIES
+from ledgerflow.schemas import ERROR, SENDER
 from ledgerflow.session import checkpointed, run_together
-from ledgerflow.sinks.batch_tables import Batch, Table
-from ledgerflow.sources.listing import BLOCK_BYTES, FileSet
-from ledgerflow.sources.text_files import scan_headers, scan_records
-
-# The summary of each processed file, per sender, and the totals that they have been merged into.
-FILE_SUMMARIES = Table(
-    "file_summaries", schema_of(schema_of(path=StringType()), SUMMARY, batch_id=LongType())
-)
-SENDER_TOTALS = Table("sender_totals", SUMMARY)
+from ledgerflow.sinks.batch_tables import Batch
+from ledgerflow.sources.listing import FileSet
+from ledgerflow.sources.text_files import scan_records
 
 
 @dataclass(frozen=True)
@@ -38,21 +34,15 @@ class ProcessSettings:
         by_column_name: Take files of any layout that names a sender and an amount, and check only those.
         quoted_line_feeds: A quoted field may hold line feeds. Turning this off, where none does,
             saves a pass over the files and confines a stray quote to its own line.
-        block_bytes: How much of a file is read at a time.
     """
 
     cumulative: bool = True
     by_column_name: bool = False
     quoted_line_feeds: bool = True
-    block_bytes: int = BLOCK_BYTES
 
     def records_of(self, files: FileSet) -> DataFrame:
         """The records of some files, read by these settings."""
-        return scan_records(files, self.quoted_line_feeds, self.block_bytes)
-
-    def headers_of(self, files: FileSet) -> DataFrame:
-        """The first record of each file, read by these settings."""
-        return scan_headers(files, self.quoted_line_feeds)
+        return scan_records(files, self.quoted_line_feeds)
 
 
 @dataclass(frozen=True)
@@ -70,13 +60,13 @@ def process_pending(
     batch_id = store.processing.next_batch_id()
     listing = store.landed_files() if listing is None else listing
     pending = selection.pending_files(listing, store.ledger_entries("processed", "error"))
-    files = FileSet.of(store.root, pending)
+    files = FileSet.of(store.root, totals.without_withdrawn(store, pending))
     if files.n_files == 0:
-        if settings.cumulative and _totals_are_behind(store):
-            with store.processing.batch(batch_id) as batch:
-                publish_totals(store, batch, merge_summaries(_unmerged_summaries(store)))
+        if settings.cumulative:
+            totals.catch_up(store)
         return ProcessReport()
 
+    batch_id = totals.adopt_history(store, batch_id)
     tallies, verdicts = validate_files(files, settings)
     failed = verdicts.where(F.col("status") == ERROR)
     summaries = validation.file_summaries(tallies, failed)
@@ -104,40 +94,17 @@ def ingest_and_process(
 
 
 def validate_files(files: FileSet, settings: ProcessSettings) -> tuple[DataFrame, DataFrame]:
-    """Read files for their tallies per sender and for the verdict on each."""
-    records = settings.records_of(files)
+    """Read files, one page of paths after another, for their tallies per sender and the verdict on each."""
+    tally, judge = partial(validation.tally_files, keys=[SENDER]), validation.file_verdicts
     if settings.by_column_name:
-        tallies = checkpointed(validation.tally_by_column_name(records, settings.headers_of(files)))
-        return tallies, checkpointed(validation.verdicts_by_column_name(tallies, files.files))
-    tallies = checkpointed(validation.tally_files(records, SENDER))
-    return tallies, checkpointed(validation.file_verdicts(tallies, files.files))
-
-
-def publish_totals(store: Store, batch: Batch, totals: DataFrame) -> None:
-    """Store `totals` in an open batch as the summary of everything so far, and publish them."""
-    batch.replace(SENDER_TOTALS, totals)
-    store.publish_summary(batch.read(SENDER_TOTALS))
+        tally, judge = validation.tally_by_column_name, validation.verdicts_by_column_name
+    by_page = (checkpointed(tally(settings.records_of(page))) for page in files.pages())
+    tallies = reduce(DataFrame.union, by_page)
+    return tallies, checkpointed(judge(tallies, files.files))
 
 
 def _publish(store: Store, batch: Batch, summaries: DataFrame, cumulative: bool) -> None:
     if cumulative:
-        publish_totals(store, batch, merge_summaries(summaries.union(_unmerged_summaries(store))))
+        totals.publish_totals(store, batch, merge_summaries(summaries.union(totals.summaries_so_far(store))))
     else:
         store.publish_summary(merge_summaries(summaries))
-
-
-def _totals_are_behind(store: Store) -> bool:
-    """Whether previous results, or summaries that other jobs stored, are missing from the totals."""
-    merged = store.processing.last_change(SENDER_TOTALS)
-    stored = store.processing.last_change(FILE_SUMMARIES)
-    if merged is None:
-        return stored is not None or store.has_previous_results()
-    return stored is not None and stored > merged
-
-
-def _unmerged_summaries(store: Store) -> DataFrame:
-    """The stored totals, or at first the previous results, with all summaries stored since."""
-    merged = store.processing.last_change(SENDER_TOTALS)
-    earlier = store.previous_results() if merged is None else store.processing.read(SENDER_TOTALS)
-    since = store.processing.read_since(FILE_SUMMARIES, 0 if merged is None else merged + 1)
-    return earlier.union(since.select(*SUMMARY.names))

@@ -11,12 +11,15 @@ from ledgerflow.operators import selection, validation
 from ledgerflow.operators.activity import file_histories, log_outcomes
 from ledgerflow.operators.audits import result_leftovers
 from ledgerflow.operators.skew import attach, broadcast_if_small
-from ledgerflow.operators.summaries import merge_summaries, summarise
-from ledgerflow.plans.process import FILE_SUMMARIES, ProcessSettings, publish_totals, validate_files
-from ledgerflow.plans.store import INGESTION_STATE, LEDGER, PROCESSING_STATE, Store
-from ledgerflow.schemas import ERROR, PROCESSED, schema_of
+from ledgerflow.operators.summaries import summarise
+from ledgerflow.plans import totals
+from ledgerflow.plans.process import ProcessSettings, validate_files
+from ledgerflow.plans.store import INGESTION_STATE, LEDGER, PROCESSING_STATE, REBUILT, Store
+from ledgerflow.plans.totals import FILE_SUMMARIES, HISTORY
+from ledgerflow.schemas import ERROR, PROCESSED, SENDER, schema_of
 from ledgerflow.session import checkpointed, run_together
 from ledgerflow.sinks.batch_tables import Table
+from ledgerflow.sinks.results import SUPERSEDED_FOLDER
 from ledgerflow.sources.listing import FileSet, list_files
 
 QUARANTINE = Table(
@@ -56,7 +59,7 @@ def failed_files(store: Store, listing: DataFrame | None = None) -> FileSet:
     """The files that are in the error ledger but not in the processed one."""
     listing = store.landed_files() if listing is None else listing
     entries = store.ledger_entries("processed", "error")
-    return FileSet.of(store.root, selection.failed_files(listing, entries))
+    return FileSet.of(store.root, totals.without_withdrawn(store, selection.failed_files(listing, entries)))
 
 
 def recover_failed_files(
@@ -72,7 +75,7 @@ def recover_failed_files(
     rescued = verdicts.where(F.col("status") == PROCESSED)
     if not rescued.isEmpty():
         summaries = validation.file_summaries(tallies, verdicts.where(F.col("status") == ERROR))
-        with store.processing.batch(batch_id) as batch:
+        with store.processing.batch(totals.adopt_history(store, batch_id)) as batch:
             run_together(
                 store.spark,
                 lambda: batch.append(FILE_SUMMARIES, summaries),
@@ -87,35 +90,54 @@ def rebuild_summary(store: Store, transactions: DataFrame, entries: DataFrame) -
     Later runs carry on from it, so previous results play no part any more. The ledgers do not change.
     """
     processed = broadcast_if_small(selection.paths_in(entries, "processed"))
-    totals = summarise(attach(transactions, processed, ["path"], "left_semi"))
+    summaries = summarise(attach(transactions, processed, ["path"], "left_semi"), ("path", SENDER))
     with store.processing.batch() as batch:
-        publish_totals(store, batch, totals)
+        batch.clear(HISTORY)
+        batch.replace(FILE_SUMMARIES, summaries)
+    totals.catch_up(store)
 
 
 def rebuild_summary_from_files(store: Store, settings: ProcessSettings = ProcessSettings()) -> None:
-    """Like `rebuild_summary`, from the landed files. They are read by name, so rescued ones count too."""
-    files = FileSet.of(store.root, store.processed_files())
-    tallies = validation.tally_by_column_name(settings.records_of(files), settings.headers_of(files))
-    with store.processing.batch() as batch:
-        publish_totals(store, batch, merge_summaries(validation.file_summaries(tallies)))
+    """Like `rebuild_summary`, from the landed files that are in the processed or the error ledger.
+
+    Each is read by its own header and counts if it is valid that way. Failed files that are rescued so
+    are recorded as processed, and so never count again. Pending files stay pending.
+    """
+    batch_id, entries = store.processing.next_batch_id(), store.ledger_entries("processed", "error")
+    recorded = totals.without_withdrawn(store, store.landed_files().join(entries, "path", "left_semi"))
+    files = FileSet.of(store.root, recorded)
+    tallies, verdicts = validate_files(files, replace(settings, by_column_name=True))
+    is_valid = F.col("status") == PROCESSED
+    summaries = validation.file_summaries(tallies, verdicts.where(~is_valid))
+    rescued = verdicts.where(is_valid).join(selection.paths_in(entries, "processed"), "path", "left_anti")
+    with store.processing.batch(batch_id) as batch:
+        batch.clear(HISTORY)
+        run_together(
+            store.spark,
+            lambda: batch.replace(FILE_SUMMARIES, summaries),
+            lambda: store.record(batch, rescued),
+        )
+    totals.catch_up(store)
 
 
 def rebuild_ledger(store: Store, log_lines: DataFrame) -> DataFrame:
     """Make each file's last logged outcome the store's ledger table; returns the file histories.
 
-    `log_lines` has `line_text` and `line_no`, the order of writing.
+    `log_lines` has `line_text` and `line_no`, the order of writing. Text ledgers that have survived
+    count only for the paths that the log does not know.
     """
     histories = checkpointed(file_histories(log_outcomes(log_lines)))
     with store.processing.batch() as batch:
         batch.replace(LEDGER, histories)
+        batch.replace(REBUILT, histories)
     return histories
 
 
 def leftover_files(store: Store) -> DataFrame:
     """The `path` and `length` of the files that could be deleted while no job is running."""
     objects = checkpointed(list_files(store.spark, store.root))
-    drafts = objects.where(F.col("path").startswith(DRAFT_PREFIX)).select("path", "length")
-    leftovers = result_leftovers(objects).union(drafts)
+    is_spare = F.col("path").startswith(DRAFT_PREFIX) | F.col("path").startswith(f"{SUPERSEDED_FOLDER}/")
+    leftovers = result_leftovers(objects).union(objects.where(is_spare).select("path", "length"))
     for folder, tables in ((INGESTION_STATE, store.ingestion), (PROCESSING_STATE, store.processing)):
         path = F.concat(F.lit(f"{folder}/"), "path")
         leftovers = leftovers.union(tables.superseded_files().select(path, "length"))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import validation
 from ledgerflow.operators.summaries import merge_summaries
 from ledgerflow.plans.store import Store
+from ledgerflow.plans.totals import adopt_history
 from ledgerflow.schemas import SENDER
 from ledgerflow.session import checkpointed, run_together
 from ledgerflow.sinks.results import publish_result
-from ledgerflow.sources.csv_files import scan_listed_records
 from ledgerflow.sources.results import SUMMARY_NAME, read_result
+from ledgerflow.sources.text_files import scan_listed_records
 
 VIEW_NAME = "transactions"
 
@@ -27,13 +28,18 @@ class SummaryReport:
     n_records_left_out: int
 
 
-def summarise_csv_files(store: Store, paths: Sequence[str], name: str = SUMMARY_NAME) -> SummaryReport:
+def summarise_csv_files(
+    store: Store, paths: Sequence[str], name: str = SUMMARY_NAME, quoted_line_feeds: bool = True
+) -> SummaryReport:
     """Publish under `name` the sender summary of the files at `paths`, relative to the store.
 
-    Unlike a processing run, this is lenient: the well-formed records of a damaged file count.
+    Unlike a processing run, this is lenient: the well-formed records of a damaged file count. Under
+    the default name it replaces the store's summary, whose history is therefore put away first.
     """
-    records = scan_listed_records(store.spark, store.root, paths)
-    tallies = checkpointed(validation.tally_files(records, SENDER))
+    if name == SUMMARY_NAME:
+        adopt_history(store, store.processing.next_batch_id())
+    records = scan_listed_records(store.spark, store.root, paths, quoted_line_feeds)
+    tallies = checkpointed(validation.tally_files(records, [SENDER]))
     verdicts = checkpointed(validation.file_verdicts(tallies))
     summaries = validation.file_summaries(tallies, verdicts.where(~F.col("header_ok")))
     (n_read, n_bad), _ = run_together(

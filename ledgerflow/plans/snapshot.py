@@ -15,10 +15,10 @@ from ledgerflow.operators.summaries import merge_summaries
 from ledgerflow.operators.validation import readable_transactions
 from ledgerflow.plans.store import Store
 from ledgerflow.session import checkpointed
-from ledgerflow.sources import parquet_files
 from ledgerflow.sources.listing import FileSet, list_files
+from ledgerflow.sources.parquet_files import readable_layouts, scan_transactions
 from ledgerflow.sources.snapshot import TABLES
-from ledgerflow.sources.text_files import scan_headers, scan_records
+from ledgerflow.sources.text_files import scan_numbered_records, scan_records
 
 
 def take_snapshot(
@@ -40,9 +40,9 @@ def take_snapshot(
         "log_lines": store.numbered_log_lines,
         "old_results": lambda: merge_summaries(store.previous_results()).withColumn("batch_id", F.lit(0)),
         "txn_rows": lambda: _landed_transactions(landed, objects),
-        "landed_lines": lambda: _as_lines(scan_records(landed)),
-        "inbox_lines": lambda: _as_lines(scan_records(accepted.where(~is_parquet))),
-        "inbox_parquet_rows": lambda: parquet_files.read_blocks(parquet, parquet_files.index_blocks(parquet)),
+        "landed_lines": lambda: _as_lines(landed),
+        "inbox_lines": lambda: _as_lines(accepted.where(~is_parquet)),
+        "inbox_parquet_rows": lambda: scan_transactions(parquet, readable_layouts(parquet)),
     }
     for name in tables:
         target = locate(store.spark, folder) / f"{name}.parquet"
@@ -55,11 +55,11 @@ def _as_segments(entries: DataFrame) -> DataFrame:
 
 
 def _landed_transactions(files: FileSet, objects: DataFrame) -> DataFrame:
-    transactions = readable_transactions(scan_records(files), scan_headers(files))
+    transactions = readable_transactions(scan_records(files))
     times = landed_files(objects).select("path", F.col("modification_time").alias("landed_at"))
     return attach(transactions, broadcast_if_small(times), ["path"])
 
 
-def _as_lines(records: DataFrame) -> DataFrame:
-    line = record_to_line(F.col("record"), opens_file=F.col("line_pos") == 0)
-    return records.withColumn("line_text", line)
+def _as_lines(files: FileSet) -> DataFrame:
+    line = record_to_line(F.col("record"), opens_file=F.col("record_no") == 0)
+    return scan_numbered_records(files).withColumns({"line_pos": F.col("record_no"), "line_text": line})

@@ -4,7 +4,7 @@
     results/<name>.csv/         published results, one CSV file each
     state/ingestion/            landings and the sent ledger
     state/processing/           summaries, the processed and error ledgers, and the log
-    previous_results/           optional: earlier summaries for the totals to start from
+    previous_results/           optional: summaries for the totals to start from, instead of the result
 
 Ingestion and processing commit separately, so one job of each kind can run at the same time.
 """
@@ -24,11 +24,11 @@ from ledgerflow.operators.selection import paths_in
 from ledgerflow.operators.summaries import for_report
 from ledgerflow.schemas import ERROR, LOG_LINE, PROCESSED, SENT, SUMMARY, schema_of
 from ledgerflow.session import checkpointed, run_together
-from ledgerflow.sinks.batch_tables import Batch, BatchTables, Table
+from ledgerflow.sinks.batch_tables import Batch, BatchTables, Table, place_in_files
 from ledgerflow.sinks.results import publish_result
 from ledgerflow.sources.ledger_text import read_text_ledgers, read_text_log
 from ledgerflow.sources.listing import list_files
-from ledgerflow.sources.results import SUMMARY_NAME, read_result, read_result_files
+from ledgerflow.sources.results import SUMMARY_NAME, read_result, read_result_files, result_folder
 
 # A store may come with ledgers and a log in plain text, at these paths. They are read, never changed.
 TEXT_LEDGERS = {
@@ -47,6 +47,9 @@ _STATUS_OF_LEDGER = {"sent": SENT, "processed": PROCESSED, "error": ERROR}
 LEDGER = Table("ledger", schema_of(path=StringType(), status=StringType(), batch_id=LongType()))
 LOG = Table("log", LOG_LINE, format="text")
 
+# The paths whose entries in the processed and error text ledgers a rebuild has replaced.
+REBUILT = Table("rebuilt", schema_of(path=StringType()))
+
 
 class Store:
     """Access to the store at `root`, a path or URI. Whatever is missing in it reads as empty."""
@@ -72,6 +75,8 @@ class Store:
         entries = read_text_ledgers(
             self.spark, {name: self.root / TEXT_LEDGERS[name] for name in ledgers}
         )
+        rebuilt = self.processing.read(REBUILT).toDF("rebuilt")
+        entries = entries.join(rebuilt, F.expr("path = rebuilt AND ledger != 'sent'"), "left_anti")
         for name in ledgers:
             table = (self.ingestion if name == "sent" else self.processing).read(LEDGER)
             own = table.where(F.col("status") == _STATUS_OF_LEDGER[name])
@@ -85,9 +90,8 @@ class Store:
 
     def numbered_log_lines(self) -> DataFrame:
         """`log_lines` with `line_no`, their order of writing."""
-        place = (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
         old, new = (
-            lines.withColumn("place", F.struct(F.lit(age), *place))
+            lines.withColumn("place", F.struct(F.lit(age), place_in_files()))
             for age, lines in enumerate(self._log_parts())
         )
         return with_totals_before(checkpointed(old.union(new)), ["place"], line_no=F.lit(1)).drop("place")
@@ -100,6 +104,14 @@ class Store:
         """A published sender summary."""
         return read_result(self.spark, self.root, name)
 
+    def has_summary(self) -> bool:
+        """Whether anything is published as the sender summary."""
+        return result_folder(self.root, SUMMARY_NAME).exists()
+
+    def checked_summary(self) -> DataFrame:
+        """The published summary, for building on it: a row that is cut short fails the read."""
+        return _complete(self.summary())
+
     def publish_summary(self, summary: DataFrame, name: str = SUMMARY_NAME) -> None:
         """Publish a sender summary as one CSV file, in place of the earlier one."""
         publish_result(for_report(summary.select(*SUMMARY.names)), self.root, name)
@@ -110,39 +122,35 @@ class Store:
 
     def previous_results(self) -> DataFrame:
         """The rows of all summaries under `previous_results/`; an unreadable one fails the read."""
-        rows = read_result_files(self.spark, self.root / PREVIOUS_RESULTS, SUMMARY)
-        # Spark overlooks a row that is cut short if a query happens not to need all its columns.
-        complaint = F.raise_error(F.lit("a row of the previous results has no count"))
-        return rows.withColumn("count_amount", F.coalesce("count_amount", complaint))
+        return _complete(read_result_files(self.spark, self.root / PREVIOUS_RESULTS, SUMMARY))
 
     def append_ledger(self, outcomes: DataFrame, batch_id: int) -> None:
-        """Record each distinct `path` and `status`. A replay, or an empty batch, writes nothing.
-
-        All processing writes share one sequence of batch ids, so use `record` to put ledger entries
-        and log lines into the same batch.
-        """
-        if not self.processing.has_batch(batch_id) and not outcomes.isEmpty():
-            with self.processing.batch(batch_id) as batch:
-                batch.append(LEDGER, outcomes.select("path", "status").distinct())
+        """Record each distinct `path` and `status`. A replay of an id, or an empty batch, writes nothing."""
+        if not outcomes.isEmpty():
+            self.processing.append_once(LEDGER, outcomes.select("path", "status").distinct(), batch_id)
 
     def append_log(self, outcomes: DataFrame, batch_id: int, time: datetime | None = None) -> None:
-        """Like `append_ledger`, for log lines. They carry `time`, which is by default now."""
-        if not self.processing.has_batch(batch_id):
-            with self.processing.batch(batch_id) as batch:
-                batch.append(LOG, _log_lines(outcomes, time))
+        """Like `append_ledger`, for log lines and with ids of their own. `time` is by default now."""
+        self.processing.append_once(LOG, _log_lines(outcomes, time), batch_id)
 
     def record(self, batch: Batch, outcomes: DataFrame) -> None:
         """Add each `path` and `status` to both ledger and log, within an open processing batch."""
-        run_together(
-            self.spark,
-            lambda: batch.append(LEDGER, outcomes),
-            lambda: batch.append(LOG, _log_lines(outcomes, None)),
-        )
+        run_together(self.spark, lambda: batch.append(LEDGER, outcomes), lambda: self.log(batch, outcomes))
+
+    def log(self, batch: Batch, outcomes: DataFrame) -> None:
+        """Like `record`, for the log alone."""
+        batch.append(LOG, _log_lines(outcomes, None))
 
     def _log_parts(self) -> tuple[DataFrame, DataFrame]:
         return read_text_log(self.spark, self.root / TEXT_LOG), self.processing.read(LOG)
 
 
+def _complete(summaries: DataFrame) -> DataFrame:
+    """Spark overlooks a row that is cut short if a query happens not to need all its columns."""
+    complaint = F.raise_error(F.lit("a row of the earlier results has no count"))
+    return summaries.withColumn("count_amount", F.coalesce("count_amount", complaint))
+
+
 def _log_lines(outcomes: DataFrame, time: datetime | None) -> DataFrame:
     time = time or datetime.now(timezone.utc)
     instant = F.lit(time if time.tzinfo else time.replace(tzinfo=timezone.utc))

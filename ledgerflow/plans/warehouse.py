@@ -10,12 +10,13 @@ from pyspark.sql.types import BinaryType, DateType, LongType, StringType
 from ledgerflow.functions.times import utc_date, utc_month
 from ledgerflow.locations import PathLike
 from ledgerflow.operators import sketches, validation
+from ledgerflow.operators.records import typed_records
 from ledgerflow.operators.repeats import latest_versions
 from ledgerflow.operators.summaries import for_report, merge_summaries, summarise
 from ledgerflow.plans.process import ProcessSettings
 from ledgerflow.plans.store import LEDGER, Store
 from ledgerflow.schemas import ERROR, LANDED_TRANSACTION, MEASURES, SENDER, TRANSACTION, schema_of
-from ledgerflow.session import checkpointed, run_together
+from ledgerflow.session import checkpointed, rewritten, run_together
 from ledgerflow.sinks.batch_tables import BatchTables, Table
 from ledgerflow.sources.listing import FileSet
 
@@ -46,11 +47,11 @@ class CompactedTransactions:
         listing = store.landed_files() if listing is None else listing
         files = FileSet.of(store.root, listing.join(self._tables.read(LEDGER), "path", "left_anti"))
         if files.n_files > 0:
-            records = settings.records_of(files)
-            verdicts = checkpointed(
-                validation.file_verdicts(validation.tally_files(records), files.files)
-            )
-            rows = validation.transactions_except(records, verdicts.where(F.col("status") == ERROR))
+            faulty_text = F.when(F.col("fault").isNotNull(), F.col("record"))
+            typed = rewritten(typed_records(settings.records_of(files)).withColumn("record", faulty_text))
+            tallies = validation.tally_typed_records(typed)
+            verdicts = checkpointed(validation.file_verdicts(tallies, files.files))
+            rows = validation.transactions_except(typed, verdicts.where(F.col("status") == ERROR))
             rows = rows.withColumn("booked_day", utc_date("booked_at"))
             with self._tables.batch(batch_id) as batch:
                 run_together(
@@ -75,9 +76,13 @@ class CompactedTransactions:
 
 
 class LatestTransactions:
-    """The latest version of each transaction id; rows without an id are set aside."""
+    """The latest version of each transaction id; rows without an id are set aside.
+
+    Runs of about a million ids share one of 1,024 buckets. A load rewrites only the buckets that it
+    touches, which are few if ids rise with time, and reading is a plain scan.
+    """
 
-    _LATEST = Table("latest", LANDED_TRANSACTION, resolve=latest_versions)
+    _LATEST = Table("latest_by_id", schema_of(LANDED_TRANSACTION, bucket=LongType()), partition_by="bucket")
     _WITHOUT_ID = Table("without_id", LANDED_TRANSACTION)
 
     def __init__(self, spark: SparkSession, folder: PathLike):
@@ -88,16 +93,21 @@ class LatestTransactions:
         if self._tables.has_batch(batch_id):
             return
         has_id = F.col("txn_id").isNotNull()
+        bucket = F.pmod(F.shiftright("txn_id", 20), 1024)
+        versions = transactions.where(has_id).select(*LANDED_TRANSACTION.names, bucket.alias("bucket"))
+        if self._tables.last_change(self._LATEST) is not None:
+            versions = versions.union(self._tables.read(self._LATEST).where(_among(versions, "bucket")))
+        latest = latest_versions(versions).withColumn("bucket", bucket)
         with self._tables.batch(batch_id) as batch:
             run_together(
                 self._tables.spark,
-                lambda: batch.append(self._LATEST, latest_versions(transactions.where(has_id))),
+                lambda: batch.replace_partitions(self._LATEST, latest),
                 lambda: batch.append(self._WITHOUT_ID, transactions.where(~has_id).hint("rebalance")),
             )
 
     def read(self) -> DataFrame:
         """One row per id."""
-        return self._tables.read(self._LATEST)
+        return self._tables.read(self._LATEST).drop("bucket")
 
     def read_without_id(self) -> DataFrame:
         """The rows that were set aside."""
@@ -126,7 +136,7 @@ class MonthlySummaries:
         )
         if self._tables.last_change(self._MONTHS) is not None:
             summaries = checkpointed(summaries)
-            stored = self._tables.read(self._MONTHS).where(_in_months_of(summaries))
+            stored = self._tables.read(self._MONTHS).where(_among(summaries, "booked_month"))
             summaries = merge_summaries(stored.unionByName(summaries), self._KEYS)
         with self._tables.batch(batch_id) as batch:
             batch.replace_partitions(self._MONTHS, summaries)
@@ -159,8 +169,7 @@ class ActiveSenders:
         return sketches.estimate_distinct_senders(self._tables.read(self._DAYS))
 
 
-def _in_months_of(summaries: DataFrame) -> Column:
-    """A filter of literals, which prunes folders. The calendar bounds what is collected for it."""
-    month = F.col("booked_month")
-    months = {row.booked_month for row in summaries.select(month).distinct().collect()}
-    return month.isin(list(months - {None})) | (month.isNull() & F.lit(None in months))
+def _among(rows: DataFrame, name: str) -> Column:
+    """A filter of literals, which prunes folders. The months or buckets bound what is collected for it."""
+    values = {row[0] for row in rows.select(name).distinct().collect()}
+    return F.col(name).isin(list(values - {None})) | (F.col(name).isNull() & F.lit(None in values))

@@ -12,7 +12,7 @@ from copy import deepcopy
 from dataclasses import dataclass
 from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from ledgerflow.session import empty_frame
 from ledgerflow.sources.listing import list_files
 
 _MANIFEST = "manifest.json"
+_NO_IDS = {"all_done_below": 0, "also_done": []}
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,7 @@ class BatchTables:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch was completed, so that a replay of it must be skipped."""
-        manifest = self._manifest()
-        return batch_id < manifest["all_done_below"] or batch_id in manifest["also_done"]
+        return _has_id(self._manifest(), batch_id)
 
     def next_batch_id(self) -> int:
         """One above the highest completed batch id.
@@ -92,18 +92,27 @@ class BatchTables:
         if batch_id < 0 or self.has_batch(batch_id):
             raise ValueError(f"batch id {batch_id} is not free in {self.root.uri}")
         before = self._manifest()
-        batch = Batch(self, batch_id, deepcopy(before["tables"]))
+        batch = Batch(self, batch_id, deepcopy(before["tables"]), dict(before.get("appends", {})))
         yield batch
 
-        done, floor = {*before["also_done"], batch_id}, before["all_done_below"]
-        while floor in done:
-            done.remove(floor)
-            floor += 1
-        after = {"all_done_below": floor, "also_done": sorted(done), "tables": batch.writes}
+        after = {**_with_id(before, batch_id), "tables": batch.writes, "appends": batch.appends}
         if self._manifest() != before:
             raise RuntimeError(f"another writer changed {self.root.uri} during batch {batch_id}")
         self.root.write_json(_MANIFEST, after)
 
+    def append_once(self, table: Table, rows: DataFrame, append_id: int) -> None:
+        """Append rows in a batch of their own, unless this table has had an append of this id.
+
+        The ids are the caller's, and independent of the batch ids and of those used for other tables.
+        """
+        if append_id < 0:
+            raise ValueError("an append's id cannot be negative")
+        batch_id, known = self.next_batch_id(), self._manifest().get("appends", {}).get(table.name, _NO_IDS)
+        if not _has_id(known, append_id):
+            with self.batch(batch_id) as batch:
+                batch.append(table, rows, append_id)
+                batch.appends[table.name] = _with_id(known, append_id)
+
     def scan(self, table: Table, writes: list[dict]) -> DataFrame:
         """The rows that some of a table's writes hold."""
         folders = [(self.root / folder).pattern for write in writes for folder in write["folders"]]
@@ -116,31 +125,36 @@ class BatchTables:
 
     def _manifest(self) -> dict:
         if not (self.root / _MANIFEST).exists():
-            return {"all_done_below": 0, "also_done": [], "tables": {}}
+            return {**_NO_IDS, "tables": {}}
         return (self.root / _MANIFEST).read_json()
 
 
 class Batch:
     """The writes of one open batch. Different tables may be written from different threads."""
 
-    def __init__(self, tables: BatchTables, batch_id: int, writes: dict[str, list[dict]]):
+    def __init__(self, tables: BatchTables, batch_id: int, writes: dict[str, list[dict]], appends: dict):
         self._tables = tables
         self.id = batch_id
         self.writes = writes
+        self.appends = appends
 
     def read(self, table: Table) -> DataFrame:
         """The table with what this batch has written to it so far."""
         return self._tables.scan(table, self.writes.get(table.name, []))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, stamp: int | None = None) -> None:
         """Add rows. In a table with a `resolve` rule, that inserts new keys and updates known ones."""
-        self.writes.setdefault(table.name, []).append(self._write(table, self._stamped(rows)))
+        self.writes.setdefault(table.name, []).append(self._write(table, self._stamped(rows, stamp)))
         self._merge_newest(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from its present rows."""
         self.writes[table.name] = [self._write(table, self._stamped(rows))]
 
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows; that still counts as its last change."""
+        self.writes[table.name] = [{"batch_id": self.id, "generation": 0, "folders": []}]
+
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the content of the partitions that they fall in, and leave the others alone."""
         new = self._write(table, self._stamped(rows))
@@ -155,12 +169,14 @@ class Batch:
         writes, count = self.writes[table.name], table.merge_every
         while len(writes) >= count and writes[-count]["generation"] == writes[-1]["generation"]:
             rows = self._tables.scan(table, writes[-count:])
-            # Log lines open with their time, so sorting keeps a merged text file in order.
-            rows = rows.sort(rows.columns) if table.format == "text" else rows.hint("rebalance")
+            if table.format == "text":
+                rows = rows.withColumn("place", place_in_files()).sort("place")
+            else:
+                rows = rows.hint("rebalance")
             writes[-count:] = [self._write(table, rows, writes[-1]["generation"] + 1)]
 
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(self.id).cast("long"))
+    def _stamped(self, rows: DataFrame, stamp: int | None = None) -> DataFrame:
+        return rows.withColumn("batch_id", F.lit(self.id if stamp is None else stamp).cast("long"))
 
     def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> dict:
         """Write to folders that no earlier attempt can have used."""
@@ -179,3 +195,20 @@ class Batch:
             folders = sorted(f"{table.name}/{name}/version={version}" for name in partitions)
             folders = [folder for folder in folders if (root / folder).exists()]
         return {"batch_id": self.id, "generation": generation, "folders": folders}
+
+
+def place_in_files() -> Column:
+    """Sorts the lines of a text scan as they were written, since folders are named after their batch."""
+    return F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+
+
+def _has_id(ids: dict, number: int) -> bool:
+    return number < ids["all_done_below"] or number in ids["also_done"]
+
+
+def _with_id(ids: dict, number: int) -> dict:
+    done, floor = {*ids["also_done"], number}, ids["all_done_below"]
+    while floor in done:
+        done.remove(floor)
+        floor += 1
+    return {"all_done_below": floor, "also_done": sorted(done)}

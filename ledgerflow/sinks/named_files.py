@@ -1,70 +1,62 @@
-"""Writes files under exact names, which Spark's own writers cannot do.
-
-One job streams the rows into drafts, and a second gives the drafts their names. A task cannot do both,
-because to its Python half a killed task looks just like the end of its rows. Only the drafts of tasks
-that Spark has accepted reach the second job, so a lost executor leaves no partial file.
+"""Writes text files under exact names: Spark's writer makes drafts, and a second job renames them.
 
 A file that exists is taken for the work of an earlier attempt if its length is right, and is otherwise
 an error, unless the caller asks to `replace` it. All functions return the files' `path` and `length`.
 """
 
-import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.csv_text import record_to_line
 from ledgerflow.locations import Location, PathLike, locate
 from ledgerflow.session import checkpointed
-from ledgerflow.sources.listing import BLOCK_BYTES, FileSet
-from ledgerflow.sources.text_blocks import read_range
-
+from ledgerflow.sources.listing import list_files, spread
 
-def write_pieces(pieces: DataFrame, destination: PathLike, replace: bool = False) -> DataFrame:
-    """Write one file per `path`, holding its `piece` values in order of `position`.
 
-    A file's rows are sorted by one task. For files that may be huge, see `write_fragments`.
-    """
-    destination = locate(pieces.sparkSession, destination)
-    ordered = pieces.repartition("path").sortWithinPartitions("path", "position")
-    with destination.drafts() as drafts:
-        drafted = _drafted(ordered.withColumn("fragment", F.lit(0)), drafts)
-        files = drafted.withColumn("ranges", F.array(whole_file()))
-        return assemble_files(files, drafts, destination, may_move=True, replace=replace)
+def write_lines(lines: DataFrame, destination: PathLike, replace: bool = False) -> DataFrame:
+    """Write one file per `path`, with each `line` in order of `position`. One task sorts a file's lines."""
+    return write_fragments(lines.repartition("path").withColumn("fragment", F.lit(0)), destination, replace)
 
 
 def write_records(records: DataFrame, destination: PathLike, replace: bool = False) -> DataFrame:
-    """Write one text file per `path`, with a line for each `record` in order of `record_no`.
+    """Write one file per `path`, with a line for each `record` in order of `record_no`.
 
     `opens_file` marks the first record of each file. Every record reads back unchanged.
     """
-    too_long = F.raise_error(F.concat(F.lit("a record is too long to be written to "), "path"))
-    line = F.concat(record_to_line(F.coalesce("record", too_long), F.col("opens_file")), F.lit("\n"))
-    pieces = records.select("path", F.col("record_no").alias("position"), line.alias("piece"))
-    return write_pieces(pieces, destination, replace)
+    line = record_to_line(F.col("record"), F.col("opens_file"))
+    lines = records.select("path", F.col("record_no").alias("position"), line.alias("line"))
+    return write_lines(lines, destination, replace)
 
 
-def write_fragments(pieces: DataFrame, destination: PathLike) -> DataFrame:
-    """Write one file per `path`, of any size, without shuffling its rows.
+def write_fragments(
+    lines: DataFrame, destination: PathLike, replace: bool = False, names: DataFrame | None = None
+) -> DataFrame:
+    """Like `write_lines`, for files of any size and without a shuffle.
 
-    A file consists of its fragments in order of `fragment`, and the `piece` rows of each fragment
-    must follow one another in one partition. Every task writes the fragments that it holds; all that
-    is left for a single task is to join the bytes of a file that has several.
+    A file is its fragments in order of `fragment`, and all lines of a fragment must lie in one partition.
+    All that is left for a single task is to join the bytes of a file that has several. `names` may
+    give each `path` another name, its `target`, and spares the pass that would find the paths.
     """
-    destination = locate(pieces.sparkSession, destination)
-    in_order = F.sort_array(F.collect_list(F.struct("fragment", whole_file().alias("range"))))
+    spark, destination = lines.sparkSession, locate(lines.sparkSession, destination)
+    ordered = lines.withColumn("draft", F.concat_ws("_", F.md5("path"), "fragment"))
+    ordered = ordered.sortWithinPartitions("draft", "position").select("draft", "line")
+    names = lines.select("path", F.col("path").alias("target")).distinct() if names is None else names
+    targets = names.select("target", F.md5("path").alias("digest"))
+
+    digest, fragment = (F.regexp_extract("path", r"\Adraft=(\w{32})_(-?\d+)/part-", n) for n in (1, 2))
+    part = F.struct(fragment.try_cast("long").alias("fragment"), whole_file().alias("range"))
     with destination.drafts() as drafts:
-        drafted = _drafted(pieces, drafts)
-        by_file = FileSet.fixed(drafts, drafted).spread(drafted, "target").groupBy("target")
-        files = by_file.agg(in_order["range"].alias("ranges"))
-        return assemble_files(files, drafts, destination, may_move=True)
+        ordered.write.mode("append").partitionBy("draft").text(drafts.uri, compression="none", lineSep="\n")
+        by_file = list_files(spark, drafts, spread_levels=1).groupBy(digest.alias("digest"))
+        ranges = F.sort_array(F.collect_list(part))["range"]
+        files = by_file.agg(ranges.alias("ranges")).join(targets, "digest")
+        files = checkpointed(spread(files, "target"))
+        return assemble_files(files, drafts, destination, may_move=True, replace=replace)
 
 
 def assemble_files(
@@ -87,31 +79,6 @@ def whole_file() -> Column:
     return F.struct("path", F.lit(0).alias("start"), F.col("length").alias("stop"))
 
 
-def _drafted(pieces: DataFrame, drafts: Location) -> DataFrame:
-    pieces = pieces.select("path", F.col("fragment").cast("long"), F.col("piece").cast("binary"))
-    schema = "target string, fragment long, path string, length long"
-    return checkpointed(pieces.mapInArrow(partial(_write_drafts, drafts), schema))
-
-
-def _write_drafts(drafts: Location, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (target, fragment), runs in groupby(_runs(batches), key=itemgetter(0)):
-        name = uuid.uuid4().hex
-        length = (drafts / name).fill(content for _, content in runs)
-        draft = {"target": target, "fragment": fragment, "path": name, "length": length}
-        yield pa.RecordBatch.from_pylist([draft])
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Buffer]]:
-    """Each stretch of rows with one `path` and `fragment`: those two, and the joined pieces."""
-    for batch in batches:
-        keys = batch["path"], batch["fragment"]
-        ends = [pc.run_end_encode(key).run_ends for key in keys]
-        bounds = np.unique(np.concatenate([[0], *ends])).astype(np.int32)
-        contents = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["piece"]), b"")
-        for first, content in zip(bounds, contents):
-            yield tuple(key[first].as_py() for key in keys), content.as_buffer()
-
-
 def _assemble(
     source: Location,
     destination: Location,
@@ -131,12 +98,6 @@ def _assemble(
             elif may_move and len(ranges) == 1:
                 first.move_to(target)
             else:
-                destination.write(name, _bytes_of(source, ranges))
+                contents = ((source / one["path"]).read_range(one["start"], one["stop"]) for one in ranges)
+                destination.write(name, chain.from_iterable(contents))
         yield pa.record_batch({"path": batch["target"], "length": pa.array(lengths, pa.int64())})
-
-
-def _bytes_of(source: Location, ranges: list[dict]) -> Iterator[bytes]:
-    for path, start, stop in map(itemgetter("path", "start", "stop"), ranges):
-        with (source / path).open() as file:
-            for offset in range(start, stop, BLOCK_BYTES):
-                yield read_range(file, offset, min(offset + BLOCK_BYTES, stop))

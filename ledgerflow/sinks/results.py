@@ -1,5 +1,8 @@
 """Publishes a result as one headered CSV file in the folder `results/<name>.csv` of a store."""
 
+import io
+import uuid
+
 import pyarrow as pa
 from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.locations import Location, PathLike, locate
 from ledgerflow.sinks.named_files import assemble_files
 from ledgerflow.sources.results import CSV_OPTIONS, LONE_NULL, SUMMARY_NAME, result_folder
-from ledgerflow.sources.text_blocks import read_records
+
+# Where the parts of an earlier result are kept if it had several.
+SUPERSEDED_FOLDER = "superseded_results"
 
 _PART_NAME = "part-00000.csv"
 _JOINED_NAME = "joined.csv"
@@ -22,27 +27,25 @@ def publish_result(rows: DataFrame, store_root: PathLike, name: str = SUMMARY_NA
     """
     root = locate(rows.sparkSession, store_root)
     folder = result_folder(root, name)
-    part_name = _part_to_replace(folder)
     with root.drafts() as drafts:
         writer = rows.write.mode("append").options(**CSV_OPTIONS)
         writer.csv(drafts.uri, nullValue=LONE_NULL if len(rows.columns) == 1 else "")
         parts = _parts_in(drafts)
         whole = parts[0].base_name if len(parts) == 1 else _join(rows.sparkSession, drafts, parts)
+        part_name = _part_to_replace(folder, root / SUPERSEDED_FOLDER / f"{name}-{uuid.uuid4().hex}")
         _void_checksum(folder, part_name)
         (drafts / whole).move_to(folder / part_name)
 
 
 def _parts_in(folder: Location) -> list[FileInfo]:
     """The part files in the order of their partitions, whose numbers may differ in length."""
-    parts = (child for child in folder.children() if child.base_name.startswith("part-"))
+    parts = (child for child in folder.children() if not child.base_name.startswith(("_", ".")))
     return sorted(parts, key=lambda part: (len(part.base_name), part.base_name))
 
 
 def _join(spark: SparkSession, folder: Location, parts: list[FileInfo]) -> str:
     """Join the parts into one file in the same folder, with only the first header; returns its name."""
-    with (folder / parts[0].base_name).open() as file:
-        _, records = read_records(file, 0, 1, parts[0].size, in_quotes=False)
-    header_bytes = len(records[0].as_py()) + 1
+    header_bytes = _header_bytes(folder / parts[0].base_name)
     ranges = [
         {"path": part.base_name, "start": header_bytes if place else 0, "stop": part.size}
         for place, part in enumerate(parts)
@@ -52,12 +55,26 @@ def _join(spark: SparkSession, folder: Location, parts: list[FileInfo]) -> str:
     return _JOINED_NAME
 
 
-def _part_to_replace(folder: Location) -> str:
-    """Taking over the name of the part that is there replaces it without a moment of two or none."""
-    names = [part.base_name for part in _parts_in(folder)] or [_PART_NAME]
-    if len(names) > 1:
-        raise FileExistsError(f"{folder.uri} holds several part files, so it is not one result")
-    return names[0]
+def _header_bytes(part: Location) -> int:
+    """A column's name may hold quoted line feeds."""
+    with io.BufferedReader(part.open()) as file:
+        header = file.readline()
+        while header.count(b'"') % 2 and (line := file.readline()):
+            header += line
+    return len(header)
+
+
+def _part_to_replace(folder: Location, archive: Location) -> str:
+    """Taking over the name of the part that is there replaces it without a moment of two or none.
+
+    Several parts, which only another writer leaves, cannot be replaced in one step. They are archived.
+    """
+    parts = _parts_in(folder)
+    if len(parts) == 1 and parts[0].is_file and parts[0].extension == "csv":
+        return parts[0].base_name
+    for part in parts:
+        (folder / part.base_name).move_to(archive / part.base_name)
+    return _PART_NAME
 
 
 def _void_checksum(folder: Location, part_name: str) -> None:

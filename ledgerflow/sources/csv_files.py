@@ -1,41 +1,11 @@
-"""Reads a caller's list of CSV files with Spark's own scans."""
+"""Reads CSV files of an unknown layout with Spark's CSV reader."""
 
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerflow.functions.csv_text import is_blank, line_to_record
-from ledgerflow.functions.paths import relative_path
-from ledgerflow.locations import Location, PathLike, locate
-from ledgerflow.sources.listing import FileSet
-from ledgerflow.sources.text_files import scan_records
-
-# Suffixes that make Spark unpack a file, and the one that makes it skip a file as half-copied.
-_PACKED_SUFFIXES = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
-_COPYING_SUFFIX = "._COPYING_"
-
-# `monotonically_increasing_id` counts a task's rows in its low 33 bits.
-_ROW_IN_TASK = 2**33 - 1
-
-
-def scan_listed_records(spark: SparkSession, root: PathLike, paths: Sequence[str]) -> DataFrame:
-    """The `path`, `line_pos` and `record` of the text files at `paths`, relative to `root`.
-
-    Every line is a record of its own. A path that is listed twice is read once, and a missing file
-    is an error. The few names that Spark would not read as plain text go through the block reader.
-    """
-    root = locate(spark, root)
-    plain = sorted({path for path in paths if _is_plain(path)})
-    records = _scan_text(spark, root, plain)
-    if special := sorted(set(paths).difference(plain)):
-        listing = spark.createDataFrame(
-            [(path, (root / path).length()) for path in special], "path string, length long"
-        )
-        others = scan_records(FileSet.of(root, listing), quoted_line_feeds=False)
-        records = records.unionByName(others)
-    return records
+from ledgerflow.locations import PathLike, locate
+from ledgerflow.sources.scans import is_hidden
 
 
 def scan_inferred(
@@ -47,7 +17,7 @@ def scan_inferred(
     another header fails the read, instead of having its columns mixed up by position.
     """
     root = locate(spark, root)
-    if hidden := [path for path in paths if _is_hidden(path)]:
+    if hidden := [path for path in paths if is_hidden(path)]:
         raise ValueError(f"Spark would silently skip files with names such as {hidden[0]!r}")
     return spark.read.option("timeZone", "UTC").csv(
         [(root / path).pattern for path in sorted(set(paths))],
@@ -58,24 +28,3 @@ def scan_inferred(
         charToEscapeQuoteEscaping='"',
         multiLine=quoted_line_feeds,
     )
-
-
-def _is_hidden(path: str) -> bool:
-    return posixpath.basename(path).startswith(("_", ".")) or path.endswith(_COPYING_SUFFIX)
-
-
-def _is_plain(path: str) -> bool:
-    return not (_is_hidden(path) or ":" in path or path.lower().endswith(_PACKED_SUFFIXES))
-
-
-def _scan_text(spark: SparkSession, root: Location, paths: list[str]) -> DataFrame:
-    lines = spark.read.text([(root / path).pattern for path in paths], lineSep="\n")
-    # A line's place is its split, then its row in the task; the shift keeps splits well apart.
-    split = F.shiftleft(F.col("_metadata.file_block_start"), 16)
-    row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    return lines.select(
-        relative_path(F.col("_metadata.file_path"), root.depth).alias("path"),
-        (split + row).alias("line_pos"),
-        # The text source has dropped the byte order mark already.
-        line_to_record(F.col("value"), opens_file=F.lit(False)).alias("record"),
-    ).where(~is_blank(F.col("record")))

@@ -1,9 +1,9 @@
 """Folder listings as tables, and fixed sets of files to work on."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -14,9 +14,9 @@ from ledgerflow.locations import Location, PathLike, locate
 from ledgerflow.schemas import LISTING
 from ledgerflow.session import checkpointed
 
-BLOCK_BYTES = 8 * 2**20
-_TASK_BYTES = 128 * 2**20
-_OPEN_COST_BYTES = 2**20
+# Spark's readers take their paths as a list. It is handed over in pages of about this many.
+PAGE_FILES = 100_000
+
 _ENTRIES_PER_BATCH = 10_000
 
 # While a listing is under way, a row without a length is a folder that is still to be opened.
@@ -27,17 +27,14 @@ _ENTRY = pa.schema(
 
 @dataclass(frozen=True)
 class FileSet:
-    """Files under `root`, fixed at the `path` and `length` that they had when they were listed.
+    """Files under `root`: a stored table of the `path` and `length` that they had when they were listed.
 
-    A folder changes while a job runs. Fixing the set makes every step and every retried task see
-    the same bytes, and the paths stay in a table however many there are.
+    A folder changes while a job runs. Fixing the set makes every step see the same files.
     """
 
     root: Location
     files: DataFrame
     n_files: int
-    n_bytes: int
-    max_length: int
 
     @classmethod
     def of(cls, root: PathLike, listing: DataFrame) -> "FileSet":
@@ -47,18 +44,27 @@ class FileSet:
     @classmethod
     def fixed(cls, root: PathLike, listing: DataFrame) -> "FileSet":
         """Like `of`, for a listing that is stored already and so cannot change."""
-        sizes = listing.agg(F.count("*"), F.sum("length"), F.max("length")).fillna(0).first()
-        return cls(locate(listing.sparkSession, root), listing.select("path", "length"), *sizes)
+        return cls(locate(listing.sparkSession, root), listing.select("path", "length"), listing.count())
 
     def where(self, condition: Column) -> "FileSet":
-        """Those of the files that meet a condition. The sizes stay, as upper bounds."""
+        """Those of the files that meet a condition. The count stays, as an upper bound."""
         return replace(self, files=self.files.where(condition))
 
-    def spread(self, work: DataFrame, *keys: str) -> DataFrame:
-        """Deal out rows that each stand for a read, to as many tasks as the files' bytes call for."""
-        for_size = math.ceil((self.n_bytes + self.n_files * _OPEN_COST_BYTES) / _TASK_BYTES)
-        cores = work.sparkSession.sparkContext.defaultParallelism
-        return work.repartition(max(for_size, cores), *keys)
+    def pages(self) -> list["FileSet"]:
+        """All the files, in one or more sets of about `PAGE_FILES` at most."""
+        count = max(math.ceil(self.n_files / PAGE_FILES), 1)
+        smaller = replace(self, n_files=math.ceil(self.n_files / count))
+        return [smaller.where(F.pmod(F.xxhash64("path"), count) == page) for page in range(count)]
+
+    def scanned(self, scan: Callable[[SparkSession, Location, list[str]], DataFrame]) -> DataFrame:
+        """All that `scan` makes of the root and each page's paths."""
+        lists = ([file.path for file in page.files.collect()] for page in self.pages())
+        return reduce(DataFrame.union, (scan(self.files.sparkSession, self.root, paths) for paths in lists))
+
+
+def spread(work: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that each stand for work on a file, which Spark would take for too small to share."""
+    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def list_files(
@@ -87,20 +93,11 @@ def stream_listings(
     return _listing_per_row(ticks, locate(spark, root), folder, spread_levels)
 
 
-def split_into_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Add the byte ranges `start` to `stop` of each listed file; an empty file has one empty range."""
-    last_byte = F.greatest(F.col("length") - 1, F.lit(0))
-    starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(block_bytes)))
-    stop = F.least(F.col("start") + block_bytes, "length")
-    return files.withColumn("start", starts).withColumn("stop", stop)
-
-
 def _listing_per_row(rows: DataFrame, root: Location, folder: str, spread_levels: int) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     entries = rows.select(F.lit(folder).alias("path")).to(LISTING)
     for _ in range(spread_levels):
         opened = entries.mapInArrow(partial(_open_folders, root, False), LISTING)
-        entries = opened.repartition(cores, "path")
+        entries = spread(opened, "path")
     return entries.mapInArrow(partial(_open_folders, root, True), LISTING)
 
 

@@ -1,20 +1,14 @@
 """The format of published results, and reading them back."""
 
 import uuid
-from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ledgerflow.functions.csv_text import written_values
 from ledgerflow.functions.paths import RESULTS_FOLDER
 from ledgerflow.locations import Location, PathLike, locate
-from ledgerflow.operators.projection import computed_once
 from ledgerflow.schemas import SUMMARY
 from ledgerflow.session import empty_frame
-from ledgerflow.sources.listing import BLOCK_BYTES, FileSet, list_files
-from ledgerflow.sources.text_files import scan_numbered_records
 
 SUMMARY_NAME = "result"
 
@@ -48,22 +42,16 @@ def read_result(
     return read_result_files(spark, result_folder(locate(spark, store_root), name), schema)
 
 
-def read_result_files(
-    spark: SparkSession, folder: PathLike, schema: StructType, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def read_result_files(spark: SparkSession, folder: PathLike, schema: StructType) -> DataFrame:
     """The rows of all result files under a folder.
 
     Only a missing folder counts as "no result". A wrong header or a damaged row fails the read, since
     going on would silently drop history from the totals. Names may hold line feeds, so Spark's reader
-    takes one task per file; if the folder itself holds a file of many blocks, blocks are read instead.
+    streams each file through one task. Runs do not depend on that: they work from the stored totals.
     """
     folder = locate(spark, folder)
     if not folder.exists():
         return empty_frame(spark, schema)
-    is_large = any(child.is_file and child.size > 2 * block_bytes for child in folder.children())
-    # To the block reader, a lone field of spaces would be a blank line.
-    if is_large and len(schema) > 1:
-        return _read_in_blocks(spark, folder, schema, block_bytes)
     return spark.read.options(**CSV_OPTIONS).csv(
         folder.pattern,
         schema,
@@ -74,24 +62,3 @@ def read_result_files(
         # An empty field is null anyway. A marker that matches no text keeps `""` an empty text.
         nullValue=LONE_NULL if len(schema) == 1 else uuid.uuid4().hex,
     )
-
-
-def _read_in_blocks(spark: SparkSession, folder: Location, schema: StructType, block_bytes: int) -> DataFrame:
-    def failure(what: str) -> Column:
-        return F.raise_error(F.concat(F.lit(f"unexpected {what} in the result file "), "path"))
-
-    def typed(place: int, field: StructField) -> Column:
-        text = F.get("texts", place)
-        value = F.coalesce(text.try_cast(field.dataType), failure(field.name))
-        return F.when(text.isNotNull(), value).alias(field.name)
-
-    without_markers = list_files(spark, folder).where(~F.col("path").rlike(r"(\A|/)[._]"))
-    records = scan_numbered_records(FileSet.of(folder, without_markers), block_bytes)
-    is_header = F.col("record_no") == 0
-    is_data = (
-        F.when(is_header & (F.col("texts") == F.lit(schema.names)), False)
-        .when(~is_header & (F.size("texts") == len(schema)), True)
-        .otherwise(failure("header or number of fields"))
-    )
-    split = computed_once(records, texts=written_values(F.col("record")))
-    return split.where(is_data).select(*starmap(typed, enumerate(schema)))

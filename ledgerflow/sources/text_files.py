@@ -1,150 +1,150 @@
-"""Reads the text files of a `FileSet` as records, one byte range at a time.
+"""Reads text files as CSV records through Spark's text scan, which splits a large file between tasks.
 
-Spark reads a CSV file with line feeds inside quotes in a single task, however large it is. Here a
-first pass counts the quotes and records of each block, a window over those counts tells each block
-how it opens, and a second pass reads all blocks side by side. This is the two-pass method of Ge et
-al., "Speculative Distributed CSV Data Parsing for Big Data Analytics" (SIGMOD 2019).
+Spark's CSV reader takes one task per file if quoted fields may hold line feeds. Here a line goes on a
+record if an odd number of quotes come before it. Each split counts its records both ways, and a window
+over the splits' totals tells which way holds (Ge et al., "Speculative Distributed CSV Data Parsing for
+Big Data Analytics", 2019). Files whose lines all have paired quotes need none of this.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable
 from functools import partial
-from itertools import islice
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, LongType
 
-from ledgerflow.locations import Location
-from ledgerflow.schemas import schema_of
-from ledgerflow.sources.listing import BLOCK_BYTES, FileSet, split_into_blocks
-from ledgerflow.sources.text_blocks import count_records, leading_records, read_records
+from ledgerflow.functions.csv_text import is_blank, without_carriage_return
+from ledgerflow.locations import Location, PathLike, locate
+from ledgerflow.operators.skew import attach, broadcast_if_small
+from ledgerflow.session import checkpointed
+from ledgerflow.sources.listing import FileSet
+from ledgerflow.sources.scans import scan_paths
 
-_ROWS_PER_BATCH = 50_000
+# `monotonically_increasing_id` counts a task's rows in its low 33 bits.
+_ROW_IN_TASK = 2**33 - 1
 
 
-def scan_records(
-    files: FileSet, quoted_line_feeds: bool = True, block_bytes: int = BLOCK_BYTES
+def scan_records(files: FileSet, quoted_line_feeds: bool = True) -> DataFrame:
+    """`scan_listed_records` for a set of files of any number."""
+    return files.scanned(partial(scan_listed_records, quoted_line_feeds=quoted_line_feeds))
+
+
+def scan_listed_records(
+    spark: SparkSession, root: PathLike, paths: Iterable[str], quoted_line_feeds: bool = True
 ) -> DataFrame:
-    """The `path`, `line_pos` (byte offset) and `record` of every record, headers included.
+    """The `path`, `line_pos` and `record` of all records, headers included, for validation.
 
-    Only files of several blocks need the first pass. With `quoted_line_feeds` off, every line is a
-    record of its own, and none does.
+    `line_pos` only orders a file's records. One whose quote is never closed is malformed whatever
+    follows, so its first line stands for it. Without `quoted_line_feeds` every line is a record, and
+    the files are read only once.
+    """
+    root, paths = locate(spark, root), set(paths)
+    lines = _lines(spark, root, paths)
+    unpaired = lines.where("odd_quotes = 1").select("path").distinct()
+    tangled = {row.path for row in unpaired.collect()} if quoted_line_feeds else set()
+    if not tangled:
+        return _one_record_per_line(lines)
+    numbered = _numbered(_lines(spark, root, tangled)).where(F.col("opens_record") | ~F.col("never_closes"))
+    joined = _whole_records(numbered).select("path", "line_pos", "record")
+    return _one_record_per_line(_lines(spark, root, paths - tangled)).union(joined)
+
+
+def scan_numbered_lines(files: FileSet, quoted_line_feeds: bool = True) -> DataFrame:
+    """The lines of all records, for jobs that need never hold a record whole.
+
+    Each has `path`, `line_pos`, its part of the `record`, whether it `opens_record` and `closes_record`,
+    the `record_no` (0 is the header) and the file's `n_rows`.
     """
-    in_quotes = F.lit(False if quoted_line_feeds else None).cast("boolean")
-    blocks = split_into_blocks(files.files, block_bytes).withColumns(
-        {"in_quotes": in_quotes, "records_before": F.lit(0)}
+    lines = files.scanned(_lines)
+    return _numbered(lines if quoted_line_feeds else lines.withColumn("odd_quotes", F.lit(0)))
+
+
+def scan_numbered_records(files: FileSet, quoted_line_feeds: bool = True) -> DataFrame:
+    """`path`, `n_rows`, `record_no`, `line_pos` and the whole text of each `record`."""
+    return _whole_records(scan_numbered_lines(files, quoted_line_feeds))
+
+
+def files_with_rows(files: FileSet) -> DataFrame:
+    """The `path` of each file with a data record. Only a header with an open quote makes that hard."""
+
+    def in_page(spark: SparkSession, root: Location, paths: list[str]) -> DataFrame:
+        lines = _lines(spark, root, paths).where(_has_text())
+        first_unpaired = F.min(F.when(F.col("odd_quotes") == 1, F.col("line_pos")))
+        is_unsure = first_unpaired.eqNullSafe(F.min("line_pos")).alias("is_unsure")
+        longer = checkpointed(lines.groupBy("path").agg(F.count("*").alias("n"), is_unsure).where("n > 1"))
+        found = longer.where("NOT is_unsure").select("path")
+        if unsure := [row.path for row in longer.where("is_unsure").collect()]:
+            counted = scan_listed_records(spark, root, unsure).groupBy("path").count()
+            found = found.union(counted.where("count > 1").select("path"))
+        return found
+
+    return files.scanned(in_page)
+
+
+def _lines(spark: SparkSession, root: Location, paths: Iterable[str]) -> DataFrame:
+    """The text source drops a byte order mark, and passes bytes that are no UTF-8 on as they are."""
+    lines = scan_paths(spark, root, paths, lambda patterns: spark.read.text(patterns, lineSep="\n"))
+    line, split = F.col("value"), F.col("metadata.file_block_start")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    # A line's place is its split, then its row in the task; the shift keeps splits well apart.
+    place = F.shiftleft(split, 16) + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+    return lines.select(
+        "path",
+        split.alias("split"),
+        place.alias("line_pos"),
+        line.alias("line"),
+        (quotes % 2).alias("odd_quotes"),
     )
-    if quoted_line_feeds and files.max_length > block_bytes:
-        is_large = F.col("length") > block_bytes
-        indexed = index_blocks(files.where(is_large), block_bytes).where(F.col("n_records") > 0)
-        blocks = blocks.where(~is_large).union(indexed.select(*blocks.columns))
-    return read_blocks(files, blocks).select("path", "line_pos", "record")
 
 
-def scan_numbered_records(files: FileSet, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Like `scan_records`, with each `record_no` (0 is the header) and its file's `n_rows`."""
-    return read_blocks(files, index_blocks(files, block_bytes), keep=["path", "n_rows"])
-
-
-def scan_headers(files: FileSet, quoted_line_feeds: bool = True) -> DataFrame:
-    """Only the first of each file's `scan_records`, for which little more than that is read."""
-    headers = files.spread(files.files, "path").mapInArrow(
-        partial(_read_headers, files.root, quoted_line_feeds), "path string, line_pos long, record binary"
-    )
-    return headers.withColumn("record", F.col("record").cast("string"))
+def _has_text() -> Column:
+    return ~is_blank(without_carriage_return(F.col("line")))
 
 
-def with_has_rows(files: FileSet) -> DataFrame:
-    """The files with `has_rows`, whether there is a data record. Each is read only until one shows."""
-    schema = schema_of(files.files.schema, has_rows=BooleanType())
-    return files.spread(files.files, "path").mapInArrow(partial(_look_for_rows, files.root), schema)
+def _one_record_per_line(lines: DataFrame) -> DataFrame:
+    record = without_carriage_return(F.col("line"))
+    return lines.where(_has_text()).select("path", "line_pos", record.alias("record"))
 
 
-def index_blocks(files: FileSet, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The files' blocks, each with what a task must know to read it alone.
+def _numbered(lines: DataFrame) -> DataFrame:
+    """A line's `parity` is that of the quotes before it in its split; `outside` is the one outside quotes."""
+    odd, parity, outside = F.col("odd_quotes"), F.col("parity"), F.col("outside")
+    in_split = Window.partitionBy("path", "split").orderBy("line_pos")
+    in_split = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = lines.withColumn("parity", (F.sum(odd).over(in_split) - odd) % 2)
+    counts = {f"if_{n}": F.count_if(_has_text() & (parity == n)).over(in_split) for n in (0, 1)}
+    lines = checkpointed(lines.withColumns(counts))
 
-    These are `in_quotes` (it opens inside quotes), `n_records`, `records_before` (in its file)
-    and `n_rows` (the data records of its whole file).
-    """
-    blocks = split_into_blocks(files.files, block_bytes)
-    counts = dict.fromkeys(("n_quotes", "n_if_outside", "n_if_inside"), LongType())
-    counted = files.spread(blocks, "path", "start").mapInArrow(
-        partial(_count_blocks, files.root, list(counts)), schema_of(blocks.schema, **counts)
+    in_file, opened = Window.partitionBy("path"), F.when(outside == 0, F.col("if_0")).otherwise(F.col("if_1"))
+    splits = lines.groupBy("path", "split").agg(
+        F.sum(odd).alias("odd_quotes"), *(F.max(name).alias(name) for name in (*counts, "line_pos"))
     )
-    # These windows hold a row per block, so even a file of terabytes is small to them.
-    whole_file = Window.partitionBy("path")
-    so_far = whole_file.orderBy("start")
-    in_quotes = (F.sum("n_quotes").over(so_far) - F.col("n_quotes")) % 2 == 1
-    n_records = F.when(F.col("in_quotes"), F.col("n_if_inside")).otherwise(F.col("n_if_outside"))
-    return (
-        counted.withColumn("in_quotes", in_quotes)
-        .withColumn("n_records", n_records)
-        .withColumn("records_before", F.sum("n_records").over(so_far) - F.col("n_records"))
-        .withColumn("n_rows", F.greatest(F.sum("n_records").over(whole_file) - 1, F.lit(0)))
-        .drop(*counts)
+    splits = splits.withColumn("outside", (F.sum(odd).over(in_file.orderBy("split")) - odd) % 2).select(
+        "path",
+        "split",
+        "outside",
+        (F.sum(opened).over(in_file.orderBy("split")) - opened).alias("records_before"),
+        (F.sum(opened).over(in_file) - 1).alias("n_rows"),
+        (F.sum(odd).over(in_file) % 2 == 1).alias("ends_open"),
+        F.max("line_pos").over(in_file).alias("last_pos"),
     )
 
+    record_no = F.col("records_before") + opened - 1
+    closes = ((parity + odd) % 2 == outside) | (F.col("line_pos") == F.col("last_pos"))
+    placed = attach(lines, broadcast_if_small(splits), ["path", "split"])
+    return placed.where(_has_text() | (parity != outside)).select(
+        "path",
+        "n_rows",
+        record_no.alias("record_no"),
+        "line_pos",
+        F.when(closes, without_carriage_return(F.col("line"))).otherwise(F.col("line")).alias("record"),
+        (parity == outside).alias("opens_record"),
+        closes.alias("closes_record"),
+        (F.col("ends_open") & (record_no == F.col("n_rows"))).alias("never_closes"),
+    )
 
-def read_blocks(files: FileSet, blocks: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame:
-    """The records of indexed blocks, each with the block's `keep` columns.
 
-    Adds `line_pos`, `record_no` (0 is the header) and `record`. No record is shuffled to number it.
-    """
-    schema = schema_of(
-        blocks.select(*keep).schema, line_pos=LongType(), record_no=LongType(), record=BinaryType()
-    )
-    records = files.spread(blocks, "path", "start").mapInArrow(
-        partial(_read_blocks, files.root, list(keep)), schema
-    )
-    return records.withColumn("record", F.col("record").cast("string"))
-
-
-def _heads(root: Location, files: pa.RecordBatch, quoted_line_feeds: bool) -> Iterator[list[dict]]:
-    """The first two records of each listed file, or as many as it has."""
-    for listed in files.to_pylist():
-        with (root / listed["path"]).open() as file:
-            head = islice(leading_records(file, listed["length"], quoted_line_feeds), 2)
-            yield [{"path": listed["path"], "line_pos": at, "record": record} for at, record in head]
-
-
-def _read_headers(
-    root: Location, quoted_line_feeds: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"path": pa.string(), "line_pos": pa.int64(), "record": pa.binary()})
-    for batch in batches:
-        headers = [head[0] for head in _heads(root, batch, quoted_line_feeds) if head]
-        yield pa.RecordBatch.from_pylist(headers, schema)
-
-
-def _look_for_rows(root: Location, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [len(head) > 1 for head in _heads(root, batch, quoted_line_feeds=True)]
-        yield batch.append_column("has_rows", pa.array(found, pa.bool_()))
-
-
-def _count_blocks(
-    root: Location, names: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = np.zeros((len(names), batch.num_rows), np.int64)
-        for place, block in enumerate(batch.to_pylist()):
-            with (root / block["path"]).open() as file:
-                counts[:, place] = count_records(file, block["start"], block["stop"], block["length"])
-        yield pa.record_batch([*batch.columns, *counts], [*batch.schema.names, *names])
-
-
-def _read_blocks(
-    root: Location, keep: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for place, block in enumerate(batch.to_pylist()):
-            with (root / block["path"]).open() as file:
-                offsets, records = read_records(
-                    file, block["start"], block["stop"], block["length"], block["in_quotes"]
-                )
-            numbers = block["records_before"] + np.arange(len(records))
-            kept = {name: pa.repeat(batch[name][place], len(records)) for name in keep}
-            table = pa.table({**kept, "line_pos": offsets, "record_no": numbers, "record": records})
-            yield from table.to_batches(_ROWS_PER_BATCH)
+def _whole_records(lines: DataFrame) -> DataFrame:
+    keys, is_whole = ("path", "n_rows", "record_no"), F.col("opens_record") & F.col("closes_record")
+    parts = F.sort_array(F.collect_list(F.struct("line_pos", "record")))["record"]
+    joined = lines.where(~is_whole).groupBy(*keys).agg(F.min("line_pos"), F.concat_ws("\n", parts))
+    return lines.where(is_whole).select(*keys, "line_pos", "record").union(joined)

@@ -102,6 +102,11 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def splits_of(size: int) -> dict[str, str]:
+    """The setting that makes Spark read files in splits of so many bytes."""
+    return {"spark.sql.files.maxPartitionBytes": str(size)}
+
+
 # Small inputs would otherwise end up in one partition, where mistakes across partitions cannot show.
 MANY_PARTITIONS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -2,28 +2,33 @@
 
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerflow.locations import Location
 from ledgerflow.plans import cutting, ingest, landed
 from ledgerflow.plans.ingest import IngestReport, IngestSettings, ingest_inbox, landing_lineage
+from ledgerflow.plans.process import ProcessReport, ingest_and_process
 from ledgerflow.plans.store import TEXT_LEDGERS
-from ledgerflow.schemas import SENDER, STANDARD_HEADER
+from ledgerflow.schemas import LISTING, SENDER, STANDARD_HEADER
 from tests.support.builders import (
     Stopped,
     csv_text,
     folder_of,
     parquet_bytes,
     read_files,
+    splits_of,
     stopping_at,
     utc,
+    with_settings,
     write_files,
 )
 from tests.support.compare import assert_same_rows
 from tests.support.snapshots import FILE_NAMES, NAMES
 from tests.support.texts import PIECES, records_in
 
-TINY = IngestSettings(size_limit=10, chunk_rows=3, block_bytes=8)
+TINY = IngestSettings(size_limit=10, chunk_rows=3)
 MIXED_INBOX = {
     "a/large.csv": '\ufeffh\r\n1\n\n"2\n2"\n3\n4\r\r\n5\n6',
     "b.csv.part": "h\r\n1\n\n2\n3\n",
@@ -52,9 +57,10 @@ def sent_paths(store) -> list[str]:
     return sorted(entry.path for entry in store.ledger_entries("sent").collect())
 
 
-def test_files_are_cut_copied_or_converted_and_numbered_by_path(store, inbox):
+def test_files_are_cut_copied_or_converted_and_numbered_by_path(spark, store, inbox):
     write_files(inbox, MIXED_INBOX)
-    assert ingest_inbox(store, inbox, TINY) == IngestReport(n_sent=6, n_landed=5)
+    with with_settings(spark, splits_of(16)):
+        assert ingest_inbox(store, inbox, TINY) == IngestReport(n_sent=6, n_landed=5)
     assert read_files(store, "datas") == MIXED_LANDING
     assert sent_paths(store) == list(MIXED_INBOX)[:6]
     assert_same_rows(
@@ -82,7 +88,7 @@ def test_a_text_ledger_and_the_suffixes_decide_what_is_taken(store, inbox):
     write_files(store, {TEXT_LEDGERS["sent"]: f"a.txt;gone.txt;{inbox}/d.txt"})
     write_files(inbox, dict.fromkeys(["a.txt", "b.txt", "c.csv", "d.txt"], "h\n1\n"))
     ingest_inbox(store, inbox, IngestSettings(suffixes=[".txt"]))
-    assert_same_rows(landing_lineage(store), [("datas/data_0.csv", "b.txt", 0)])
+    assert_same_rows(landing_lineage(store), [("datas/data_0.csv", 1, "b.txt", 0, 1, "whole")])
 
 
 def test_numbers_are_never_reused_after_a_deletion(store, inbox):
@@ -102,7 +108,7 @@ def test_numbers_are_never_reused_after_a_deletion(store, inbox):
 
 @pytest.mark.parametrize(
     "stop",
-    [(ingest, "_write_files"), (ingest, "_write_chunks"), (Location, "write_json", 2)],
+    [(ingest, "land_files"), (ingest, "_write_chunks"), (Location, "write_json", 2)],
     ids=["before any file", "between files", "before the ledger"],
 )
 def test_a_stopped_pass_is_finished_under_the_same_names(store, inbox, stop):
@@ -115,6 +121,17 @@ def test_a_stopped_pass_is_finished_under_the_same_names(store, inbox, stop):
     ingest_inbox(store, inbox, IngestSettings(chunk_rows=50))
     assert read_files(store, "datas") == MIXED_LANDING | {"data_5.csv": "h\nnew\n"}
     assert sent_paths(store) == ["0 sorts first.csv", *list(MIXED_INBOX)[:6]]
+    assert_same_rows(
+        landed.trace_landed_files(store),
+        [
+            ("datas/data_0.csv", 1, "a/large.csv", 0, 2, 1, "1"),
+            ("datas/data_1.csv", 1, "a/large.csv", 1, 3, 3, "3"),
+            ("datas/data_2.csv", 1, "a/large.csv", 2, 1, 6, "6"),
+            ("datas/data_3.csv", 1, "b.csv.part", 0, 3, 1, "1"),
+            ("datas/data_4.csv", 1, "c.parquet", 0, 1, 1, None),
+            ("datas/data_5.csv", 2, "0 sorts first.csv", 0, 1, 1, "new"),
+        ],
+    )
 
 
 def test_files_that_go_during_a_stop_do_not_block_the_restart(store, inbox):
@@ -132,7 +149,7 @@ def test_files_that_go_during_a_stop_do_not_block_the_restart(store, inbox):
 
 def test_a_planned_file_that_no_longer_lands_is_not_recorded_as_sent(store, inbox):
     write_files(inbox, {"a.parquet": parquet_bytes([{"txn_id": 1}])})
-    with pytest.raises(Stopped), stopping_at(ingest, "_write_files"):
+    with pytest.raises(Stopped), stopping_at(ingest, "land_files"):
         ingest_inbox(store, inbox)
     write_files(inbox, {"a.parquet": bytes((inbox / "a.parquet").stat().st_size)})
     with pytest.raises(RuntimeError, match="only 0 of 1"):
@@ -140,11 +157,34 @@ def test_a_planned_file_that_no_longer_lands_is_not_recorded_as_sent(store, inbo
     assert sent_paths(store) == []
 
 
-def test_a_large_file_with_a_runaway_quote_is_copied_whole(store, inbox, monkeypatch):
-    monkeypatch.setattr(ingest, "MAX_OVERHANG_BYTES", 40)
-    write_files(inbox, {"a.csv": 'h\n1\n2\n3\n12" pipe\n' + "4\n" * 50})
-    ingest_inbox(store, inbox, TINY)
-    assert read_files(store, "datas") == {"data_0.csv": read_files(inbox)["a.csv"]}
+def test_a_quote_that_runs_on_for_140_mib_spoils_only_the_last_chunk(store, inbox):
+    content = csv_text(*[("a", 1)] * 3500) + '12" pipe\n' + ("x" * 1023 + "\n") * 140 * 1024
+    write_files(inbox, {"a.csv": content})
+    reports = ingest_and_process(store, inbox, IngestSettings(size_limit=10, chunk_rows=1000))
+    assert reports == (IngestReport(n_sent=1, n_landed=4), ProcessReport(n_pending=4, n_errors=1))
+    assert store.summary().first().count_amount == 2999
+    landed_texts = (text for _, text in sorted(read_files(store, "datas").items()))
+    chunks = (text.removeprefix(f"{STANDARD_HEADER}\n") for text in landed_texts)
+    is_intact = f"{STANDARD_HEADER}\n" + "".join(chunks) == content
+    assert is_intact
+
+
+def test_parquet_files_of_other_layouts_land_and_are_accounted_for(store, inbox):
+    inbox.mkdir()
+    columns = {"amount": [1, 2], SENDER: ["a", ""], "z": [0, 0], "b": [0, 0]}
+    pq.write_table(pa.table(columns), inbox / "a.parquet")
+    pq.write_table(pa.table({"unrelated": [1]}), inbox / "b.parquet")
+    assert ingest_inbox(store, inbox) == IngestReport(n_sent=1, n_landed=1, n_unreadable=1)
+    assert read_files(store, "datas") == {"data_0.csv": f"{STANDARD_HEADER}\n,a,1.0,,,,\n,,2.0,,,,\n"}
+    absent = "account_receiver_name,booked_at,memo,sender_country,txn_id"
+    assert_same_rows(landed.converted_layouts(store), [("a.parquet", absent, "b,z", 2, 3, 1, 3.0)])
+
+
+def test_an_io_error_fails_the_pass_and_leaves_the_file_unsent(spark, store, inbox):
+    listing = spark.createDataFrame([("unreachable.parquet", 100, utc(2024, 1, 1))], LISTING)
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        ingest_inbox(store, inbox, inbox_listing=listing)
+    assert sent_paths(store) == []
 
 
 def test_a_half_written_parquet_file_waits_without_holding_up_the_rest(store, inbox):
@@ -156,10 +196,11 @@ def test_a_half_written_parquet_file_waits_without_holding_up_the_rest(store, in
     assert ingest_inbox(store, inbox) == IngestReport(n_sent=1, n_landed=1)
 
 
-def test_one_damaged_page_keeps_a_parquet_file_from_landing_at_all(store, inbox):
+def test_one_damaged_page_keeps_a_parquet_file_from_landing_at_all(spark, store, inbox):
     whole = parquet_bytes([{"txn_id": n} for n in range(40)], rows_per_group=10)
     write_files(inbox, {"a.parquet": whole[:4] + b"\xff" * 40 + whole[44:], "b.parquet": whole})
-    report = ingest_inbox(store, inbox, IngestSettings(block_bytes=1000))
+    with with_settings(spark, splits_of(1000)):
+        report = ingest_inbox(store, inbox)
     assert report == IngestReport(n_sent=1, n_landed=1, n_unreadable=1)
     lines = "".join(f"{n},,,,,,\n" for n in range(40))
     assert read_files(store, "datas") == {"data_0.csv": f"{STANDARD_HEADER}\n{lines}"}
@@ -184,9 +225,9 @@ def test_totals_are_traced_to_their_source_across_chunks(store, inbox):
 
 
 def test_bytes_that_are_no_utf8_survive_cutting(store, inbox):
-    write_files(inbox, {"latin.csv": "header\ncafé\nthé\n".encode("latin-1")})
+    write_files(inbox, {"latin.csv": "header\ncafé\r\nthé\nmore\n".encode("latin-1")})
     ingest_inbox(store, inbox, TINY)
-    assert (folder_of(store) / "datas/data_0.csv").read_bytes() == (inbox / "latin.csv").read_bytes()
+    assert (folder_of(store) / "datas/data_0.csv").read_bytes() == "header\ncafé\nthé\n".encode("latin-1")
 
 
 def test_chunks_count_the_header_and_parts_do_not(spark, inbox, tmp_path):

@@ -10,9 +10,11 @@ from ledgerflow.plans import process, repair, results
 from ledgerflow.plans.ingest import IngestSettings, ingest_inbox
 from ledgerflow.plans.process import ProcessReport, ProcessSettings, ingest_and_process, process_pending
 from ledgerflow.plans.store import LEDGER, TEXT_LEDGERS, TEXT_LOG, Store
+from ledgerflow.plans.totals import summary_with_history
+from ledgerflow.plans.withdraw import withdraw_files
 from ledgerflow.schemas import STANDARD_HEADER, SUMMARY
 from ledgerflow.sinks.batch_tables import Batch
-from ledgerflow.sources import text_blocks
+from ledgerflow.sources import listing
 from tests.support.builders import Stopped, csv_text, payments, read_files, stopping_at, utc, write_files
 from tests.support.compare import assert_same_rows
 
@@ -37,7 +39,8 @@ def test_a_new_store_reads_as_empty_and_an_idle_run_writes_nothing(store):
     assert store.activity_log().columns == ["line_text", "ts", "filename", "message"]
 
 
-def test_bad_files_are_set_aside_whole_and_every_file_is_recorded_once(store):
+def test_bad_files_are_set_aside_whole_and_every_file_is_recorded_once(store, monkeypatch):
+    monkeypatch.setattr(listing, "PAGE_FILES", 3)
     good = {
         "datas/a;b [1].csv": csv_text(("a", 1), ('"two\nlines"', 2)),
         "datas/sub/_hidden.csv": csv_text(("a", 3), ("b", "")),
@@ -50,7 +53,7 @@ def test_bad_files_are_set_aside_whole_and_every_file_is_recorded_once(store):
         "datas/empty.csv": "",
     }
     write_files(store, good | bad | {"elsewhere/a.csv": csv_text(("a", 100))})
-    assert process_pending(store, ProcessSettings(block_bytes=16)) == ProcessReport(7, 4)
+    assert process_pending(store) == ProcessReport(7, 4)
     assert_same_rows(
         store.summary(),
         [("a", 2.0, math.sqrt(2), 4.0, 2), ("two\nlines", 2.0, None, 2.0, 1), ("b", None, None, None, 0)],
@@ -187,13 +190,75 @@ def test_a_failed_rebuild_leaves_the_earlier_summary(spark, store):
     assert totals(store) == {"a": (1.0, 1)}
 
 
-def test_a_line_without_end_makes_its_file_an_error_and_no_other(store, monkeypatch):
-    monkeypatch.setattr(text_blocks, "MAX_OVERHANG_BYTES", 1000)
-    write_files(store, {"datas/a.csv": csv_text(("a", 1)), "datas/b.csv": csv_text(("x" * 90_000, 1))})
-    assert process_pending(store, ProcessSettings(block_bytes=10_000)) == ProcessReport(2, 1)
+def test_a_well_formed_record_counts_however_long_it_is(store):
+    write_files(store, {"datas/a.csv": f"{STANDARD_HEADER}\n1,a,1,,,,{'x' * 140 * 2**20}\n2,a,2,,,,\n"})
+    assert process_pending(store) == ProcessReport(1, 0)
+    assert totals(store) == {"a": (3.0, 2)}
+
+
+@pytest.mark.parametrize(
+    "stop",
+    [(Location, "write_json"), (Location, "move_to", 3), (Location, "write_json", 2)],
+    ids=["before the history is kept", "between the old parts", "after publishing"],
+)
+def test_a_published_result_is_taken_over_once_wherever_the_first_run_stops(store, stop):
+    parts = {"part-0.csv": "a,5,0,500,100\ngone,1,,1,1\n", "part-1.csv": 'a,5,,5,1\n"",2,,2,1\n'}
+    for name, rows in parts.items():
+        write_files(store, {f"results/result.csv/{name}": f"{SUMMARY_HEADER}\n{rows}"})
+    write_files(store, {f"datas/{name}.csv": csv_text(("a", 1)) for name in ("old", "new")})
+    write_files(store, {TEXT_LEDGERS["processed"]: "datas/old.csv"})
+    with pytest.raises(Stopped), stopping_at(*stop):
+        process_pending(store)
+    for _ in range(2):
+        process_pending(store)
+    assert totals(store) == {"a": (506.0, 102), "gone": (1.0, 1), None: (2.0, 1)}
+    assert {row[0]: row.adopted_count for row in summary_with_history(store).collect()}["a"] == 101
+    assert len(read_files(store, "results")) == 1
+
+
+def test_a_first_run_that_stops_after_publishing_does_not_adopt_its_own_result(store):
+    write_files(store, {"datas/a.csv": csv_text(("a", 1))})
+    with pytest.raises(Stopped), stopping_at(Location, "write_json", 2):
+        process_pending(store)
+    process_pending(store)
     assert totals(store) == {"a": (1.0, 1)}
 
 
+def test_an_unreadable_published_result_fails_the_run_but_not_a_rebuild(store):
+    write_files(store, {"results/result.csv/part-0.csv": "no result", "datas/a.csv": csv_text(("a", 1))})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        process_pending(store)
+    assert read_files(store, "results") == {"result.csv/part-0.csv": "no result"}
+
+    write_files(store, {"datas/b.csv": "amount,account_sender_name\n10,a\n"})
+    write_files(store, {"datas/c.csv": csv_text(("a", 5), ("a", "x"))})
+    write_files(store, {TEXT_LEDGERS["error"]: "datas/b.csv", TEXT_LEDGERS["processed"]: "datas/c.csv"})
+    repair.rebuild_summary_from_files(store)
+    assert totals(store) == {"a": (10.0, 1)}
+    assert repair.recover_failed_files(store).isEmpty()
+    assert process_pending(store).n_pending == 1
+    assert totals(store) == {"a": (11.0, 2)}
+
+
+def test_withdrawn_files_leave_no_trace_and_never_count_again(spark, store):
+    files = {"datas/good.csv": csv_text(("a", 1), ("c", 5))}
+    files["datas/wrong.csv"] = csv_text(("a", 1e300), ("b", 2))
+    write_files(store, files)
+    process_pending(store)
+    paths = spark.createDataFrame([("datas/wrong.csv",)] * 2 + [("datas/later.csv",)], "path string")
+    with pytest.raises(Stopped), stopping_at(Location, "write_json"):
+        withdraw_files(store, paths)
+    for _ in range(2):
+        restated = [("a", 1, 1, 1.0, None, 1.0, 1), ("b", 1, 1, None, None, None, 0)]
+        assert_same_rows(withdraw_files(store, paths), restated)
+    assert totals(store) == {"a": (1.0, 1), "c": (5.0, 1)}
+
+    write_files(store, {"datas/later.csv": csv_text(("a", 10))})
+    for job in (process_pending, repair.rebuild_summary_from_files):
+        job(store)
+        assert totals(store) == {"a": (11.0, 2), "c": (5.0, 1)}
+
+
 def test_later_runs_carry_on_from_a_rebuilt_summary(store):
     write_files(store, {"datas/old.csv": csv_text(("a", 1)), TEXT_LEDGERS["processed"]: "datas/old.csv"})
     repair.rebuild_summary_from_files(store)
@@ -209,9 +274,29 @@ def test_rebuilt_ledgers_hold_each_path_once_by_its_last_line(spark, store):
         (2, "2024-01-01 00:00:00 (utc) :: datas/a.csv :: PROCESSED"),
         (3, "2024-01-01 00:00:00 (utc) :: datas/b.csv :: ERROR"),
     ]
+    write_files(store, {TEXT_LEDGERS["error"]: "datas/a.csv;datas/b.csv;datas/unlogged.csv"})
     for _ in range(2):
         repair.rebuild_ledger(store, spark.createDataFrame(lines, "line_no long, line_text string"))
-    assert_same_rows(store.ledger_entries(), [("processed", "datas/a.csv"), ("error", "datas/b.csv")])
+    expected = [("processed", "datas/a.csv"), ("error", "datas/b.csv"), ("error", "datas/unlogged.csv")]
+    assert_same_rows(store.ledger_entries(), expected)
+
+
+def test_the_log_keeps_its_order_over_many_appends_while_the_clock_runs_backwards(spark, store):
+    for number in range(40):
+        columns = {"path": F.lit(str(number)), "status": F.lit("ERROR")}
+        outcome = spark.range(1, numPartitions=1).withColumns(columns)
+        store.append_log(outcome, number, utc(2024, 1, 1, 0, 59 - number))
+    lines = store.numbered_log_lines().orderBy("line_no").collect()
+    assert [int(line.line_text.split(" :: ")[1]) for line in lines] == list(range(40))
+
+
+def test_ledger_log_and_runs_do_not_use_up_each_others_ids(spark, store):
+    write_files(store, {"datas/a.csv": csv_text(("a", 1))})
+    process_pending(store)
+    outcomes = spark.createDataFrame([("b", "ERROR")], "path string, status string")
+    store.append_ledger(outcomes, 0)
+    store.append_log(outcomes, 0)
+    assert_recorded(store, [("datas/a.csv", "PROCESSED"), ("b", "ERROR")])
 
 
 def test_leftovers_are_markers_drafts_and_superseded_totals(store):
@@ -222,7 +307,7 @@ def test_leftovers_are_markers_drafts_and_superseded_totals(store):
         process_pending(store)
     paths = {file.path for file in repair.leftover_files(store).collect()}
     folders = {path.split("-")[0] for path in paths - set(litter)}
-    assert paths > set(litter) and folders == {"state/processing/sender_totals/version=b00000000"}
+    assert paths > set(litter) and folders == {"state/processing/sender_totals/version=b00000001"}
 
 
 def test_ledger_appends_skip_replays_and_empty_batches(spark, store):
@@ -253,6 +338,13 @@ def test_a_summary_of_listed_files_is_lenient_and_reports_what_it_left_out(store
     assert totals(store) == {}
 
 
+def test_summarising_and_processing_agree_on_quoted_line_feeds(store):
+    write_files(store, {"datas/a.csv": csv_text(("a", 5), ('"two\nlines"', 10))})
+    for job in (lambda: results.summarise_csv_files(store, ["datas/a.csv"]), lambda: process_pending(store)):
+        job()
+        assert totals(store) == {"a": (5.0, 1), "two\nlines": (10.0, 1)}
+
+
 def test_a_named_query_is_saved_as_one_file(spark, store):
     sql = "SELECT account_sender_name AS who, max(amount) AS most FROM transactions GROUP BY 1"
     saved = results.save_named_query(store, payments(spark, {" a, b": [1.0, 2.0]}), sql, "peaks")

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import validation
 from ledgerflow.operators.records import records_of_lines
 from ledgerflow.operators.skew import attach, broadcast_if_small, split_hot_groups
+from ledgerflow.plans.warehouse import LatestTransactions
 from ledgerflow.reports import listings, senders
 from ledgerflow.sources.listing import FileSet, list_files
+from ledgerflow.sources.parquet_files import readable_layouts, scan_transactions
 from ledgerflow.sources.snapshot import read_table
 from ledgerflow.sources.text_files import scan_records
-from tests.support.builders import with_settings, write_files
+from tests.support.builders import parquet_bytes, transactions, with_settings, write_files
 
 
 @pytest.fixture
@@ -59,11 +61,26 @@ def test_a_side_is_broadcast_only_within_its_size_limit(spark, plan_of):
     assert "Broadcast" not in plan_of(attach(rows, broadcast_if_small(side, 10_000), ["id"]))
 
 
-def test_listings_and_file_contents_are_never_taken_for_small(spark, tmp_path, plan_of):
-    write_files(tmp_path, {"a.csv": "x\n"})
-    listing = list_files(spark, tmp_path)
-    records = scan_records(FileSet.of(tmp_path, listing))
-    assert "Broadcast" not in plan_of(records.join(listing, "path"))
+def test_listings_are_never_taken_for_small(spark, tmp_path, plan_of):
+    assert "Broadcast" not in plan_of(list_files(spark, tmp_path).join(list_files(spark, tmp_path), "path"))
+
+
+def test_text_and_parquet_files_are_read_by_sparks_own_scans(spark, tmp_path, plan_of):
+    write_files(tmp_path, {"a.csv": "x\n", "_b.csv": "x\n", "c.parquet": parquet_bytes([{}])})
+    files = FileSet.of(tmp_path, list_files(spark, tmp_path))
+    texts = scan_records(files.where(F.col("path").endswith(".csv")))
+    for rows, scan in ((texts, "text"), (scan_transactions(files, readable_layouts(files)), "parquet")):
+        plan = plan_of(rows)
+        assert f"FileScan {scan}" in plan and "Arrow" not in plan and "Exchange" not in plan
+
+
+def test_the_latest_versions_are_read_without_a_shuffle_and_loaded_bucket_by_bucket(spark, tmp_path, plan_of):
+    table = LatestTransactions(spark, tmp_path)
+    table.load(transactions(spark, [{"txn_id": 1}, {"txn_id": 2**20}]), 0)
+    before = set(table.read().inputFiles())
+    table.load(transactions(spark, [{"txn_id": 2}]), 1)
+    assert "Exchange" not in plan_of(table.read())
+    assert (table.read().count(), len(before & set(table.read().inputFiles()))) == (3, 1)
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, plan_of):

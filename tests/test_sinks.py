@@ -1,5 +1,6 @@
 """Named files, published results and batch tables."""
 
+import gzip
 import threading
 import time
 from dataclasses import replace
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from ledgerflow.schemas import schema_of
-from ledgerflow.sinks.batch_tables import BatchTables, Table
-from ledgerflow.sinks.named_files import write_fragments, write_pieces
+from ledgerflow.sinks.batch_tables import BatchTables, Table, place_in_files
+from ledgerflow.sinks.named_files import write_fragments, write_lines
 from ledgerflow.sinks.results import publish_result
 from ledgerflow.sources.results import read_result, read_result_files
 from tests.support.builders import Stopped, read_files, utc, with_settings, write_files
@@ -24,21 +25,20 @@ NUMBERS = Table("numbers", schema_of(id=LongType(), batch_id=LongType()), merge_
 DAYS = Table("days", schema_of(text=StringType(), day=DateType()), partition_by="day")
 
 
-def numbered_pieces(spark, count: int):
+def numbered_lines(spark, count: int):
     name = F.format_string("folder/%d.txt", F.col("id") % 3)
-    piece = F.format_string("%d;", "id")
-    return spark.range(count).withColumns({"path": name, "position": -F.col("id"), "piece": piece})
+    return spark.range(count).withColumns({"path": name, "position": -F.col("id"), "line": F.hex("id")})
 
 
 def one_long_file(spark, lines: int):
-    columns = {"path": F.lit("a.txt"), "fragment": F.lit(0), "piece": F.lit("123456789\n")}
+    columns = {"path": F.lit("a.txt"), "fragment": F.lit(0), "position": F.lit(0), "line": F.lit("123456789")}
     return spark.range(lines, numPartitions=1).withColumns(columns)
 
 
-def test_pieces_are_written_in_order_across_arrow_batches(spark, tmp_path):
-    with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        written = write_pieces(numbered_pieces(spark, 10), tmp_path)
-    expected = {"folder/0.txt": "9;6;3;0;", "folder/1.txt": "7;4;1;", "folder/2.txt": "8;5;2;"}
+def test_lines_are_written_in_order_even_if_spark_starts_further_files(spark, tmp_path):
+    with with_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        written = write_lines(numbered_lines(spark, 10), tmp_path)
+    expected = {"folder/0.txt": "9\n6\n3\n0\n", "folder/1.txt": "7\n4\n1\n", "folder/2.txt": "8\n5\n2\n"}
     assert read_files(tmp_path) == expected
     assert_same_rows(written, [(path, len(text)) for path, text in expected.items()])
 
@@ -56,20 +56,15 @@ def test_a_task_that_dies_in_mid_file_is_retried_without_a_trace(spark, tmp_path
 
 
 def test_a_job_that_is_killed_in_mid_file_leaves_no_partial_file(spark, tmp_path):
-    def slowly(batches):
-        for batch in batches:
-            time.sleep(0.05)
-            yield batch
-
     def kill_once_writing():
         while not any(path.is_file() and path.stat().st_size for path in tmp_path.rglob("*")):
-            time.sleep(0.05)
+            time.sleep(0.01)
         spark.sparkContext.cancelAllJobs()
 
     pieces = one_long_file(spark, 10**7)
     threading.Thread(target=kill_once_writing, daemon=True).start()
     with pytest.raises(Exception, match="cancelled"):
-        write_fragments(pieces.mapInArrow(slowly, pieces.schema), tmp_path)
+        write_fragments(pieces, tmp_path)
     time.sleep(1)
     assert not (tmp_path / "a.txt").exists()
 
@@ -77,41 +72,48 @@ def test_a_job_that_is_killed_in_mid_file_leaves_no_partial_file(spark, tmp_path
 def test_fragments_from_many_tasks_are_joined_in_order_after_an_earlier_attempt(spark, tmp_path):
     path = F.when(F.col("id") == 0, "old").when(F.col("id") == 1, "lone").otherwise("sub/large")
     pieces = spark.range(12, numPartitions=3).withColumns(
-        {"path": path, "fragment": -F.floor(F.col("id") / 2), "piece": F.hex("id")}
+        {"path": path, "fragment": -F.floor(F.col("id") / 2), "position": F.col("id"), "line": F.hex("id")}
     )
-    write_files(tmp_path, {"old": "0"})
+    write_files(tmp_path, {"old": "0\n"})
     write_fragments(pieces, tmp_path)
-    assert read_files(tmp_path) == {"old": "0", "lone": "1", "sub/large": "AB89674523"}
+    assert read_files(tmp_path) == {"old": "0\n", "lone": "1\n", "sub/large": "\n".join("AB89674523") + "\n"}
 
 
 def test_a_file_of_another_writer_is_replaced_only_on_request(spark, tmp_path):
     write_files(tmp_path, {"folder/0.txt": "foreign"})
     with pytest.raises(Exception, match="exists already"):
-        write_pieces(numbered_pieces(spark, 1), tmp_path)
+        write_lines(numbered_lines(spark, 1), tmp_path)
     assert read_files(tmp_path) == {"folder/0.txt": "foreign"}
-    write_pieces(numbered_pieces(spark, 1), tmp_path, replace=True)
-    assert read_files(tmp_path) == {"folder/0.txt": "0;"}
+    write_lines(numbered_lines(spark, 1), tmp_path, replace=True)
+    assert read_files(tmp_path) == {"folder/0.txt": "0\n"}
 
 
 def test_no_path_leads_out_of_the_destination(spark, tmp_path):
     with pytest.raises(Exception, match="not a plain relative path"):
-        write_pieces(numbered_pieces(spark, 1).withColumn("path", F.lit("../x")), tmp_path / "in")
+        write_lines(numbered_lines(spark, 1).withColumn("path", F.lit("../x")), tmp_path / "in")
     assert read_files(tmp_path) == {}
 
 
-@pytest.mark.parametrize("block_bytes", [500, 10**6], ids=["in blocks", "whole"])
-def test_a_result_reads_back_with_every_value_intact(spark, store, block_bytes):
+def test_a_result_reads_back_with_every_value_intact(spark, store):
     amounts = [0.1 + 0.2, float("nan"), float("-inf"), float("inf"), 5e-324, None]
     moment = utc(2024, 11, 3, 4, 0, 0, 123456)
     values = [(name, amounts[n % 6], moment, moment.date(), name) for n, name in enumerate(NAMES)]
     rows = spark.createDataFrame(values, "a string, b double, c timestamp, d date, e string")
     publish_result(rows, store.root, "odd")
-    read_back = partial(read_result_files, spark, store.root / "results/odd.csv", block_bytes=block_bytes)
+    read_back = partial(read_result_files, spark, store.root / "results/odd.csv")
     assert_same_rows(read_back(rows.schema), values)
-    with pytest.raises(Exception, match="FAILED_READ_FILE|unexpected header"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_back(rows.toDF(*"ebcda").schema).collect()
 
 
+@pytest.mark.parametrize("n_rows", [1, 40_000])
+def test_packed_parts_and_upper_case_headers_read_alike_at_any_size(spark, tmp_path, n_rows):
+    write_files(tmp_path, {"a.csv": "A,B\n" + f"{'x' * 500},1\n" * n_rows})
+    write_files(tmp_path, {"b.csv.gz": gzip.compress(b"a,b\ny,2\n")})
+    rows = read_result_files(spark, tmp_path, schema_of(a=StringType(), b=LongType()))
+    assert rows.agg(F.sum("b")).first()[0] == n_rows + 2
+
+
 def test_a_single_column_keeps_its_nulls_and_blanks(spark, store):
     values = [(None,), ("",), (" ",), ("a",), (None,)]
     rows = spark.createDataFrame(values, "only string")
@@ -209,7 +211,8 @@ def test_upserts_partitions_and_text_survive_merging(spark, store):
                 batch.append(table, spark.createDataFrame([value], DAYS.schema))
     assert_same_rows(tables.read(partitioned), values)
     assert_same_rows(tables.read(upserted), values[::2])
-    assert_same_rows(tables.read(lines), [("a",), ("b",), ("c",)])
+    in_order = tables.read(lines).withColumn("place", place_in_files()).orderBy("place").select("text")
+    assert rows_of(in_order) == [("c",), ("a",), ("b",)]
 
 
 def test_replacing_partitions_leaves_the_others_alone(spark, store):

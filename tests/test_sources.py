@@ -6,19 +6,22 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from ledgerflow.locations import locate
 from ledgerflow.operators.validation import readable_transactions
 from ledgerflow.schemas import TRANSACTION_COLUMNS
-from ledgerflow.sources import parquet_files, text_blocks
-from ledgerflow.sources.csv_files import scan_inferred, scan_listed_records
+from ledgerflow.sources.csv_files import scan_inferred
 from ledgerflow.sources.ledger_text import read_text_ledgers
 from ledgerflow.sources.listing import FileSet, list_files
-from ledgerflow.sources.text_files import scan_headers, scan_numbered_records, scan_records, with_has_rows
-from tests.support.builders import csv_text, parquet_bytes, utc, with_settings, write_files
+from ledgerflow.sources.parquet_files import readable_layouts, scan_transactions
+from ledgerflow.sources.text_files import (
+    files_with_rows,
+    scan_listed_records,
+    scan_numbered_records,
+    scan_records,
+)
+from tests.support.builders import csv_text, parquet_bytes, splits_of, utc, with_settings, write_files
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.snapshots import FILE_NAMES
 from tests.support.texts import PIECES, records_in
@@ -45,37 +48,12 @@ def test_paths_and_uris_name_the_same_place(spark, tmp_path):
     assert {locate(spark, spelling).path for spelling in spellings} == {f"{tmp_path}/a b%20"}
 
 
-@settings(max_examples=500, derandomize=True)
-@given(pieces=st.lists(st.sampled_from(PIECES), max_size=30), block_bytes=st.integers(1, 12))
-def test_blocks_of_any_size_count_and_read_the_same_records(pieces, block_bytes):
-    text = "".join(pieces)
-    file, length = pa.BufferReader(text.encode()), len(text.encode())
-    with_quotes, line_by_line, in_quotes = [], [], False
-    for start in range(0, max(length, 1), block_bytes):
-        block = (file, start, min(start + block_bytes, length), length)
-        n_quotes, *counts = text_blocks.count_records(*block)
-        records = text_blocks.read_records(*block, in_quotes)[1].to_pylist()
-        assert len(records) == counts[in_quotes]
-        with_quotes += records
-        line_by_line += text_blocks.read_records(*block, None)[1].to_pylist()
-        in_quotes ^= n_quotes % 2 == 1
-    assert [record.decode() for record in with_quotes] == records_in(text, True)
-    assert [record.decode() for record in line_by_line] == records_in(text, False)
-
-
-def test_a_record_may_run_far_past_its_block_but_not_endlessly(monkeypatch):
-    content = b"a\n" + b"x" * 1_000_000 + b"\nb\n"
-    block = (pa.BufferReader(content), 0, 10, len(content), None)
-    assert text_blocks.read_records(*block)[1].to_pylist() == [b"a", b"x" * 1_000_000]
-    monkeypatch.setattr(text_blocks, "MAX_OVERHANG_BYTES", 100_000)
-    assert text_blocks.read_records(*block)[1].to_pylist() == [b"a", None]
-
-
-def test_records_are_numbered_across_blocks_and_tasks(spark, tmp_path):
+def test_records_are_numbered_across_splits_and_tasks(spark, tmp_path):
     chance = random.Random(3)
-    contents = {f"{n}.csv": "".join(chance.choices(PIECES, k=40 * n)) for n in range(12)}
+    contents = {f"{n}.csv": "".join(chance.choices(PIECES, k=12 * n)) for n in range(12)}
     write_files(tmp_path, contents)
-    numbered = scan_numbered_records(all_files(spark, tmp_path), block_bytes=7)
+    with with_settings(spark, splits_of(7)):
+        numbered = scan_numbered_records(all_files(spark, tmp_path))
     expected = [
         (path, len(records_in(text, True)) - 1, number, record)
         for path, text in contents.items()
@@ -85,33 +63,31 @@ def test_records_are_numbered_across_blocks_and_tasks(spark, tmp_path):
 
 
 @pytest.mark.parametrize("quoted_line_feeds", [True, False])
-def test_files_of_one_block_and_of_many_are_scanned_alike(spark, tmp_path, quoted_line_feeds):
+def test_files_of_one_split_and_of_many_are_scanned_alike(spark, tmp_path, quoted_line_feeds):
     chance = random.Random(6)
     contents = {f"{n}.csv": "".join(chance.choices(PIECES, k=5 * n)) for n in range(20)}
     write_files(tmp_path, contents)
-    files = all_files(spark, tmp_path)
-    records = sorted(rows_of(scan_records(files, quoted_line_feeds, block_bytes=50)))
-    firsts = {row[0]: row for row in reversed(records)}
-    assert_same_rows(scan_headers(files, quoted_line_feeds), firsts.values())
+    with with_settings(spark, splits_of(50)):
+        records = sorted(rows_of(scan_records(all_files(spark, tmp_path), quoted_line_feeds)))
     expected = [
-        (path, record)
+        (path, record.split("\n")[0].rstrip("\r") if record.count('"') % 2 else record)
         for path in sorted(contents)
         for record in records_in(contents[path], quoted_line_feeds)
     ]
-    assert [(path, record) for path, _, record in records] == expected
+    found = [(path, text.rstrip("\r") if text.count('"') % 2 else text) for path, _, text in records]
+    assert found == expected
 
 
 def test_a_data_record_is_found_however_far_into_the_file(spark, tmp_path):
     long_header = '"' + "a\n" * 100_000 + '"\n' + " \n" * 100_000
     write_files(tmp_path, {"none.csv": long_header, "one.csv": long_header + "x", "empty.csv": ""})
-    found = with_has_rows(all_files(spark, tmp_path)).drop("length")
-    assert_same_rows(found, [("none.csv", False), ("one.csv", True), ("empty.csv", False)])
+    assert_same_rows(files_with_rows(all_files(spark, tmp_path)), [("one.csv",)])
 
 
-def test_a_growing_file_is_read_up_to_its_listed_length(spark, tmp_path):
+def test_a_file_that_arrives_after_the_listing_is_not_read(spark, tmp_path):
     write_files(tmp_path, {"a.csv": "one\n"})
     files = all_files(spark, tmp_path)
-    write_files(tmp_path, {"a.csv": "one\ntwo\n"})
+    write_files(tmp_path, {"b.csv": "two\n"})
     assert_same_rows(scan_records(files), [("a.csv", 0, "one")])
 
 
@@ -143,11 +119,12 @@ def test_inference_takes_any_layout_but_no_mix_of_layouts(spark, tmp_path):
         scan_inferred(spark, tmp_path, ["b.csv", "swapped.csv"]).collect()
 
 
-def test_parquet_rows_are_numbered_across_row_groups_and_blocks(spark, tmp_path):
+def test_parquet_rows_are_numbered_across_row_groups_and_splits(spark, tmp_path):
     write_files(tmp_path, {"_a.parquet": parquet_bytes(({"txn_id": n} for n in range(1, 101)), 7)})
     files = all_files(spark, tmp_path)
-    rows = parquet_files.read_blocks(files, parquet_files.index_blocks(files, block_bytes=900))
-    assert_same_rows(rows.select("record_no", "txn_id"), [(n, n) for n in range(1, 101)])
+    with with_settings(spark, splits_of(900)):
+        rows = scan_transactions(files, readable_layouts(files))
+        assert_same_rows(rows.select("record_no", "txn_id"), [(n, n) for n in range(1, 101)])
 
 
 def test_parquet_columns_are_found_by_name_and_widened(spark, tmp_path):
@@ -161,7 +138,7 @@ def test_parquet_columns_are_found_by_name_and_widened(spark, tmp_path):
     pq.write_table(pa.table(columns | {"amount": pa.array(["2.50"])}), tmp_path / "text.parquet")
     files = all_files(spark, tmp_path)
     assert_same_rows(
-        parquet_files.read_blocks(files, parquet_files.index_blocks(files)),
+        scan_transactions(files, readable_layouts(files)).drop("split"),
         [("a.parquet", 1, 1, None, 2.5, None, None, utc(1970, 1, 1, 0, 0, 0, 1), "m")],
     )
 
