@@ -77,7 +77,8 @@ class Tokenizer:
 
     def _decoded(self, id_lists: pa.Array) -> pa.Array:
         decode = self._kept(TokenDecoder).decode
-        return pa.array(("".join(decode(ids.values)) if ids.is_valid else "" for ids in id_lists), pa.string())
+        texts = ("".join(decode(ids.values)) if ids.is_valid else "" for ids in id_lists)
+        return pa.array(texts, pa.string())
 
     def _kept(self, kind: type[Coder]) -> Coder:
         beside_ranks = self._shared.value

@@ -105,7 +105,8 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
     all_words, all_weight = sources.agg(F.sum(size), F.sum(weight)).first()
     weighed = sources.where(weight > 0).withColumn("room", size / weight)
     weighed = with_totals_before(weighed, ["room", "source"], capped=max_epochs * size, used=weight)
-    left_per_weight = (budget_share * (all_words or 0) - F.col("capped")) / ((all_weight or 0) - F.col("used"))
+    words_left = budget_share * (all_words or 0) - F.col("capped")
+    left_per_weight = words_left / ((all_weight or 0) - F.col("used"))
     level = weighed.agg(F.max(left_per_weight)).first()[0] or 0.0
 
     target = F.least(level * weight, (max_epochs * size).cast("double"))

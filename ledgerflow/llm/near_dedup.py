@@ -54,7 +54,7 @@ def mark_near_duplicates(
     roots = connected_groups(links)
     unsettled = stored(_unsettled(_with_roots(members, roots)).join(texts, "node"))
     if not unsettled.isEmpty():
-        roots = connected_groups(links.unionByName(links_between_classes(unsettled, threshold, shingle_words)))
+        roots = connected_groups(links.union(links_between_classes(unsettled, threshold, shingle_words)))
 
     nodes = _with_roots(nodes.drop("buckets"), roots)
     classes = nodes.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("n_rows").alias("class_size"))

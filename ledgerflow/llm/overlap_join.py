@@ -57,7 +57,8 @@ def _possible_links(texts: DataFrame, threshold: float, shingle_words: int) -> D
     The tokens from that one on must then be at least threshold / (1 + threshold) of both sizes together,
     in both texts. Each text is tested against the best that the token's other texts can offer.
     """
-    sets = texts.withColumn("tokens", mapped(lambda text: _tokens(text, shingle_words), "array<long>", "text"))
+    as_set = mapped(lambda text: _tokens(text, shingle_words), "array<long>", "text")
+    sets = texts.withColumn("tokens", as_set)
     tokens = stored(sets.drop("text")).select(
         "node", "root", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
     )
@@ -71,7 +72,8 @@ def _possible_links(texts: DataFrame, threshold: float, shingle_words: int) -> D
     best = rare.groupBy("token").agg(F.min(demand).alias("least_demand"), F.max(offer).alias("best_offer"))
     able = attach(rare, best, ["token"])
     able = able.where((offer >= F.col("least_demand")) & (demand <= F.col("best_offer")))
-    hubs = able.groupBy("token").agg(F.min("node").alias("hub"), (F.min("root") < F.max("root")).alias("mixed"))
+    is_mixed = F.min("root") < F.max("root")
+    hubs = able.groupBy("token").agg(F.min("node").alias("hub"), is_mixed.alias("mixed"))
     return attach(able, hubs.where("mixed"), ["token"]).select("node", "hub")
 
 

@@ -23,7 +23,8 @@ from ledgerflow.operators.skew import attach, split_hot_groups
 
 # A leaf in one text, which `digest` names; `starts` are the offsets at which its stretch begins there.
 OCCURRENCE = (
-    "digest binary, owner long, starts array<int>, leaf binary, head binary, core int, tail binary, length int"
+    "digest binary, owner long, starts array<int>, "
+    "leaf binary, head binary, core int, tail binary, length int"
 )
 _LEAF = ("group", "leaf", "head", "core", "tail", "length")
 
@@ -77,8 +78,8 @@ def repeated_spans(occurrences: DataFrame, leaves: DataFrame, search: RepeatSear
     parts = streamed(groups, partial(_repeats_in_groups, search), "leaf binary, start int, end int")
     if crowded is not None:
         narrower = replace(search, reach=-(-search.reach // NARROWING))
-        pieces = streamed(crowded.select(*columns), partial(_narrowed, narrower), f"{OCCURRENCE}, group binary")
-        pieces = stored(pieces)
+        schema = f"{OCCURRENCE}, group binary"
+        pieces = stored(streamed(crowded.select(*columns), partial(_narrowed, narrower), schema))
         spans = repeated_spans(pieces, distinct_leaves(pieces), narrower)
         # All windows of a leaf hold its anchor, so the repeated ones form a single span.
         parts = parts.union(spans.groupBy("digest").agg(F.min("start"), F.max("end")))

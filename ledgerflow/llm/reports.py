@@ -51,7 +51,8 @@ def personal_data(spark: SparkSession, corpus: str) -> DataFrame:
         return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(some: Column) -> Column:
-        return F.concat_ws(",", F.transform(some, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
+        texts = F.transform(some, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", texts)
 
     return find_personal_data(_texts(spark, corpus)).select(
         "doc_id",
@@ -118,7 +119,8 @@ def url_filter(spark: SparkSession, corpus: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, corpus: str) -> QualityModel:
     """The model of the corpus's labelled documents, without the fifth of them that is held out."""
-    return fit_quality_model(_texts(spark, corpus), read_table(spark, corpus, "labels").where(~_is_held_out()))
+    labels = read_table(spark, corpus, "labels").where(~_is_held_out())
+    return fit_quality_model(_texts(spark, corpus), labels)
 
 
 def tokenised(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:

@@ -24,7 +24,8 @@ def corpus(spark, tmp_path_factory) -> str:
         *((doc_id, text, None) for doc_id, text in odd_documents()),
     ]
     outputs = {name: F.lit(name) for name in ("score", "kept", "class_id", "size")}
-    documents(spark, rows, ", source string").withColumns(outputs).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows, ", source string").withColumns(outputs)
+    docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n in CLEAN)) for n in [*CLEAN[:80], *JUNK[:45]]]
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)

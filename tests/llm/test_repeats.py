@@ -14,7 +14,7 @@ from ledgerflow.llm.substring_dedup import partition_by_prefix, remove_repeated_
 from ledgerflow.llm.subtrees import Suffix, internal_nodes
 from ledgerflow.llm.suffix_array_dedup import rank_by_doubling, remove_repeated_bytes
 from ledgerflow.llm.tasks import gram_hashes
-from tests.llm.corpora import documents, odd_documents, prose, results, words_of
+from tests.llm.corpora import documents, odd_documents, results, words_of
 
 
 def covered(length: int, starts: Sequence[int], window: int) -> list[bool]:
@@ -36,7 +36,8 @@ def patchwork(symbols: Sequence[str], joiner: str, window: int) -> list[str]:
 
     def cutting() -> list[str]:
         start = chance.randrange(len(source))
-        return source[start : start + chance.randint(window // 2, window * 3 // 2)] + chance.choices(symbols, k=3)
+        length = chance.randint(window // 2, window * 3 // 2)
+        return source[start : start + length] + chance.choices(symbols, k=3)
 
     shared = chance.choices(symbols, k=window + 2)
     texts = [
@@ -52,20 +53,25 @@ def patchwork(symbols: Sequence[str], joiner: str, window: int) -> list[str]:
     return [joiner.join(text) for text in texts]
 
 
-@pytest.mark.parametrize("window, max_group_leaves, symbols", [(400, 500, "abé日 "), (400, 3, "abé"), (12, 2, "ab")])
+@pytest.mark.parametrize(
+    "window, max_group_leaves, symbols", [(400, 500, "abé日 "), (400, 3, "abé"), (12, 2, "ab")]
+)
 def test_every_occurrence_of_a_repeated_byte_window_goes(spark, window, max_group_leaves, symbols):
     rows = [*enumerate(patchwork(symbols, "", window)), *odd_documents()]
     contents = [(text or "").encode() for _, text in rows]
     uses = Counter(text[at : at + window] for text in contents for at in range(len(text) - window + 1))
     for row in results(remove_repeated_bytes(documents(spark, rows), window, max_group_leaves), rows):
         text = (row["text"] or "").encode()
-        marks = covered(len(text), [at for at in range(len(text)) if uses[text[at : at + window]] > 1], window)
+        starts = [at for at in range(len(text)) if uses[text[at : at + window]] > 1]
+        marks = covered(len(text), starts, window)
         assert (row["n_bytes"], row["removed_spans"]) == (len(text), spans_of(marks))
         assert row["kept_bytes"] == bytes(byte for byte, is_removed in zip(text, marks) if not is_removed)
         assert row["kept_text"].replace("\ufffd", "") == row["kept_bytes"].decode(errors="ignore")
 
 
-@pytest.mark.parametrize("window, max_group_leaves, symbols", [(50, 500, "abcdé"), (50, 3, "ab"), (7, 2, "ab")])
+@pytest.mark.parametrize(
+    "window, max_group_leaves, symbols", [(50, 500, "abcdé"), (50, 3, "ab"), (7, 2, "ab")]
+)
 def test_a_word_window_stays_only_in_its_first_document(spark, window, max_group_leaves, symbols):
     texts = patchwork([*symbols, "a\x01"], " ", window)
     rows = [*enumerate([*texts, *(text.replace(" ", "\n ") for text in texts[:9])]), *odd_documents()]
@@ -84,7 +90,8 @@ def test_a_word_window_stays_only_in_its_first_document(spark, window, max_group
 def test_doubling_groups_exactly_the_positions_with_equal_phrases(spark):
     text = bytes(random.Random(1).choices(b"ab", k=200))
     rows = [(at, text[at : at + 1], min(7, len(text) - at)) for at in range(len(text))]
-    ranked = rank_by_doubling(spark.createDataFrame(rows, "position long, phrase binary, width int")).collect()
+    phrases = spark.createDataFrame(rows, "position long, phrase binary, width int")
+    ranked = rank_by_doubling(phrases).collect()
     uses = Counter(text[at : at + 7] for at in range(len(text) - 6))
     found = {at: bytes(group) for at, group in ranked if at < len(text) - 6}
     assert found.keys() == {at for at in range(len(text)) if uses[text[at : at + 7]] > 1}
@@ -94,7 +101,8 @@ def test_doubling_groups_exactly_the_positions_with_equal_phrases(spark):
 
 def test_a_common_opening_gets_a_longer_prefix(spark):
     prefixes = {b"x y z": b"x", b"a y z": b"a y", b"a b c d e": b"a b c d", b"a b e f g": b"a b e f"}
-    leaves = spark.createDataFrame([(leaf, leaf + b" on" * 30) for leaf in prefixes], "leaf binary, tail binary")
+    rows = [(leaf, leaf + b" on" * 30) for leaf in prefixes]
+    leaves = spark.createDataFrame(rows, "leaf binary, tail binary")
     grouped = partition_by_prefix(leaves, RepeatSearch(50, 25, b" ", max_group_leaves=1))
     assert {bytes(row.leaf): bytes(row.group) for row in grouped.collect()} == prefixes
 

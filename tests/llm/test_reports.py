@@ -39,4 +39,5 @@ def test_personal_spans_are_listed_and_digested(spark, tmp_path):
     docs = spark.createDataFrame([(1, "é 10.0.0.1 or John Exampleton")], "doc_id long, text string")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     digest = hashlib.sha256(b"ip:2:10").hexdigest()
-    assert rows_of(reports.personal_data(spark, str(tmp_path))) == [(1, 0, 1, 0, 0, digest, "ip:2:10,name:14:29")]
+    expected = (1, 0, 1, 0, 0, digest, "ip:2:10,name:14:29")
+    assert rows_of(reports.personal_data(spark, str(tmp_path))) == [expected]

@@ -71,7 +71,7 @@ def test_few_pages_are_shrunk_towards_the_domain_and_many_speak_for_themselves(b
 
 
 def test_weak_page_labels(spark):
-    labels = {"<p>Best CASINO!</p>": True, "<p>a$$$ b###</p>": True, '<a id="poker">Plain &amp; dry</a>': False}
+    labels = {"<p>Best CASINO!</p>": True, "<p>a$$$ b###</p>": True, '<a id="poker">Dry &amp; dull': False}
     pages = spark.createDataFrame([(html,) for html in [*labels, None]], "html string")
     assert dict(pages.select("html", is_bad_page(F.col("html"))).collect()) == {**labels, None: None}
 
