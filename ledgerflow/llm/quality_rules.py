@@ -151,13 +151,13 @@ def _common_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
     usage = lines.where("words > 0").groupBy("host", "line").agg(documents.alias("documents"))
     usage = attach(usage.where(F.col("documents") > rules.max_line_documents), hosts, ["host"])
     common = usage.where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
-    return (
-        attach(lines, common.select("host", "line"), ["host", "line"])
-        .groupBy("document")
-        .agg(
-            F.sort_array(F.collect_list("number")).alias("line_numbers"),
-            F.sum("words").alias("n_common_words"),
-        )
+    found = attach(lines, common.select("host", "line"), ["host", "line"]).groupBy("document")
+    # A set, since a repeated row brings the same lines again.
+    found = found.agg(F.sort_array(F.collect_set(F.struct("number", "words"))).alias("lines"))
+    return found.select(
+        "document",
+        F.col("lines.number").alias("line_numbers"),
+        F.aggregate("lines.words", F.lit(0), lambda total, words: total + words).alias("n_common_words"),
     )
 
 

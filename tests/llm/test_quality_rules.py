@@ -27,7 +27,7 @@ def judged(spark) -> list[dict]:
     noise = ["".join(chance.choices("ab#🙂 \n\t", k=chance.randint(0, 400))) for _ in range(150)]
     rows = [
         *((n, f"{prose(n, 60)}\n\nPage {n}  OF 9\n{NOTICE}", "busy") for n in range(5)),
-        (5, f"page 77 of 9\n{NOTICE}\nhello", "busy"),
+        *[(5, f"page 77 of 9\n{NOTICE}\nhello", "busy")] * 3,
         *((10 + n, NOTICE, "quiet") for n in range(5)),
         *((20 + n, NOTICE, None) for n in range(6)),
         *[(30, NOTICE, "repeated")] * 9,
