@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from ledgerflow.session import checkpointed
 
@@ -20,18 +20,20 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     Left to itself, Spark would start shuffling the large side before it learns that this one is small.
     """
     table = checkpointed(table)
-    row_bytes = sum((_bytes_of(field) for field in table.schema), F.lit(8))
+    row_bytes = _bytes_of(F.struct("*"), table.schema)
     size = table.agg(F.sum(row_bytes)).first()[0]
     if size is None:
         return table.limit(0)
     return F.broadcast(table) if size <= limit_bytes else table.hint("merge")
 
 
-def _bytes_of(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        raise TypeError(f"the size of the nested column {field.name} cannot be measured")
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, (ArrayType, MapType)):
+        raise TypeError(f"the size of a column of type {kind.simpleString()} cannot be measured")
     return F.lit(8)
 
 
