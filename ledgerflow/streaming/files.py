@@ -2,12 +2,15 @@
 
 Each micro-batch is the folder's listing, and goes through the batch job. That job's ledger tells
 what is new and makes a replay harmless, so a store can switch between streams and single runs.
-Both streams look every `poll_seconds` or, with None, take what is there and stop.
+Both streams look every `poll_seconds` or, with None, take what is there and stop. A poll that finds
+folder and store as the last one left them does not read the ledgers at all.
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.paths import LANDING_FOLDER
@@ -15,6 +18,7 @@ from ledgerflow.locations import PathLike
 from ledgerflow.plans.ingest import IngestSettings, ingest_inbox
 from ledgerflow.plans.process import ProcessSettings, process_pending
 from ledgerflow.plans.store import Store
+from ledgerflow.sinks.batch_tables import BatchTables
 from ledgerflow.sources.listing import stream_listings
 from ledgerflow.streaming.triggers import POLL_SECONDS, start_stream
 
@@ -29,12 +33,13 @@ def watch_inbox(
 ) -> StreamingQuery:
     """Land each new file under `inbox` once, whatever its age. Files must arrive whole."""
 
-    def ingest(listing: DataFrame, poll: int) -> None:
+    def ingest(listing: DataFrame, poll: int) -> bool:
         report = ingest_inbox(store, inbox, settings, listing)
         _LOGGER.info("poll %d: %s", poll, report)
+        return report.n_unreadable == 0
 
     listings = stream_listings(store.spark, inbox)
-    return start_stream(listings, ingest, store.ingestion.root / "checkpoint", poll_seconds)
+    return _watch(listings, ingest, store.ingestion, poll_seconds)
 
 
 def watch_store(
@@ -44,9 +49,24 @@ def watch_store(
 ) -> StreamingQuery:
     """Validate, summarise, publish, log and record each new landed file once, whatever its age."""
 
-    def process(listing: DataFrame, poll: int) -> None:
-        report = process_pending(store, settings, listing)
-        _LOGGER.info("poll %d: %s", poll, report)
+    def process(listing: DataFrame, poll: int) -> bool:
+        _LOGGER.info("poll %d: %s", poll, process_pending(store, settings, listing))
+        return True
 
     listings = stream_listings(store.spark, store.root, LANDING_FOLDER, spread_levels=0)
-    return start_stream(listings, process, store.processing.root / "checkpoint", poll_seconds)
+    return _watch(listings, process, store.processing, poll_seconds)
+
+
+def _watch(
+    listings: DataFrame, job: Callable[[DataFrame, int], bool], state: BatchTables, poll_seconds: float | None
+) -> StreamingQuery:
+    """Run `job`, which tells whether it left nothing to do, whenever there may be something to do."""
+    settled = None
+
+    def poll(listing: DataFrame, number: int) -> None:
+        nonlocal settled
+        fingerprint = listing.agg(F.count("*"), F.bit_xor(F.xxhash64(*listing.columns))).first()
+        if (fingerprint, state.next_batch_id()) != settled:
+            settled = (fingerprint, state.next_batch_id()) if job(listing, number) else None
+
+    return start_stream(listings, poll, state.root / "checkpoint", poll_seconds)

@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerflow.locations import Location
 from ledgerflow.plans.process import processed_file_summaries
 from ledgerflow.schemas import LANDED_TRANSACTION, LISTING, LOG_LINE, SUMMARY
+from ledgerflow.streaming import files
 from ledgerflow.streaming.files import watch_inbox, watch_store
 from ledgerflow.streaming.monitoring import ErrorRates, OverdueFiles
 from ledgerflow.streaming.outputs import read_stream
@@ -197,3 +198,14 @@ def test_both_watchers_keep_polling_side_by_side(store, tmp_path):
         for query in queries:
             query.stop()
     assert_same_rows(store.summary(), [("a", 1.0, 0.0, 2.0, 2)])
+
+
+def test_polls_that_find_nothing_changed_do_not_run_the_job(store):
+    with stopping_at(files, "process_pending", call=2):
+        query, deadline = watch_store(store, poll_seconds=0.1), time.monotonic() + 120
+        try:
+            while len(query.recentProgress) < 3:
+                assert time.monotonic() < deadline and query.isActive
+                time.sleep(0.2)
+        finally:
+            query.stop()
