@@ -28,10 +28,14 @@ def with_row_offsets(
     rows: DataFrame, keys: Sequence[str], order: str, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """Add `rows_before`, by an `order` that is unique within each group, and `group_rows`."""
-    small, hot = split_hot_groups(rows.withColumn("copies", F.lit(1)), keys, max_group_rows)
-    offsets = _offsets_in_one_task(small, keys, order)
+    return row_offsets_of(*split_hot_groups(rows, keys, max_group_rows), keys, order)
+
+
+def row_offsets_of(small: DataFrame, hot: DataFrame | None, keys: Sequence[str], order: str) -> DataFrame:
+    """`with_row_offsets` for a caller that has already set apart the groups too large for one task."""
+    offsets = _offsets_in_one_task(small.withColumn("copies", F.lit(1)), keys, order)
     if hot is not None:
-        offsets = offsets.unionByName(_offsets_across_tasks(hot, keys, order))
+        offsets = offsets.unionByName(_offsets_across_tasks(hot.withColumn("copies", F.lit(1)), keys, order))
     return offsets.drop("copies")
 
 

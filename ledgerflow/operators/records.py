@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import csv_text
 from ledgerflow.functions.numbers import finite_or_null
 from ledgerflow.functions.times import format_time, parse_time
-from ledgerflow.operators.ordering import with_row_offsets
+from ledgerflow.operators.ordering import row_offsets_of, with_row_offsets
 from ledgerflow.operators.projection import computed_once
 from ledgerflow.operators.skew import MAX_GROUP_ROWS, attach, broadcast_if_small
 from ledgerflow.schemas import TRANSACTION_COLUMNS
+from ledgerflow.session import checkpointed
 
 _STANDARD_HEADER = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in TRANSACTION_COLUMNS) + r"\z"
 
@@ -26,27 +27,45 @@ _PARSERS = {
 
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The records in a table of raw lines (`path`, `line_pos`, `line_text`).
+    """The records in a table of raw lines (`path`, `line_pos`, `line_text`)."""
+    return _records(lines, _file_facts(lines).where("marked_pos IS NOT NULL")).drop("n_lines")
 
-    A byte order mark counts only in a file's first line, so one pass finds the few lines that have one.
-    """
-    marked_pos = F.when(F.col("line_text").startswith(csv_text.BYTE_ORDER_MARK), F.col("line_pos"))
-    firsts = lines.groupBy("path").agg(
-        (F.min("line_pos") == F.min(marked_pos)).alias("is_marked"), F.min("line_pos").alias("line_pos")
-    )
-    marked = attach(lines, broadcast_if_small(firsts.where("is_marked")), ["path", "line_pos"], "left")
-    record = csv_text.line_to_record(F.col("line_text"), opens_file=F.col("is_marked"))
-    records = computed_once(marked, record=record).select("path", "line_pos", "record")
-    return records.where(~csv_text.is_blank(F.col("record")))
+
+def numbered_records_of_lines(lines: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """The `numbered_records` of `records_of_lines`; one aggregate finds both marks and large files."""
+    is_hot = F.coalesce(F.col("n_lines") > max_group_rows, F.lit(False))
+    notable = checkpointed(_file_facts(lines).where(F.col("marked_pos").isNotNull() | is_hot))
+    records = _records(lines, notable)
+    hot = None if notable.where(is_hot).isEmpty() else records.where(is_hot)
+    return _as_numbers(row_offsets_of(records.where(~is_hot), hot, ["path"], "line_pos")).drop("n_lines")
 
 
 def numbered_records(records: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Add `record_no`, where 0 is the header, and `n_rows`, the data records of the whole file."""
-    offsets = with_row_offsets(records, ["path"], "line_pos", max_group_rows)
+    return _as_numbers(with_row_offsets(records, ["path"], "line_pos", max_group_rows))
+
+
+def _as_numbers(offsets: DataFrame) -> DataFrame:
     numbered = offsets.withColumnRenamed("rows_before", "record_no")
     return numbered.withColumn("n_rows", F.col("group_rows") - 1).drop("group_rows")
 
 
+def _file_facts(lines: DataFrame) -> DataFrame:
+    """Per file, `n_lines`, and `marked_pos` if it opens with a byte order mark; only there does one count."""
+    first = F.min("line_pos")
+    first_marked = F.min(F.when(F.col("line_text").startswith(csv_text.BYTE_ORDER_MARK), F.col("line_pos")))
+    return lines.groupBy("path").agg(
+        F.count("*").alias("n_lines"), F.when(first == first_marked, first).alias("marked_pos")
+    )
+
+
+def _records(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    known = attach(lines, broadcast_if_small(facts), ["path"], "left")
+    record = csv_text.line_to_record(F.col("line_text"), opens_file=F.col("line_pos") == F.col("marked_pos"))
+    records = computed_once(known, record=record).select("path", "line_pos", "record", "n_lines")
+    return records.where(~csv_text.is_blank(F.col("record")))
+
+
 def file_headers(records: DataFrame) -> DataFrame:
     """Per `path`: its `header`, that record's `header_pos`, and `n_rows`, the data records."""
     return records.groupBy("path").agg(

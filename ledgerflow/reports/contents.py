@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import layouts
-from ledgerflow.operators.records import numbered_records, records_of_lines
+from ledgerflow.operators.records import numbered_records_of_lines, records_of_lines
 from ledgerflow.operators.selection import accepted_files
 from ledgerflow.plans import cutting
 from ledgerflow.plans.repair import store_rejected_records
@@ -37,7 +37,7 @@ def chunk_rows(
     spark: SparkSession, snapshot: str, output: str | None = None, rows: int = 1_000
 ) -> DataFrame:
     """Cut the inbox's text files into chunks under `output`, and describe each from its file."""
-    records = numbered_records(records_of_lines(read_table(spark, snapshot, "inbox_lines")))
+    records = numbered_records_of_lines(read_table(spark, snapshot, "inbox_lines"))
     chunks = cutting.write_chunks(records, output or scratch_folder(spark, "chunks"), rows)
     return cutting.describe_chunks(chunks)
 
@@ -47,7 +47,7 @@ def split_parts(
 ) -> DataFrame:
     """Split the inbox's CSV files into even parts under `output`, and describe each from its file."""
     lines = accepted_files(read_table(spark, snapshot, "inbox_lines"), [".csv"])
-    records = numbered_records(records_of_lines(lines))
+    records = numbered_records_of_lines(lines)
     parts = cutting.write_parts(records, output or scratch_folder(spark, "parts"), rows)
     return cutting.describe_files(parts).withColumnRenamed("path", "part_name").drop("header")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import activity, audits, layouts, ordering, outliers, quantiles
 from ledgerflow.operators.components import connected_groups
-from ledgerflow.operators.records import numbered_records, records_of_lines
+from ledgerflow.operators.records import numbered_records, numbered_records_of_lines, records_of_lines
 from ledgerflow.reports import load_sql
 from ledgerflow.sources.snapshot import read_ledger_entries, read_table
 from tests.support.builders import MANY_PARTITIONS, payments, with_settings
@@ -55,8 +55,9 @@ def test_clipping_stops_after_ten_passes(spark, max_group_rows):
 
 
 def test_records_of_large_files_are_numbered_alike(spark, snapshot):
-    records = records_of_lines(read_table(spark, snapshot, "inbox_lines"))
-    assert_same_rows(numbered_records(records, max_group_rows=5), rows_of(numbered_records(records)))
+    lines = read_table(spark, snapshot, "inbox_lines")
+    expected = rows_of(numbered_records(records_of_lines(lines)))
+    assert_same_rows(numbered_records_of_lines(lines, max_group_rows=5), expected)
 
 
 def test_copies_among_large_files(spark, snapshot):
