@@ -31,9 +31,6 @@ SPAM_WORDS = "bets betting casino cialis jackpot pills poker porn viagra xxx".sp
 # A prior counts as at least and at most this many pages.
 STRENGTH_RANGE = (2.0, 200.0)
 
-# No prior comes nearer than this to 0 or 1.
-_RARE = 1e-6
-
 
 class UrlRule(NamedTuple):
     """`verdict`, "allow" or "block", for a host, its subdomains and the paths that start with `path`."""
@@ -112,40 +109,48 @@ def _lineage(host: Column, public_suffixes: Sequence[str]) -> dict[str, Column]:
 def _reputations(sites: DataFrame, counts: DataFrame) -> DataFrame:
     """Per site, judged or not: the posterior mean `bad_share`, and the pages that it is worth (`evidence`).
 
-    A member's prior is the posterior of the level above without its own pages, so no page counts twice.
+    Counts go up the levels as `voice`, which is at most a prior's strength plus one however many pages a
+    member has, so one huge host cannot condemn its neighbours. Priors come down: a member's is the
+    posterior of the level above without its own voice, and is no surer than that.
     """
-    n, bad = F.col("n"), F.col("bad")
-    totals = F.sum(n).alias("n"), F.sum(bad).alias("bad")
+    n, bad, voice = F.col("n"), F.col("bad"), F.col("voice")
     unjudged = sites.withColumns({"n": F.lit(0), "bad": F.lit(0)})
-    counts = stored(counts.unionByName(unjudged).groupBy(*LEVELS).agg(*totals))
-    overall = counts.agg(*totals).select((bad + 1) / (n + 2)).first()[0] or 0.5
-
-    above = None
-    for depth in range(len(LEVELS)):
-        members, prior = counts.groupBy(*LEVELS[: depth + 1]).agg(*totals), F.lit(overall)
-        if above is not None:
-            members = attach(members, above, LEVELS[:depth])
-            prior = (F.col("bad_share") * F.col("evidence") - bad) / (F.col("evidence") - n)
-        members = members.withColumn("prior", F.least(F.greatest(prior, F.lit(_RARE)), F.lit(1 - _RARE)))
-        strength = _prior_strength(members)
+    members = counts.unionByName(unjudged).groupBy(*LEVELS).agg(F.sum(n).alias("n"), F.sum(bad).alias("bad"))
+    members, levels = stored(members), []
+    for parent in (LEVELS[:depth] for depth in reversed(range(len(LEVELS)))):
+        strength = _prior_strength(members, parent)
+        discount = (strength + 1) / (strength + n)
+        members = members.withColumns({"voice": n * discount, "bad_voice": bad * discount})
+        levels.append((members, parent, strength))
+        members = members.groupBy(*parent).agg(F.sum(voice).alias("n"), F.sum("bad_voice").alias("bad"))
+
+    all_voice, all_bad = members.fillna(0).first()
+    overall = {"bad_share": F.lit((all_bad + 1) / (all_voice + 2)), "evidence": F.lit(all_voice + 2)}
+    others, above = F.col("evidence") - voice, None
+    prior = (F.col("bad_share") * F.col("evidence") - F.col("bad_voice")) / others
+    for members, parent, strength in reversed(levels):
+        members = attach(members, above, parent) if parent else members.withColumns(overall)
+        weight = 1 / (1 / strength + 1 / others)
         above = members.select(
-            *LEVELS[: depth + 1],
-            ((bad + strength * F.col("prior")) / (n + strength)).alias("bad_share"),
-            (n + strength).alias("evidence"),
+            *LEVELS[: len(parent) + 1],
+            ((bad + weight * prior) / (n + weight)).alias("bad_share"),
+            (n + weight).alias("evidence"),
         )
     return above
 
 
-def _prior_strength(members: DataFrame) -> float:
-    """α + β of the beta prior, by the method of moments.
+def _prior_strength(members: DataFrame, parent: Sequence[str]) -> float:
+    """α + β of the beta prior, by the method of moments; the weakest if no member has a sibling.
 
-    A beta-binomial count of n has 1 + (n - 1) / (α + β + 1) times the variance of a binomial one.
+    Beyond sampling noise, the shares of siblings vary by mean · (1 - mean) / (α + β + 1).
     """
-    n, prior = F.col("n"), F.col("prior")
-    binomial = n * prior * (1 - prior)
-    # Dividing both by n² gives each member one voice, however many pages it has.
-    excess, scope = ((F.col("bad") - n * prior) ** 2 - binomial) / n**2, (n - 1) * binomial / n**2
-    correlation = members.where(n > 1).agg(F.sum(excess) / F.sum(scope)).first()[0]
+    share, siblings = F.col("bad") / F.col("n"), F.count("*")
+    mean, variance, noise = F.avg(share), F.var_samp(share), F.avg(share * (1 - share) / (F.col("n") - 1))
+    families = members.where("n >= 2").groupBy(*parent).agg(
+        ((siblings - 1) * (variance - noise)).alias("excess"),
+        ((siblings - 1) * (mean * (1 - mean) + F.try_divide(variance, siblings))).alias("scope"),
+    )
+    correlation = families.agg(F.try_divide(F.sum("excess"), F.sum("scope"))).first()[0]
     weakest, strongest = STRENGTH_RANGE
     if correlation is None:
         return weakest

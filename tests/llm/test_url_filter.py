@@ -30,7 +30,7 @@ HISTORY = {
     **{f"site{n}.test": (1, 30) for n in range(20)},
     **{f"shop{n}.co.uk": (1, 30) for n in range(10)},
     **{f"s{n}.farm.test": (30, 1) for n in range(4)},
-    "spam.org": (50, 0),
+    "spam.org": (5000, 0),
     "spam.co.uk": (60, 1),
     "honest.farm.test": (2, 300),
     **{f"s{n}.mill.test": (60, 0) for n in range(4)},
@@ -51,7 +51,7 @@ def by_host(spark) -> dict[str, dict]:
     outcomes = [(None, True), ("http://site1.test/", None)]
     for host, (bad, good) in HISTORY.items():
         outcomes += [(f"http://{host}/", True)] * bad + [(f"http://{host}/", False)] * good
-    hosts = [*HISTORY, "new.mill.test", "new.co.uk", "new.example", "me@spam.org.:8080"]
+    hosts = [*HISTORY, "new.mill.test", "new.co.uk", "new.org", "new.example", "me@spam.org.:8080"]
     rows = [(n, f"http://{host}/") for n, host in enumerate(hosts)]
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))
     judged = filter_urls(pages, spark.createDataFrame(outcomes, OUTCOMES))
