@@ -149,4 +149,5 @@ def _texts(spark: SparkSession, corpus: str, *more_columns: str) -> DataFrame:
 
 
 def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    """A null id has no label to hold out."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
