@@ -74,7 +74,7 @@ def test_runs_and_gaps_span_partitions(spark, snapshot):
     assert_matches_sql(gaps, load_sql("landing_number_gaps"), snapshot)
 
 
-@pytest.mark.parametrize("max_task_links", [0, 10_000])
+@pytest.mark.parametrize("max_task_links", [0, 401, 10_000], ids=["never", "in mid-run", "at once"])
 def test_long_chains_stars_and_rings_are_each_one_group(spark, max_task_links):
     chain = random.Random(2).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600))]

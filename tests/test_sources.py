@@ -143,6 +143,19 @@ def test_parquet_columns_are_found_by_name_and_widened(spark, tmp_path):
     )
 
 
+def test_parquet_times_are_utc_however_they_are_stored(spark, tmp_path):
+    moment = utc(1969, 12, 31)
+    kinds = {"ms": pa.timestamp("ms"), "ns": pa.timestamp("ns", "UTC")}
+    kinds |= {"old": pa.timestamp("us"), "day": pa.date32()}
+    for name, kind in kinds.items():
+        table = pa.table({"booked_at": pa.array([moment]).cast(kind), "amount": pa.array([2**63], "uint64")})
+        pq.write_table(table, tmp_path / name, use_deprecated_int96_timestamps=name == "old")
+    pq.write_table(pa.table({"amount": pa.nulls(1)}), tmp_path / "untyped")
+    files = all_files(spark, tmp_path)
+    rows = scan_transactions(files, readable_layouts(files)).select("path", "booked_at", "amount")
+    assert_same_rows(rows, [*((name, moment, 2.0**63) for name in kinds), ("untyped", None, None)])
+
+
 def test_text_ledgers_are_files_or_folders_and_may_be_missing(spark, tmp_path):
     write_files(tmp_path, {"one.txt": ";a; b\n;;a", "two/x.txt": "c", "two/y.txt": "d;"})
     ledgers = {"sent": tmp_path / "one.txt", "processed": tmp_path / "two", "error": tmp_path / "no"}
