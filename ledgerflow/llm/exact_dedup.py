@@ -22,7 +22,7 @@ from ledgerflow.llm.documents import (
 )
 from ledgerflow.llm.tables import stored
 from ledgerflow.llm.tasks import mapped
-from ledgerflow.operators.skew import attach
+from ledgerflow.operators.skew import attach, broadcast_if_small
 
 OUTPUTS = ("keep_id", "group_size", "kept")
 
@@ -45,10 +45,10 @@ def mark_exact_duplicates(
     rows = packed(docs, OUTPUTS, key=document_key())
 
     suspects = _with_leaders(stored(fingerprints(texts, chunk_bytes, polynomials)))
-    suspect_texts = attach(texts, suspects.select("key"), ["key"]).dropDuplicates(["key"])
+    suspect_texts = attach(texts, broadcast_if_small(suspects.select("key")), ["key"]).dropDuplicates(["key"])
     copies = _confirmed(suspects, stored(_chunks(suspect_texts, chunk_bytes)))
     sizes = copies.groupBy("leader").agg(F.sum("n_rows").alias("group_size"))
-    copies = stored(attach(copies, sizes, ["leader"]))
+    copies = broadcast_if_small(attach(copies, sizes, ["leader"]))
 
     leader = F.coalesce("leader", "key")
     is_contested = (F.col("key") == leader) & (F.col("n_rows") > 1)
