@@ -59,12 +59,15 @@ def fit_quality_model(
     )
     examples = examples.distinct().orderBy(*order, "terms").limit(max_examples).toArrow()
 
-    terms = examples["terms"].combine_chunks().flatten().to_numpy().reshape(-1, N_TERMS).astype(float)
-    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    weighted = _unit_rows(terms * rarity)
-    strengths, directions = np.linalg.eigh(weighted.T @ weighted)
+    batches = examples.to_batches(BLOCK_DOCUMENTS)
+    blocks = [batch["terms"].flatten().to_numpy().reshape(-1, N_TERMS) for batch in batches]
+    blocks = blocks or [np.empty((0, N_TERMS))]
+    rarity = 1 + np.log((1 + len(examples)) / (1 + sum(np.count_nonzero(terms, axis=0) for terms in blocks)))
+    weighted = (_unit_rows(terms * rarity) for terms in blocks)
+    strengths, directions = np.linalg.eigh(sum(rows.T @ rows for rows in weighted))
     projection = rarity[:, None] * directions[:, strengths > TIE][:, -dimensions:]
-    return QualityModel(projection, _unit_rows(terms @ projection), examples["label"].to_numpy())
+    vectors = np.vstack([_unit_rows(terms @ projection) for terms in blocks])
+    return QualityModel(projection, vectors, examples["label"].to_numpy().copy())
 
 
 def score_quality(
