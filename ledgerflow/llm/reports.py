@@ -22,6 +22,7 @@ from ledgerflow.llm.quality_rules import apply_quality_rules
 from ledgerflow.llm.repeats import spanned_length
 from ledgerflow.llm.substring_dedup import remove_repeated_passages
 from ledgerflow.llm.suffix_array_dedup import remove_repeated_bytes
+from ledgerflow.llm.tables import for_all_cores
 from ledgerflow.llm.url_filter import UrlRule, filter_urls, is_bad_page
 
 SQL_FOLDER = Path(__file__).parent / "sql"
@@ -74,7 +75,8 @@ def bpe_round_trip(spark: SparkSession, corpus: str, tokenizers: str | None = No
 
 def quality_classifier(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's quality score, and whether its label was held out of the training."""
-    scored = score_quality(_texts(spark, corpus), quality_model(spark, corpus))
+    docs = _texts(spark, corpus)
+    scored = score_quality(docs, fit_quality_model(docs, _training_labels(spark, corpus)))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -112,15 +114,14 @@ def substring_dedup(spark: SparkSession, corpus: str) -> DataFrame:
 
 def url_filter(spark: SparkSession, corpus: str) -> DataFrame:
     """Each page's verdict. Hosts earn their reputation by the weak labels of all their pages."""
-    pages = read_table(spark, corpus, "pages")
+    pages = for_all_cores(read_table(spark, corpus, "pages"))
     outcomes = pages.select("url", is_bad_page(F.col("html")).alias("is_bad"))
     return filter_urls(pages.select("page_id", "url"), outcomes, URL_RULES).drop("url")
 
 
 def quality_model(spark: SparkSession, corpus: str) -> QualityModel:
     """The model of the corpus's labelled documents, without the fifth of them that is held out."""
-    labels = read_table(spark, corpus, "labels").where(~_is_held_out())
-    return fit_quality_model(_texts(spark, corpus), labels)
+    return fit_quality_model(_texts(spark, corpus), _training_labels(spark, corpus))
 
 
 def tokenised(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
@@ -145,7 +146,11 @@ def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, corpus: str, *more_columns: str) -> DataFrame:
-    return read_table(spark, corpus, "documents").select("doc_id", "text", *more_columns)
+    return for_all_cores(read_table(spark, corpus, "documents").select("doc_id", "text", *more_columns))
+
+
+def _training_labels(spark: SparkSession, corpus: str) -> DataFrame:
+    return read_table(spark, corpus, "labels").where(~_is_held_out())
 
 
 def _is_held_out() -> Column:

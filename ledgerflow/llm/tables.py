@@ -19,6 +19,19 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
+def for_all_cores(table: DataFrame) -> DataFrame:
+    """The same rows, dealt out once into a new table if a scan of this one leaves most cores idle.
+
+    Spark cannot split a Parquet row group, so one task would do all the work on the texts of a file that
+    has only one. A table of enough files or row groups is returned as it is, and none of its texts is read.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    busy_tasks = table.select(F.spark_partition_id()).distinct()
+    if 2 * len(table.inputFiles()) >= cores or 2 * busy_tasks.count() >= cores:
+        return table
+    return stored(table.repartition(cores))
+
+
 def ranked(distinct_rows: DataFrame, name: str, *order: str) -> DataFrame:
     """Sort the rows across tasks, and add a number that rises with their order, though with gaps."""
     ranges = distinct_rows.repartitionByRange(*order).sortWithinPartitions(*order)
