@@ -13,7 +13,7 @@ from ledgerflow.llm.mixing import mixed_documents, plan_mix
 from ledgerflow.llm.near_dedup import mark_near_duplicates
 from ledgerflow.llm.quality_classifier import score_quality
 from ledgerflow.llm.reports import SOURCE_WEIGHTS, quality_model, read_table, tokenised
-from ledgerflow.llm.tables import stored
+from ledgerflow.llm.tables import for_all_cores, stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's documents; each reads the Parquet table that the one before wrote."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = for_all_cores(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
