@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 from urllib.parse import quote
 
@@ -59,6 +60,19 @@ class Location:
         """What lies directly in this folder; nothing if it is missing."""
         return self.filesystem.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
 
+    def paged_children(self, page_entries: int) -> Iterator[fs.FileInfo]:
+        """`children`, holding only a page of them at a time on a local or mounted file system.
+
+        Arrow's other file systems can only list a folder whole. An entry that vanishes is left out.
+        """
+        if not isinstance(self.filesystem, fs.LocalFileSystem):
+            yield from self.children()
+            return
+        with suppress(FileNotFoundError), os.scandir(self.path) as entries:
+            while paths := [entry.path for entry in islice(entries, page_entries)]:
+                page = self.filesystem.get_file_info(paths)
+                yield from (child for child in page if child.type != fs.FileType.NotFound)
+
     def open(self) -> pa.NativeFile:
         """Open this file for reading at any offset."""
         return self.filesystem.open_input_file(self.path)

@@ -116,7 +116,7 @@ def _open_folders(
 def _walk(root: Location, folders: list[str], recursive: bool) -> Iterator[dict]:
     while folders:
         folder = folders.pop()
-        for child in (root / folder if folder else root).children():
+        for child in (root / folder if folder else root).paged_children(_ENTRIES_PER_BATCH):
             path = f"{folder}/{child.base_name}" if folder else child.base_name
             if child.is_file:
                 modified = child.mtime_ns // 1000

@@ -43,6 +43,23 @@ def test_a_missing_folder_is_empty(spark, tmp_path):
     assert list_files(spark, tmp_path / "missing").isEmpty()
 
 
+def test_a_folder_is_listed_whole_across_pages(spark, tmp_path):
+    contents = {f"{number}.csv": "x" * number for number in range(7)}
+    write_files(tmp_path, contents)
+    (tmp_path / "vanished.csv").symlink_to(tmp_path / "nowhere")
+    listed = [(child.base_name, child.size) for child in locate(spark, tmp_path).paged_children(3)]
+    assert sorted(listed) == [(name, len(text)) for name, text in contents.items()]
+
+
+def test_a_page_is_not_fetched_before_it_is_needed(spark, tmp_path):
+    names = [f"{number}.csv" for number in range(5)]
+    write_files(tmp_path, dict.fromkeys(names, "x"))
+    children = locate(spark, tmp_path).paged_children(2)
+    first = next(children)
+    write_files(tmp_path, dict.fromkeys(names, "xx"))
+    assert [child.size for child in (first, *children)] == [1, 1, 2, 2, 2]
+
+
 def test_paths_and_uris_name_the_same_place(spark, tmp_path):
     spellings = [f"{tmp_path}/a b%20", f"file:{tmp_path}/a b%20/", f"file://{tmp_path}/x/../a b%20"]
     assert {locate(spark, spelling).path for spelling in spellings} == {f"{tmp_path}/a b%20"}
