@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Results do not depend on any of these; they only suit the jobs' shapes.
 DEFAULT_SETTINGS = {
@@ -32,8 +33,9 @@ DEFAULT_SETTINGS = {
     # Jobs repeat the same few dozen small plans at every poll, so their fixed costs matter.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
+    _LISTING_TASKS: "128",
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # Stream state is never evicted, because no row is dropped for being late: keep it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,7 +52,11 @@ def build_session(
     conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.appName("ledgerflow").config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName("ledgerflow").config(conf=conf).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and _LISTING_TASKS not in (settings or {}):
+        # A single machine gains no cores later, so further tasks would only queue.
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -20,7 +20,6 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
         # Tests run thousands of tiny jobs, whose time goes into loading and compiling code.
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.extraJavaOptions": (
             "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
         ),
