@@ -19,7 +19,11 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
 
     Left to itself, Spark would start shuffling the large side before it learns that this one is small.
     """
-    table = checkpointed(table)
+    return hinted_by_size(checkpointed(table), limit_bytes)
+
+
+def hinted_by_size(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """`broadcast_if_small` for a table that is stored already, and so need not be copied."""
     row_bytes = _bytes_of(F.struct("*"), table.schema)
     size = table.agg(F.sum(row_bytes)).first()[0]
     if size is None:

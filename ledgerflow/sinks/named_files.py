@@ -18,9 +18,15 @@ from ledgerflow.session import checkpointed
 from ledgerflow.sources.listing import list_files, spread
 
 
-def write_lines(lines: DataFrame, destination: PathLike, replace: bool = False) -> DataFrame:
-    """Write one file per `path`, with each `line` in order of `position`. One task sorts a file's lines."""
-    return write_fragments(lines.repartition("path").withColumn("fragment", F.lit(0)), destination, replace)
+def write_lines(
+    lines: DataFrame, destination: PathLike, replace: bool = False, names: DataFrame | None = None
+) -> DataFrame:
+    """Write one file per `path`, with each `line` in order of `position`. One task sorts a file's lines.
+
+    `names` may give each `path` another name, its `target`, and spares the pass that would find the paths.
+    """
+    by_file = lines.repartition("path").withColumn("fragment", F.lit(0))
+    return write_fragments(by_file, destination, replace, names)
 
 
 def write_records(records: DataFrame, destination: PathLike, replace: bool = False) -> DataFrame:
@@ -39,8 +45,7 @@ def write_fragments(
     """Like `write_lines`, for files of any size and without a shuffle.
 
     A file is its fragments in order of `fragment`, and all lines of a fragment must lie in one partition.
-    All that is left for a single task is to join the bytes of a file that has several. `names` may
-    give each `path` another name, its `target`, and spares the pass that would find the paths.
+    All that is left for a single task is to join the bytes of a file that has several.
     """
     spark, destination = lines.sparkSession, locate(lines.sparkSession, destination)
     ordered = lines.withColumn("draft", F.concat_ws("_", F.md5("path"), "fragment"))

@@ -52,9 +52,14 @@ class FileSet:
 
     def pages(self) -> list["FileSet"]:
         """All the files, in one or more sets of about `PAGE_FILES` at most."""
+        conditions = self.page_conditions()
+        smaller = replace(self, n_files=math.ceil(self.n_files / len(conditions)))
+        return [smaller.where(is_in_page) for is_in_page in conditions]
+
+    def page_conditions(self) -> list[Column]:
+        """For each page, whether a `path` belongs to it. So any table about the files can be paged."""
         count = max(math.ceil(self.n_files / PAGE_FILES), 1)
-        smaller = replace(self, n_files=math.ceil(self.n_files / count))
-        return [smaller.where(F.pmod(F.xxhash64("path"), count) == page) for page in range(count)]
+        return [F.expr(f"pmod(xxhash64(path), {count}) = {page}") for page in range(count)]
 
     def scanned(self, scan: Callable[[SparkSession, Location, list[str]], DataFrame]) -> DataFrame:
         """All that `scan` makes of the root and each page's paths."""

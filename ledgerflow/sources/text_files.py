@@ -8,13 +8,14 @@ Big Data Analytics", 2019). Files whose lines all have paired quotes need none o
 
 from collections.abc import Iterable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.csv_text import is_blank, without_carriage_return
 from ledgerflow.locations import Location, PathLike, locate
-from ledgerflow.operators.skew import attach, broadcast_if_small
+from ledgerflow.operators.skew import attach, hinted_by_size
 from ledgerflow.session import checkpointed
 from ledgerflow.sources.listing import FileSet
 from ledgerflow.sources.scans import scan_paths
@@ -23,6 +24,19 @@ from ledgerflow.sources.scans import scan_paths
 _ROW_IN_TASK = 2**33 - 1
 
 
+class NumberedLines(NamedTuple):
+    """The lines of all records of some files.
+
+    Attributes:
+        lines: Each has `path`, `line_pos`, its part of the `record`, whether it `opens_record` and
+            `closes_record`, the `record_no` (0 is the header) and the file's `n_rows`.
+        counts: `path` and `n_rows` of each file that has a header. Reading these reads no text.
+    """
+
+    lines: DataFrame
+    counts: DataFrame
+
+
 def scan_records(files: FileSet, quoted_line_feeds: bool = True) -> DataFrame:
     """`scan_listed_records` for a set of files of any number."""
     return files.scanned(partial(scan_listed_records, quoted_line_feeds=quoted_line_feeds))
@@ -43,24 +57,20 @@ def scan_listed_records(
     tangled = {row.path for row in unpaired.collect()} if quoted_line_feeds else set()
     if not tangled:
         return _one_record_per_line(lines)
-    numbered = _numbered(_lines(spark, root, tangled)).where(F.col("opens_record") | ~F.col("never_closes"))
+    numbered = _numbered(_lines(spark, root, tangled)).lines.where("opens_record OR NOT never_closes")
     joined = _whole_records(numbered).select("path", "line_pos", "record")
     return _one_record_per_line(_lines(spark, root, paths - tangled)).union(joined)
 
 
-def scan_numbered_lines(files: FileSet, quoted_line_feeds: bool = True) -> DataFrame:
-    """The lines of all records, for jobs that need never hold a record whole.
-
-    Each has `path`, `line_pos`, its part of the `record`, whether it `opens_record` and `closes_record`,
-    the `record_no` (0 is the header) and the file's `n_rows`.
-    """
+def scan_numbered_lines(files: FileSet, quoted_line_feeds: bool = True) -> NumberedLines:
+    """The lines of all records, for jobs that need never hold a record whole."""
     lines = files.scanned(_lines)
     return _numbered(lines if quoted_line_feeds else lines.withColumn("odd_quotes", F.lit(0)))
 
 
 def scan_numbered_records(files: FileSet, quoted_line_feeds: bool = True) -> DataFrame:
     """`path`, `n_rows`, `record_no`, `line_pos` and the whole text of each `record`."""
-    return _whole_records(scan_numbered_lines(files, quoted_line_feeds))
+    return _whole_records(scan_numbered_lines(files, quoted_line_feeds).lines)
 
 
 def files_with_rows(files: FileSet) -> DataFrame:
@@ -105,7 +115,7 @@ def _one_record_per_line(lines: DataFrame) -> DataFrame:
     return lines.where(_has_text()).select("path", "line_pos", record.alias("record"))
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
+def _numbered(lines: DataFrame) -> NumberedLines:
     """A line's `parity` is that of the quotes before it in its split; `outside` is the one outside quotes."""
     odd, parity, outside = F.col("odd_quotes"), F.col("parity"), F.col("outside")
     in_split = Window.partitionBy("path", "split").orderBy("line_pos")
@@ -130,8 +140,9 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
     record_no = F.col("records_before") + opened - 1
     closes = ((parity + odd) % 2 == outside) | (F.col("line_pos") == F.col("last_pos"))
-    placed = attach(lines, broadcast_if_small(splits), ["path", "split"])
-    return placed.where(_has_text() | (parity != outside)).select(
+    splits = checkpointed(splits)
+    placed = attach(lines, hinted_by_size(splits), ["path", "split"])
+    numbered = placed.where(_has_text() | (parity != outside)).select(
         "path",
         "n_rows",
         record_no.alias("record_no"),
@@ -141,6 +152,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
         closes.alias("closes_record"),
         (F.col("ends_open") & (record_no == F.col("n_rows"))).alias("never_closes"),
     )
+    return NumberedLines(numbered, splits.where("split = 0 AND n_rows >= 0").select("path", "n_rows"))
 
 
 def _whole_records(lines: DataFrame) -> DataFrame:

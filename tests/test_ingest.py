@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from ledgerflow.locations import Location
 from ledgerflow.plans import cutting, ingest, landed
@@ -157,6 +158,17 @@ def test_a_planned_file_that_no_longer_lands_is_not_recorded_as_sent(store, inbo
     assert sent_paths(store) == []
 
 
+def test_a_half_landed_file_that_has_grown_takes_no_unplanned_number(store, inbox):
+    write_files(inbox, {"a.csv": "header\n1\n2\n3\n"})
+    ingest.plan_pass(store, inbox, TINY)
+    store.root.write("datas/data_0.csv", [b"header\n1\n2\n"])
+    write_files(inbox, {"a.csv": "header\n1\n2\n3\n4\n5\n6\n"})
+    with pytest.raises(SparkRuntimeException, match="a.csv has grown"):
+        ingest_inbox(store, inbox, TINY)
+    assert [child.base_name for child in (store.root / "datas").children()] == ["data_0.csv"]
+    assert sent_paths(store) == []
+
+
 def test_a_quote_that_runs_on_for_140_mib_spoils_only_the_last_chunk(store, inbox):
     content = csv_text(*[("a", 1)] * 3500) + '12" pipe\n' + ("x" * 1023 + "\n") * 140 * 1024
     write_files(inbox, {"a.csv": content})

@@ -18,6 +18,7 @@ from ledgerflow.sources.parquet_files import readable_layouts, scan_transactions
 from ledgerflow.sources.text_files import (
     files_with_rows,
     scan_listed_records,
+    scan_numbered_lines,
     scan_numbered_records,
     scan_records,
 )
@@ -79,6 +80,19 @@ def test_records_are_numbered_across_splits_and_tasks(spark, tmp_path):
     assert_same_rows(numbered.drop("line_pos"), expected)
 
 
+def test_each_file_with_a_header_is_counted_once_however_it_is_split(spark, tmp_path):
+    contents = {
+        "blank.csv": " \n" * 9,
+        "header.csv": "a_long_header",
+        "late.csv": "\ufeff" + "\n" * 20 + "h\n1\n2\n",
+        "quoted.csv": 'h\n"' + "a\n" * 20 + '"\n2\n3',
+    }
+    write_files(tmp_path, contents)
+    with with_settings(spark, splits_of(7)):
+        counts = scan_numbered_lines(all_files(spark, tmp_path)).counts
+    assert_same_rows(counts, [("header.csv", 0), ("late.csv", 2), ("quoted.csv", 3)])
+
+
 @pytest.mark.parametrize("quoted_line_feeds", [True, False])
 def test_files_of_one_split_and_of_many_are_scanned_alike(spark, tmp_path, quoted_line_feeds):
     chance = random.Random(6)
@@ -144,6 +158,14 @@ def test_parquet_rows_are_numbered_across_row_groups_and_splits(spark, tmp_path)
         assert_same_rows(rows.select("record_no", "txn_id"), [(n, n) for n in range(1, 101)])
 
 
+def test_parquet_files_are_read_once_across_pages_of_paths(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerflow.sources.listing.PAGE_FILES", 3)
+    write_files(tmp_path, {f"{n}.parquet": parquet_bytes([{"txn_id": n}]) for n in range(7)})
+    files = all_files(spark, tmp_path)
+    rows = scan_transactions(files, readable_layouts(files)).select("path", "txn_id")
+    assert_same_rows(rows, [(f"{n}.parquet", n) for n in range(7)])
+
+
 def test_parquet_columns_are_found_by_name_and_widened(spark, tmp_path):
     columns = {name: pa.nulls(1) for name in reversed(TRANSACTION_COLUMNS)} | {
         "txn_id": pa.array([1], pa.int16()),
