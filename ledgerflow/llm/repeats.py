@@ -8,7 +8,7 @@ A stretch is removed where it also occurs under a smaller `owner`, or, if owners
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain, groupby
@@ -92,7 +92,24 @@ def repeated_spans(occurrences: DataFrame, leaves: DataFrame, search: RepeatSear
     return found.select("digest", (F.col("at") + start).alias("start"), (F.col("at") + end).alias("end"))
 
 
-def without_spans(rows: DataFrame, spans: DataFrame, search: RepeatSearch) -> DataFrame:
+def cut_out(search: RepeatSearch, text: bytes, spans: list[list[int]] | None, is_copy: bool) -> tuple:
+    """A text's length, the maximal runs that `spans` cover, and what is left; a copy goes whole."""
+    symbols, runs = search.symbols(text), []
+    if is_copy and len(symbols) >= search.window:
+        spans = [[0, len(symbols)]]
+    for start, end in sorted(spans or ()):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(end, runs[-1][1])
+        else:
+            runs.append((start, end))
+    edges = [0, *chain.from_iterable(runs), len(symbols)]
+    kept = (search.content(symbols[start:end]) for start, end in zip(edges[::2], edges[1::2]) if start < end)
+    return len(symbols), runs, search.separator.join(kept)
+
+
+def without_spans(
+    rows: DataFrame, spans: DataFrame, search: RepeatSearch, cut: Callable[..., tuple] = cut_out
+) -> DataFrame:
     """To rows with `digest`, `owner` and `text`, add the struct `cut`.
 
     It has the text's `length`, its maximal removed `spans` and what is `kept`. Copies of a whole text
@@ -102,7 +119,7 @@ def without_spans(rows: DataFrame, spans: DataFrame, search: RepeatSearch) -> Da
     lists = spans.groupBy("digest").agg(F.collect_list(F.array("start", "end")).alias("spans"))
     rows = attach(rows, stored(copies.where("uses > 1").join(lists, "digest", "full")), ["digest"], "left")
     result = "struct<length:long, spans:array<struct<start:int, end:int>>, kept:binary>"
-    return rows.withColumn("cut", mapped(partial(_cut, search), result, "text", "spans", _is_copy()))
+    return rows.withColumn("cut", mapped(partial(cut, search), result, "text", "spans", _is_copy()))
 
 
 def spanned_length(spans: Column) -> Column:
@@ -141,17 +158,3 @@ def _narrowed(search: RepeatSearch, leaves: Iterator[tuple]) -> Iterator[tuple]:
             new_head, new_tail = search.content(head[start:cut]), search.content(tail[right:end])
             new_leaf, length = leaf_id(0, new_group, new_head, new_tail), search.window + len(some) - 1
             yield leaf, owner, [start], new_leaf, new_head, left + core + right, new_tail, length, new_group
-
-
-def _cut(search: RepeatSearch, text: bytes, spans: list[list[int]] | None, is_copy: bool) -> tuple:
-    symbols, runs = search.symbols(text), []
-    if is_copy and len(symbols) >= search.window:
-        spans = [[0, len(symbols)]]
-    for start, end in sorted(spans or ()):
-        if runs and start <= runs[-1][1]:
-            runs[-1] = runs[-1][0], max(end, runs[-1][1])
-        else:
-            runs.append((start, end))
-    edges = [0, *chain.from_iterable(runs), len(symbols)]
-    kept = (search.content(symbols[start:end]) for start, end in zip(edges[::2], edges[1::2]) if start < end)
-    return len(symbols), runs, search.separator.join(kept)

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.anchors import Anchors, find_anchors, texts_with_shared_anchors
 from ledgerflow.llm.documents import document_text, packed, text_digest, unpacked
+from ledgerflow.llm.periodic_runs import shortened
 from ledgerflow.llm.repeats import (
     OCCURRENCE,
     RepeatSearch,
+    cut_out,
     distinct_leaves,
     leaf_id,
     repeated_spans,
@@ -53,7 +55,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, max_group_leave
     occurrences = phrases.where("leaf IS NOT NULL")
     grouped = occurrences.join(intervals, "position", "left").withColumn("group", F.coalesce("group", "leaf"))
     return unpacked(
-        without_spans(rows, repeated_spans(occurrences, distinct_leaves(grouped), search), search),
+        without_spans(rows, repeated_spans(occurrences, distinct_leaves(grouped), search), search, _cut),
         n_bytes=F.col("cut.length"),
         removed_spans=F.col("cut.spans"),
         kept_bytes=F.col("cut.kept"),
@@ -97,6 +99,7 @@ def _anchors(search: RepeatSearch, text: bytes) -> Anchors:
 
 def _phrase_prints(search: RepeatSearch, text: bytes) -> np.ndarray:
     """For each phrase, a hash of the grams at its two ends."""
+    text = shortened(text, search.window).text
     anchors = _anchors(search, text if len(text) >= search.window else b"")
     return gram_hashes(anchors.gram_hash, 2).view(np.int64)
 
@@ -107,7 +110,8 @@ def _phrases(search: RepeatSearch, texts: Iterator[tuple]) -> Iterator[tuple]:
     A window's first anchor is within `reach` of its start, and its last as near to its final gram.
     """
     core_bytes = search.window - 2 * search.reach - _gram(search) + 2
-    for digest, text, shared, owner in texts:
+    for digest, original, shared, owner in texts:
+        text = shortened(original, search.window).text
         anchors = _anchors(search, text)
         core_ends = anchors.position.searchsorted(anchors.position + core_bytes).tolist()
         at, first_windows = anchors.position.tolist(), anchors.first_window.tolist()
@@ -135,3 +139,10 @@ def _whole_cores(shared: list[int], core_ends: list[int]) -> Iterator[int]:
             last = place + core_ends[anchor] - anchor - 1
             if last < len(shared) and shared[last] == core_ends[anchor] - 1:
                 yield anchor
+
+
+def _cut(search: RepeatSearch, text: bytes, spans: list[list[int]] | None, is_copy: bool) -> tuple:
+    """`cut_out` for spans of the shortened text. All that shortening took lies within them."""
+    short = shortened(text, search.window)
+    _, runs, kept = cut_out(search, short.text, spans, is_copy)
+    return len(text), [short.original_span(*run) for run in runs], kept

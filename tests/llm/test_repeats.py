@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 
 from ledgerflow.llm import anchors
+from ledgerflow.llm.periodic_runs import shortened
 from ledgerflow.llm.repeats import RepeatSearch
 from ledgerflow.llm.substring_dedup import partition_by_prefix, remove_repeated_passages
 from ledgerflow.llm.subtrees import Suffix, internal_nodes
 from ledgerflow.llm.suffix_array_dedup import rank_by_doubling, remove_repeated_bytes
 from ledgerflow.llm.tasks import gram_hashes
-from tests.llm.corpora import documents, odd_documents, results, words_of
+from tests.llm.corpora import documents, odd_documents, prose, results, words_of
 
 
 def covered(length: int, starts: Sequence[int], window: int) -> list[bool]:
@@ -69,6 +70,41 @@ def test_every_occurrence_of_a_repeated_byte_window_goes(spark, window, max_grou
         assert row["kept_text"].replace("\ufffd", "") == row["kept_bytes"].decode(errors="ignore")
 
 
+def test_shortening_periodic_runs_changes_no_repeat():
+    def repeats(texts: Sequence[bytes], window: int) -> list[list[tuple]]:
+        windows = [[text[at : at + window] for at in range(len(text) - window + 1)] for text in texts]
+        uses = Counter(one for own in windows for one in own)
+        starts = ([at for at, one in enumerate(own) if uses[one] > 1] for own in windows)
+        spans = (spans_of(covered(len(text), own, window)) for text, own in zip(texts, starts))
+        return [[(span["start"], span["end"]) for span in own] for own in spans]
+
+    chance, n_lost = random.Random(2), 0
+    for window in [2, 3, 5, 12] * 200:
+        units = [bytes(chance.choices(b"abcdef", k=chance.randint(1, window + 2))) for _ in range(9)]
+        runs = [unit * chance.choice([1, 1, 2, window, chance.randint(3, 90)]) for unit in units]
+        texts = [b"".join(runs[:6]), b"".join(runs[5:])[1:], b""]
+        shorts = [shortened(text, window) for text in texts]
+        found = repeats([short.text for short in shorts], window)
+        restored = [[short.original_span(*span) for span in own] for short, own in zip(shorts, found)]
+        assert restored == repeats(texts, window)
+        n_lost += shorts[0].lost[-1]
+    assert n_lost > 50_000
+
+
+def test_megabytes_of_padding_go_to_the_byte(spark):
+    before, between, after = (prose(seed, 900) for seed in ("before", "between", "after"))
+    zeros, rule = "0" * 20_000_000, "-=" * 2_000_000 + "-"
+    text = before + zeros + between + rule + after
+    docs = documents(spark, [(1, text), (2, "x" + "0" * 400), (3, "y" + "0" * 399)])
+    cut = remove_repeated_bytes(docs).select("doc_id", "n_bytes", "removed_spans", "kept_text")
+    spans = [(text.index(run), text.index(run) + len(run)) for run in (zeros, rule)]
+    assert sorted(map(tuple, cut.collect())) == [
+        (1, len(text), spans, before + between + after),
+        (2, 401, [(1, 401)], "x"),
+        (3, 400, [], "y" + "0" * 399),
+    ]
+
+
 @pytest.mark.parametrize(
     "window, max_group_leaves, symbols", [(50, 500, "abcdé"), (50, 3, "ab"), (7, 2, "ab")]
 )
